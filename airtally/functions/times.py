@@ -11,6 +11,9 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Of a time's 17 digits, the last five count the milliseconds within its minute.
+MINUTE_OF_DIGITS = 10**5
+
 BUCKET_WIDTHS = {"day": 8, "hour": 10, "minute": 12}
 _BUCKET_FORMAT = "yyyyMMddHHmm"
 

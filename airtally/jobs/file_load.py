@@ -9,7 +9,7 @@ from airtally.schema import RECORD_SCHEMA
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_log_lines
 from airtally.sources.files import stream_log_files
-from airtally.sources.replay import waves_by_file, write_named_log_files
+from airtally.sources.replay import deliver_log_files, waves_by_file
 from airtally.streaming.job import StreamJob
 
 
@@ -76,7 +76,6 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived files land in waves, load after each wave, and return the manifest."""
     job = FileLoad(spark)
     landing = f"{job.folder}/landing"
-    for wave in waves_by_file(read_log_lines(spark, data_dir)):
-        write_named_log_files(wave, landing)
+    for _ in deliver_log_files(waves_by_file(read_log_lines(spark, data_dir)), landing):
         job.load(landing)
     return job.result()

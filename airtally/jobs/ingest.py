@@ -11,7 +11,7 @@ from airtally.operators.provinces import conflicting_names, province_lookup
 from airtally.operators.totals import money_as_double
 from airtally.schema import RECORD_COLUMNS
 from airtally.sinks.tables import side_by_side, write_table
-from airtally.sources.archive import read_log_lines, read_province_facts, read_records
+from airtally.sources.archive import lines_to_parse, read_province_facts, read_records
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
 from airtally.workspace import new_folder
@@ -35,6 +35,17 @@ class RejectedLinesError(ValueError):
     """Strict validation found lines that the reports cannot use."""
 
 
+def scan_logs(spark: SparkSession, logs: str) -> DataFrame:
+    """The 26 declared fields of every readable line under ``logs``."""
+    records = decode(read_log_files(spark, logs), "line_text").where("is_readable")
+    return records.selectExpr(*RECORD_COLUMNS)
+
+
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the archived log as the text files it came from, giving one row per record."""
+    return scan_logs(spark, restore_logs(spark, data_dir))
+
+
 def province_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the province file into its lookup; codes with several names are listed in ``conflicts``."""
     lines = read_province_file(spark, restore_province_file(spark, data_dir))
@@ -51,7 +62,7 @@ def log_quarantine(
     raises :class:`RejectedLinesError` once the tables are there to be inspected.
     """
     output = output or new_folder(spark, "quarantine")
-    screened = screen(decode(read_log_lines(spark, data_dir), "line_text", FACT_INPUTS), *REPORTED_STAGES)
+    screened = screen(decode(lines_to_parse(spark, data_dir), "line_text", FACT_INPUTS), *REPORTED_STAGES)
     judged = screened.selectExpr(
         "file_name", "line_no", "reason", "line_text", "IF(reason IS NULL, 'accepted', 'rejected') AS verdict"
     )
@@ -62,14 +73,10 @@ def log_quarantine(
 
 
 def split_by_stage(spark: SparkSession, logs: str, output: str) -> DataFrame:
-    """Store the records under ``logs`` in ``records``, with a folder per stage and day.
-
-    Log files are written day by day, so each task meets few folders and nothing is shuffled.
-    """
-    records = decode(read_log_files(spark, logs), "line_text").where("is_readable")
+    """Store the records under ``logs`` in ``records``, with a folder per stage and day."""
     day = F.when(is_valid_time("requestid"), bucket("requestid", "day")).otherwise("unknown")
-    placed = records.selectExpr(*RECORD_COLUMNS).withColumns({"stage": stage_name(), "day": day})
-    return write_table(placed, f"{output}/records", "stage", "day")
+    placed = scan_logs(spark, logs).withColumns({"stage": stage_name(), "day": day})
+    return write_table(placed.hint("rebalance", "stage", "day"), f"{output}/records", "stage", "day")
 
 
 def stage_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
 from airtally.sources.archive import read_log_lines, read_provinces
 from airtally.sources.brokers import FolderBroker
-from airtally.sources.replay import waves_by_file, write_log_files
+from airtally.sources.replay import deliver_log_files, waves_by_file
 from airtally.streaming.provinces import ProvinceDailyTotals
 
 
@@ -13,9 +13,8 @@ def publish_then_stream_job(spark: SparkSession, data_dir: str, waves: int = 2)
     """Publish the archived files wave by wave, restart the stream after each, return its totals."""
     job = ProvinceDailyTotals(spark, read_provinces(spark, data_dir))
     broker = FolderBroker(f"{job.folder}/messages")
-    for number, wave in enumerate(waves_by_file(read_log_lines(spark, data_dir), waves)):
-        landing = f"{job.folder}/landing/{number}"
-        write_log_files(wave, landing)
-        publish_logs(spark, landing, LOG_TOPIC, broker)
+    lines = waves_by_file(read_log_lines(spark, data_dir), waves)
+    for new_files in deliver_log_files(lines, f"{job.folder}/landing"):
+        publish_logs(spark, new_files, LOG_TOPIC, broker)
         job.drain(job.subscribe(broker))
     return job.result()

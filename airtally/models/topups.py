@@ -1,5 +1,7 @@
 """What can be said about a top-up when it is ordered: will it fail, and how long will it take."""
 
+from math import log
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -27,6 +29,9 @@ HASHED_FEATURES = 2**14
 # The ridge penalty, counted in examples, so that it shrinks rare values and fades for common ones.
 SHRINKAGE = 2.0
 
+# Before any history is known, a top-up is taken to last between 8 seconds and a minute.
+PRIOR_LOG_LATENCIES = (log(8_000), log(60_000))
+
 
 def failure_risk_model(
     spark: SparkSession, data_dir: str, output: str | None = None, score_from: str = "20240305"
@@ -37,7 +42,8 @@ def failure_risk_model(
     past, future = _split(notifications.withColumn("is_failure", ~is_success()), "is_failure", score_from)
 
     cells = past.groupBy(*TRAITS, F.expr("double(is_failure) AS label")).agg(F.expr("count(*) AS weight"))
-    scored = _fit_and_score(LogisticRegression(), with_prior(cells, 0.0, 1.0), future, output)
+    cells = materialize(with_prior(cells, 0.0, 1.0), "failure-cells")
+    scored = _fit_and_score(LogisticRegression(), cells, future, output)
     scores = write_table(
         scored.select("record_id", "is_failure", positive_probability().alias("failure_risk")), f"{output}/scores"
     )
@@ -50,8 +56,8 @@ def latency_model(
 ) -> DataFrame:
     """Learn from the days before ``score_from`` how long top-ups take, and predict the later ones.
 
-    Delays multiply, so the model is linear in their logarithm. A robust loss on the median of
-    like orders keeps the few that hang for days from raising everybody's estimate.
+    Delays multiply, so the model is linear in their logarithm. It learns the median of like
+    orders, with the extremes clipped, so the few that hang for days do not raise all estimates.
     """
     output = output or new_folder(spark, "latency-model")
     past, future = _split(topups(read_records(spark, data_dir)), "latency_ms", score_from)
@@ -60,7 +66,10 @@ def latency_model(
         F.expr("ln(greatest(percentile_approx(latency_ms, 0.5, 100), 1)) AS label"),
         F.expr("count(*) AS weight"),
     )
-    scored = _fit_and_score(LinearRegression(loss="huber"), with_prior(cells, 9.0, 11.0), future, output)
+    cells = materialize(with_prior(cells, *PRIOR_LOG_LATENCIES), "latency-cells")
+    low, high = cells.approxQuantile("label", [0.03, 0.97], 0.001)
+    clipped = cells.withColumn("label", F.greatest(F.least("label", F.lit(high)), F.lit(low)))
+    scored = _fit_and_score(LinearRegression(), clipped, future, output)
     predictions = write_table(
         scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms"), f"{output}/scores"
     )
@@ -90,7 +99,6 @@ def _fit_and_score(
 ) -> DataFrame:
     """Hashing gives the model a fixed size, and leaves unseen or missing values without effect."""
     hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
-    cells = materialize(cells, "training-cells")
     examples = cells.agg(F.sum("weight")).first()[0]
     estimator.setParams(weightCol="weight", regParam=SHRINKAGE / examples, standardization=False, tol=1e-4)
     return fit_and_reload(estimator, hasher.transform(cells), output).transform(hasher.transform(future))

@@ -15,7 +15,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 _END_KEY = "airtally_end_of_line"
-_FRACTIONAL_FEE = r'fee"[ \t]*:[ \t]*(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_FEE_KEYS = ("chargefee", "shouldfee")
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
@@ -27,10 +27,11 @@ def decode(lines: DataFrame, text: str, columns: Sequence[str] = RECORD_COLUMNS)
     """
     keys = [_JSON_KEYS[column] for column in columns]
     record_type = f"struct<{', '.join(f'{key}: string' for key in [*keys, _END_KEY])}>"
-    return _with_object(lines, _quote_fractional_fees(text), record_type).selectExpr(
+    values = [_fee_as_written(text, key) if key in _FEE_KEYS else f"object.{key}" for key in keys]
+    return _with_object(lines, F.col(text), record_type).selectExpr(
         "* EXCEPT (object)",
         "object IS NOT NULL AS is_readable",
-        *(f"object.{key} AS {column}" for key, column in zip(keys, columns)),
+        *(f"{value} AS {column}" for value, column in zip(values, columns)),
     )
 
 
@@ -90,8 +91,12 @@ def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
     )
 
 
-def _quote_fractional_fees(text: str) -> Column:
-    """Quote fees that are logged as fractional numbers, which would be read through a double."""
-    line = F.col(text)
-    quoted = F.regexp_replace(line, _FRACTIONAL_FEE, 'fee":"$1"')
-    return F.when(line.rlike(_FRACTIONAL_FEE), quoted).otherwise(line)
+def _fee_as_written(text: str, key: str) -> str:
+    """SQL for a fee that keeps the line's own digits when it is a fractional JSON number.
+
+    The parser passes those through a double, which turns ``12345678.5`` into ``1.23456785E7``.
+    """
+    parsed = f"object.{key}"
+    written = rf"""regexp_extract({text}, r'"{key}"\s*:\s*([-+.\deE]+)')"""
+    is_same_number = f"try_cast({written} AS double) = try_cast({parsed} AS double)"
+    return f"IF(contains(ifnull({parsed}, ''), '.') AND {is_same_number}, {written}, {parsed})"

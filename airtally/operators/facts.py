@@ -1,5 +1,8 @@
 """Validation of requests and notifications, and the typed facts that all reports add up."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +31,8 @@ REPORTED_STAGES = (Stage.REQUEST, Stage.NOTIFICATION)
 
 def facts(records: DataFrame, *stages: Stage) -> DataFrame:
     """The valid records of the stages, with the columns of :func:`with_measures` added."""
-    candidates = _with_end_time(records.where(in_stage(*stages)), stages)
-    for check in _checks().values():
-        candidates = candidates.where(check)
-    return with_measures(candidates)
+    is_fact = reduce(and_, _checks().values(), in_stage(*stages))
+    return with_measures(_with_end_time(records, stages).where(is_fact))
 
 
 def topups(records: DataFrame) -> DataFrame:

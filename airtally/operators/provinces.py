@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.sizing import estimated_bytes
 from airtally.schema import UNKNOWN_PROVINCE
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
@@ -14,7 +15,7 @@ def province_lookup(lines: DataFrame) -> DataFrame:
     A file below the size limit is marked for broadcast. A larger one, or one of unknown size,
     is left to a shuffle join, whose hot codes adaptive execution splits.
     """
-    if _estimated_bytes(lines) > BROADCAST_LIMIT_BYTES:
+    if estimated_bytes(lines) > BROADCAST_LIMIT_BYTES:
         return _last_names(lines)
     return F.broadcast(_last_names(lines.coalesce(1)))
 
@@ -48,7 +49,3 @@ def _last_names(lines: DataFrame) -> DataFrame:
     return _entries(lines).groupBy("province_code").agg(
         F.max_by("province", "line_no").alias("province")
     )
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,7 +7,9 @@ works on slots of time first, and lets only one summary row per slot meet the re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.times import HOUR_MS, time_slot
+from airtally.functions.times import MINUTE_MS, time_slot
+
+MATCH_SLOT_MS = 10 * MINUTE_MS
 
 
 def session_pieces(events: DataFrame, key: str, time: str, gap_ms: int, *totals: Column) -> DataFrame:
@@ -63,36 +65,28 @@ def trailing_counts(events: DataFrame, key: str, time: str, span_ms: int) -> Dat
     )
 
 
-def next_occurrence(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Per key and instant, the first strictly later event whose value is not null.
+def match_next(probes: DataFrame, targets: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add to each probe ``next_at`` and ``next_value`` of its key's first strictly later target.
 
-    Returns the key, the instant, ``next_at`` and ``next_value``; of simultaneous events the
-    smallest value wins. The answer lies later in the same hour or opens one of the later hours.
+    Of simultaneous targets the smallest value wins. Each slot of time is closed by a marker that
+    carries the first target of the later slots, so one backward pass over a slot answers it.
     """
-    instants = (
-        events.groupBy(key, time)
-        .agg(F.min(value).alias("next_value"))
-        .select(
-            key,
-            time,
-            F.coalesce(time_slot(time, HOUR_MS), F.lit(0)).alias("_hour"),
-            F.expr(f"IF(next_value IS NULL, NULL, struct({time} AS next_at, next_value)) AS _hit"),
-        )
+    hits = targets.selectExpr(key, time, f"struct({time} AS next_at, {value} AS next_value) AS _hit")
+    events = probes.unionByName(hits, allowMissingColumns=True).withColumns(
+        {"_slot": time_slot(time, MATCH_SLOT_MS), "_is_probe": F.expr("_hit IS NULL")}
     )
-    hours = instants.groupBy(key, "_hour").agg(F.min("_hit").alias("_hit"))
-    return (
-        instants.withColumn("_same_hour", _first_later_hit([key, "_hour"], time))
-        .join(
-            hours.select(key, "_hour", _first_later_hit([key], "_hour").alias("_later_hour")),
-            [key, "_hour"],
-        )
-        .select(key, time, F.coalesce("_same_hour", "_later_hour").alias("_next"))
-        .select(key, time, "_next.*")
+    later_slots = f"PARTITION BY {key} ORDER BY _slot DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    markers = (
+        events.groupBy(key, "_slot")
+        .agg(F.expr("min(_hit) AS _hit"), F.expr("any(_is_probe) AS _has_probe"))
+        .withColumn("_hit", F.expr(f"last(_hit, true) OVER ({later_slots})"))
+        .where("_has_probe AND _hit IS NOT NULL")
+        .selectExpr(key, "_slot", f"_hit.next_at AS {time}", "_hit")
     )
-
-
-def _first_later_hit(keys: list[str], order: str) -> Column:
-    latest_first = Window.partitionBy(*keys).orderBy(F.desc(order))
-    return F.last("_hit", ignorenulls=True).over(
-        latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = f"PARTITION BY {key}, _slot ORDER BY {time} DESC, _hit DESC NULLS FIRST"
+    return (
+        events.unionByName(markers, allowMissingColumns=True)
+        .withColumn("_next", F.expr(f"last(_hit, true) OVER ({backwards} ROWS UNBOUNDED PRECEDING)"))
+        .where("_is_probe")
+        .select(*probes.columns, "_next.*")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.fields import in_stage, null_to_empty
 from airtally.functions.times import (
+    MINUTE_OF_DIGITS,
     bucket_of_timestamp,
     digits_to_timestamp,
     is_valid_time,
@@ -15,7 +16,7 @@ from airtally.functions.times import (
 from airtally.operators.facts import topups
 from airtally.operators.orders import STAGE_TIMES, timelines
 from airtally.operators.provinces import with_province
-from airtally.operators.running import distribution, nearest_rank, with_running_total
+from airtally.operators.running import distribution, nearest_rank
 from airtally.operators.totals import sums, top_per_day
 from airtally.schema import Stage
 from airtally.sources.archive import read_provinces, read_records
@@ -23,9 +24,6 @@ from airtally.sources.archive import read_provinces, read_records
 # A sketch of this accuracy misses a quantile's rank by at most a thousandth of the group.
 QUANTILE_ACCURACY = 1000
 
-# Seventeen-digit times that agree in all but their last six digits lie in the same ten minutes.
-_TEN_MINUTES_OF_DIGITS = 10**6
-
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail of top-up times per day and province."""
@@ -94,7 +92,8 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's highest number of unfinished top-ups, and when it was first reached.
 
     The level at an instant is the running total of starts minus ends, so no order is ever
-    compared with another.
+    compared with another. Each minute finds its own highest rise, and only one row per minute is
+    needed to carry the level forward.
     """
     notifications = read_records(spark, data_dir).where(
         in_stage(Stage.NOTIFICATION) & is_valid_time("requestid") & is_valid_time("receivenotifytime")
@@ -108,14 +107,26 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("instant")
         .agg(*sums("change", "started"))
     )
-    levels = with_running_total(instants, [], "instant", "change", _TEN_MINUTES_OF_DIGITS)
+    inside = "PARTITION BY minute ORDER BY instant ROWS UNBOUNDED PRECEDING"
+    minutes = (
+        instants.selectExpr("*", f"instant DIV {MINUTE_OF_DIGITS} AS minute")
+        .selectExpr("*", f"sum(change) OVER ({inside}) AS rise")
+        .groupBy("minute")
+        .agg(
+            *sums("change", "started"),
+            F.expr("max(struct(rise, -instant, instant)) FILTER (WHERE started > 0) AS peak"),
+        )
+    )
+    levels = minutes.selectExpr(
+        "started", "peak.instant", "sum(change) OVER (ORDER BY minute) - change + peak.rise AS level"
+    )
     return (
         levels.where("started > 0")
         .withColumn("at", digits_to_timestamp("instant"))
         .groupBy(bucket_of_timestamp("at", "hour").alias("hour"))
         .agg(
             *sums("started"),
-            F.expr("max(running_total) AS peak_in_flight"),
-            F.expr("min(struct(-running_total, at)).at AS peak_at"),
+            F.expr("max(level) AS peak_in_flight"),
+            F.expr("min(struct(-level, at)).at AS peak_at"),
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.fields import ratio
 from airtally.functions.times import (
+    MINUTE_OF_DIGITS,
     bucket_of_timestamp,
     digits_to_timestamp,
     is_valid_time,
@@ -14,9 +15,6 @@ from airtally.operators.orders import order_records, timelines
 from airtally.schema import Stage
 from airtally.sources.archive import read_records
 
-# Seventeen-digit times that agree in all but their last five digits lie in the same minute.
-_MINUTE_OF_DIGITS = 10**5
-
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order: when it reached each stage, where it first failed, if it was delivered."""
@@ -74,8 +72,8 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # One number per step, which sorts by time, then stage, then failure before success.
-    minutes = steps.groupBy("order_id", F.expr(f"logged DIV {_MINUTE_OF_DIGITS} AS minute")).agg(
-        F.expr(f"collect_set(int(logged % {_MINUTE_OF_DIGITS}) * 16 + outcome) AS steps")
+    minutes = steps.groupBy("order_id", F.expr(f"logged DIV {MINUTE_OF_DIGITS} AS minute")).agg(
+        F.expr(f"collect_set(int(logged % {MINUTE_OF_DIGITS}) * 16 + outcome) AS steps")
     )
     pieces = minutes.withColumn(
         "piece", _spell("steps", "concat(item % 16 DIV 2, IF(item % 2 = 1, '+', '-'))")

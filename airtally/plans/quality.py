@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import blank_to_null, null_to_empty, stage_name
-from airtally.functions.times import bucket, is_valid_time
+from airtally.functions.fields import blank_to_null, null_to_empty, ratio, stage_name
+from airtally.functions.times import bucket, is_valid_time, millis_between, with_timestamps
 from airtally.operators.decoding import decode, with_json_shape
 from airtally.schema import LOG_FIELDS, RECORD_COLUMNS
-from airtally.sources.archive import read_log_lines, read_provinces, read_records
+from airtally.sources.archive import lines_to_parse, read_provinces, read_records
 
 
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 declared fields of every readable line, beside the line's file and position."""
-    records = decode(read_log_lines(spark, data_dir), "line_text").where("is_readable")
+    records = decode(lines_to_parse(spark, data_dir), "line_text").where("is_readable")
     return records.drop("line_text", "is_readable")
 
 
@@ -23,7 +23,7 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     into keys.
     """
     shapes = (
-        with_json_shape(read_log_lines(spark, data_dir), "line_text")
+        with_json_shape(lines_to_parse(spark, data_dir), "line_text")
         .groupBy(stage_name().alias("stage"), "file_name", "json_keys", "json_types")
         .agg(F.count("*").alias("lines"))
     )
@@ -71,3 +71,42 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(day) AS last_day"),
     )
     return codes.withColumn("record_share", F.col("records") / records.agg(F.count("*")).scalar())
+
+
+def server_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a server logged records before their order had started.
+
+    Such a server's clock is behind by at least ``max_lead_ms``, which is where the negative
+    top-up times in the reports come from.
+    """
+    dated = read_records(spark, data_dir).where(
+        is_valid_time("requestid") & is_valid_time("logouttime")
+    )
+    return (
+        with_timestamps(dated, start_ts="requestid", logged_at="logouttime")
+        .withColumn("lead_ms", millis_between("logged_at", "start_ts"))
+        .groupBy(
+            bucket("requestid", "hour").alias("hour"), null_to_empty("serverip").alias("server_ip")
+        )
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("count_if(lead_ms > 0) AS early_records"),
+            F.expr("max(lead_ms) AS max_lead_ms"),
+        )
+        .where("early_records > 0")
+    )
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each stage is a given number of days after its orders started.
+
+    This tells how long a daily report must stay open, or a watermark wait, for a given coverage.
+    """
+    dated = read_records(spark, data_dir).where(is_valid_time("requestid"))
+    delays = (
+        with_timestamps(dated, start_ts="requestid")
+        .groupBy(stage_name().alias("stage"), F.datediff("loaded_at", "start_ts").alias("days_late"))
+        .agg(F.count("*").alias("records"))
+    )
+    so_far = "sum(records) OVER (PARTITION BY stage ORDER BY days_late)"
+    return delays.withColumn("loaded_share", ratio(so_far, "sum(records) OVER (PARTITION BY stage)"))

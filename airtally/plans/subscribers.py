@@ -10,7 +10,7 @@ from airtally.operators.facts import topups
 from airtally.operators.orders import order_records, succeeded_at
 from airtally.operators.provinces import with_province
 from airtally.operators.running import distribution
-from airtally.operators.timeseries import next_occurrence
+from airtally.operators.timeseries import match_next
 from airtally.operators.totals import money_as_double
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
@@ -79,17 +79,12 @@ def retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "phoneno", digits_to_timestamp("start").alias("start"), "is_delivered")
     )
     orders = materialize(orders, "decided-orders")
-    events = orders.withColumn("delivered_id", F.expr("IF(is_delivered, order_id, NULL)"))
-    retries = next_occurrence(events, "phoneno", "start", "delivered_id")
-    return (
-        orders.where("NOT is_delivered")
-        .join(retries, ["phoneno", "start"])
-        .select(
-            "order_id",
-            "phoneno",
-            F.col("next_value").alias("retry_order_id"),
-            millis_between("start", "next_at").alias("wait_ms"),
-        )
+    failed, delivered = orders.where("NOT is_delivered"), orders.where("is_delivered")
+    return match_next(failed, delivered, "phoneno", "start", "order_id").select(
+        "order_id",
+        "phoneno",
+        F.col("next_value").alias("retry_order_id"),
+        millis_between("start", "next_at").alias("wait_ms"),
     )
 
 

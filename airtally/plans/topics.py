@@ -8,7 +8,7 @@ from airtally.operators.running import with_running_total
 from airtally.operators.timeseries import merge_sessions, session_pieces
 from airtally.operators.totals import MEASURES, measures, money_as_double, sums
 from airtally.sinks.counters import TTL_SECONDS, with_counter_key
-from airtally.sources.archive import read_messages, read_table
+from airtally.sources.archive import messages_to_parse, read_messages, read_table
 from airtally.sources.brokers import BATCH_SECONDS, MESSAGES_PER_SECOND, topic_partition
 
 OFFSET_BLOCK = 65_536
@@ -34,7 +34,7 @@ def counter_expiry(spark: SparkSession, data_dir: str, ttl_seconds: int = TTL_SE
     A record that arrives after its key has expired starts a new life from zero.
     """
     messages = read_messages(spark, data_dir)
-    writes = with_counter_key(notification_facts(messages))
+    writes = with_counter_key(notification_facts(messages_to_parse(spark, data_dir)))
     pieces = session_pieces(writes, "counter_key", "sent_at", ttl_seconds * 1000, *measures())
     lives = merge_sessions(pieces, "counter_key", ttl_seconds * 1000, *sums(*MEASURES))
     expires_at = F.expr(f"timestampadd(SECOND, {ttl_seconds}, session_end)")

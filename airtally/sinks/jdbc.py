@@ -36,7 +36,13 @@ class Database:
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        options = {"numPartitions": str(self.connections), **self.options}
+        # Left alone, Spark creates text columns as large objects, which cannot be indexed.
+        texts = [f"{name} VARCHAR(255)" for name, kind in rows.dtypes if kind == "string"]
+        options = {
+            "numPartitions": str(self.connections),
+            "createTableColumnTypes": ", ".join(texts),
+            **self.options,
+        }
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
     def _clear(self, spark: SparkSession, table: str, column: str, values: Sequence[str]) -> None:

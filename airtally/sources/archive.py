@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.facts import facts
 from airtally.operators.provinces import province_lookup, with_province
+from airtally.operators.sizing import spread
 from airtally.schema import RECORD_SCHEMA, Stage
 from airtally.session import use_utc
 
@@ -39,6 +40,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_log_lines`, shared out so that parsing them uses every core."""
+    return spread(read_log_lines(spark, data_dir), "file_name", "line_no")
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_messages`, shared out so that parsing them uses every core."""
+    return spread(read_messages(spark, data_dir), "partition_no", "msg_offset")
+
+
 def read_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup from province code to name."""
     return province_lookup(read_table(spark, data_dir, "province_lines"))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from airtally.session import use_utc
 from airtally.sources.archive import TABLE_SCHEMAS
-from airtally.sources.files import KEEP_EVERY_FILE
+from airtally.sources.files import EVERY_FILE
 from airtally.storage import make_folder
 
 MESSAGE_SCHEMA = TABLE_SCHEMAS["topic_messages"]
+FILE_MESSAGES = 500_000
 
 # The live stream's pace: a batch every 5 seconds, of at most 100 messages per second and partition.
 BATCH_SECONDS = 5
@@ -83,7 +84,7 @@ class FolderBroker:
     """A folder of Parquet files with at most ``file_messages`` messages each, for one publisher."""
 
     path: str
-    file_messages: int = 100_000
+    file_messages: int = FILE_MESSAGES
 
     def publish(self, lines: DataFrame, topic: str) -> None:
         """Append each ``line_text`` without a key.
@@ -110,7 +111,7 @@ class FolderBroker:
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages held at this moment."""
         make_folder(spark, self.path)
-        return use_utc(spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return use_utc(spark).read.schema(MESSAGE_SCHEMA).options(**EVERY_FILE).parquet(self.path)
 
     def subscribe(
         self,
@@ -123,7 +124,7 @@ class FolderBroker:
         The cap is met in whole files, and a batch takes at least one.
         """
         make_folder(spark, self.path)
-        reader = use_utc(spark).readStream.schema(MESSAGE_SCHEMA).options(**KEEP_EVERY_FILE)
+        reader = use_utc(spark).readStream.schema(MESSAGE_SCHEMA).options(**EVERY_FILE)
         if batch_cap:
             reader = reader.option("maxFilesPerTrigger", max(1, batch_cap // self.file_messages))
         messages = reader.parquet(self.path)

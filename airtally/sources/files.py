@@ -9,19 +9,18 @@ from airtally.session import use_utc
 # log's name in hexadecimal. Any other file is a log of its own.
 PARTS_FOLDER = "log_name"
 
-# File streams forget files that are a week older than the newest one, unless told otherwise.
-KEEP_EVERY_FILE = {"maxFileAge": "36500d"}
+# Readers skip subfolders, and streams also files a week older than the newest, unless told not to.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_text`` for every line of a file, a pattern or a folder tree."""
-    return _named_lines(use_utc(spark).read.text(path, recursiveFileLookup=True))
+    return _named_lines(use_utc(spark).read.options(**EVERY_FILE).text(path))
 
 
 def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_log_files`, as a stream that picks up each new file once."""
-    reader = use_utc(spark).readStream.options(**KEEP_EVERY_FILE)
-    return _named_lines(reader.text(path, recursiveFileLookup=True))
+    return _named_lines(use_utc(spark).readStream.options(**EVERY_FILE).text(path))
 
 
 def read_province_file(spark: SparkSession, path: str) -> DataFrame:

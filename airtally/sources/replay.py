@@ -3,11 +3,18 @@
 Nothing here changes, adds or drops a row; only the container and the time of arrival differ.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.sizing import spread
+from airtally.session import session_settings
 from airtally.sources.archive import read_log_lines, read_table
+from airtally.sources.brokers import FolderBroker
 from airtally.sources.files import PARTS_FOLDER
+from airtally.storage import child_names, make_folder, move
 from airtally.workspace import materialize, new_folder
 
 WAVES = 3
@@ -16,7 +23,7 @@ WAVES = 3
 def restore_logs(spark: SparkSession, data_dir: str) -> str:
     """Write all archived lines out as text files and return their folder."""
     folder = new_folder(spark, "logs")
-    write_log_files(read_log_lines(spark, data_dir), folder)
+    read_log_lines(spark, data_dir).select("line_text").write.text(folder)
     return folder
 
 
@@ -28,41 +35,53 @@ def restore_province_file(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def write_log_files(lines: DataFrame, folder: str) -> None:
-    """Add lines to a folder as text files with arbitrary names."""
-    lines.select("line_text").write.mode("append").text(folder)
-
-
-def write_named_log_files(lines: DataFrame, folder: str) -> None:
-    """Add lines to a folder so that they are read back under their own ``file_name``."""
-    named = lines.selectExpr("line_text", f"concat('x', hex(file_name)) AS {PARTS_FOLDER}")
-    named.write.mode("append").partitionBy(PARTS_FOLDER).text(folder)
+def waves_by_file(lines: DataFrame, count: int = WAVES) -> DataFrame:
+    """Add a ``wave`` that deals out whole log files."""
+    return lines.withColumn("wave", F.expr(f"pmod(xxhash64(file_name), {count})"))
 
 
-def waves_by_file(lines: DataFrame, count: int = WAVES) -> list[DataFrame]:
-    """Deal whole log files out to the waves."""
-    wave = F.pmod(F.xxhash64("file_name"), F.lit(count))
-    return [lines.where(wave == number) for number in range(count)]
-
-
-def waves_by_time(rows: DataFrame, time: str, count: int = WAVES) -> list[DataFrame]:
-    """Cut rows into consecutive periods that hold about equally many."""
+def waves_by_time(rows: DataFrame, time: str, count: int = WAVES) -> DataFrame:
+    """Add a ``wave`` that numbers consecutive periods with about equally many rows."""
     fractions = [number / count for number in range(1, count)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0]
-    waves = []
-    for micros in quantiles or []:
-        is_due = F.col(time) <= F.timestamp_micros(F.lit(micros))
-        waves.append(rows.where(is_due))
-        rows = rows.where(~is_due)
-    return [*waves, rows]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0] or []
+    passed = " + ".join(f"int(unix_micros({time}) > {cut})" for cut in cuts)
+    return rows.withColumn("wave", F.expr(passed or "0"))
 
 
-def waves_by_offset(messages: DataFrame, count: int = WAVES) -> list[DataFrame]:
-    """Cut every partition into consecutive offset ranges, the order in which a broker delivers."""
+def waves_by_offset(messages: DataFrame, count: int = WAVES) -> DataFrame:
+    """Add a ``wave`` that numbers consecutive offset ranges, the order in which brokers deliver."""
     partition = ["topic", "partition_no"]
     ranges = messages.groupBy(*partition).agg(
-        F.expr("min(msg_offset) AS _first"), F.expr("max(msg_offset) - min(msg_offset) + 1 AS _span")
+        F.expr("min(msg_offset) AS _first"),
+        F.expr("max(msg_offset) - min(msg_offset) + 1 AS _span"),
+    )
+    return messages.join(materialize(ranges, "offset-ranges"), partition).selectExpr(
+        *messages.columns, f"floor((msg_offset - _first) / _span * {count}) AS wave"
     )
-    placed = messages.join(materialize(ranges, "offset-ranges"), partition)
-    wave = F.expr(f"least(floor((msg_offset - _first) / _span * {count}), {count - 1})")
-    return [placed.where(wave == number).select(messages.columns) for number in range(count)]
+
+
+def deliver_messages(messages: DataFrame, broker: FolderBroker) -> Iterator[str]:
+    """Add messages to the broker one ``wave`` at a time, pausing after each."""
+    rows = spread(messages, "partition_no", "msg_offset")
+    writer = rows.write.format("parquet").option("maxRecordsPerFile", broker.file_messages)
+    return _deliver(messages.sparkSession, writer.partitionBy("wave"), broker.path)
+
+
+def deliver_log_files(lines: DataFrame, landing: str) -> Iterator[str]:
+    """Let lines land under their ``file_name`` one ``wave`` at a time; yields each wave's folder."""
+    named = lines.selectExpr("line_text", "wave", f"concat('x', hex(file_name)) AS {PARTS_FOLDER}")
+    writer = named.write.format("text").partitionBy("wave", PARTS_FOLDER)
+    return _deliver(lines.sparkSession, writer, landing)
+
+
+def _deliver(spark: SparkSession, writer: DataFrameWriter, destination: str) -> Iterator[str]:
+    """Write all waves in one pass, out of sight, then move them into view one by one."""
+    waiting = f"{destination}-{uuid.uuid4().hex}"
+    # With a file open per wave, a task need not sort its rows first.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "64"}):
+        writer.save(waiting)
+    make_folder(spark, destination)
+    waves = [name for name in child_names(spark, waiting) if name.startswith("wave=")]
+    for wave in sorted(waves, key=lambda name: int(name.removeprefix("wave="))):
+        move(spark, f"{waiting}/{wave}", f"{destination}/{wave}")
+        yield f"{destination}/{wave}"

@@ -15,6 +15,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused path on the same file system."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
+def is_on_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a mounted disk, as opposed to HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, path)

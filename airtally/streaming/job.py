@@ -12,7 +12,8 @@ from airtally.session import session_settings, use_utc
 from airtally.sinks.batch_tables import BatchTable, KeyedTable
 from airtally.sources.archive import read_messages
 from airtally.sources.brokers import BATCH_SECONDS, Broker, FolderBroker
-from airtally.sources.replay import waves_by_time
+from airtally.sources.replay import deliver_messages, waves_by_time
+from airtally.storage import is_on_disk
 from airtally.workspace import new_folder
 
 # State keyed by time and province grows with the calendar only, and reaches the store already
@@ -26,11 +27,20 @@ ORDER_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # No job here emits anything when only the watermark moves.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# On a mounted disk a plain rename is atomic, and spares the helper processes of Spark's default.
+_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in ``folder``.
@@ -64,17 +74,20 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, interval_seconds: int = BATCH_SECONDS) -> StreamingQuery:
         """Run a batch at every interval until the returned query is stopped."""
-        return self._start(rows, processingTime=f"{interval_seconds} seconds")
+        return self._start(self.transform(rows), processingTime=f"{interval_seconds} seconds")
 
-    def drain(self, rows: DataFrame) -> None:
-        """Work off all input that is waiting, then stop."""
-        self._start(rows, availableNow=True).awaitTermination()
+    def drain(self, rows: DataFrame, deliveries: Iterable[object] = (None,)) -> None:
+        """Work off all input that is waiting and stop; with ``deliveries``, once after each."""
+        output = self.transform(rows)
+        for _ in deliveries:
+            self._start(output, availableNow=True).awaitTermination()
 
-    def _start(self, rows: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = self.transform(rows).writeStream.outputMode(self.output_mode).trigger(**trigger)
+    def _start(self, output: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = output.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        storage = _DISK_CHECKPOINTS if is_on_disk(self.spark, self.folder) else {}
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with session_settings(self.spark, {**_NO_IDLE_BATCHES, **self.settings}):
+        with session_settings(self.spark, {**_NO_IDLE_BATCHES, **storage, **self.settings}):
             return writer.foreachBatch(self.write_batch).start()
 
 
@@ -114,13 +127,10 @@ class UpsertJob(StreamJob):
         return money_as_double(self.table.read())
 
 
-def replay(job: StreamJob, waves: Iterable[DataFrame]) -> DataFrame:
-    """Deliver messages to a new job wave by wave, restarting it for each, and return its result."""
+def replay(job: StreamJob, messages: DataFrame) -> DataFrame:
+    """Deliver messages to a new job by ``wave``, restarting it for each, and return its result."""
     broker = FolderBroker(new_folder(job.spark, "replay"))
-    messages = job.subscribe(broker)
-    for wave in waves:
-        broker.append(wave)
-        job.drain(messages)
+    job.drain(job.subscribe(broker), deliver_messages(messages, broker))
     return job.result()
 
 

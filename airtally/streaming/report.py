@@ -1,5 +1,6 @@
 """The live report: day and hour counters and three province tables, from top-up notifications."""
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from airtally.functions.fields import in_stage
 from airtally.operators.facts import with_measures
 from airtally.operators.messages import screen_messages
 from airtally.operators.provinces import with_province
-from airtally.operators.totals import MEASURES, money_as_double, sums, totals
+from airtally.operators.totals import MEASURES, measures, money_as_double, sums
 from airtally.schema import ALL_VALUES, Stage
 from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable, KeyedTable
@@ -68,28 +69,31 @@ class LiveReport(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         named = with_province(with_measures(screen_messages(rows)), self.provinces)
-        fact = F.struct("day", "hour", "province", "is_success", "amount", "latency_ms")
+        is_fact = F.col("reason").isNull() & in_stage(Stage.NOTIFICATION)
         return named.select(
             "topic",
             "partition_no",
             "msg_offset",
-            "reason",
-            F.expr("IF(reason IS NULL, NULL, msg_value) AS msg_value"),
-            F.when(F.col("reason").isNull() & in_stage(Stage.NOTIFICATION), fact).alias("fact"),
+            F.when(is_fact, F.struct("day", "hour", "province")).alias("cell"),
+            F.expr("IF(reason IS NULL, NULL, struct(msg_offset, reason, msg_value)) AS reject"),
+            "is_success",
+            *(F.when(is_fact, F.col(name)).alias(name) for name in ("amount", "latency_ms")),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        facts = batch.where("fact IS NOT NULL").select("fact.*")
-        with cached(batch), cached(totals(facts, "day", "hour", "province")) as hourly:
-            side_by_side(
-                self.spark,
-                [
-                    partial(self.quarantine.write, batch.where("reason IS NOT NULL"), batch_id),
-                    partial(self.counters.add, with_counter_key(hourly), batch_id),
-                    *(partial(self._append, layout, hourly, batch_id) for layout in self.tables),
-                ],
-            )
-            self.positions.upsert(next_offsets(batch), batch_id)
+        digest = batch.groupBy("topic", "partition_no", "cell", "reject").agg(
+            *measures(), F.expr("max(msg_offset) AS msg_offset")
+        )
+        hourly = digest.where("cell IS NOT NULL").selectExpr("cell.*", *MEASURES)
+        rejects = digest.where("reject IS NOT NULL").selectExpr("topic", "partition_no", "reject.*")
+        writes = [
+            partial(self.quarantine.write, rejects, batch_id),
+            partial(self.counters.add, with_counter_key(hourly), batch_id),
+            *(partial(self._append, layout, hourly, batch_id) for layout in self.tables),
+        ]
+        with cached(digest):
+            side_by_side(self.spark, writes)
+            self.positions.upsert(next_offsets(digest), batch_id)
 
     def result(self) -> DataFrame:
         """The totals of all five outputs in one list; measures that an output lacks are null."""
@@ -113,7 +117,7 @@ class LiveReport(StreamJob):
         rows = layout.report(hourly)
         self.tables[layout].write(rows, batch_id)
         if self.database:
-            label = f"{self.folder}#{batch_id}"
+            label = f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder)}/{batch_id}"
             labelled = layout.project(rows).withColumn("batch_label", F.lit(label))
             self.database.replace(layout.table, labelled, "batch_label", [label])
 
