@@ -17,6 +17,8 @@ from airtally.workspace import materialize, new_folder
 
 # The axes on which subscribers are compared, before scaling.
 SEGMENT_AXES = {"frequency": "ln(topups)", "spend": "ln(mean_amount)", "idleness": "double(idle_days)"}
+ROUNDING_NOISE = 1e-12
+
 HABITS = ("topup_rate", "active_rate", "idle_share")
 
 
@@ -41,18 +43,20 @@ def subscriber_segments(
     totals = materialize(totals, "subscriber-totals")
     idle_days = F.datediff(totals.agg(F.max("last_date")).scalar(), "last_date")
     profiles = totals.withColumn("idle_days", idle_days).drop("last_date")
-    points = _standardized(profiles)
-
-    if totals.isEmpty():
-        members = points.withColumn("segment", F.lit(0))
-    else:
-        assembler = VectorAssembler(inputCols=list(SEGMENT_AXES), outputCol="features")
+    axes = _standardized_axes(profiles)
+    if axes:
+        points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(
+            profiles.withColumns(axes)
+        )
         k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment")
-        members = k_means.fit(assembler.transform(points)).transform(assembler.transform(points))
-    members = write_table(members.select(*points.columns, "segment"), f"{output}/members")
-    centre = (F.avg(name).alias(name) for name in points.columns if name != "phoneno")
+        members = k_means.fit(points).transform(points).drop("features")
+    else:
+        members = profiles.withColumn("segment", F.lit(0))
+
+    members = write_table(members, f"{output}/members")
+    centre = (F.avg(name).alias(name) for name in ("topups", "mean_amount", "idle_days", *axes))
     write_table(members.groupBy("segment").agg(F.count("*").alias("subscribers"), *centre), f"{output}/centres")
-    return members.drop(*SEGMENT_AXES)
+    return members.drop(*axes)
 
 
 def subscriber_return_model(
@@ -91,16 +95,16 @@ def _dated_topups(spark: SparkSession, data_dir: str) -> DataFrame:
     return topups(read_records(spark, data_dir).where(is_filled("phoneno"))).withColumn("date", F.to_date("start_ts"))
 
 
-def _standardized(profiles: DataFrame) -> DataFrame:
-    """Add the :data:`SEGMENT_AXES` with mean 0 and variance 1; an axis without spread is 0."""
-    points = profiles.withColumns({name: F.expr(axis) for name, axis in SEGMENT_AXES.items()})
-    moments = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_AXES)).first()
-    return points.withColumns(
-        {
-            name: (F.col(name) - mean) / spread if (spread or 0) > 1e-12 else F.lit(0.0)
-            for name, (mean, spread) in zip(SEGMENT_AXES, moments)
-        }
-    )
+def _standardized_axes(profiles: DataFrame) -> dict[str, Column]:
+    """The :data:`SEGMENT_AXES` on which subscribers differ, scaled to mean 0 and variance 1."""
+    moments = profiles.selectExpr(
+        *(f"struct(avg({axis}), stddev_pop({axis}))" for axis in SEGMENT_AXES.values())
+    ).first()
+    return {
+        name: (F.expr(axis) - mean) / spread
+        for (name, axis), (mean, spread) in zip(SEGMENT_AXES.items(), moments)
+        if spread and spread > ROUNDING_NOISE
+    }
 
 
 def _habits(activity: DataFrame, today: date, days: int) -> DataFrame:

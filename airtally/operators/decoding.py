@@ -14,6 +14,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_LIST_KEY = "airtally_line"
 _END_KEY = "airtally_end_of_line"
 _FEE_KEYS = ("chargefee", "shouldfee")
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -80,13 +81,13 @@ def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
     is therefore parsed as the first item of a list whose second item must be our end marker.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}')),
-        f"items array<{object_type}>, broken string",
+        F.concat(F.lit(f'{{"{_LIST_KEY}":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}')),
+        f"{_LIST_KEY} array<{object_type}>, broken string",
         _STRICT_JSON,
     )
     is_alone = f"broken IS NULL AND size(items) = 2 AND get(items, 1).{_END_KEY} IS NOT NULL"
     # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
-    return lines.select("*", F.inline(F.array(envelope))).selectExpr(
+    return lines.select("*", F.inline(F.array(envelope)).alias("items", "broken")).selectExpr(
         "* EXCEPT (items, broken)", f"IF({is_alone}, get(items, 0), NULL) AS object"
     )
 

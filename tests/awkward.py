@@ -30,7 +30,7 @@ BAD_TIMES = [None, "", "2024030112000000", "20230229120000000", "202403012400000
 BAD_FEES = [None, "", "1e3", "1.234", ".5", "5.", "１０", "10\n", "1" * 17]
 ODD_FEES = [" +10.5 ", "-3", "0", "0010.50", "9" * 16 + ".99"]
 DIRT = {
-    "servicename": [None, "RECHARGENOTIFYREQ", "sendrechargereq", "payNotifyReq ", "maKeNewOrder"],
+    "servicename": [None, "RECHARGENOTIFYREQ", "payNotifyReq ", "ma\N{KELVIN SIGN}eNewOrder"],
     "orderid": [None, "", " ", "HOT"],
     "requestid": BAD_TIMES,
     "logouttime": BAD_TIMES,
@@ -95,7 +95,7 @@ def _order(dice: random.Random, number: int) -> Iterator[dict]:
             row = record(stage, start, latency_ms, **shared)
             row["bussinessrst"] = dice.choice(["0000", "0000", "0000", "E1"])
             row["serverip"] = dice.choice(["server-1", "server-2"])
-            row["retmsg"] = dice.choice([None, "", "ok", 'say "no" \\', "忙 ", "}{"])
+            row["retmsg"] = dice.choice([None, "", "ok", 'say "no" \\', "忙\x85", "}{"])
             row["loaded_at"] = start + timedelta(
                 minutes=dice.choice([0, 0, 0, 30, 30, 60, 48 * 60, 49 * 60]),
                 microseconds=dice.choice([0, 0, 1]),

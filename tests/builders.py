@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.schema import LOG_FIELDS, RECORD_COLUMNS, Stage
 from airtally.sources.archive import TABLE_SCHEMAS
@@ -69,6 +70,13 @@ def message(value: str | None, sent_at: datetime = NOON, **place) -> dict:
     return {"topic": "topup-log", "partition_no": 0, "sent_at": sent_at, "msg_value": value, **place}
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples whose timestamps are UTC wall-clock times."""
+    columns = _arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
+
+
 def write_data_folder(
     folder: Path,
     records: Iterable[dict] = (),
@@ -133,7 +141,10 @@ class Feed:
 
 
 def _write(path: Path, table: str, rows: list[dict]) -> None:
-    columns = (column.split() for column in TABLE_SCHEMAS[table].split(", "))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(TABLE_SCHEMAS[table])), path)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    columns = (column.split() for column in schema.split(", "))
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])

@@ -1,5 +1,7 @@
 """Running SQL definitions in DuckDB and comparing Spark's results with them."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,11 +42,22 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     actual_rows, wanted_rows = rows_of(actual_table), rows_of(expected)
     assert len(actual_rows) == len(wanted_rows)
     for row, wanted in zip(actual_rows, wanted_rows):
-        assert row == wanted or row == tuple(map(_nearly, wanted))
+        assert row == wanted or row == nearly(wanted)
 
 
-def _nearly(value):
-    return pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def nearly(row: tuple) -> tuple:
+    """The row with its floats compared up to rounding."""
+    return tuple(
+        pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value
+        for value in row
+    )
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:

@@ -1,12 +1,14 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+import uuid
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from airtally.session import build_session
+from airtally.sinks.jdbc import Database
 from tests.awkward import write_awkward_folder
 from tests.builders import write_data_folder
 
@@ -53,3 +55,9 @@ def empty_data(tmp_path_factory):
 def data_folder(tmp_path):
     """Builds a data folder from the rows that a test names."""
     return partial(write_data_folder, tmp_path / "data")
+
+
+@pytest.fixture
+def database():
+    """An empty in-memory Derby database inside the session's own process; it opens no port."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=1)
