@@ -43,9 +43,14 @@ def is_valid_fee(field: str) -> Column:
     return F.expr(f"coalesce({field} RLIKE r'{_FEE}', false)")
 
 
+def checked_fee(field: str) -> Column:
+    """A fee that is known to be valid, as exact money in the log's own unit."""
+    return F.expr(f"try_cast({field} AS {MONEY})")
+
+
 def fee(field: str) -> Column:
-    """The field as exact money in the log's own unit, or null if it is no valid fee."""
-    return F.when(is_valid_fee(field), F.expr(f"try_cast({field} AS {MONEY})"))
+    """The field as exact money, or null if it is no valid fee."""
+    return F.when(is_valid_fee(field), checked_fee(field))
 
 
 def is_filled(field: str) -> Column:

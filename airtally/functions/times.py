@@ -4,6 +4,10 @@ Checking a time and converting it are separate steps. Most reports only need the
 17 digits already sort like the time, so earliest and latest are found before any conversion.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,33 +34,39 @@ def is_valid_time(field: str) -> Column:
     return F.expr(f"coalesce({field} RLIKE r'^{_DATE}{_TIME_OF_DAY}', false)")
 
 
+def checked_digits(field: str) -> Column:
+    """A time that is known to be valid, as a 17-digit number."""
+    return F.expr(f"try_cast(left({field}, 17) AS bigint)")
+
+
 def time_digits(field: str) -> Column:
     """The field's time as a 17-digit number, or null if it is invalid."""
-    return F.when(is_valid_time(field), F.expr(f"try_cast(left({field}, 17) AS bigint)"))
+    return F.when(is_valid_time(field), checked_digits(field))
 
 
 def digits_to_timestamp(digits: str) -> Column:
-    """The UTC instant that a column of :func:`time_digits` spells."""
-    year, month, day = (
-        f"{digits} DIV {10**13}",
-        f"{digits} DIV {10**11} % 100",
-        f"{digits} DIV {10**9} % 100",
-    )
-    hour, minute, millis = (
-        f"{digits} DIV {10**7} % 100",
-        f"{digits} DIV {10**5} % 100",
-        f"{digits} % {10**5}",
-    )
-    days = f"bigint(unix_date(make_date({year}, {month}, {day})))"
+    """The UTC instant that a column of 17-digit numbers spells."""
+    year = f"{digits} DIV {10**13}"
+    month, day, hour, minute = (f"{digits} DIV {10**place} % 100" for place in (11, 9, 7, 5))
+    month_start = f"add_months(DATE'1970-01-01', int(({year} - 1970) * 12 + {month} - 1))"
     return F.expr(
-        f"timestamp_millis({days} * {DAY_MS} + {hour} * {HOUR_MS} + {minute} * {MINUTE_MS} + {millis})"
+        f"""timestamp_millis((unix_date({month_start}) + {day} - 1) * {DAY_MS}
+            + {hour} * {HOUR_MS} + {minute} * {MINUTE_MS} + {digits} % {MINUTE_OF_DIGITS})"""
     )
 
 
-def with_timestamps(records: DataFrame, **fields: str) -> DataFrame:
+def with_timestamps(
+    records: DataFrame, digits: Callable[[str], Column] = time_digits, **fields: str
+) -> DataFrame:
     """Add one timestamp column per ``name=field`` pair, null where the field is invalid."""
-    digits = records.withColumns({name: time_digits(field) for name, field in fields.items()})
-    return digits.withColumns({name: digits_to_timestamp(name) for name in fields})
+    numbered = records.withColumns({name: digits(field) for name, field in fields.items()})
+    return numbered.withColumns({name: digits_to_timestamp(name) for name in fields})
+
+
+def keep_valid_times(records: DataFrame, **fields: str) -> DataFrame:
+    """Like :func:`with_timestamps`, but keep only the records in which all fields are valid."""
+    valid = records.where(reduce(and_, map(is_valid_time, fields.values())))
+    return with_timestamps(valid, checked_digits, **fields)
 
 
 def bucket(field: str, grain: str) -> Column:

@@ -19,7 +19,7 @@ from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side, write_table
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
-from airtally.workspace import new_folder
+from airtally.workspace import new_folder, scratch_folder
 
 
 class BatchReport(NamedTuple):
@@ -60,12 +60,11 @@ def send_to_database(report: BatchReport, database: Database) -> None:
 
 def batch_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the batch report on the archived files and list the rows of both report tables."""
-    report = run_batch_report(
-        spark,
-        restore_logs(spark, data_dir),
-        restore_province_file(spark, data_dir),
-        output or new_folder(spark, "batch-report"),
-    )
+    output = output or new_folder(spark, "batch-report")
+    with scratch_folder(spark) as scratch:
+        logs = restore_logs(spark, data_dir, scratch)
+        province_file = restore_province_file(spark, data_dir, scratch)
+        report = run_batch_report(spark, logs, province_file, output)
     minute = report.minute.selectExpr("'minute' AS report", "minute AS bucket", "province", *VOLUME)
     daily = report.daily.selectExpr("'daily' AS report", "day AS bucket", "* EXCEPT (day)")
     return money_as_double(minute.unionByName(daily, allowMissingColumns=True))

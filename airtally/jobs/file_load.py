@@ -9,8 +9,9 @@ from airtally.schema import RECORD_SCHEMA
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_log_lines
 from airtally.sources.files import stream_log_files
-from airtally.sources.replay import deliver_log_files, waves_by_file
+from airtally.sources.replay import deliver_log_files, wave_by_file
 from airtally.streaming.job import StreamJob
+from airtally.workspace import scratch_folder
 
 
 class FileLoad(StreamJob):
@@ -75,7 +76,8 @@ class FileLoad(StreamJob):
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived files land in waves, load after each wave, and return the manifest."""
     job = FileLoad(spark)
-    landing = f"{job.folder}/landing"
-    for _ in deliver_log_files(waves_by_file(read_log_lines(spark, data_dir)), landing):
-        job.load(landing)
+    lines = read_log_lines(spark, data_dir)
+    with scratch_folder(spark) as scratch:
+        for _ in deliver_log_files(lines, wave_by_file(), f"{scratch}/landing"):
+            job.load(f"{scratch}/landing")
     return job.result()

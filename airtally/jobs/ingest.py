@@ -14,7 +14,7 @@ from airtally.sinks.tables import side_by_side, write_table
 from airtally.sources.archive import lines_to_parse, read_province_facts, read_records
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
-from airtally.workspace import new_folder
+from airtally.workspace import new_folder, scratch_folder
 
 FACT_COLUMNS = (
     "record_id",
@@ -43,13 +43,15 @@ def scan_logs(spark: SparkSession, logs: str) -> DataFrame:
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived log as the text files it came from, giving one row per record."""
-    return scan_logs(spark, restore_logs(spark, data_dir))
+    return scan_logs(spark, restore_logs(spark, data_dir, new_folder(spark, "log-scan")))
 
 
 def province_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the province file into its lookup; codes with several names are listed in ``conflicts``."""
-    lines = read_province_file(spark, restore_province_file(spark, data_dir))
-    write_table(conflicting_names(lines), f"{output or new_folder(spark, 'province-scan')}/conflicts")
+    output = output or new_folder(spark, "province-scan")
+    path = restore_province_file(spark, data_dir, new_folder(spark, "province-file"))
+    lines = read_province_file(spark, path)
+    write_table(conflicting_names(lines), f"{output}/conflicts")
     return province_lookup(lines)
 
 
@@ -81,7 +83,9 @@ def split_by_stage(spark: SparkSession, logs: str, output: str) -> DataFrame:
 
 def stage_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the archived files by stage and day, and count what each folder holds."""
-    stored = split_by_stage(spark, restore_logs(spark, data_dir), output or new_folder(spark, "stages"))
+    output = output or new_folder(spark, "stages")
+    with scratch_folder(spark) as scratch:
+        stored = split_by_stage(spark, restore_logs(spark, data_dir, scratch), output)
     return stored.groupBy("stage", "day").agg(
         F.count("*").alias("records"),
         F.count_if(is_success()).alias("successes"),

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
 from airtally.sources.archive import read_log_lines, read_provinces
 from airtally.sources.brokers import FolderBroker
-from airtally.sources.replay import deliver_log_files, waves_by_file
+from airtally.sources.replay import deliver_log_files, wave_by_file
 from airtally.streaming.provinces import ProvinceDailyTotals
+from airtally.workspace import scratch_folder
 
 
 def publish_then_stream_job(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Publish the archived files wave by wave, restart the stream after each, return its totals."""
     job = ProvinceDailyTotals(spark, read_provinces(spark, data_dir))
-    broker = FolderBroker(f"{job.folder}/messages")
-    lines = waves_by_file(read_log_lines(spark, data_dir), waves)
-    for new_files in deliver_log_files(lines, f"{job.folder}/landing"):
-        publish_logs(spark, new_files, LOG_TOPIC, broker)
-        job.drain(job.subscribe(broker))
+    lines = read_log_lines(spark, data_dir)
+    with scratch_folder(spark) as scratch:
+        broker = FolderBroker(f"{scratch}/messages")
+        for new_files in deliver_log_files(lines, wave_by_file(waves), f"{scratch}/landing"):
+            publish_logs(spark, new_files, LOG_TOPIC, broker)
+            job.drain(job.subscribe(broker))
     return job.result()

@@ -13,7 +13,7 @@ from airtally.operators.totals import VOLUME, VOLUME_SCHEMA, measures, money_as_
 from airtally.schema import Stage
 from airtally.sinks.batch_tables import KeyedTable
 from airtally.sources.archive import read_provinces, read_records
-from airtally.sources.replay import WAVES, waves_by_time
+from airtally.sources.replay import WAVES, wave_by_time
 from airtally.workspace import new_folder
 
 
@@ -94,7 +94,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_in_loads(target: LoadTarget, records: DataFrame) -> DataFrame:
-    loads = waves_by_time(records, "loaded_at")
+    load = wave_by_time(records, "loaded_at")
     for load_no in range(WAVES):
-        target.apply(loads.where(F.col("wave") == load_no), load_no)
+        target.apply(records.where(load == load_no), load_no)
     return target.read()

@@ -6,10 +6,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import fee, in_stage, is_success, is_valid_fee
+from airtally.functions.fields import checked_fee, in_stage, is_success, is_valid_fee
 from airtally.functions.times import (
     BUCKET_WIDTHS,
     bucket,
+    checked_digits,
     is_valid_time,
     millis_between,
     with_timestamps,
@@ -56,14 +57,15 @@ def with_measures(screened: DataFrame) -> DataFrame:
     """Add time buckets, both timestamps, ``is_success``, ``amount`` and ``latency_ms``.
 
     Buckets follow the order's start, wherever it ends. A failure counts as an order but adds
-    neither money nor time.
+    neither money nor time. Nothing is checked again, so the values of rejected rows mean nothing.
     """
     succeeded = is_success()
-    return with_timestamps(screened, start_ts="requestid", end_ts="end_time").withColumns(
+    timed = with_timestamps(screened, checked_digits, start_ts="requestid", end_ts="end_time")
+    return timed.withColumns(
         {
             **{grain: bucket("requestid", grain) for grain in BUCKET_WIDTHS},
             "is_success": succeeded,
-            "amount": F.when(succeeded, fee("chargefee")).otherwise(0),
+            "amount": F.when(succeeded, checked_fee("chargefee")).otherwise(0),
             "latency_ms": F.when(succeeded, millis_between("start_ts", "end_ts")).otherwise(0),
         }
     )

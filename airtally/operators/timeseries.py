@@ -4,6 +4,8 @@ A plain window over a key would send a reseller's whole history to one task. Eac
 works on slots of time first, and lets only one summary row per slot meet the rest of its key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from airtally.functions.times import MINUTE_MS, time_slot
 MATCH_SLOT_MS = 10 * MINUTE_MS
 
 
-def session_pieces(events: DataFrame, key: str, time: str, gap_ms: int, *totals: Column) -> DataFrame:
+def session_pieces(
+    events: DataFrame, keys: Sequence[str], time: str, gap_ms: int, *totals: Column
+) -> DataFrame:
     """Condense events into one piece per key and ``slot``, from ``first_at`` to ``last_at``.
 
     A slot is as wide as the gap, so its events always belong to the same session.
     """
-    return events.groupBy(key, time_slot(time, gap_ms).alias("slot")).agg(
+    return events.groupBy(*keys, time_slot(time, gap_ms).alias("slot")).agg(
         F.min(time).alias("first_at"), F.max(time).alias("last_at"), *totals
     )
 

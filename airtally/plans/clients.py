@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import blank_to_null, in_stage, is_filled
-from airtally.functions.times import (
-    MINUTE_MS,
-    bucket_of_timestamp,
-    is_valid_time,
-    time_slot,
-    with_timestamps,
-)
+from airtally.functions.fields import in_stage, is_filled
+from airtally.functions.times import MINUTE_MS, bucket_of_timestamp, keep_valid_times
 from airtally.operators.timeseries import session_pieces, trailing_counts, with_session_start
 from airtally.schema import Stage
 from airtally.sources.archive import read_records
+from airtally.workspace import materialize
 
 # A frequent-items sketch with this many counters overcounts by about 0.02% of its input at most.
 SKETCH_COUNTERS = 10_000
@@ -21,19 +16,32 @@ SKETCH_MERGERS = 256
 
 
 def client_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each address's bursts of new orders, with the number of subscribers that each one served."""
+    """Each address's bursts of new orders, with the number of subscribers that each one served.
+
+    Session borders are found from one row per slot of time and then joined back, so counting a
+    reseller's subscribers is spread over all tasks.
+    """
     gap_ms = gap_minutes * MINUTE_MS
-    creations = _creations(read_records(spark, data_dir))
-    pieces = session_pieces(creations, "client_ip", "start_ts", gap_ms)
-    sessions = with_session_start(pieces, "client_ip", gap_ms).select("client_ip", "slot", "session_start")
+    visits = session_pieces(
+        _creations(read_records(spark, data_dir)),
+        ["client_ip", "phoneno"],
+        "start_ts",
+        gap_ms,
+        F.expr("count(*) AS records"),
+    )
+    visits = materialize(visits, "client-visits")
+    slot = ["client_ip", "slot"]
+    pieces = visits.groupBy(*slot).agg(
+        F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")
+    )
+    starts = with_session_start(pieces, "client_ip", gap_ms).select(*slot, "session_start")
     return (
-        creations.select("client_ip", "start_ts", blank_to_null("phoneno"), time_slot("start_ts", gap_ms).alias("slot"))
-        .join(sessions, ["client_ip", "slot"])
+        visits.join(starts, slot)
         .groupBy("client_ip", "session_start")
         .agg(
-            F.max("start_ts").alias("session_end"),
-            F.count("*").alias("records"),
-            F.count_distinct("phoneno").alias("subscribers"),
+            F.expr("max(last_at) AS session_end"),
+            F.expr("sum(records) AS records"),
+            F.expr("count(DISTINCT nullif(phoneno, '')) AS subscribers"),
         )
     )
 
@@ -90,5 +98,6 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def _creations(records: DataFrame) -> DataFrame:
-    created = records.where(in_stage(Stage.CREATION) & is_filled("clientip") & is_valid_time("requestid"))
-    return with_timestamps(created, start_ts="requestid").withColumnRenamed("clientip", "client_ip")
+    created = records.where(in_stage(Stage.CREATION) & is_filled("clientip"))
+    timed = keep_valid_times(created, start_ts="requestid")
+    return timed.withColumnRenamed("clientip", "client_ip")

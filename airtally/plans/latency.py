@@ -9,6 +9,7 @@ from airtally.functions.fields import in_stage, null_to_empty
 from airtally.functions.times import (
     MINUTE_OF_DIGITS,
     bucket_of_timestamp,
+    checked_digits,
     digits_to_timestamp,
     is_valid_time,
     millis_between,
@@ -98,9 +99,9 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     notifications = read_records(spark, data_dir).where(
         in_stage(Stage.NOTIFICATION) & is_valid_time("requestid") & is_valid_time("receivenotifytime")
     )
-    spans = notifications.selectExpr(
-        "try_cast(left(requestid, 17) AS bigint) AS began",
-        "try_cast(left(receivenotifytime, 17) AS bigint) AS ended",
+    spans = notifications.select(
+        checked_digits("requestid").alias("began"),
+        checked_digits("receivenotifytime").alias("ended"),
     ).where("ended > began")
     instants = (
         spans.selectExpr("stack(2, began, 1, 1, ended, -1, 0) AS (instant, change, started)")

@@ -7,6 +7,7 @@ from airtally.functions.fields import ratio
 from airtally.functions.times import (
     MINUTE_OF_DIGITS,
     bucket_of_timestamp,
+    checked_digits,
     digits_to_timestamp,
     is_valid_time,
     time_digits,
@@ -67,7 +68,7 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_valid_time("logouttime"))
         .select(
             "order_id",
-            time_digits("logouttime").alias("logged"),
+            checked_digits("logouttime").alias("logged"),
             F.expr("2 * stage_no + int(is_success) AS outcome"),
         )
     )

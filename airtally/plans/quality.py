@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.fields import blank_to_null, null_to_empty, ratio, stage_name
-from airtally.functions.times import bucket, is_valid_time, millis_between, with_timestamps
+from airtally.functions.times import bucket, is_valid_time, keep_valid_times, millis_between
 from airtally.operators.decoding import decode, with_json_shape
+from airtally.operators.sizing import spread
 from airtally.schema import LOG_FIELDS, RECORD_COLUMNS
 from airtally.sources.archive import lines_to_parse, read_provinces, read_records
 
@@ -40,7 +41,7 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage and field: how often it is missing or empty, its distinct values, its longest."""
     values = (
-        read_records(spark, data_dir)
+        spread(read_records(spark, data_dir))
         .withColumn("stage", stage_name())
         .unpivot("stage", list(RECORD_COLUMNS), "field_name", "value")
         .groupBy("stage", "field_name", "value")
@@ -79,11 +80,8 @@ def server_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a server's clock is behind by at least ``max_lead_ms``, which is where the negative
     top-up times in the reports come from.
     """
-    dated = read_records(spark, data_dir).where(
-        is_valid_time("requestid") & is_valid_time("logouttime")
-    )
     return (
-        with_timestamps(dated, start_ts="requestid", logged_at="logouttime")
+        keep_valid_times(read_records(spark, data_dir), start_ts="requestid", logged_at="logouttime")
         .withColumn("lead_ms", millis_between("logged_at", "start_ts"))
         .groupBy(
             bucket("requestid", "hour").alias("hour"), null_to_empty("serverip").alias("server_ip")
@@ -102,9 +100,8 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This tells how long a daily report must stay open, or a watermark wait, for a given coverage.
     """
-    dated = read_records(spark, data_dir).where(is_valid_time("requestid"))
     delays = (
-        with_timestamps(dated, start_ts="requestid")
+        keep_valid_times(read_records(spark, data_dir), start_ts="requestid")
         .groupBy(stage_name().alias("stage"), F.datediff("loaded_at", "start_ts").alias("days_late"))
         .agg(F.count("*").alias("records"))
     )

@@ -11,13 +11,7 @@ from airtally.functions.fields import (
     ratio,
     stage_name,
 )
-from airtally.functions.times import (
-    bucket,
-    hour_number,
-    is_valid_time,
-    millis_between,
-    with_timestamps,
-)
+from airtally.functions.times import bucket, hour_number, keep_valid_times, millis_between
 from airtally.operators.totals import mostly_fails, sums, top_per_day, totals
 from airtally.schema import Stage
 from airtally.sources.archive import read_province_facts, read_records
@@ -156,10 +150,8 @@ def failure_patterns(spark: SparkSession, data_dir: str, min_percent: int = 1) -
 
 def server_interface_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's calls to the provinces per hour: volume, errors by kind, and duration."""
-    requests = read_records(spark, data_dir).where(
-        in_stage(Stage.REQUEST) & is_valid_time("startreqtime") & is_valid_time("endreqtime")
-    )
-    calls = with_timestamps(requests, called_at="startreqtime", answered_at="endreqtime").select(
+    requests = read_records(spark, data_dir).where(in_stage(Stage.REQUEST))
+    calls = keep_valid_times(requests, called_at="startreqtime", answered_at="endreqtime").select(
         bucket("startreqtime", "hour").alias("call_hour"),
         null_to_empty("serverip").alias("server_ip"),
         is_success("interfacrst").alias("got_through"),

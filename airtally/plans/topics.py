@@ -35,7 +35,7 @@ def counter_expiry(spark: SparkSession, data_dir: str, ttl_seconds: int = TTL_SE
     """
     messages = read_messages(spark, data_dir)
     writes = with_counter_key(notification_facts(messages_to_parse(spark, data_dir)))
-    pieces = session_pieces(writes, "counter_key", "sent_at", ttl_seconds * 1000, *measures())
+    pieces = session_pieces(writes, ["counter_key"], "sent_at", ttl_seconds * 1000, *measures())
     lives = merge_sessions(pieces, "counter_key", ttl_seconds * 1000, *sums(*MEASURES))
     expires_at = F.expr(f"timestampadd(SECOND, {ttl_seconds}, session_end)")
     return money_as_double(

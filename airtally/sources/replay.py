@@ -3,80 +3,72 @@
 Nothing here changes, adds or drops a row; only the container and the time of arrival differ.
 """
 
-import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.sizing import spread
 from airtally.session import session_settings
 from airtally.sources.archive import read_log_lines, read_table
-from airtally.sources.brokers import FolderBroker
+from airtally.sources.brokers import FolderBroker, topic_partition
 from airtally.sources.files import PARTS_FOLDER
 from airtally.storage import child_names, make_folder, move
-from airtally.workspace import materialize, new_folder
 
 WAVES = 3
 
 
-def restore_logs(spark: SparkSession, data_dir: str) -> str:
-    """Write all archived lines out as text files and return their folder."""
-    folder = new_folder(spark, "logs")
-    read_log_lines(spark, data_dir).select("line_text").write.text(folder)
-    return folder
+def restore_logs(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write all archived lines out as text files inside a folder, and return where they lie."""
+    read_log_lines(spark, data_dir).select("line_text").write.text(f"{folder}/logs")
+    return f"{folder}/logs"
 
 
-def restore_province_file(spark: SparkSession, data_dir: str) -> str:
-    """Write the province lines, in order, as the one small file they came from; return its path."""
-    folder = new_folder(spark, "provinces")
-    lines = read_table(spark, data_dir, "province_lines")
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line_text").write.text(folder)
-    return folder
+def restore_province_file(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the province lines, in order, as the one small file they came from."""
+    lines = read_table(spark, data_dir, "province_lines").coalesce(1)
+    lines.sortWithinPartitions("line_no").select("line_text").write.text(f"{folder}/provinces")
+    return f"{folder}/provinces"
 
 
-def waves_by_file(lines: DataFrame, count: int = WAVES) -> DataFrame:
-    """Add a ``wave`` that deals out whole log files."""
-    return lines.withColumn("wave", F.expr(f"pmod(xxhash64(file_name), {count})"))
+def wave_by_file(waves: int = WAVES) -> Column:
+    """A wave number for log lines that deals out whole files."""
+    return F.expr(f"pmod(xxhash64(file_name), {waves})")
 
 
-def waves_by_time(rows: DataFrame, time: str, count: int = WAVES) -> DataFrame:
-    """Add a ``wave`` that numbers consecutive periods with about equally many rows."""
-    fractions = [number / count for number in range(1, count)]
+def wave_by_time(rows: DataFrame, time: str = "sent_at") -> Column:
+    """A wave number that cuts the rows into consecutive periods with about equally many."""
+    fractions = [number / WAVES for number in range(1, WAVES)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0] or []
-    passed = " + ".join(f"int(unix_micros({time}) > {cut})" for cut in cuts)
-    return rows.withColumn("wave", F.expr(passed or "0"))
+    return F.expr(" + ".join(f"int(unix_micros({time}) > {cut})" for cut in cuts) or "0")
 
 
-def waves_by_offset(messages: DataFrame, count: int = WAVES) -> DataFrame:
-    """Add a ``wave`` that numbers consecutive offset ranges, the order in which brokers deliver."""
-    partition = ["topic", "partition_no"]
-    ranges = messages.groupBy(*partition).agg(
-        F.expr("min(msg_offset) AS _first"),
-        F.expr("max(msg_offset) - min(msg_offset) + 1 AS _span"),
-    )
-    return messages.join(materialize(ranges, "offset-ranges"), partition).selectExpr(
-        *messages.columns, f"floor((msg_offset - _first) / _span * {count}) AS wave"
+def wave_by_offset(messages: DataFrame) -> Column:
+    """A wave number that cuts every partition into consecutive offset ranges."""
+    partitions = messages.groupBy(topic_partition()).agg(
+        F.expr("struct(min(msg_offset) AS first, max(msg_offset) + 1 AS next) AS held")
     )
+    by_partition = F.expr("map_from_entries(collect_list((topic_partition, held)))")
+    held = partitions.agg(by_partition).scalar()[topic_partition()]
+    return F.floor((F.col("msg_offset") - held["first"]) / (held["next"] - held["first"]) * WAVES)
 
 
-def deliver_messages(messages: DataFrame, broker: FolderBroker) -> Iterator[str]:
-    """Add messages to the broker one ``wave`` at a time, pausing after each."""
-    rows = spread(messages, "partition_no", "msg_offset")
-    writer = rows.write.format("parquet").option("maxRecordsPerFile", broker.file_messages)
-    return _deliver(messages.sparkSession, writer.partitionBy("wave"), broker.path)
+def deliver_messages(messages: DataFrame, wave: Column, broker: FolderBroker) -> Iterator[str]:
+    """Add messages to the broker one wave at a time, pausing after each."""
+    writer = messages.withColumn("wave", wave).write.format("parquet").partitionBy("wave")
+    writer.option("maxRecordsPerFile", broker.file_messages)
+    return _deliver(messages.sparkSession, writer, broker.path)
 
 
-def deliver_log_files(lines: DataFrame, landing: str) -> Iterator[str]:
-    """Let lines land under their ``file_name`` one ``wave`` at a time; yields each wave's folder."""
-    named = lines.selectExpr("line_text", "wave", f"concat('x', hex(file_name)) AS {PARTS_FOLDER}")
-    writer = named.write.format("text").partitionBy("wave", PARTS_FOLDER)
-    return _deliver(lines.sparkSession, writer, landing)
+def deliver_log_files(lines: DataFrame, wave: Column, landing: str) -> Iterator[str]:
+    """Let lines land under their ``file_name`` one wave at a time; yields each wave's folder."""
+    name = F.expr(f"concat('x', hex(file_name)) AS {PARTS_FOLDER}")
+    writer = lines.select("line_text", wave.alias("wave"), name).write.format("text")
+    return _deliver(lines.sparkSession, writer.partitionBy("wave", PARTS_FOLDER), landing)
 
 
 def _deliver(spark: SparkSession, writer: DataFrameWriter, destination: str) -> Iterator[str]:
     """Write all waves in one pass, out of sight, then move them into view one by one."""
-    waiting = f"{destination}-{uuid.uuid4().hex}"
+    waiting = f"{destination}-waiting"
     # With a file open per wave, a task need not sort its rows first.
     with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "64"}):
         writer.save(waiting)

@@ -1,42 +1,44 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Cannot move {source} to {target}.")
 
 
 def is_on_disk(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on a mounted disk, as opposed to HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
+    file_system, _ = locate(spark, path)
     return file_system.getUri().getScheme() == "file"
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,7 @@ from airtally.functions.fields import MONEY
 from airtally.operators.messages import notification_facts, screen_messages
 from airtally.operators.provinces import with_province
 from airtally.sources.archive import read_provinces
-from airtally.streaming.job import AppendJob, replay_archive
+from airtally.streaming.job import AppendJob, replay
 
 _POSITION = "topic string, partition_no int, msg_offset bigint"
 
@@ -25,7 +25,7 @@ class FactStream(AppendJob):
         self.provinces = provinces
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_province(notification_facts(rows), self.provinces)
+        return with_province(notification_facts(rows), self.provinces).to(self.table.schema)
 
 
 class DeadLetters(AppendJob):
@@ -34,14 +34,14 @@ class DeadLetters(AppendJob):
     schema = f"{_POSITION}, reason string, msg_value string"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return screen_messages(rows).where("reason IS NOT NULL")
+        return screen_messages(rows).where("reason IS NOT NULL").to(self.table.schema)
 
 
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`FactStream`."""
-    return replay_archive(FactStream(spark, read_provinces(spark, data_dir)), data_dir)
+    return replay(FactStream(spark, read_provinces(spark, data_dir)), data_dir)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`DeadLetters`."""
-    return replay_archive(DeadLetters(spark), data_dir)
+    return replay(DeadLetters(spark), data_dir)

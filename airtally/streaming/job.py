@@ -2,19 +2,19 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.totals import money_as_double
 from airtally.session import session_settings, use_utc
 from airtally.sinks.batch_tables import BatchTable, KeyedTable
-from airtally.sources.archive import read_messages
+from airtally.sources.archive import messages_to_parse, read_messages
 from airtally.sources.brokers import BATCH_SECONDS, Broker, FolderBroker
-from airtally.sources.replay import deliver_messages, waves_by_time
+from airtally.sources.replay import deliver_messages, wave_by_time
 from airtally.storage import is_on_disk
-from airtally.workspace import new_folder
+from airtally.workspace import new_folder, scratch_folder
 
 # State keyed by time and province grows with the calendar only, and reaches the store already
 # summed per task, so a few partitions hold it at any traffic.
@@ -127,13 +127,17 @@ class UpsertJob(StreamJob):
         return money_as_double(self.table.read())
 
 
-def replay(job: StreamJob, messages: DataFrame) -> DataFrame:
-    """Deliver messages to a new job by ``wave``, restarting it for each, and return its result."""
-    broker = FolderBroker(new_folder(job.spark, "replay"))
-    job.drain(job.subscribe(broker), deliver_messages(messages, broker))
-    return job.result()
-
+def replay(
+    job: StreamJob, data_dir: str, order: Callable[[DataFrame], Column] = wave_by_time
+) -> DataFrame:
+    """Deliver the archived messages to a new job in waves, restarting it for each.
 
-def replay_archive(job: StreamJob, data_dir: str) -> DataFrame:
-    """:func:`replay` the archived messages in the order in which they were sent."""
-    return replay(job, waves_by_time(read_messages(job.spark, data_dir), "sent_at"))
+    They come in the order in which they were sent, unless another is given. Returns the result.
+    """
+    spark = job.spark
+    wave = order(read_messages(spark, data_dir))
+    with scratch_folder(spark) as scratch:
+        broker = FolderBroker(f"{scratch}/messages")
+        deliveries = deliver_messages(messages_to_parse(spark, data_dir), wave, broker)
+        job.drain(job.subscribe(broker), deliveries)
+    return job.result()

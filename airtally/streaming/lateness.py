@@ -9,7 +9,7 @@ from airtally.functions.times import bucket_of_timestamp, millis_between
 from airtally.operators.messages import notification_facts
 from airtally.operators.totals import VOLUME_SCHEMA, measures
 from airtally.schema import ALL_VALUES
-from airtally.streaming.job import UpsertJob, replay_archive
+from airtally.streaming.job import UpsertJob, replay
 
 logger = logging.getLogger(__name__)
 
@@ -68,12 +68,12 @@ class ClosingHourlyTotals(UpsertJob):
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`LateArrivals`."""
-    return replay_archive(LateArrivals(spark), data_dir)
+    return replay(LateArrivals(spark), data_dir)
 
 
 def stream_bounded_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`ClosingHourlyTotals`, and log what they dropped."""
     job = ClosingHourlyTotals(spark)
-    hours = replay_archive(job, data_dir)
+    hours = replay(job, data_dir)
     logger.warning("%d notifications came too late to be counted.", job.dropped_records())
     return hours

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from airtally.operators.messages import notification_facts
 from airtally.operators.totals import MEASURES, MEASURES_SCHEMA, money_as_double, sums, totals
 from airtally.sinks.batch_tables import BatchTable, KeyedTable
-from airtally.sources.archive import TABLE_SCHEMAS, read_messages, read_table
+from airtally.sources.archive import TABLE_SCHEMAS, read_table
 from airtally.sources.brokers import Broker, topic_partition
-from airtally.sources.replay import waves_by_offset
+from airtally.sources.replay import wave_by_offset
 from airtally.streaming.job import CALENDAR_STATE, StreamJob, replay
 
 # A group stores one offset per partition; a broker cannot have more partitions than this.
@@ -95,10 +95,10 @@ class ResumedTotals(StreamJob):
 
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`OffsetAudit`, in offset order."""
-    return replay(OffsetAudit(spark), waves_by_offset(read_messages(spark, data_dir)))
+    return replay(OffsetAudit(spark), data_dir, wave_by_offset)
 
 
 def stream_resume_job(spark: SparkSession, data_dir: str, group: str = "reports") -> DataFrame:
     """Replay the archive through the :class:`ResumedTotals` of a group, in offset order."""
     job = ResumedTotals(spark, read_table(spark, data_dir, "stored_offsets"), group)
-    return replay(job, waves_by_offset(read_messages(spark, data_dir)))
+    return replay(job, data_dir, wave_by_offset)

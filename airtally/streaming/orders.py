@@ -7,9 +7,8 @@ from airtally.functions.fields import in_stage, is_filled, is_success
 from airtally.functions.times import MINUTE_MS, millis_between, time_slot, with_timestamps
 from airtally.operators.decoding import decode, decode_stages, may_hold_stage
 from airtally.schema import Stage
-from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable
-from airtally.streaming.job import ORDER_STATE, AppendJob, UpsertJob, replay_archive
+from airtally.streaming.job import ORDER_STATE, AppendJob, UpsertJob, replay
 
 ANSWER_MINUTES = 30
 
@@ -70,7 +69,7 @@ class StuckOrders(UpsertJob):
 
     The state keeps each order's first payment and first answer, in whichever order they come.
     The row with the empty order id is the stream's clock: the latest send time of any message.
-    Orders whose deadline the clock has not passed are carried from batch to batch in ``waiting``.
+    Each batch's ``ledger`` holds the orders that it changed and those that were still waiting.
     """
 
     settings = ORDER_STATE
@@ -79,7 +78,7 @@ class StuckOrders(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.waiting = BatchTable(spark, f"{self.folder}/waiting", f"{self.schema}, sent_at timestamp")
+        self.ledger = BatchTable(spark, f"{self.folder}/ledger", f"{self.schema}, sent_at timestamp")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         worth_parsing = may_hold_stage("msg_value", [Stage.PAYMENT, Stage.NOTIFICATION])
@@ -98,13 +97,16 @@ class StuckOrders(UpsertJob):
         is_clock = F.col("order_id") == ""
         deadline = F.expr(f"paid_at + {_PATIENCE}")
         in_time = F.coalesce(F.col("answered_at") <= deadline, F.lit(False))
-        carried = self.waiting.read([batch_id - 1]).drop("batch_id")
-        with cached(self._per_order(batch.unionByName(carried))) as orders:
-            clock, earlier_clock = (rows.where(is_clock).select("sent_at").scalar() for rows in (orders, carried))
-            # An order that turns out to be in time can only have an alert from an earlier batch.
-            is_due = deadline < F.when(in_time, earlier_clock).otherwise(clock)
-            self.table.upsert(orders.where(~is_clock & is_due), batch_id, remove_if=in_time)
-            self.waiting.write(orders.where(is_clock | (~in_time & ~is_due)), batch_id)
+        earlier = self.ledger.read([batch_id - 1]).drop("batch_id")
+        earlier_clock = earlier.where(is_clock).select("sent_at").scalar()
+        waiting = earlier.where(is_clock | (~in_time & (deadline >= earlier_clock)))
+        self.ledger.write(self._per_order(batch.unionByName(waiting)), batch_id)
+
+        orders = self.ledger.read([batch_id])
+        clock = orders.where(is_clock).select("sent_at").scalar()
+        # An order that turns out to be in time can only have an alert from an earlier batch.
+        is_due = deadline < F.when(in_time, earlier_clock).otherwise(clock)
+        self.table.upsert(orders.where(~is_clock & is_due), batch_id, remove_if=in_time)
 
     @staticmethod
     def _per_order(events: DataFrame) -> DataFrame:
@@ -117,9 +119,9 @@ class StuckOrders(UpsertJob):
 
 def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`RequestMatcher`."""
-    return replay_archive(RequestMatcher(spark), data_dir)
+    return replay(RequestMatcher(spark), data_dir)
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`StuckOrders`."""
-    return replay_archive(StuckOrders(spark), data_dir)
+    return replay(StuckOrders(spark), data_dir)

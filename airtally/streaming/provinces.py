@@ -10,7 +10,7 @@ from airtally.operators.provinces import with_province
 from airtally.operators.totals import MEASURES_SCHEMA, busiest_provinces, mostly_fails, totals
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_provinces
-from airtally.streaming.job import CALENDAR_STATE, StreamJob, UpsertJob, replay_archive
+from airtally.streaming.job import CALENDAR_STATE, StreamJob, UpsertJob, replay
 
 
 class ProvinceAggregate(UpsertJob):
@@ -91,14 +91,14 @@ class Leaderboard(StreamJob):
 
 def stream_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`Leaderboard`."""
-    return replay_archive(Leaderboard(spark, read_provinces(spark, data_dir)), data_dir)
+    return replay(Leaderboard(spark, read_provinces(spark, data_dir)), data_dir)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`FailureAlerts`."""
-    return replay_archive(FailureAlerts(spark, read_provinces(spark, data_dir)), data_dir)
+    return replay(FailureAlerts(spark, read_provinces(spark, data_dir)), data_dir)
 
 
 def stream_approx_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`SubscriberEstimates`."""
-    return replay_archive(SubscriberEstimates(spark, read_provinces(spark, data_dir)), data_dir)
+    return replay(SubscriberEstimates(spark, read_provinces(spark, data_dir)), data_dir)

@@ -18,8 +18,8 @@ from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_ke
 from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, Layout
 from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side
-from airtally.sources.archive import read_messages, read_provinces
-from airtally.sources.replay import waves_by_offset
+from airtally.sources.archive import read_provinces
+from airtally.sources.replay import wave_by_offset
 from airtally.streaming.facts import DeadLetters
 from airtally.streaming.job import CALENDAR_STATE, StreamJob, replay
 from airtally.streaming.offsets import next_offsets
@@ -125,4 +125,4 @@ class LiveReport(StreamJob):
 def stream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`LiveReport`, in offset order."""
     job = LiveReport(spark, read_provinces(spark, data_dir))
-    return replay(job, waves_by_offset(read_messages(spark, data_dir)))
+    return replay(job, data_dir, wave_by_offset)

@@ -10,7 +10,7 @@ from airtally.operators.timeseries import session_pieces, with_session_start
 from airtally.operators.totals import VOLUME, VOLUME_SCHEMA, measures, money_as_double
 from airtally.session import cached
 from airtally.sinks.batch_tables import KeyedTable
-from airtally.streaming.job import StreamJob, replay_archive
+from airtally.streaming.job import StreamJob, replay
 
 
 class SubscriberSessions(StreamJob):
@@ -32,7 +32,7 @@ class SubscriberSessions(StreamJob):
         return facts.select("phoneno", "start_ts", "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = session_pieces(batch, "phoneno", "start_ts", self.gap_ms, *measures())
+        pieces = session_pieces(batch, ["phoneno"], "start_ts", self.gap_ms, *measures())
         with cached(pieces.selectExpr("phoneno", "first_at", "last_at", *VOLUME, "true AS is_new")) as new:
             changes = self._changes(new.union(self._reachable_sessions(new, batch_id)))
             self.table.upsert(changes, batch_id, remove_if=F.col("is_absorbed"))
@@ -70,4 +70,4 @@ class SubscriberSessions(StreamJob):
 
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`SubscriberSessions`."""
-    return replay_archive(SubscriberSessions(spark), data_dir)
+    return replay(SubscriberSessions(spark), data_dir)

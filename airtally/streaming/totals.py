@@ -19,7 +19,7 @@ from airtally.schema import Stage
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sources.archive import read_provinces
-from airtally.streaming.job import CALENDAR_STATE, ORDER_STATE, StreamJob, UpsertJob, replay_archive
+from airtally.streaming.job import CALENDAR_STATE, ORDER_STATE, StreamJob, UpsertJob, replay
 
 # Notifications that agree in these fields are one and the same.
 NOTIFICATION_IDENTITY = ("orderid", "requestid", "receivenotifytime", "bussinessrst", "chargefee")
@@ -107,17 +107,17 @@ class UniqueDailyTotals(UpsertJob):
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`RunningCounters`."""
-    return replay_archive(RunningCounters(spark), data_dir)
+    return replay(RunningCounters(spark), data_dir)
 
 
 def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`BatchDeltas` and compact them."""
     job = BatchDeltas(spark, read_provinces(spark, data_dir), run="replay")
-    replay_archive(job, data_dir)
+    replay(job, data_dir)
     job.compact()
     return job.result()
 
 
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`UniqueDailyTotals`."""
-    return replay_archive(UniqueDailyTotals(spark), data_dir)
+    return replay(UniqueDailyTotals(spark), data_dir)

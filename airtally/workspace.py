@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.storage import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -27,6 +31,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder for the length of a block; it is removed, with its content, at the end."""
+    own_folder = new_folder(spark, "scratch")
+    file_system, location = locate(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -72,7 +72,7 @@ def test_sessions(spark, events):
             expected.append((key, time, time, 1))
     gap_ms = 10 * MINUTE_MS
     count = F.count("*").alias("events")
-    pieces = session_pieces(event_frame(spark, events), "key", "time", gap_ms, count)
+    pieces = session_pieces(event_frame(spark, events), ["key"], "time", gap_ms, count)
     assert rows_of(merge_sessions(pieces, "key", gap_ms, F.sum("events"))) == expected
 
 

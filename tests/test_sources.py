@@ -11,8 +11,8 @@ from airtally.operators.provinces import province_lookup
 from airtally.sources.archive import read_messages
 from airtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka_columns
 from airtally.sources.files import read_log_files, read_province_file
-from airtally.sources.replay import deliver_messages, waves_by_offset, waves_by_time
-from airtally.workspace import materialize, shared_folder
+from airtally.sources.replay import deliver_messages, wave_by_offset, wave_by_time
+from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import NOON, frame, write_text
 from tests.compare import rows_of
 
@@ -75,7 +75,7 @@ def test_waves_deliver_every_message_once_and_in_time_order(spark, sample_data,
     messages = read_messages(spark, sample_data)
     broker = FolderBroker(str(tmp_path / "broker"))
     counts = []
-    for _ in deliver_messages(waves_by_time(messages, "sent_at"), broker):
+    for _ in deliver_messages(messages, wave_by_time(messages), broker):
         newest = broker.read(spark).agg(F.max("sent_at")).scalar()
         assert rows_of(broker.read(spark)) == rows_of(messages.where(F.col("sent_at") <= newest))
         counts.append(broker.read(spark).count())
@@ -83,7 +83,8 @@ def test_waves_deliver_every_message_once_and_in_time_order(spark, sample_data,
 
 
 def test_offset_waves_keep_each_partition_in_order(spark, awkward_data):
-    waves = waves_by_offset(read_messages(spark, awkward_data))
+    messages = read_messages(spark, awkward_data)
+    waves = messages.withColumn("wave", wave_by_offset(messages))
     step = "wave - lag(wave, 1, 0) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset)"
     assert rows_of(waves.selectExpr(step).distinct()) == [(0,), (1,)]
 
@@ -93,6 +94,15 @@ def test_working_tables_go_to_the_configured_folder(spark):
     assert path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scratch_folder_takes_only_its_own_content_with_it(spark):
+    kept = materialize(spark.range(3), "example")
+    with pytest.raises(OSError), scratch_folder(spark) as scratch:
+        write_text(Path(scratch, "a.log"), "x")
+        raise OSError
+    assert not Path(scratch).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
