@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.fields import in_stage
 from airtally.functions.times import bucket_of_timestamp
 from airtally.operators.facts import REPORTED_STAGES
-from airtally.operators.totals import VOLUME, failed_orders, money_as_double, sums, totals
+from airtally.operators.totals import VOLUME, failed_orders, money_as_double, totals
 from airtally.schema import Stage
 from airtally.session import cached
 from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, REQUEST_LAYOUTS, Layout
@@ -29,7 +29,9 @@ _EXPORT_COLUMNS = (
 )
 
 
-def province_hourly_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def province_hourly_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild the live ``failures``, ``orders`` and ``amounts`` tables for the archive's days.
 
     Days that the archive does not cover stay as they are. Returns this run's hourly totals.
@@ -40,12 +42,17 @@ def province_hourly_backfill(spark: SparkSession, data_dir: str, output: str | N
     hourly = write_table(totals(notifications, *keys).select(*keys, *VOLUME), f"{output}/last_run")
     side_by_side(
         spark,
-        (partial(write_days, layout.report(hourly), f"{output}/{layout.name}") for layout in NOTIFICATION_LAYOUTS),
+        (
+            partial(write_days, layout.report(hourly), f"{output}/{layout.name}")
+            for layout in NOTIFICATION_LAYOUTS
+        ),
     )
     return money_as_double(hourly.select("hour", "province", *VOLUME, failed_orders()))
 
 
-def late_day_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_day_restatement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the daily ``report`` as it stood at each midnight, then restate the days that changed.
 
     A notification is late if it was loaded after its day. Returns the ``changes`` that late ones
@@ -68,10 +75,14 @@ def late_day_restatement(spark: SparkSession, data_dir: str, output: str | None
     return money_as_double(changes)
 
 
-def dashboard_table_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_table_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the five dashboard tables from one pass over the archive, and list their rows."""
     output = output or new_folder(spark, "dashboard")
-    both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn("is_request", in_stage(Stage.REQUEST))
+    both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn(
+        "is_request", in_stage(Stage.REQUEST)
+    )
     keys = ["is_request", "day", "hour", "minute", "province"]
 
     def export(layout: Layout, minutes: DataFrame) -> DataFrame:
@@ -80,7 +91,10 @@ def dashboard_table_export(spark: SparkSession, data_dir: str, output: str | Non
 
     with cached(totals(both, *keys).select(*keys, *VOLUME)) as minutes:
         writes = [
-            *(partial(export, layout, minutes.where("NOT is_request")) for layout in NOTIFICATION_LAYOUTS),
+            *(
+                partial(export, layout, minutes.where("NOT is_request"))
+                for layout in NOTIFICATION_LAYOUTS
+            ),
             *(partial(export, layout, minutes.where("is_request")) for layout in REQUEST_LAYOUTS),
         ]
         tables = side_by_side(spark, writes)
@@ -89,4 +103,6 @@ def dashboard_table_export(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _view(daily: DataFrame, view: str) -> DataFrame:
-    return daily.selectExpr("day", "province", f"{view}_orders AS total_orders", f"{view}_amount AS total_amount")
+    return daily.selectExpr(
+        "day", "province", f"{view}_orders AS total_orders", f"{view}_amount AS total_amount"
+    )

@@ -30,7 +30,9 @@ class BatchReport(NamedTuple):
     quarantine: DataFrame
 
 
-def run_batch_report(spark: SparkSession, logs: str, province_file: str, output: str) -> BatchReport:
+def run_batch_report(
+    spark: SparkSession, logs: str, province_file: str, output: str
+) -> BatchReport:
     """Write the report for all files under ``logs``, in place of any earlier one in ``output``.
 
     Unreadable lines and invalid requests go to the quarantine, with their reason and ``copies``.
@@ -45,9 +47,14 @@ def run_batch_report(spark: SparkSession, logs: str, province_file: str, output:
         report = BatchReport(
             daily=minute.groupBy("day", "province").agg(*sums("total_orders", "success_orders")),
             minute=minute,
-            quarantine=digest.where("reject IS NOT NULL").selectExpr("reject.*", "total_orders AS copies"),
+            quarantine=digest.where("reject IS NOT NULL").selectExpr(
+                "reject.*", "total_orders AS copies"
+            ),
+        )
+        writes = (
+            partial(write_table, rows, f"{output}/{name}")
+            for name, rows in report._asdict().items()
         )
-        writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in report._asdict().items())
         return BatchReport(*side_by_side(spark, writes))
 
 

@@ -40,7 +40,9 @@ class FileLoad(StreamJob):
         self.drain(stream_log_files(self.spark, landing))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return decode(rows, "line_text").withColumn("line_text", F.expr("IF(is_readable, NULL, line_text)"))
+        return decode(rows, "line_text").withColumn(
+            "line_text", F.expr("IF(is_readable, NULL, line_text)")
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.write(batch, batch_id)
@@ -60,7 +62,9 @@ class FileLoad(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines with their file."""
-        return self.lines.read().where("is_readable = 'false'").select("file_name", "line_text", "batch_id")
+        return self.lines.read().where("is_readable = 'false'").select(
+            "file_name", "line_text", "batch_id"
+        )
 
     def result(self) -> DataFrame:
         """The manifest, with one row per file even if its parts came in different runs."""

@@ -47,7 +47,7 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the province file into its lookup; codes with several names are listed in ``conflicts``."""
+    """Read the province file into its lookup; names that lose out go to ``conflicts``."""
     output = output or new_folder(spark, "province-scan")
     path = restore_province_file(spark, data_dir, new_folder(spark, "province-file"))
     lines = read_province_file(spark, path)
@@ -58,17 +58,26 @@ def province_scan(spark: SparkSession, data_dir: str, output: str | None = None)
 def log_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Sort every line into ``lines/verdict=accepted`` or ``lines/verdict=rejected``; list the rejects.
+    """Set aside and list every line that would break the reports, with the reason.
 
-    One write fills both tables, so they always add up to the input. With ``strict``, any reject
-    raises :class:`RejectedLinesError` once the tables are there to be inspected.
+    One write fills ``lines/verdict=accepted`` and ``lines/verdict=rejected``, so they always add
+    up to the input. With ``strict``, any reject raises :class:`RejectedLinesError` once the
+    tables are there to be inspected.
     """
     output = output or new_folder(spark, "quarantine")
-    screened = screen(decode(lines_to_parse(spark, data_dir), "line_text", FACT_INPUTS), *REPORTED_STAGES)
+    screened = screen(
+        decode(lines_to_parse(spark, data_dir), "line_text", FACT_INPUTS), *REPORTED_STAGES
+    )
     judged = screened.selectExpr(
-        "file_name", "line_no", "reason", "line_text", "IF(reason IS NULL, 'accepted', 'rejected') AS verdict"
+        "file_name",
+        "line_no",
+        "reason",
+        "line_text",
+        "IF(reason IS NULL, 'accepted', 'rejected') AS verdict",
     )
-    rejects = write_table(judged, f"{output}/lines", "verdict").where("verdict = 'rejected'").drop("verdict")
+    rejects = write_table(
+        judged, f"{output}/lines", "verdict"
+    ).where("verdict = 'rejected'").drop("verdict")
     if strict and (count := rejects.count()):
         raise RejectedLinesError(f"{count} lines were rejected; see {output}/lines")
     return rejects
@@ -78,7 +87,9 @@ def split_by_stage(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Store the records under ``logs`` in ``records``, with a folder per stage and day."""
     day = F.when(is_valid_time("requestid"), bucket("requestid", "day")).otherwise("unknown")
     placed = scan_logs(spark, logs).withColumns({"stage": stage_name(), "day": day})
-    return write_table(placed.hint("rebalance", "stage", "day"), f"{output}/records", "stage", "day")
+    return write_table(
+        placed.hint("rebalance", "stage", "day"), f"{output}/records", "stage", "day"
+    )
 
 
 def stage_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,14 +117,18 @@ def recharge_facts(spark: SparkSession, data_dir: str, output: str | None = None
     table, _ = side_by_side(
         spark,
         [
-            lambda: write_table(rows.hint("rebalance", "stage", "day"), f"{output}/facts", "stage", "day"),
+            lambda: write_table(
+                rows.hint("rebalance", "stage", "day"), f"{output}/facts", "stage", "day"
+            ),
             lambda: write_table(rejects.hint("rebalance"), f"{output}/quarantine"),
         ],
     )
     return money_as_double(table)
 
 
-def repeated_record_removal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def repeated_record_removal(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep one row of each record, and list how often each was loaded and logged.
 
     The kept rows become ``recharge_records.parquet``, so ``output`` is itself a data folder.

@@ -36,7 +36,9 @@ def publish_reconciliation(
     The copies that the topic lacks are written to ``resend`` as log files for the publisher.
     """
     output = output or new_folder(spark, "reconciliation")
-    in_files = read_log_lines(spark, data_dir).selectExpr("line_text", "1 AS file_count", "0 AS topic_count")
+    in_files = read_log_lines(spark, data_dir).selectExpr(
+        "line_text", "1 AS file_count", "0 AS topic_count"
+    )
     in_topic = (
         read_messages(spark, data_dir)
         .where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
@@ -55,8 +57,12 @@ def publish_reconciliation(
 
 def _missing_copies(differences: DataFrame) -> DataFrame:
     """One row per lost copy. A text that was lost very often is shared out over the tasks first."""
-    lost = differences.where("status = 'lost'").selectExpr("line_text", "file_count - topic_count AS missing")
+    lost = differences.where("status = 'lost'").selectExpr(
+        "line_text", "file_count - topic_count AS missing"
+    )
     shares = lost.selectExpr("*", f"explode(sequence(1, missing, {COPIES_PER_ROW})) AS first_copy")
     tasks = differences.sparkSession.sparkContext.defaultParallelism
     copies = f"explode(sequence(first_copy, least(first_copy + {COPIES_PER_ROW - 1}, missing)))"
-    return shares.repartition(tasks, "line_text", "first_copy").selectExpr("line_text", copies).select("line_text")
+    return shares.repartition(
+        tasks, "line_text", "first_copy"
+    ).selectExpr("line_text", copies).select("line_text")

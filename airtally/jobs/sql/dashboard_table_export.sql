@@ -27,6 +27,7 @@ FROM (
     SELECT 'table21' AS table_name, day, provience, totalorder, totalsuccessorder
     FROM totals WHERE stage_no = 4 AND digits = 8
     UNION ALL BY NAME
-    SELECT 'table22' AS table_name, day, hour, minute, provience, totalorder, totalsuccessorder, money
+    SELECT
+        'table22' AS table_name, day, hour, minute, provience, totalorder, totalsuccessorder, money
     FROM totals WHERE stage_no = 4 AND digits = 12
 )

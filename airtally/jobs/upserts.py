@@ -53,21 +53,28 @@ class DailyReport(LoadTarget):
 
     def _merge(self, records: DataFrame, load_no: int) -> None:
         requests = with_province(facts(records, Stage.REQUEST), self.provinces)
-        deltas = requests.groupBy("day", "province").agg(*measures(), F.expr("max(loaded_at) AS last_loaded_at"))
-        self.table.merge(deltas, load_no, *sums(*VOLUME), F.expr("max(last_loaded_at) AS last_loaded_at"))
+        deltas = requests.groupBy("day", "province").agg(
+            *measures(), F.expr("max(loaded_at) AS last_loaded_at")
+        )
+        self.table.merge(
+            deltas, load_no, *sums(*VOLUME), F.expr("max(last_loaded_at) AS last_loaded_at")
+        )
 
 
 class OrderStatus(LoadTarget):
     """Each order's furthest record: by stage, then log time, then record id."""
 
     def __init__(self, spark: SparkSession, path: str):
-        status = "struct<stage_no: int, logged_at: timestamp, record_id: bigint, is_success: boolean>"
-        super().__init__(KeyedTable(spark, path, f"order_id string, status {status}", ["order_id"]))
+        schema = """order_id string, status struct<
+            stage_no: int, logged_at: timestamp, record_id: bigint, is_success: boolean>"""
+        super().__init__(KeyedTable(spark, path, schema, ["order_id"]))
 
     def read(self) -> DataFrame:
         stage = F.element_at(F.lit([stage.service for stage in Stage]), F.col("status.stage_no"))
         return self.table.read().select(
-            "order_id", "status.record_id", stage.alias("stage"), "status.is_success", "status.logged_at"
+            "order_id", "status.record_id", stage.alias(
+                "stage"
+            ), "status.is_success", "status.logged_at"
         )
 
     def _merge(self, records: DataFrame, load_no: int) -> None:
@@ -78,7 +85,9 @@ class OrderStatus(LoadTarget):
             .agg(F.expr("max(struct(stage_no, logged_at, record_id, is_success)) AS status"))
         )
         current = self.table.read(before=load_no).withColumnRenamed("status", "current")
-        advanced = furthest.join(current, "order_id", "left").where("current IS NULL OR status > current")
+        advanced = furthest.join(current, "order_id", "left").where(
+            "current IS NULL OR status > current"
+        )
         self.table.upsert(advanced, load_no)
 
 
@@ -90,7 +99,9 @@ def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the :class:`OrderStatus` table from the archive, load by load."""
-    return _apply_in_loads(OrderStatus(spark, new_folder(spark, "order-status")), read_records(spark, data_dir))
+    return _apply_in_loads(
+        OrderStatus(spark, new_folder(spark, "order-status")), read_records(spark, data_dir)
+    )
 
 
 def _apply_in_loads(target: LoadTarget, records: DataFrame) -> DataFrame:

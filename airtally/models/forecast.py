@@ -29,13 +29,21 @@ def hourly_volume_forecast(
     """
     output = output or new_folder(spark, "forecast")
     requests = read_province_facts(spark, data_dir, Stage.REQUEST)
-    hourly = materialize(requests.groupBy("day", "hour", "province").agg(F.count("*").alias("orders")), "hours")
+    hourly = materialize(
+        requests.groupBy("day", "hour", "province").agg(F.count("*").alias("orders")), "hours"
+    )
 
-    history = hourly.where(F.col("day") < forecast_from).withColumn("date", F.to_date("day", "yyyyMMdd"))
+    history = hourly.where(F.col("day") < forecast_from).withColumn(
+        "date", F.to_date("day", "yyyyMMdd")
+    )
     is_recent = F.col("date") > history.agg(F.date_sub(F.max("date"), HISTORY_DAYS)).scalar()
     history = history.withColumn("recent_orders", F.when(is_recent, F.col("orders")))
-    scale = history.agg(F.expr("sum(recent_orders) * count(DISTINCT IF(recent_orders > 0, day, NULL))")).scalar()
-    rhythm = history.groupBy(F.expr("right(hour, 2) AS hour_of_day")).agg(F.expr("sum(recent_orders) AS at_hour"))
+    scale = history.agg(
+        F.expr("sum(recent_orders) * count(DISTINCT IF(recent_orders > 0, day, NULL))")
+    ).scalar()
+    rhythm = history.groupBy(F.expr("right(hour, 2) AS hour_of_day")).agg(
+        F.expr("sum(recent_orders) AS at_hour")
+    )
     provinces = history.groupBy("province").agg(F.expr("sum(recent_orders) AS in_province"))
 
     forecast = (

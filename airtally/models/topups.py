@@ -38,14 +38,22 @@ def failure_risk_model(
 ) -> DataFrame:
     """Learn from the days before ``score_from`` which top-ups fail, and score the later ones."""
     output = output or new_folder(spark, "failure-risk")
-    notifications = read_records(spark, data_dir).where(in_stage(Stage.NOTIFICATION) & is_valid_time("requestid"))
-    past, future = _split(notifications.withColumn("is_failure", ~is_success()), "is_failure", score_from)
+    notifications = read_records(spark, data_dir).where(
+        in_stage(Stage.NOTIFICATION) & is_valid_time("requestid")
+    )
+    past, future = _split(
+        notifications.withColumn("is_failure", ~is_success()), "is_failure", score_from
+    )
 
-    cells = past.groupBy(*TRAITS, F.expr("double(is_failure) AS label")).agg(F.expr("count(*) AS weight"))
+    cells = past.groupBy(*TRAITS, F.expr("double(is_failure) AS label")).agg(
+        F.expr("count(*) AS weight")
+    )
     cells = materialize(with_prior(cells, 0.0, 1.0), "failure-cells")
     scored = _fit_and_score(LogisticRegression(), cells, future, output)
     scores = write_table(
-        scored.select("record_id", "is_failure", positive_probability().alias("failure_risk")), f"{output}/scores"
+        scored.select(
+            "record_id", "is_failure", positive_probability().alias("failure_risk")
+        ), f"{output}/scores"
     )
     report_ranking(scores, "is_failure", "failure_risk", output)
     return scores
@@ -71,7 +79,9 @@ def latency_model(
     clipped = cells.withColumn("label", F.greatest(F.least("label", F.lit(high)), F.lit(low)))
     scored = _fit_and_score(LinearRegression(), clipped, future, output)
     predictions = write_table(
-        scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms"), f"{output}/scores"
+        scored.selectExpr(
+            "record_id", "latency_ms", "exp(prediction) AS predicted_ms"
+        ), f"{output}/scores"
     )
     report_errors(predictions, "latency_ms", "predicted_ms", output)
     return predictions
@@ -95,10 +105,19 @@ def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame,
 
 
 def _fit_and_score(
-    estimator: LogisticRegression | LinearRegression, cells: DataFrame, future: DataFrame, output: str
+    estimator: LogisticRegression | LinearRegression,
+    cells: DataFrame,
+    future: DataFrame,
+    output: str,
 ) -> DataFrame:
     """Hashing gives the model a fixed size, and leaves unseen or missing values without effect."""
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     examples = cells.agg(F.sum("weight")).first()[0]
-    estimator.setParams(weightCol="weight", regParam=SHRINKAGE / examples, standardization=False, tol=1e-4)
-    return fit_and_reload(estimator, hasher.transform(cells), output).transform(hasher.transform(future))
+    estimator.setParams(
+        weightCol="weight", regParam=SHRINKAGE / examples, standardization=False, tol=1e-4
+    )
+    return fit_and_reload(
+        estimator, hasher.transform(cells), output
+    ).transform(hasher.transform(future))

@@ -37,7 +37,7 @@ def positive_probability() -> Column:
 
 
 def report_ranking(scored: DataFrame, outcome: str, score: str, output: str) -> None:
-    """Write ``quality``: the scored rows, the positives among them, and the area under the ROC curve.
+    """Write ``quality``: the scored rows, their positives, and the area under the ROC curve.
 
     The area is taken from a histogram of the rounded scores, whose size is fixed.
     """
@@ -45,10 +45,11 @@ def report_ranking(scored: DataFrame, outcome: str, score: str, output: str) ->
         F.expr(f"count_if({outcome}) AS positives"), F.expr(f"count_if(NOT {outcome}) AS negatives")
     )
     outscored = F.expr("sum(negatives) OVER (ORDER BY score) - negatives / 2")
+    pairs = "double(sum(positives)) * sum(negatives)"
     quality = histogram.withColumn("outscored", outscored).selectExpr(
         "sum(positives + negatives) AS scored_rows",
         "sum(positives) AS positives",
-        "try_divide(sum(positives * outscored), double(sum(positives)) * sum(negatives)) AS area_under_roc",
+        f"try_divide(sum(positives * outscored), {pairs}) AS area_under_roc",
     )
     write_table(quality, f"{output}/quality")
 

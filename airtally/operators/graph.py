@@ -85,10 +85,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = materialize(edges.distinct(), "edges")
     ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaves, enters)")
     nodes = materialize(
-        ends.groupBy("node").agg(F.sum("leaves").alias("out_degree"), F.sum("enters").alias("in_degree")),
+        ends.groupBy("node").agg(
+            F.sum("leaves").alias("out_degree"), F.sum("enters").alias("in_degree")
+        ),
         "nodes",
     )
-    shares = nodes.select(F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
+    shares = nodes.select(
+        F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share")
+    )
     edges = materialize(edges.join(shares, "src"), "shares")
 
     flows = [nodes.selectExpr("node", "1D AS flow")]
@@ -101,7 +105,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     flow_totals = dict(all_flows.groupBy("moves").sum("flow").take(iterations + 1))
     weights = F.lit(_flow_weights(flow_totals, iterations))
-    scores = all_flows.groupBy("node").agg(F.sum(F.col("flow") * weights[F.col("moves")]).alias("score"))
+    scores = all_flows.groupBy("node").agg(
+        F.sum(F.col("flow") * weights[F.col("moves")]).alias("score")
+    )
     return nodes.join(scores, "node").select("node", "in_degree", "score")
 
 
@@ -119,7 +125,9 @@ def _flow_weights(flow_totals: dict[int, float], iterations: int) -> list[float]
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Write the edges without loops, repeats and direction."""
-    pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    pairs = edges.where("src <> dst").selectExpr(
+        "least(src, dst) AS src", "greatest(src, dst) AS dst"
+    )
     return materialize(pairs.distinct(), "edges")
 
 

@@ -52,7 +52,10 @@ def timelines(records: DataFrame) -> DataFrame:
     logged = F.col("logged")
     orders = steps.groupBy("order_id").agg(
         F.min(time_digits("requestid")).alias("start_ts"),
-        *(F.min(F.when(at_stage(stage), logged)).alias(name) for stage, name in STAGE_TIMES.items()),
+        *(
+            F.min(F.when(at_stage(stage), logged)).alias(name)
+            for stage, name in STAGE_TIMES.items()
+        ),
         F.max("stage_no").alias("last_stage"),
         F.expr("min(stage_no) FILTER (WHERE NOT is_success) AS first_failed_stage"),
         F.bool_or(succeeded_at(Stage.NOTIFICATION)).alias("is_delivered"),

@@ -75,22 +75,27 @@ def match_next(probes: DataFrame, targets: DataFrame, key: str, time: str, value
     Of simultaneous targets the smallest value wins. Each slot of time is closed by a marker that
     carries the first target of the later slots, so one backward pass over a slot answers it.
     """
-    hits = targets.selectExpr(key, time, f"struct({time} AS next_at, {value} AS next_value) AS _hit")
+    hits = targets.selectExpr(
+        key, time, f"struct({time} AS next_at, {value} AS next_value) AS _hit"
+    )
     events = probes.unionByName(hits, allowMissingColumns=True).withColumns(
         {"_slot": time_slot(time, MATCH_SLOT_MS), "_is_probe": F.expr("_hit IS NULL")}
     )
-    later_slots = f"PARTITION BY {key} ORDER BY _slot DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    latest_first = Window.partitionBy(key).orderBy(F.desc("_slot"))
+    later_slots = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     markers = (
         events.groupBy(key, "_slot")
         .agg(F.expr("min(_hit) AS _hit"), F.expr("any(_is_probe) AS _has_probe"))
-        .withColumn("_hit", F.expr(f"last(_hit, true) OVER ({later_slots})"))
+        .withColumn("_hit", F.last("_hit", ignorenulls=True).over(later_slots))
         .where("_has_probe AND _hit IS NOT NULL")
         .selectExpr(key, "_slot", f"_hit.next_at AS {time}", "_hit")
     )
     backwards = f"PARTITION BY {key}, _slot ORDER BY {time} DESC, _hit DESC NULLS FIRST"
     return (
         events.unionByName(markers, allowMissingColumns=True)
-        .withColumn("_next", F.expr(f"last(_hit, true) OVER ({backwards} ROWS UNBOUNDED PRECEDING)"))
+        .withColumn(
+            "_next", F.expr(f"last(_hit, true) OVER ({backwards} ROWS UNBOUNDED PRECEDING)")
+        )
         .where("_is_probe")
         .select(*probes.columns, "_next.*")
     )

@@ -35,7 +35,10 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.sum("occurrences").alias("success_orders"),
-            *(nearest_rank("latency_ms", percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
+            *(
+                nearest_rank("latency_ms", percent).alias(f"p{percent}_ms")
+                for percent in (50, 95, 99)
+            ),
             F.max("latency_ms").alias("max_ms"),
         )
     )
@@ -51,7 +54,9 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms"),
         )
     )
-    return sketched.selectExpr("* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
+    return sketched.selectExpr(
+        "* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms"
+    )
 
 
 def slowest_recharges(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -97,7 +102,9 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     needed to carry the level forward.
     """
     notifications = read_records(spark, data_dir).where(
-        in_stage(Stage.NOTIFICATION) & is_valid_time("requestid") & is_valid_time("receivenotifytime")
+        in_stage(Stage.NOTIFICATION) & is_valid_time("requestid") & is_valid_time(
+            "receivenotifytime"
+        )
     )
     spans = notifications.select(
         checked_digits("requestid").alias("began"),
@@ -119,7 +126,9 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     levels = minutes.selectExpr(
-        "started", "peak.instant", "sum(change) OVER (ORDER BY minute) - change + peak.rise AS level"
+        "started",
+        "peak.instant",
+        "sum(change) OVER (ORDER BY minute) - change + peak.rise AS level",
     )
     return (
         levels.where("started > 0")

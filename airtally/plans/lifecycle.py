@@ -85,7 +85,9 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     all_orders = paths.agg(F.sum("order_count")).scalar()
     return paths.select(
-        "path", "order_count", (F.col("order_count") / all_orders).alias("order_share"), "example_order_id"
+        "path", "order_count", (
+            F.col("order_count") / all_orders
+        ).alias("order_share"), "example_order_id"
     )
 
 

@@ -14,10 +14,14 @@ from airtally.workspace import materialize
 def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households, resellers and rings: numbers connected by any chain of payments."""
     groups = graph.connected_components(payment_edges(read_records(spark, data_dir)))
-    return groups.selectExpr("node AS phoneno", "component AS group_id", "component_size AS group_size")
+    return groups.selectExpr(
+        "node AS phoneno", "component AS group_id", "component_size AS group_size"
+    )
 
 
-def unpaid_delivery_reach(spark: SparkSession, data_dir: str, reseller_links: int = 100) -> DataFrame:
+def unpaid_delivery_reach(
+    spark: SparkSession, data_dir: str, reseller_links: int = 100
+) -> DataFrame:
     """Everyone linked by payments to a number that got credit without paying, and how closely.
 
     A number with more than ``reseller_links`` partners is a reseller. Buying from the same shop

@@ -81,7 +81,9 @@ def server_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     top-up times in the reports come from.
     """
     return (
-        keep_valid_times(read_records(spark, data_dir), start_ts="requestid", logged_at="logouttime")
+        keep_valid_times(
+            read_records(spark, data_dir), start_ts="requestid", logged_at="logouttime"
+        )
         .withColumn("lead_ms", millis_between("logged_at", "start_ts"))
         .groupBy(
             bucket("requestid", "hour").alias("hour"), null_to_empty("serverip").alias("server_ip")
@@ -102,8 +104,12 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     delays = (
         keep_valid_times(read_records(spark, data_dir), start_ts="requestid")
-        .groupBy(stage_name().alias("stage"), F.datediff("loaded_at", "start_ts").alias("days_late"))
+        .groupBy(
+            stage_name().alias("stage"), F.datediff("loaded_at", "start_ts").alias("days_late")
+        )
         .agg(F.count("*").alias("records"))
     )
     so_far = "sum(records) OVER (PARTITION BY stage ORDER BY days_late)"
-    return delays.withColumn("loaded_share", ratio(so_far, "sum(records) OVER (PARTITION BY stage)"))
+    return delays.withColumn(
+        "loaded_share", ratio(so_far, "sum(records) OVER (PARTITION BY stage)")
+    )

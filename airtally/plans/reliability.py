@@ -30,7 +30,9 @@ PATTERN_FIELDS = {
 def top_provinces_by_failures(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each day's provinces with the most failed requests; ties go to the smaller name."""
     daily = totals(read_province_facts(spark, data_dir, Stage.REQUEST), "day", "province")
-    worst = top_per_day(daily.where("failed_orders > 0"), count, F.desc("failed_orders"), "province")
+    worst = top_per_day(
+        daily.where("failed_orders > 0"), count, F.desc("failed_orders"), "province"
+    )
     return worst.select("day", "rank", "province", "failed_orders", "total_orders")
 
 
@@ -132,7 +134,9 @@ def failure_patterns(spark: SparkSession, data_dir: str, min_percent: int = 1) -
         .agg(F.count("*").alias("records"), F.count_if(~is_success()).alias("failures"))
     )
     overall = combinations.agg(F.struct(*sums("records", "failures"))).scalar()
-    fixes_no_blank = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in fields)
+    fixes_no_blank = " AND ".join(
+        f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in fields
+    )
     patterns = (
         combinations.cube(*fields)
         .agg(*sums("records", "failures"), F.expr(f"{fixes_no_blank} AS fixes_no_blank"))

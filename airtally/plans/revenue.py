@@ -17,7 +17,9 @@ from airtally.workspace import materialize, new_folder
 
 def paid_not_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund list: paid orders that were never topped up, and where each got stuck."""
-    steps = order_records(read_records(spark, data_dir), Stage.PAYMENT, Stage.REQUEST, Stage.NOTIFICATION)
+    steps = order_records(
+        read_records(spark, data_dir), Stage.PAYMENT, Stage.REQUEST, Stage.NOTIFICATION
+    )
     reason = (
         F.when(F.bool_or(at_stage(Stage.NOTIFICATION)), "delivery_failed")
         .when(F.bool_or(succeeded_at(Stage.REQUEST)), "no_answer")
@@ -39,13 +41,17 @@ def paid_not_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_not_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were topped up although no payment succeeded."""
     steps = order_records(read_records(spark, data_dir), Stage.PAYMENT, Stage.NOTIFICATION)
-    reason = F.when(F.bool_or(at_stage(Stage.PAYMENT)), "payment_failed").otherwise("payment_missing")
+    reason = F.when(
+        F.bool_or(at_stage(Stage.PAYMENT)), "payment_failed"
+    ).otherwise("payment_missing")
     orders = steps.groupBy("order_id").agg(
         first_success(Stage.NOTIFICATION, "phoneno", "provincecode", "chargefee").alias("delivery"),
         F.bool_or(succeeded_at(Stage.PAYMENT)).alias("is_paid"),
         reason.alias("reason"),
     )
-    unpaid = orders.where("delivery IS NOT NULL AND NOT is_paid").select("order_id", "delivery.*", "reason")
+    unpaid = orders.where("delivery IS NOT NULL AND NOT is_paid").select(
+        "order_id", "delivery.*", "reason"
+    )
     return money_as_double(
         with_province(unpaid, read_provinces(spark, data_dir)).select(
             "order_id", "phoneno", "province", fee("chargefee").alias("delivered_amount"), "reason"
@@ -72,13 +78,17 @@ def double_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose delivered amount is not the amount that was paid for."""
     successes = read_records(spark, data_dir).where(is_success())
-    steps = order_records(successes, Stage.PAYMENT, Stage.NOTIFICATION).withColumn("fee", fee("chargefee"))
+    steps = order_records(
+        successes, Stage.PAYMENT, Stage.NOTIFICATION
+    ).withColumn("fee", fee("chargefee"))
     orders = steps.groupBy("order_id").agg(
         F.max(F.when(at_stage(Stage.PAYMENT), F.col("fee"))).alias("ordered_amount"),
         F.max(F.when(at_stage(Stage.NOTIFICATION), F.col("fee"))).alias("delivered_amount"),
     )
     mismatches = orders.where("ordered_amount <> delivered_amount")
-    return money_as_double(mismatches.selectExpr("*", "delivered_amount - ordered_amount AS difference"))
+    return money_as_double(
+        mismatches.selectExpr("*", "delivered_amount - ordered_amount AS difference")
+    )
 
 
 def gateway_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +117,9 @@ def gateway_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pay_day", "gateway_id", "promotion")
         .agg(F.count("*").alias("payments"), *sums("face_amount", "collected_amount"))
     )
-    return money_as_double(settled.selectExpr("*", "face_amount - collected_amount AS discount_amount"))
+    return money_as_double(
+        settled.selectExpr("*", "face_amount - collected_amount AS discount_amount")
+    )
 
 
 def order_audit_sample(
@@ -134,7 +146,10 @@ def order_audit_sample(
     drawn = orders.withColumn("lot", F.row_number().over(lottery)).where(F.col("lot") <= size)
     strata = orders.groupBy(*stratum).agg(F.count("*").alias("stratum_orders"))
     weighted = drawn.join(strata, stratum).selectExpr(
-        "order_id", *stratum, "stratum_orders", f"stratum_orders / least(stratum_orders, {size}) AS weight"
+        "order_id",
+        *stratum,
+        "stratum_orders",
+        f"stratum_orders / least(stratum_orders, {size}) AS weight",
     )
     sample = write_table(weighted, f"{output}/sample")
     audited = records.join(sample, records["orderid"] == sample["order_id"], "left_semi")

@@ -4,7 +4,8 @@ SELECT DISTINCT ON (order_id)
     province,
     fee::DOUBLE AS delivered_amount,
     CASE
-        WHEN order_id IN (SELECT order_id FROM order_records WHERE stage_no = 3) THEN 'payment_failed'
+        WHEN order_id IN (SELECT order_id FROM order_records WHERE stage_no = 3)
+            THEN 'payment_failed'
         ELSE 'payment_missing'
     END AS reason
 FROM order_records

@@ -18,5 +18,7 @@ SELECT
     n AS total_orders,
     f AS failed_orders,
     p AS baseline_rate,
-    CASE WHEN p > 0 AND p < 1 THEN if(f / n = p, 0, (f - n * p) / sqrt(n * p * (1 - p))) END AS z_score
+    CASE
+        WHEN p > 0 AND p < 1 THEN if(f / n = p, 0, (f - n * p) / sqrt(n * p * (1 - p)))
+    END AS z_score
 FROM compared

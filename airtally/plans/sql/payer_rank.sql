@@ -1,5 +1,9 @@
 WITH RECURSIVE nodes AS (
-    SELECT phoneno, sum(leaves) AS payers, sum(1 - leaves)::BIGINT AS recipients, count(*) OVER () AS n
+    SELECT
+        phoneno,
+        sum(leaves) AS payers,
+        sum(1 - leaves)::BIGINT AS recipients,
+        count(*) OVER () AS n
     FROM (
         SELECT phoneno, 1 AS leaves FROM payment_edges
         UNION ALL

@@ -1,5 +1,7 @@
 WITH daily AS (
-    SELECT day, start_ts::DATE AS date, province, sum(amount) AS money FROM notifications GROUP BY ALL
+    SELECT day, start_ts::DATE AS date, province, sum(amount) AS money
+    FROM notifications
+    GROUP BY ALL
 )
 SELECT
     today.day,

@@ -13,5 +13,8 @@ SELECT
     count(*)::INTEGER AS hour_count,
     sum(total_orders)::BIGINT AS total_orders,
     sum(failed_orders)::BIGINT AS failed_orders
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY province ORDER BY hour) AS outage FROM bad)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY province ORDER BY hour) AS outage
+    FROM bad
+)
 GROUP BY province, outage

@@ -5,7 +5,11 @@ SELECT
     failed_orders,
     total_orders
 FROM (
-    SELECT day, province, count(*) FILTER (NOT is_success) AS failed_orders, count(*) AS total_orders
+    SELECT
+        day,
+        province,
+        count(*) FILTER (NOT is_success) AS failed_orders,
+        count(*) AS total_orders
     FROM requests
     GROUP BY ALL
 )

@@ -48,7 +48,9 @@ def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's new subscribers, how many are active again on each later day."""
     # A subscriber's set of days grows with the calendar, not with their number of top-ups.
     members = (
-        _subscriber_topups(spark, data_dir).groupBy("phoneno").agg(F.collect_set("day").alias("days"))
+        _subscriber_topups(spark, data_dir).groupBy("phoneno").agg(
+            F.collect_set("day").alias("days")
+        )
     )
     activity = (
         members.selectExpr("array_min(days) AS cohort_day", "days")
@@ -88,7 +90,9 @@ def retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_rolling_subscribers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_rolling_subscribers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a ``sketches`` row per day and province, and estimate active subscribers from them."""
     output = output or new_folder(spark, "subscriber-sketches")
     named = with_province(_subscriber_topups(spark, data_dir), read_provinces(spark, data_dir))

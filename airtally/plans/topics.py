@@ -21,7 +21,8 @@ def stream_rate_limit(
     partition = ["topic", "partition_no"]
     offsets = read_messages(spark, data_dir).selectExpr(*partition, "msg_offset", "1 AS messages")
     numbered = with_running_total(offsets, partition, "msg_offset", "messages", OFFSET_BLOCK)
-    return numbered.groupBy(F.expr(f"(running_total - 1) DIV {partition_cap} AS batch_no"), *partition).agg(
+    batch_no = F.expr(f"(running_total - 1) DIV {partition_cap} AS batch_no")
+    return numbered.groupBy(batch_no, *partition).agg(
         F.expr("min(msg_offset) AS from_offset"),
         F.expr("max(msg_offset) + 1 AS until_offset"),
         F.expr("count(*) AS message_count"),

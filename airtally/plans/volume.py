@@ -97,24 +97,22 @@ def request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and money for every minute of each active day, with the day's totals so far."""
     busy = totals(facts(read_records(spark, data_dir), Stage.NOTIFICATION), "day", "minute")
-    # A day has 1,440 minutes at most, so they fit one row, from which the gaps are filled in.
+    # A day's minutes fit one row, where each of the 1,440 is given a zero to start from.
     days = busy.groupBy("day").agg(
-        F.expr("map_from_entries(collect_list((minute, (total_orders, total_amount)))) AS busy")
+        F.expr("collect_list(struct(minute, total_orders, total_amount)) AS busy")
+    )
+    zeros = f"""transform(sequence(0, {MINUTES_PER_DAY - 1}), n -> struct(
+        concat(day, lpad(100 * (n DIV 60) + n % 60, 4, '0')) AS minute,
+        0 AS total_orders,
+        0 AS total_amount))"""
+    curve = (
+        days.selectExpr("day", f"inline(concat(busy, {zeros}))")
+        .groupBy("day", "minute")
+        .agg(*sums("total_orders", "total_amount"))
     )
-    label = "format_string('%s%02d%02d', day, n DIV 60, n % 60)"
-    curve = days.selectExpr(
-        "day",
-        f"transform(sequence(0, {MINUTES_PER_DAY - 1}), n -> {label}) AS labels",
-        "busy",
-    ).selectExpr("day", "inline(transform(labels, label -> (label AS minute, busy[label] AS found)))")
     so_far = "OVER (PARTITION BY day ORDER BY minute ROWS UNBOUNDED PRECEDING)"
     return money_as_double(
         curve.selectExpr(
-            "day",
-            "minute",
-            "coalesce(found.total_orders, 0) AS total_orders",
-            "coalesce(found.total_amount, 0) AS total_amount",
-        ).selectExpr(
             "* EXCEPT (day)",
             f"sum(total_orders) {so_far} AS running_orders",
             f"sum(total_amount) {so_far} AS running_amount",

@@ -52,7 +52,7 @@ class BatchTable:
         return reader.parquet(*folders)
 
     def read_last(self) -> DataFrame:
-        """The last finished batch alone, for tables in which each batch supersedes the one before."""
+        """The last finished batch alone, for tables whose batches supersede one another."""
         return self.read([self.next_batch_id() - 1]).drop("batch_id")
 
     def _started(self) -> list[int]:
@@ -96,7 +96,9 @@ class KeyedTable:
         """Upsert rows after combining them with what earlier batches left under their keys."""
         earlier = self.read(before=batch_id).selectExpr("*", "false AS is_touched")
         both = earlier.union(rows.selectExpr(*self.columns, "true AS is_touched"))
-        combined = both.groupBy(*self.keys).agg(*aggregates, F.expr("any(is_touched) AS is_touched"))
+        combined = both.groupBy(*self.keys).agg(
+            *aggregates, F.expr("any(is_touched) AS is_touched")
+        )
         self.upsert(combined.where("is_touched"), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -42,7 +42,9 @@ class Layout:
     def schema(self) -> str:
         """The columns of :meth:`report`, with their types."""
         types = {**dict.fromkeys(self.keys, "string"), "total_amount": MONEY_TOTAL}
-        return ", ".join(f"{name} {types.get(name, 'bigint')}" for name in self.keys + self.measures)
+        return ", ".join(
+            f"{name} {types.get(name, 'bigint')}" for name in self.keys + self.measures
+        )
 
     def report(self, totals: DataFrame) -> DataFrame:
         """Add totals of this or a finer grain up to the report's rows."""
@@ -51,7 +53,9 @@ class Layout:
 
     def project(self, report: DataFrame) -> DataFrame:
         """Cut the report down to the dashboard's columns. Rows that become equal stay apart."""
-        return report.selectExpr(*(f"{name} AS {DASHBOARD_NAMES.get(name, name)}" for name in self.shown))
+        return report.selectExpr(
+            *(f"{name} AS {DASHBOARD_NAMES.get(name, name)}" for name in self.shown)
+        )
 
 
 # The dashboards' table names and column orders.

@@ -52,7 +52,9 @@ class Database:
         quoted = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
         with (
             closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection,
-            closing(connection.prepareStatement(f"DELETE FROM {table} WHERE {quoted} = ?")) as clear,
+            closing(
+                connection.prepareStatement(f"DELETE FROM {table} WHERE {quoted} = ?")
+            ) as clear,
         ):
             for value in values:
                 clear.setString(1, value)

@@ -57,4 +57,6 @@ def read_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_province_facts(spark: SparkSession, data_dir: str, *stages: Stage) -> DataFrame:
     """The archive's facts of the stages, each with its province."""
-    return with_province(facts(read_records(spark, data_dir), *stages), read_provinces(spark, data_dir))
+    return with_province(
+        facts(read_records(spark, data_dir), *stages), read_provinces(spark, data_dir)
+    )

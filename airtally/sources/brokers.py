@@ -56,7 +56,9 @@ class KafkaBroker:
     ) -> DataFrame:
         """Stream the topics from their earliest offsets, or only ``positions`` from theirs."""
         options = self.source_options(batch_cap, positions)
-        return from_kafka_columns(use_utc(spark).readStream.format("kafka").options(**options).load())
+        return from_kafka_columns(
+            use_utc(spark).readStream.format("kafka").options(**options).load()
+        )
 
     def source_options(
         self, batch_cap: int | None, positions: Mapping[str, int] | None
@@ -97,7 +99,9 @@ class FolderBroker:
             lines.select(
                 F.lit(topic).alias("topic"),
                 F.spark_partition_id().alias("partition_no"),
-                (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("msg_offset"),
+                (
+                    F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset
+                ).alias("msg_offset"),
                 F.current_timestamp().alias("sent_at"),
                 F.lit(None).cast("string").alias("msg_key"),
                 F.col("line_text").alias("msg_value"),
@@ -106,7 +110,9 @@ class FolderBroker:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their place in a topic."""
-        messages.write.option("maxRecordsPerFile", self.file_messages).parquet(self.path, mode="append")
+        messages.write.option(
+            "maxRecordsPerFile", self.file_messages
+        ).parquet(self.path, mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages held at this moment."""

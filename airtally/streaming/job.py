@@ -54,7 +54,9 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = use_utc(spark)
-        self.folder = folder or new_folder(spark, re.sub(r"\B(?=[A-Z])", "-", type(self).__name__).lower())
+        self.folder = folder or new_folder(
+            spark, re.sub(r"\B(?=[A-Z])", "-", type(self).__name__).lower()
+        )
 
     def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
         """The job's input: all of the broker's messages, at most ``batch_cap`` in a batch."""

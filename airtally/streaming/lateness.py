@@ -19,7 +19,10 @@ VERY_LATE_HOURS = 48
 class LateArrivals(UpsertJob):
     """Hourly totals that never close, with how many of each hour's records came after its end."""
 
-    schema = f"hour string, {VOLUME_SCHEMA}, late_orders bigint, very_late_orders bigint, max_delay_ms bigint"
+    schema = (
+        f"hour string, {VOLUME_SCHEMA}, "
+        "late_orders bigint, very_late_orders bigint, max_delay_ms bigint"
+    )
     keys = ("hour",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -31,7 +34,9 @@ class LateArrivals(UpsertJob):
             .agg(
                 *measures(),
                 F.expr("count_if(overdue >= INTERVAL 0 HOURS) AS late_orders"),
-                F.expr(f"count_if(overdue >= INTERVAL {VERY_LATE_HOURS} HOURS) AS very_late_orders"),
+                F.expr(
+                    f"count_if(overdue >= INTERVAL {VERY_LATE_HOURS} HOURS) AS very_late_orders"
+                ),
                 F.max(millis_between("start_ts", "sent_at")).alias("max_delay_ms"),
             )
         )
@@ -53,8 +58,12 @@ class ClosingHourlyTotals(UpsertJob):
             .withWatermark("start_ts", f"{VERY_LATE_HOURS} hours")
             .select(F.window("start_ts", "1 hour"), "is_success")
             .rollup("window")
-            .agg(F.expr("count(*) AS total_orders"), F.expr("count_if(is_success) AS success_orders"))
-            .withColumn("hour", F.coalesce(bucket_of_timestamp("window.start", "hour"), F.lit(ALL_VALUES)))
+            .agg(
+                F.expr("count(*) AS total_orders"), F.expr("count_if(is_success) AS success_orders")
+            )
+            .withColumn(
+                "hour", F.coalesce(bucket_of_timestamp("window.start", "hour"), F.lit(ALL_VALUES))
+            )
         )
 
     def result(self) -> DataFrame:

@@ -27,12 +27,19 @@ class OffsetAudit(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "topic string, partition_no int, from_offset bigint, next_offset bigint, message_count bigint"
+        schema = (
+            "topic string, partition_no int, "
+            "from_offset bigint, next_offset bigint, message_count bigint"
+        )
         self.audit = BatchTable(spark, f"{self.folder}/audit", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
-            "topic", "partition_no", "msg_offset AS from_offset", "msg_offset + 1 AS next_offset", "1 AS message_count"
+            "topic",
+            "partition_no",
+            "msg_offset AS from_offset",
+            "msg_offset + 1 AS next_offset",
+            "1 AS message_count",
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,12 +70,18 @@ class ResumedTotals(StreamJob):
 
     settings = CALENDAR_STATE
 
-    def __init__(self, spark: SparkSession, stored_offsets: DataFrame, group: str, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, stored_offsets: DataFrame, group: str, folder: str | None = None
+    ):
         super().__init__(spark, folder)
         self.group = group
-        self.totals = KeyedTable(spark, f"{self.folder}/totals", f"hour string, {MEASURES_SCHEMA}", ["hour"])
+        self.totals = KeyedTable(
+            spark, f"{self.folder}/totals", f"hour string, {MEASURES_SCHEMA}", ["hour"]
+        )
         self.store = KeyedTable(
-            spark, f"{self.folder}/offsets", TABLE_SCHEMAS["stored_offsets"], ["group_name", "topic_partition"]
+            spark, f"{self.folder}/offsets", TABLE_SCHEMAS["stored_offsets"], [
+                "group_name", "topic_partition"
+            ]
         )
         if not self.store.changes.has(0):
             self.store.upsert(stored_offsets, 0)
@@ -87,7 +100,9 @@ class ResumedTotals(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(totals(notification_facts(batch), "hour"), batch_id, *sums(*MEASURES))
         # The initial copy is the store's batch 0.
-        self.store.upsert(next_offsets(batch).withColumn("group_name", F.lit(self.group)), batch_id + 1)
+        self.store.upsert(
+            next_offsets(batch).withColumn("group_name", F.lit(self.group)), batch_id + 1
+        )
 
     def result(self) -> DataFrame:
         return money_as_double(self.totals.read())

@@ -29,14 +29,18 @@ class RequestMatcher(AppendJob):
         "is_success boolean, response_ms bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, max_disorder: str = "14 days"):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, max_disorder: str = "14 days"
+    ):
         super().__init__(spark, folder)
         self.max_disorder = max_disorder
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        # A slot of time in the join key spreads an order id that is used very often over many tasks.
+        # A slot of time in the join key spreads a much-used order id over many tasks.
         slot_ms = 4 * ANSWER_MINUTES * MINUTE_MS
-        reachable = F.sequence(*(time_slot(f"sent_at {sign} {_PATIENCE}", slot_ms) for sign in "-+"))
+        reachable = F.sequence(
+            *(time_slot(f"sent_at {sign} {_PATIENCE}", slot_ms) for sign in "-+")
+        )
         requests = self._side(rows, Stage.REQUEST, "endreqtime").where("is_success")
         notifications = self._side(rows, Stage.NOTIFICATION, "receivenotifytime")
         pairs = requests.withColumn("slot", F.explode(reachable)).alias("request").join(
@@ -78,7 +82,9 @@ class StuckOrders(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.ledger = BatchTable(spark, f"{self.folder}/ledger", f"{self.schema}, sent_at timestamp")
+        self.ledger = BatchTable(
+            spark, f"{self.folder}/ledger", f"{self.schema}, sent_at timestamp"
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         worth_parsing = may_hold_stage("msg_value", [Stage.PAYMENT, Stage.NOTIFICATION])

@@ -44,21 +44,27 @@ class FailureAlerts(ProvinceAggregate):
     keys = ("period_start", "province")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        periods = totals(self._named_facts(rows), F.window("start_ts", "1 hour", "15 minutes"), "province")
-        return periods.selectExpr("window.start AS period_start", "province", "total_orders", "failed_orders")
+        periods = totals(
+            self._named_facts(rows), F.window("start_ts", "1 hour", "15 minutes"), "province"
+        )
+        return periods.selectExpr(
+            "window.start AS period_start", "province", "total_orders", "failed_orders"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id, remove_if=~mostly_fails())
 
 
 class SubscriberEstimates(ProvinceAggregate):
-    """Top-ups and estimated distinct subscribers per day and province; the state is one sketch each."""
+    """Top-ups and estimated subscribers per day and province, with one sketch each as state."""
 
     schema = "day string, province string, topups bigint, subscribers bigint"
     keys = ("day", "province")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        topups = self._named_facts(rows, "phoneno").where(F.col("is_success") & is_filled("phoneno"))
+        topups = self._named_facts(rows, "phoneno").where(
+            F.col("is_success") & is_filled("phoneno")
+        )
         return topups.groupBy(*self.keys).agg(
             F.count("*").alias("topups"),
             F.hll_sketch_estimate(distinct_sketch("phoneno")).alias("subscribers"),
@@ -71,7 +77,9 @@ class Leaderboard(StreamJob):
     output_mode = "complete"
     settings = CALENDAR_STATE
 
-    def __init__(self, spark: SparkSession, provinces: DataFrame, folder: str | None = None, places: int = 10):
+    def __init__(
+        self, spark: SparkSession, provinces: DataFrame, folder: str | None = None, places: int = 10
+    ):
         super().__init__(spark, folder)
         self.provinces = provinces
         self.places = places

@@ -64,7 +64,9 @@ class LiveReport(StreamJob):
         }
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", DeadLetters.schema)
         self.positions = KeyedTable(
-            spark, f"{self.folder}/positions", "topic_partition string, next_offset bigint", ["topic_partition"]
+            spark, f"{self.folder}/positions", "topic_partition string, next_offset bigint", [
+                "topic_partition"
+            ]
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ class RunningCounters(StreamJob):
     output_mode = "update"
     settings = CALENDAR_STATE
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, redis: RedisCounters | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, redis: RedisCounters | None = None
+    ):
         super().__init__(spark, folder)
         self.counters = CounterTable(spark, f"{self.folder}/counters", redis)
 
@@ -54,26 +56,38 @@ class BatchDeltas(StreamJob):
 
     settings = CALENDAR_STATE
 
-    def __init__(self, spark: SparkSession, provinces: DataFrame, folder: str | None = None, run: str = "live"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        provinces: DataFrame,
+        folder: str | None = None,
+        run: str = "live",
+    ):
         super().__init__(spark, folder)
         self.provinces = provinces
         self.run = run
         schema = f"hour string, province string, {VOLUME_SCHEMA}, failed_orders bigint"
         self.deltas = BatchTable(spark, f"{self.folder}/deltas", f"run string, {schema}")
-        self.compacted = BatchTable(spark, f"{self.folder}/compacted", f"{schema}, delta_rows bigint")
+        self.compacted = BatchTable(
+            spark, f"{self.folder}/compacted", f"{schema}, delta_rows bigint"
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         named = with_province(notification_facts(rows), self.provinces)
         return named.select("hour", "province", "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.deltas.write(totals(batch, "hour", "province").withColumn("run", F.lit(self.run)), batch_id)
+        self.deltas.write(
+            totals(batch, "hour", "province").withColumn("run", F.lit(self.run)), batch_id
+        )
 
     def compact(self) -> None:
-        """Add the deltas since the last compaction to it; the result is filed under their last batch."""
+        """Add the new deltas to the last compaction, and file the sum under their last batch."""
         done, due = self.compacted.next_batch_id(), self.deltas.next_batch_id()
         if done < due:
-            fresh = self.deltas.read(range(done, due)).withColumn("delta_rows", F.lit(1)).drop("run")
+            fresh = self.deltas.read(range(done, due)).withColumn(
+                "delta_rows", F.lit(1)
+            ).drop("run")
             rows = self.compacted.read([done - 1]).unionByName(fresh).groupBy("hour", "province")
             self.compacted.write(rows.agg(*sums(*VOLUME, "failed_orders", "delta_rows")), due - 1)
 
@@ -102,7 +116,9 @@ class UniqueDailyTotals(UpsertJob):
         return seen.where("is_new").withColumn("servicename", F.lit(Stage.NOTIFICATION.service))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(totals(facts(batch, Stage.NOTIFICATION), "day"), batch_id, *sums(*MEASURES))
+        self.table.merge(
+            totals(facts(batch, Stage.NOTIFICATION), "day"), batch_id, *sums(*MEASURES)
+        )
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def line(*args, **fields) -> str:
 
 def message(value: str | None, sent_at: datetime = NOON, **place) -> dict:
     """A message; its offset is filled in when it is written."""
-    return {"topic": "topup-log", "partition_no": 0, "sent_at": sent_at, "msg_value": value, **place}
+    return {
+        "topic": "topup-log", "partition_no": 0, "sent_at": sent_at, "msg_value": value, **place
+    }
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

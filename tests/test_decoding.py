@@ -1,4 +1,4 @@
-"""Strict line decoding, against Python's JSON parser. The broken lines are made up for the tests."""
+"""Strict line decoding, against Python's parser. The broken lines are made up for the tests."""
 
 import json
 

@@ -5,7 +5,6 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from airtally.jobs.backfill import (
     dashboard_table_export,
@@ -87,7 +86,9 @@ def test_accepted_and_rejected_lines_add_up_to_the_log(spark, awkward_data, outp
         log_quarantine(spark, awkward_data, str(output), strict=True)
     lines = read_log_lines(spark, awkward_data)
     assert folders(output / "lines", "verdict=*") == ["verdict=accepted", "verdict=rejected"]
-    assert rows_of(spark.read.parquet(str(output / "lines")).select(lines.columns)) == rows_of(lines)
+    assert rows_of(
+        spark.read.parquet(str(output / "lines")).select(lines.columns)
+    ) == rows_of(lines)
 
 
 def test_strict_validation_passes_a_clean_log(spark, data_folder):
@@ -176,7 +177,9 @@ def test_a_load_writes_only_the_orders_it_advances(spark, data_folder, output):
 
 
 def test_a_backfill_replaces_only_the_days_it_covers(spark, data_folder, output):
-    province_hourly_backfill(spark, data_folder([record(), record(start=after(days=1))]), str(output))
+    province_hourly_backfill(
+        spark, data_folder([record(), record(start=after(days=1))]), str(output)
+    )
     province_hourly_backfill(spark, data_folder([record(), record(bussinessrst="E")]), str(output))
     tables = {
         name: rows_of(spark.read.parquet(str(output / name)).drop("day"))
@@ -208,7 +211,9 @@ def test_dashboard_tables_hold_only_their_own_columns(spark, data_folder, output
     data = data_folder([record(), record(Stage.REQUEST)])
     dashboard_table_export(spark, data, str(output))
     assert dashboard_table_export(spark, data, str(output)).count() == 5
-    columns = {path.name: " ".join(spark.read.parquet(str(path)).columns) for path in output.iterdir()}
+    columns = {
+        path.name: " ".join(spark.read.parquet(str(path)).columns) for path in output.iterdir()
+    }
     assert columns == {
         "table12": "provience hour failureamount",
         "table13": "provience totalorder totalsuccessorder",

@@ -42,7 +42,9 @@ def event_frame(spark, events):
 
 def test_running_totals_cross_blocks(spark):
     dice = random.Random(1)
-    rows = [(key, at, dice.randint(-5, 9)) for key in "ab" for at in dice.sample(range(-90, 90), 70)]
+    rows = [
+        (key, at, dice.randint(-5, 9)) for key in "ab" for at in dice.sample(range(-90, 90), 70)
+    ]
     totals = with_running_total(
         frame(spark, "key string, at bigint, weight bigint", rows), ["key"], "at", "weight", 7
     )
@@ -79,7 +81,12 @@ def test_sessions(spark, events):
 def test_trailing_counts(spark, events):
     span = timedelta(minutes=15)
     expected = sorted(
-        (key, time, count, sum(key == other and time - span < at <= time for other, at, _ in events))
+        (
+            key,
+            time,
+            count,
+            sum(key == other and time - span < at <= time for other, at, _ in events),
+        )
         for (key, time), count in Counter(event[:2] for event in events).items()
     )
     counts = trailing_counts(event_frame(spark, events), "key", "time", 15 * MINUTE_MS)
@@ -90,7 +97,9 @@ def test_match_next(spark, events):
     probes, targets = events[:200], events[150:]
     expected = []
     for probe in probes:
-        later = [(time, value) for key, time, value in targets if key == probe[0] and time > probe[1]]
+        later = [
+            (time, value) for key, time, value in targets if key == probe[0] and time > probe[1]
+        ]
         expected.append((*probe, *min(later, default=(None, None))))
     frames = event_frame(spark, probes), event_frame(spark, targets)
     assert rows_of(match_next(*frames, "key", "time", "value")) == sorted(expected)

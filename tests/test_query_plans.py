@@ -10,7 +10,9 @@ from airtally.sources.archive import read_messages
 from tests.compare import plan_of
 
 QUERIES = named_queries()
-ANALYSES = [name for name, query in QUERIES.items() if query.__module__.startswith("airtally.plans")]
+ANALYSES = [
+    name for name, query in QUERIES.items() if query.__module__.startswith("airtally.plans")
+]
 
 
 @pytest.mark.parametrize("name", ANALYSES)

@@ -39,7 +39,9 @@ def test_an_unfinished_batch_is_invisible(spark, tmp_path):
 
 def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_interval=3)
-    batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"a": 4, "x": None}, {}, {"b": None}, {"c": 7}]
+    batches = [
+        {"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"a": 4, "x": None}, {}, {"b": None}, {"c": 7}
+    ]
     expected = {}
     for batch_id, changes in enumerate(batches):
         before = sorted(expected.items())

@@ -63,7 +63,8 @@ def test_kafka_resumes_topics_whose_names_hold_hyphens():
 
 
 def test_kafka_columns_become_message_columns(spark, sample_data):
-    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    place = "topic string, partition int, offset bigint"
+    schema = f"key string, value string, {place}, timestamp timestamp"
     rows = frame(spark, schema, [(None, "话费", "log", 3, 8, NOON)])
     as_bytes = {name: F.encode(name, "utf-8") for name in ("key", "value")}
     messages = from_kafka_columns(rows.withColumns(as_bytes))
