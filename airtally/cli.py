@@ -11,13 +11,11 @@ from airtally.jobs.batch_report import run_batch_report, send_to_database
 from airtally.jobs.file_load import FileLoad
 from airtally.jobs.ingest import split_by_stage
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
-from airtally.operators.provinces import province_lookup
 from airtally.session import build_session
 from airtally.sinks.counters import RedisCounters
 from airtally.sinks.jdbc import Database
 from airtally.sources.brokers import BATCH_SECONDS, FILE_MESSAGES, Broker, FolderBroker, KafkaBroker
-from airtally.sources.files import read_province_file
-from airtally.streaming.report import LiveReport
+from airtally.streaming.report import start_live_report
 
 _LOCATIONS = {
     "--logs": "a log file, a pattern, or a folder of log files",
@@ -42,15 +40,17 @@ def _batch_report(args: argparse.Namespace) -> None:
 
 def _stream_report(args: argparse.Namespace) -> None:
     """Keep the live counters and province tables from the log topics."""
-    spark = build_session("stream-report")
-    provinces = province_lookup(read_province_file(spark, args.provinces))
-    redis = RedisCounters.from_url(args.redis_url) if args.redis_url else None
-    job = LiveReport(spark, provinces, args.output, redis, _database(args))
-    messages = job.subscribe(_broker(args, args.topics), args.batch_cap)
-    if args.drain:
-        job.drain(messages)
-    else:
-        job.start(messages, args.interval).awaitTermination()
+    start_live_report(
+        build_session("stream-report"),
+        _broker(args, args.topics),
+        args.provinces,
+        args.output,
+        interval_seconds=None if args.drain else args.interval,
+        batch_cap=args.batch_cap,
+        positions=args.start_offsets,
+        redis=RedisCounters.from_url(args.redis_url) if args.redis_url else None,
+        database=_database(args),
+    ).awaitTermination()
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topics", nargs="+", default=(), help="Kafka topics (default: all)")
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch")
     stream.add_argument("--batch-cap", type=int, help="most messages in a batch, all told")
+    stream.add_argument("--start-offsets", **_options_file("next offsets by TOPIC-PARTITION"))
     stream.add_argument("--drain", action="store_true", help="stop once the backlog is done")
     stream.add_argument("--redis-url", help="also keep the counters in this Redis")
 

@@ -10,11 +10,11 @@ from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_log_lines
 from airtally.sources.files import stream_log_files
 from airtally.sources.replay import deliver_log_files, wave_by_file
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import PerBatchJob
 from airtally.workspace import scratch_folder
 
 
-class FileLoad(StreamJob):
+class FileLoad(PerBatchJob):
     """Appends the lines of new files to the record table or the quarantine, and keeps a manifest.
 
     The stream's checkpoint remembers which files have been taken. Call :meth:`load` on a schedule.

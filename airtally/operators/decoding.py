@@ -18,7 +18,7 @@ _LIST_KEY = "airtally_line"
 _END_KEY = "airtally_end_of_line"
 _FEE_KEYS = ("chargefee", "shouldfee")
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_UNQUOTED_VALUE = r':[^"]'
 
 
 def decode(lines: DataFrame, text: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -29,7 +29,7 @@ def decode(lines: DataFrame, text: str, columns: Sequence[str] = RECORD_COLUMNS)
     keys = [_JSON_KEYS[column] for column in columns]
     record_type = f"struct<{', '.join(f'{key}: string' for key in [*keys, _END_KEY])}>"
     values = [_fee_as_written(text, key) if key in _FEE_KEYS else f"object.{key}" for key in keys]
-    return _with_object(lines, F.col(text), record_type).selectExpr(
+    return _with_object(lines, text, record_type).selectExpr(
         "* EXCEPT (object)",
         "object IS NOT NULL AS is_readable",
         *(f"{value} AS {column}" for value, column in zip(values, columns)),
@@ -57,24 +57,28 @@ def with_json_shape(lines: DataFrame, text: str) -> DataFrame:
     """Keep readable lines and describe them without a schema.
 
     Adds ``json_keys`` and ``json_types`` (one entry per top-level key, repeats included, in the
-    line's order) and ``servicename``. Every string is given a leading mark before parsing, so
-    the first character of a value tells ``"1"`` from ``1``.
+    line's order) and ``servicename``. The parser reads ``"1"`` and ``1`` alike, so the few lines
+    with an unquoted value are parsed again with a mark at the start of every string.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    from_end = f"array_position(reverse(map_keys(object)), '{_STRING_MARK}serviceName')"
-    parsed = _with_object(lines, marked, "map<string, string>").where("object IS NOT NULL")
+    marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"s$1"')"""
+    mixed_types = f"""transform(
+        map_values(from_json({marked}, 'map<string, string>')),
+        value -> CASE coalesce(left(value, 1), 'n')
+            WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
+            WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END)"""
+    all_strings = "array_repeat('string', size(object))"
+    from_end = "array_position(reverse(map_keys(object)), 'serviceName')"
+    parsed = _with_object(lines, text, "map<string, string>").where("object IS NOT NULL")
     return parsed.selectExpr(
         "* EXCEPT (object)",
-        "transform(map_keys(object), key -> substr(key, 2)) AS json_keys",
-        f"""transform(map_values(object), value -> CASE coalesce(left(value, 1), 'n')
-                WHEN '{_STRING_MARK}' THEN 'string' WHEN 'n' THEN 'null'
-                WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-                WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END) AS json_types""",
-        f"substr(get(map_values(object), int(size(object) - {from_end})), 2) AS servicename",
+        "map_keys(object) AS json_keys",
+        f"IF({text} RLIKE r'{_UNQUOTED_VALUE}', {mixed_types}, {all_strings}) AS json_types",
+        f"get(map_values(object), int(size(object) - {from_end})) AS servicename",
     )
 
 
-def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
+def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     """Add ``object``: the line's only JSON object, or null if it holds anything else.
 
     ``from_json`` stops after the first value and so accepts two records run together. The line

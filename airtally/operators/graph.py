@@ -1,4 +1,4 @@
-"""Iterative algorithms over an edge table with the columns ``src`` and ``dst``.
+"""Iterative algorithms over an edge table with the text columns ``src`` and ``dst``.
 
 Every intermediate result is a written table. That cuts the lineage, survives lost executors,
 and leaves each join with two plain inputs, so that Spark broadcasts a side whose files are small
@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.workspace import materialize
+from airtally.sinks.batch_tables import BatchTable
+from airtally.workspace import materialize, new_folder
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -59,19 +60,22 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     first until nothing new is found. A neighbour that was seen before must lie in one of the
     last two levels, so older levels are never read again.
     """
-    start = sources.distinct().selectExpr("node", "0 AS hops", "node AS source")
-    levels = [materialize(start, "level")]
-    while not levels[-1].isEmpty():
-        offers = links.join(levels[-1].withColumnRenamed("node", "src"), "src").selectExpr(
-            "dst AS node", "hops + 1 AS hops", "source"
-        )
+    spark = links.sparkSession
+    levels = BatchTable(spark, new_folder(spark, "levels"), "node string, hops int, source string")
+    hops = 0
+    levels.write(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), hops)
+    while not (frontier := levels.read([hops])).isEmpty():
+        offers = links.join(frontier, F.expr("src = node")).selectExpr("dst", "hops + 1", "source")
         best = (
-            reduce(DataFrame.unionByName, levels[-2:], offers)
+            levels.read([hops - 1, hops])
+            .drop("batch_id")
+            .union(offers)
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
         )
-        levels.append(materialize(best.where(F.col("hops") == len(levels)), "level"))
-    return reduce(DataFrame.unionByName, levels)
+        hops += 1
+        levels.write(best.where(f"hops = {hops}"), hops)
+    return levels.read().drop("batch_id")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

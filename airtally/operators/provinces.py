@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.sizing import estimated_bytes
+from airtally.operators.sizing import fits_broadcast
 from airtally.schema import UNKNOWN_PROVINCE
 
-BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
-
 
 def province_lookup(lines: DataFrame) -> DataFrame:
     """One ``province_code, province`` row per code; a later line overrides an earlier one.
@@ -15,9 +13,9 @@ def province_lookup(lines: DataFrame) -> DataFrame:
     A file below the size limit is marked for broadcast. A larger one, or one of unknown size,
     is left to a shuffle join, whose hot codes adaptive execution splits.
     """
-    if estimated_bytes(lines) > BROADCAST_LIMIT_BYTES:
-        return _last_names(lines)
-    return F.broadcast(_last_names(lines.coalesce(1)))
+    if fits_broadcast(lines):
+        return F.broadcast(_last_names(lines.coalesce(1)))
+    return _last_names(lines)
 
 
 def conflicting_names(lines: DataFrame) -> DataFrame:

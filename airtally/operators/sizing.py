@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 SMALLEST_TASK_BYTES = 256 * 1024
 
@@ -11,6 +12,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's files are known to be small enough to send to every executor."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a table out to all cores ahead of costly per-row work, if its scan might not use them.
 

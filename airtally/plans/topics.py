@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.messages import notification_facts
 from airtally.operators.running import with_running_total
+from airtally.operators.sizing import fits_broadcast
 from airtally.operators.timeseries import merge_sessions, session_pieces
 from airtally.operators.totals import MEASURES, measures, money_as_double, sums
 from airtally.sinks.counters import TTL_SECONDS, with_counter_key
@@ -55,7 +56,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir).select("*", topic_partition())
     stored = read_table(spark, data_dir, "stored_offsets")
     unread = (
-        messages.join(stored, "topic_partition")
+        messages.join(F.broadcast(stored) if fits_broadcast(stored) else stored, "topic_partition")
         .where("msg_offset >= next_offset")
         .groupBy("group_name", "topic_partition")
         .agg(F.expr("count(*) AS unread"), F.expr("min(sent_at) AS unread_since"))
@@ -70,18 +71,15 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = stored.agg(F.collect_set("group_name")).scalar()
     lines = partitions.withColumn("groups", groups).withColumn("group_name", F.explode("groups"))
     entry = ["group_name", "topic_partition"]
-    return (
-        lines.join(stored.join(unread, entry, "left"), entry, "left")
-        .selectExpr(
-            "group_name",
-            "topic",
-            "partition_no",
-            "next_offset",
-            "IF(next_offset IS NULL, held, coalesce(unread, 0)) AS unread_messages",
-            "IF(next_offset IS NULL, held_since, unread_since) AS oldest_unread_at",
-            """CASE WHEN next_offset IS NULL THEN 'untracked'
-                    WHEN next_offset < oldest THEN 'before_oldest'
-                    WHEN next_offset > newest + 1 THEN 'past_newest'
-                    ELSE 'ok' END AS status""",
-        )
+    return lines.join(stored.join(unread, entry, "left"), entry, "left").selectExpr(
+        "group_name",
+        "topic",
+        "partition_no",
+        "next_offset",
+        "IF(next_offset IS NULL, held, coalesce(unread, 0)) AS unread_messages",
+        "IF(next_offset IS NULL, held_since, unread_since) AS oldest_unread_at",
+        """CASE WHEN next_offset IS NULL THEN 'untracked'
+                WHEN next_offset < oldest THEN 'before_oldest'
+                WHEN next_offset > newest + 1 THEN 'past_newest'
+                ELSE 'ok' END AS status""",
     )

@@ -39,7 +39,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions share, and release them when the block ends."""
-    rows.persist()
+    # Without this, a small result would be kept, and later written, in all shuffle partitions.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

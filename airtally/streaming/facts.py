@@ -1,6 +1,7 @@
 """Streams that keep single messages: the good ones as facts, the bad ones as dead letters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airtally.functions.fields import MONEY
 from airtally.operators.messages import notification_facts, screen_messages
@@ -25,7 +26,8 @@ class FactStream(AppendJob):
         self.provinces = provinces
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_province(notification_facts(rows), self.provinces).to(self.table.schema)
+        named = with_province(notification_facts(rows), self.provinces)
+        return named.to(StructType.fromDDL(self.schema))
 
 
 class DeadLetters(AppendJob):
@@ -34,7 +36,7 @@ class DeadLetters(AppendJob):
     schema = f"{_POSITION}, reason string, msg_value string"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return screen_messages(rows).where("reason IS NOT NULL").to(self.table.schema)
+        return screen_messages(rows).where("reason IS NOT NULL").to(StructType.fromDDL(self.schema))
 
 
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,36 @@
 """What all streaming jobs share: a folder, a checkpoint, and the ways to run."""
 
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from airtally.operators.totals import money_as_double
 from airtally.session import session_settings, use_utc
-from airtally.sinks.batch_tables import BatchTable, KeyedTable
+from airtally.sinks.batch_tables import KeyedTable
 from airtally.sources.archive import messages_to_parse, read_messages
 from airtally.sources.brokers import BATCH_SECONDS, Broker, FolderBroker
 from airtally.sources.replay import deliver_messages, wave_by_time
-from airtally.storage import is_on_disk
+from airtally.storage import make_folder
+from airtally.streaming.settings import State, query_settings
 from airtally.workspace import new_folder, scratch_folder
 
-# State keyed by time and province grows with the calendar only, and reaches the store already
-# summed per task, so a few partitions hold it at any traffic.
-CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
-
-# State keyed by order grows with the traffic. It is spread over all of the session's shuffle
-# partitions and kept on disk.
-ORDER_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# No job here emits anything when only the watermark moves.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-# On a mounted disk a plain rename is atomic, and spares the helper processes of Spark's default.
-_DISK_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in ``folder``.
 
-    Starting it again on the same folder continues where it stopped. Spark may then repeat the
-    last batch, so :meth:`write_batch` must leave the same tables however often it is called.
+    Starting it again on the same folder continues where it stopped. The default is a new folder
+    below ``spark.checkpoint.dir``.
     """
 
     output_mode = "append"
-    settings: Mapping[str, str] = {}
+    state = State.NONE
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = use_utc(spark)
-        self.folder = folder or new_folder(
-            spark, re.sub(r"\B(?=[A-Z])", "-", type(self).__name__).lower()
-        )
+        self.folder = folder or new_folder(spark, type(self).__name__)
 
     def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
         """The job's input: all of the broker's messages, at most ``batch_cap`` in a batch."""
@@ -67,54 +41,69 @@ class StreamJob(ABC):
         """The streaming query over the input."""
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of the query's output."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the query's output goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has written so far, read from its tables."""
 
-    def start(self, rows: DataFrame, interval_seconds: int = BATCH_SECONDS) -> StreamingQuery:
-        """Run a batch at every interval until the returned query is stopped."""
-        return self._start(self.transform(rows), processingTime=f"{interval_seconds} seconds")
+    def start(
+        self, rows: DataFrame, interval_seconds: int | None = BATCH_SECONDS
+    ) -> StreamingQuery:
+        """Run a batch at every interval until stopped; with None, until the backlog is done."""
+        return self._start(self.transform(rows), interval_seconds)
 
     def drain(self, rows: DataFrame, deliveries: Iterable[object] = (None,)) -> None:
-        """Work off all input that is waiting and stop; with ``deliveries``, once after each."""
+        """Work off all input that is waiting and return; with ``deliveries``, once after each."""
         output = self.transform(rows)
         for _ in deliveries:
-            self._start(output, availableNow=True).awaitTermination()
-
-    def _start(self, output: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = output.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        storage = _DISK_CHECKPOINTS if is_on_disk(self.spark, self.folder) else {}
+            self._start(output, None).awaitTermination()
+
+    def _start(self, output: DataFrame, interval_seconds: int | None) -> StreamingQuery:
+        checkpoint = f"{self.folder}/checkpoint"
+        writer = self.sink(output.writeStream.outputMode(self.output_mode))
+        if interval_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with session_settings(self.spark, {**_NO_IDLE_BATCHES, **storage, **self.settings}):
-            return writer.foreachBatch(self.write_batch).start()
+        with session_settings(self.spark, query_settings(self.spark, self.state, checkpoint)):
+            return writer.start(checkpointLocation=checkpoint)
 
 
 class AppendJob(StreamJob):
-    """A job that appends each output row, once, to a table with the columns of ``schema``."""
+    """A job whose rows, of ``schema``, go to ``table`` through Spark's exactly-once file sink."""
 
     schema: str
     folders_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{self.folder}/table", self.schema, self.folders_by)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        table = writer.format("parquet").option("path", f"{self.folder}/table")
+        return table.partitionBy(*self.folders_by)
+
+    def result(self) -> DataFrame:
+        make_folder(self.spark, f"{self.folder}/table")
+        table = self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+        return money_as_double(table.to(StructType.fromDDL(self.schema)))
+
 
+class PerBatchJob(StreamJob):
+    """A job that writes each micro-batch itself."""
+
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch, batch_id)
+        """Store a batch. After a failure Spark repeats it, which must leave the same tables."""
 
-    def result(self) -> DataFrame:
-        return money_as_double(self.table.read().selectExpr(*self.table.schema.names))
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.write_batch)
 
 
-class UpsertJob(StreamJob):
+class UpsertJob(PerBatchJob):
     """A running aggregate whose changed rows are upserted into a table keyed by ``keys``."""
 
     output_mode = "update"
-    settings = CALENDAR_STATE
+    state = State.WITH_CALENDAR
     schema: str
     keys: Sequence[str]
 

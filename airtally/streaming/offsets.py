@@ -9,7 +9,7 @@ from airtally.sinks.batch_tables import BatchTable, KeyedTable
 from airtally.sources.archive import TABLE_SCHEMAS, read_table
 from airtally.sources.brokers import Broker, topic_partition
 from airtally.sources.replay import wave_by_offset
-from airtally.streaming.job import CALENDAR_STATE, StreamJob, replay
+from airtally.streaming.job import PerBatchJob, replay
 
 # A group stores one offset per partition; a broker cannot have more partitions than this.
 MAX_PARTITIONS = 100_000
@@ -20,11 +20,9 @@ def next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(topic_partition()).agg(F.expr("max(msg_offset) + 1 AS next_offset"))
 
 
-class OffsetAudit(StreamJob):
+class OffsetAudit(PerBatchJob):
     """Records which offsets of each partition every batch consumed."""
 
-    settings = CALENDAR_STATE
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = (
@@ -60,7 +58,7 @@ class OffsetAudit(StreamJob):
         )
 
 
-class ResumedTotals(StreamJob):
+class ResumedTotals(PerBatchJob):
     """Hourly totals of what a consumer group has not read yet.
 
     ``stored_offsets`` is copied into the job's folder the first time. That copy fixes where the
@@ -68,8 +66,6 @@ class ResumedTotals(StreamJob):
     then saves its totals first and the group's new offsets second, in :attr:`store`.
     """
 
-    settings = CALENDAR_STATE
-
     def __init__(
         self, spark: SparkSession, stored_offsets: DataFrame, group: str, folder: str | None = None
     ):

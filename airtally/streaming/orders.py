@@ -8,7 +8,8 @@ from airtally.functions.times import MINUTE_MS, millis_between, time_slot, with_
 from airtally.operators.decoding import decode, decode_stages, may_hold_stage
 from airtally.schema import Stage
 from airtally.sinks.batch_tables import BatchTable
-from airtally.streaming.job import ORDER_STATE, AppendJob, UpsertJob, replay
+from airtally.streaming.job import AppendJob, UpsertJob, replay
+from airtally.streaming.settings import State
 
 ANSWER_MINUTES = 30
 
@@ -23,7 +24,7 @@ class RequestMatcher(AppendJob):
     partition may trail the fastest in send time; only then is a waiting message forgotten.
     """
 
-    settings = ORDER_STATE
+    state = State.WITH_TRAFFIC
     schema = (
         "order_id string, request_sent_at timestamp, notification_sent_at timestamp, "
         "is_success boolean, response_ms bigint"
@@ -76,7 +77,7 @@ class StuckOrders(UpsertJob):
     Each batch's ``ledger`` holds the orders that it changed and those that were still waiting.
     """
 
-    settings = ORDER_STATE
+    state = State.WITH_TRAFFIC
     schema = "order_id string, paid_at timestamp, answered_at timestamp"
     keys = ("order_id",)
 

@@ -10,7 +10,8 @@ from airtally.operators.provinces import with_province
 from airtally.operators.totals import MEASURES_SCHEMA, busiest_provinces, mostly_fails, totals
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_provinces
-from airtally.streaming.job import CALENDAR_STATE, StreamJob, UpsertJob, replay
+from airtally.streaming.job import PerBatchJob, UpsertJob, replay
+from airtally.streaming.settings import State
 
 
 class ProvinceAggregate(UpsertJob):
@@ -71,11 +72,11 @@ class SubscriberEstimates(ProvinceAggregate):
         )
 
 
-class Leaderboard(StreamJob):
+class Leaderboard(PerBatchJob):
     """Each day's busiest provinces, ranked afresh from the complete totals after every batch."""
 
     output_mode = "complete"
-    settings = CALENDAR_STATE
+    state = State.WITH_CALENDAR
 
     def __init__(
         self, spark: SparkSession, provinces: DataFrame, folder: str | None = None, places: int = 10

@@ -1,15 +1,17 @@
 """The live report: day and hour counters and three province tables, from top-up notifications."""
 
 import uuid
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.fields import in_stage
 from airtally.operators.facts import with_measures
 from airtally.operators.messages import screen_messages
-from airtally.operators.provinces import with_province
+from airtally.operators.provinces import province_lookup, with_province
 from airtally.operators.totals import MEASURES, measures, money_as_double, sums
 from airtally.schema import ALL_VALUES, Stage
 from airtally.session import cached
@@ -19,9 +21,11 @@ from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, Layout
 from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side
 from airtally.sources.archive import read_provinces
+from airtally.sources.brokers import BATCH_SECONDS, Broker
+from airtally.sources.files import read_province_file
 from airtally.sources.replay import wave_by_offset
 from airtally.streaming.facts import DeadLetters
-from airtally.streaming.job import CALENDAR_STATE, StreamJob, replay
+from airtally.streaming.job import PerBatchJob, replay
 from airtally.streaming.offsets import next_offsets
 
 _RESULT_COLUMNS = (
@@ -36,7 +40,7 @@ _RESULT_COLUMNS = (
 )
 
 
-class LiveReport(StreamJob):
+class LiveReport(PerBatchJob):
     """Parses each batch once and feeds all five outputs from its hour and province totals.
 
     The counters hold running totals. The province tables get each batch's own totals appended,
@@ -44,8 +48,6 @@ class LiveReport(StreamJob):
     how far all outputs have got. ``redis`` and ``database`` receive copies for the dashboards.
     """
 
-    settings = CALENDAR_STATE
-
     def __init__(
         self,
         spark: SparkSession,
@@ -63,11 +65,8 @@ class LiveReport(StreamJob):
             for layout in NOTIFICATION_LAYOUTS
         }
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", DeadLetters.schema)
-        self.positions = KeyedTable(
-            spark, f"{self.folder}/positions", "topic_partition string, next_offset bigint", [
-                "topic_partition"
-            ]
-        )
+        schema = "topic_partition string, next_offset bigint"
+        self.positions = KeyedTable(spark, f"{self.folder}/positions", schema, ["topic_partition"])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         named = with_province(with_measures(screen_messages(rows)), self.provinces)
@@ -124,6 +123,28 @@ class LiveReport(StreamJob):
             self.database.replace(layout.table, labelled, "batch_label", [label])
 
 
+def start_live_report(
+    spark: SparkSession,
+    broker: Broker,
+    province_file: str,
+    output: str,
+    *,
+    interval_seconds: int | None = BATCH_SECONDS,
+    batch_cap: int | None = None,
+    positions: Mapping[str, int] | None = None,
+    redis: RedisCounters | None = None,
+    database: Database | None = None,
+) -> StreamingQuery:
+    """Start or continue the :class:`LiveReport` in ``output``.
+
+    A batch takes at most ``batch_cap`` messages. To take over from another consumer, pass its
+    next offsets as ``positions``, by ``<topic>-<partition>``; only those partitions are read.
+    """
+    provinces = province_lookup(read_province_file(spark, province_file))
+    job = LiveReport(spark, provinces, output, redis, database)
+    return job.start(broker.subscribe(spark, batch_cap, positions), interval_seconds)
+
+
 def stream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the :class:`LiveReport`, in offset order."""
     job = LiveReport(spark, read_provinces(spark, data_dir))

@@ -10,10 +10,10 @@ from airtally.operators.timeseries import session_pieces, with_session_start
 from airtally.operators.totals import VOLUME, VOLUME_SCHEMA, measures, money_as_double
 from airtally.session import cached
 from airtally.sinks.batch_tables import KeyedTable
-from airtally.streaming.job import StreamJob, replay
+from airtally.streaming.job import PerBatchJob, replay
 
 
-class SubscriberSessions(StreamJob):
+class SubscriberSessions(PerBatchJob):
     """Keeps every subscriber's sessions in a table, where a merged session replaces its pieces.
 
     Spark's session windows either drop late records or emit all history in every batch. Here the

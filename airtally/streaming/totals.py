@@ -19,17 +19,18 @@ from airtally.schema import Stage
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sources.archive import read_provinces
-from airtally.streaming.job import CALENDAR_STATE, ORDER_STATE, StreamJob, UpsertJob, replay
+from airtally.streaming.job import PerBatchJob, UpsertJob, replay
+from airtally.streaming.settings import State
 
 # Notifications that agree in these fields are one and the same.
 NOTIFICATION_IDENTITY = ("orderid", "requestid", "receivenotifytime", "bussinessrst", "chargefee")
 
 
-class RunningCounters(StreamJob):
+class RunningCounters(PerBatchJob):
     """Keeps the dashboard's day and hour counters, writing only the keys that a batch changed."""
 
     output_mode = "update"
-    settings = CALENDAR_STATE
+    state = State.WITH_CALENDAR
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, redis: RedisCounters | None = None
@@ -47,15 +48,13 @@ class RunningCounters(StreamJob):
         return money_as_double(self.counters.read())
 
 
-class BatchDeltas(StreamJob):
+class BatchDeltas(PerBatchJob):
     """Appends each batch's own hour and province totals, which needs no streaming state.
 
     Deltas carry their ``batch_id`` and the name of the ``run``. :meth:`compact` folds the new
     ones into a table with one row per key.
     """
 
-    settings = CALENDAR_STATE
-
     def __init__(
         self,
         spark: SparkSession,
@@ -103,7 +102,7 @@ class UniqueDailyTotals(UpsertJob):
     not ``dropDuplicates``, so that a flood of copies is combined before the shuffle.
     """
 
-    settings = ORDER_STATE
+    state = State.WITH_TRAFFIC
     schema = f"day string, {MEASURES_SCHEMA}"
     keys = ("day",)
 

@@ -35,7 +35,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any row order."""
     actual_table = _plain(actual)
     assert actual_table.schema == _plain(expected).schema

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.functions.times import MINUTE_MS
-from airtally.operators import provinces
+from airtally.operators import sizing
 from airtally.operators.running import distribution, nearest_rank, with_running_total
 from airtally.operators.timeseries import (
     match_next,
@@ -108,7 +108,7 @@ def test_match_next(spark, events):
 def test_a_large_province_file_is_not_broadcast(spark, awkward_data, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = province_daily_orders(spark, awkward_data)
-        monkeypatch.setattr(provinces, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
         large = province_daily_orders(spark, awkward_data)
         assert "BroadcastHashJoin" in plan_of(small)
         assert "Broadcast" not in plan_of(large)

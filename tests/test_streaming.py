@@ -1,7 +1,8 @@
 """Streaming jobs across restarts, repeated batches and late or disordered messages."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from airtally.schema import Stage
 from airtally.sources.archive import TABLE_SCHEMAS, read_provinces
@@ -58,27 +59,23 @@ def step(stage, order, minutes):
     return message(line(stage, orderid=order), after(minutes=minutes))
 
 
-def crash_after_writing(feed, monkeypatch):
-    """Run a batch whose writes all succeed but which Spark never sees finish."""
-    write_batch = feed.job.write_batch
-
-    def write_then_crash(batch, batch_id):
-        write_batch(batch, batch_id)
-        raise OSError("lost the machine")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
-        patch.setattr(feed.job, "write_batch", write_then_crash)
-        feed.run()
+def crash_after_writing(feed):
+    """Run a batch, then take back Spark's note that it finished, as a crash just before would."""
+    feed.run()
+    commits = Path(feed.job.folder, "checkpoint", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job_type", PLAIN_JOBS + PROVINCE_JOBS, ids=lambda job: job.__name__)
-def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, monkeypatch, job_type):
+def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, job_type):
     arguments = (spark, provinces) if job_type in PROVINCE_JOBS else (spark,)
     feed = feed_for(job_type(*arguments))
     feed.send(notice(), step(Stage.REQUEST, "b", 0), step(Stage.PAYMENT, "c", 0), message("{"))
     failures = 2 * [notice(20, orderid="b", bussinessrst="E1")]
     feed.put(notice(), *failures, notice(45, phoneno="phone-2"), message(None))
-    crash_after_writing(feed, monkeypatch)
+    crash_after_writing(feed)
     feed.job = job_type(*arguments, feed.job.folder)
     feed.run()
 
@@ -88,13 +85,13 @@ def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, monkeypat
 
 
 def test_the_live_report_quarantines_saves_positions_and_copies_to_a_database(
-    spark, provinces, feed_for, monkeypatch, database
+    spark, provinces, feed_for, database
 ):
     job = LiveReport(spark, provinces, database=database)
     feed = feed_for(job)
     feed.send(notice(), message("{", partition_no=1))
     feed.put(notice(bussinessrst="E1"), notice(chargefee="free"))
-    crash_after_writing(feed, monkeypatch)
+    crash_after_writing(feed)
     feed.run()
     rejects = job.quarantine.read().select("msg_offset", "reason")
     assert rows_of(rejects) == [(1, "unreadable"), (3, "bad_fee")]
@@ -127,12 +124,12 @@ def test_only_changed_counters_are_written(spark, feed_for):
     assert rows_of(written) == [("20240301",), ("2024030112",)]
 
 
-def test_saved_offsets_leave_nothing_for_a_second_start(spark, feed_for, monkeypatch):
+def test_saved_offsets_leave_nothing_for_a_second_start(spark, feed_for):
     entries = [("reports", "topup-log-0", 1), ("other", "topup-log-1", 0)]
     job = ResumedTotals(spark, frame(spark, TABLE_SCHEMAS["stored_offsets"], entries), "reports")
     feed = feed_for(job)
     feed.put(notice(), notice(), message(None), {**notice(), "partition_no": 1})
-    crash_after_writing(feed, monkeypatch)
+    crash_after_writing(feed)
     feed.run()
     feed.run()
     assert rows_of(job.result()) == [("2024030112", 1, 1, 1000.0, 2000)]
@@ -164,10 +161,10 @@ def test_compacted_deltas_equal_one_pass(spark, awkward_data):
     assert any(row[-1] > 1 for row in rows)
 
 
-def test_compacting_in_between_changes_no_total(spark, provinces, feed_for, monkeypatch):
+def test_compacting_in_between_changes_no_total(spark, provinces, feed_for):
     feed = feed_for(BatchDeltas(spark, provinces))
     feed.put(notice())
-    crash_after_writing(feed, monkeypatch)
+    crash_after_writing(feed)
     feed.job.compact()
     feed.send(notice())
     feed.job.compact()
