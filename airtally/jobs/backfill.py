@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import in_stage
+from airtally.functions.fields import stage_name
 from airtally.functions.times import bucket_of_timestamp
 from airtally.operators.facts import REPORTED_STAGES
 from airtally.operators.totals import VOLUME, failed_orders, money_as_double, totals
@@ -32,21 +32,20 @@ _EXPORT_COLUMNS = (
 def province_hourly_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the live ``failures``, ``orders`` and ``amounts`` tables for the archive's days.
+    """Rebuild the live report's ``failures``, ``orders`` and ``amounts`` from the archive.
 
-    Days that the archive does not cover stay as they are. Returns this run's hourly totals.
+    The tables have a folder per day, and days that the archive does not cover stay as they are.
+    Returns this run's hourly totals.
     """
     output = output or new_folder(spark, "backfill")
     notifications = read_province_facts(spark, data_dir, Stage.NOTIFICATION)
     keys = ["day", "hour", "province"]
     hourly = write_table(totals(notifications, *keys).select(*keys, *VOLUME), f"{output}/last_run")
-    side_by_side(
-        spark,
-        (
-            partial(write_days, layout.report(hourly), f"{output}/{layout.name}")
-            for layout in NOTIFICATION_LAYOUTS
-        ),
-    )
+    writes = [
+        partial(write_days, layout.report(hourly), f"{output}/{layout.name}")
+        for layout in NOTIFICATION_LAYOUTS
+    ]
+    side_by_side(spark, writes)
     return money_as_double(hourly.select("hour", "province", *VOLUME, failed_orders()))
 
 
@@ -80,23 +79,18 @@ def dashboard_table_export(
 ) -> DataFrame:
     """Write the five dashboard tables from one pass over the archive, and list their rows."""
     output = output or new_folder(spark, "dashboard")
-    both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn(
-        "is_request", in_stage(Stage.REQUEST)
-    )
-    keys = ["is_request", "day", "hour", "minute", "province"]
+    both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn("stage", stage_name())
+    keys = ["stage", "day", "hour", "minute", "province"]
+    minutes = totals(both, *keys).select(*keys, *VOLUME)
 
-    def export(layout: Layout, minutes: DataFrame) -> DataFrame:
-        table = write_table(layout.project(layout.report(minutes)), f"{output}/{layout.table}")
+    def export(layout: Layout, stage: Stage) -> DataFrame:
+        report = layout.report(minutes.where(F.col("stage") == stage.service))
+        table = write_table(layout.project(report), f"{output}/{layout.table}")
         return table.withColumn("table_name", F.lit(layout.table))
 
-    with cached(totals(both, *keys).select(*keys, *VOLUME)) as minutes:
-        writes = [
-            *(
-                partial(export, layout, minutes.where("NOT is_request"))
-                for layout in NOTIFICATION_LAYOUTS
-            ),
-            *(partial(export, layout, minutes.where("is_request")) for layout in REQUEST_LAYOUTS),
-        ]
+    writes = [partial(export, layout, Stage.NOTIFICATION) for layout in NOTIFICATION_LAYOUTS]
+    writes += [partial(export, layout, Stage.REQUEST) for layout in REQUEST_LAYOUTS]
+    with cached(minutes):
         tables = side_by_side(spark, writes)
     listing = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     return money_as_double(listing.selectExpr(*_EXPORT_COLUMNS))

@@ -11,7 +11,7 @@ from airtally.functions.times import bucket
 from airtally.operators.decoding import decode
 from airtally.operators.facts import FACT_INPUTS, screen, with_measures
 from airtally.operators.provinces import province_lookup, with_province
-from airtally.operators.totals import VOLUME, money_as_double, sums, totals
+from airtally.operators.totals import VOLUME, money_as_double, totals
 from airtally.schema import Stage
 from airtally.session import cached
 from airtally.sinks.dashboard import DAILY_REQUESTS, MINUTE_REQUESTS
@@ -38,23 +38,16 @@ def run_batch_report(
     Unreadable lines and invalid requests go to the quarantine, with their reason and ``copies``.
     """
     provinces = province_lookup(read_province_file(spark, province_file))
-    with cached(_digest(read_log_files(spark, logs), provinces)) as digest:
-        minute = digest.where("reject IS NULL").select(
-            *(bucket("minute", grain).alias(grain) for grain in ("day", "hour", "minute")),
-            "province",
-            *VOLUME,
-        )
-        report = BatchReport(
-            daily=minute.groupBy("day", "province").agg(*sums("total_orders", "success_orders")),
-            minute=minute,
-            quarantine=digest.where("reject IS NOT NULL").selectExpr(
-                "reject.*", "total_orders AS copies"
-            ),
-        )
-        writes = (
-            partial(write_table, rows, f"{output}/{name}")
-            for name, rows in report._asdict().items()
-        )
+    digest = _digest(read_log_files(spark, logs), provinces)
+    rejects = digest.where("reject IS NOT NULL").selectExpr("reject.*", "total_orders AS copies")
+    buckets = [bucket("minute", grain).alias(grain) for grain in MINUTE_REQUESTS.buckets]
+    minutes = digest.where("reject IS NULL").select(*buckets, "province", *VOLUME)
+    writes = [
+        partial(write_table, DAILY_REQUESTS.report(minutes), f"{output}/daily"),
+        partial(write_table, minutes, f"{output}/minute"),
+        partial(write_table, rejects, f"{output}/quarantine"),
+    ]
+    with cached(digest):
         return BatchReport(*side_by_side(spark, writes))
 
 

@@ -17,7 +17,8 @@ from airtally.workspace import scratch_folder
 class FileLoad(PerBatchJob):
     """Appends the lines of new files to the record table or the quarantine, and keeps a manifest.
 
-    The stream's checkpoint remembers which files have been taken. Call :meth:`load` on a schedule.
+    One write fills both, as two ``verdict`` folders. The stream's checkpoint remembers which files
+    have been taken. Call :meth:`load` on a schedule.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -25,8 +26,8 @@ class FileLoad(PerBatchJob):
         self.lines = BatchTable(
             spark,
             f"{self.folder}/lines",
-            f"file_name string, {RECORD_SCHEMA}, line_text string, is_readable string",
-            folders_by=["is_readable"],
+            f"file_name string, {RECORD_SCHEMA}, line_text string, verdict string",
+            folders_by=["verdict"],
         )
         self.manifest = BatchTable(
             spark,
@@ -40,16 +41,17 @@ class FileLoad(PerBatchJob):
         self.drain(stream_log_files(self.spark, landing))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return decode(rows, "line_text").withColumn(
-            "line_text", F.expr("IF(is_readable, NULL, line_text)")
-        )
+        unreadable_text = F.expr("IF(is_readable, NULL, line_text)")
+        verdict = F.expr("IF(is_readable, 'loaded', 'quarantined')")
+        decoded = decode(rows, "line_text")
+        return decoded.withColumns({"line_text": unreadable_text, "verdict": verdict})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.write(batch, batch_id)
         logged = time_digits("logouttime")
         files = self.lines.read([batch_id]).groupBy("file_name").agg(
             F.expr("count(*) AS total_lines"),
-            F.expr("count_if(is_readable = 'true') AS loaded_records"),
+            F.expr("count_if(verdict = 'loaded') AS loaded_records"),
             F.min(logged).alias("first_logged"),
             F.max(logged).alias("last_logged"),
         )
@@ -58,13 +60,12 @@ class FileLoad(PerBatchJob):
 
     def records(self) -> DataFrame:
         """The record table: all loaded records with their file."""
-        return self.lines.read().where("is_readable = 'true'").drop("is_readable", "line_text")
+        return self.lines.read().where("verdict = 'loaded'").drop("verdict", "line_text")
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines with their file."""
-        return self.lines.read().where("is_readable = 'false'").select(
-            "file_name", "line_text", "batch_id"
-        )
+        quarantined = self.lines.read().where("verdict = 'quarantined'")
+        return quarantined.select("file_name", "line_text", "batch_id")
 
     def result(self) -> DataFrame:
         """The manifest, with one row per file even if its parts came in different runs."""

@@ -1,5 +1,7 @@
 """Turning raw lines and uncleaned records into tables that can be relied on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from airtally.operators.facts import FACT_INPUTS, REPORTED_STAGES, screen
 from airtally.operators.provinces import conflicting_names, province_lookup
 from airtally.operators.totals import money_as_double
 from airtally.schema import RECORD_COLUMNS
-from airtally.sinks.tables import side_by_side, write_table
+from airtally.sinks.tables import side_by_side, write_compact_table, write_table
 from airtally.sources.archive import lines_to_parse, read_province_facts, read_records
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
@@ -65,19 +67,16 @@ def log_quarantine(
     tables are there to be inspected.
     """
     output = output or new_folder(spark, "quarantine")
-    screened = screen(
-        decode(lines_to_parse(spark, data_dir), "line_text", FACT_INPUTS), *REPORTED_STAGES
-    )
-    judged = screened.selectExpr(
+    lines = decode(lines_to_parse(spark, data_dir), "line_text", FACT_INPUTS)
+    judged = screen(lines, *REPORTED_STAGES).selectExpr(
         "file_name",
         "line_no",
         "reason",
         "line_text",
         "IF(reason IS NULL, 'accepted', 'rejected') AS verdict",
     )
-    rejects = write_table(
-        judged, f"{output}/lines", "verdict"
-    ).where("verdict = 'rejected'").drop("verdict")
+    written = write_table(judged, f"{output}/lines", "verdict")
+    rejects = written.where("verdict = 'rejected'").drop("verdict")
     if strict and (count := rejects.count()):
         raise RejectedLinesError(f"{count} lines were rejected; see {output}/lines")
     return rejects
@@ -87,9 +86,7 @@ def split_by_stage(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Store the records under ``logs`` in ``records``, with a folder per stage and day."""
     day = F.when(is_valid_time("requestid"), bucket("requestid", "day")).otherwise("unknown")
     placed = scan_logs(spark, logs).withColumns({"stage": stage_name(), "day": day})
-    return write_table(
-        placed.hint("rebalance", "stage", "day"), f"{output}/records", "stage", "day"
-    )
+    return write_compact_table(placed, f"{output}/records", "stage", "day")
 
 
 def stage_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,15 +111,11 @@ def recharge_facts(spark: SparkSession, data_dir: str, output: str | None = None
     rows = named.withColumn("stage", stage_name()).selectExpr(*FACT_COLUMNS)
     screened = screen(read_records(spark, data_dir), *REPORTED_STAGES)
     rejects = screened.where("reason IS NOT NULL").selectExpr("record_id", "reason", *FACT_INPUTS)
-    table, _ = side_by_side(
-        spark,
-        [
-            lambda: write_table(
-                rows.hint("rebalance", "stage", "day"), f"{output}/facts", "stage", "day"
-            ),
-            lambda: write_table(rejects.hint("rebalance"), f"{output}/quarantine"),
-        ],
-    )
+    writes = [
+        partial(write_compact_table, rows, f"{output}/facts", "stage", "day"),
+        partial(write_compact_table, rejects, f"{output}/quarantine"),
+    ]
+    table, _ = side_by_side(spark, writes)
     return money_as_double(table)
 
 

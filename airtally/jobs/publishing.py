@@ -63,6 +63,5 @@ def _missing_copies(differences: DataFrame) -> DataFrame:
     shares = lost.selectExpr("*", f"explode(sequence(1, missing, {COPIES_PER_ROW})) AS first_copy")
     tasks = differences.sparkSession.sparkContext.defaultParallelism
     copies = f"explode(sequence(first_copy, least(first_copy + {COPIES_PER_ROW - 1}, missing)))"
-    return shares.repartition(
-        tasks, "line_text", "first_copy"
-    ).selectExpr("line_text", copies).select("line_text")
+    dealt = shares.repartition(tasks, "line_text", "first_copy")
+    return dealt.selectExpr("line_text", copies).select("line_text")

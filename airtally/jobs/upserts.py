@@ -70,12 +70,9 @@ class OrderStatus(LoadTarget):
         super().__init__(KeyedTable(spark, path, schema, ["order_id"]))
 
     def read(self) -> DataFrame:
-        stage = F.element_at(F.lit([stage.service for stage in Stage]), F.col("status.stage_no"))
-        return self.table.read().select(
-            "order_id", "status.record_id", stage.alias(
-                "stage"
-            ), "status.is_success", "status.logged_at"
-        )
+        stage = F.element_at(F.lit([stage.service for stage in Stage]), F.col("stage_no"))
+        orders = self.table.read().select("order_id", "status.*").withColumn("stage", stage)
+        return orders.select("order_id", "record_id", "stage", "is_success", "logged_at")
 
     def _merge(self, records: DataFrame, load_no: int) -> None:
         # Structs compare field by field with nulls first, which is the order of precedence.
@@ -99,9 +96,8 @@ def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the :class:`OrderStatus` table from the archive, load by load."""
-    return _apply_in_loads(
-        OrderStatus(spark, new_folder(spark, "order-status")), read_records(spark, data_dir)
-    )
+    status = OrderStatus(spark, new_folder(spark, "order-status"))
+    return _apply_in_loads(status, read_records(spark, data_dir))
 
 
 def _apply_in_loads(target: LoadTarget, records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.times import day_number
 from airtally.models.training import report_errors
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
@@ -29,37 +30,36 @@ def hourly_volume_forecast(
     """
     output = output or new_folder(spark, "forecast")
     requests = read_province_facts(spark, data_dir, Stage.REQUEST)
-    hourly = materialize(
-        requests.groupBy("day", "hour", "province").agg(F.count("*").alias("orders")), "hours"
-    )
+    counts = requests.groupBy("day", "hour", "province").agg(F.expr("count(*) AS orders"))
+    hourly = materialize(counts, "hourly-requests")
 
-    history = hourly.where(F.col("day") < forecast_from).withColumn(
-        "date", F.to_date("day", "yyyyMMdd")
+    forecast = _forecast(
+        hourly.where(F.col("day") < forecast_from), _hour_labels(forecast_from, days)
     )
-    is_recent = F.col("date") > history.agg(F.date_sub(F.max("date"), HISTORY_DAYS)).scalar()
-    history = history.withColumn("recent_orders", F.when(is_recent, F.col("orders")))
-    scale = history.agg(
-        F.expr("sum(recent_orders) * count(DISTINCT IF(recent_orders > 0, day, NULL))")
-    ).scalar()
-    rhythm = history.groupBy(F.expr("right(hour, 2) AS hour_of_day")).agg(
-        F.expr("sum(recent_orders) AS at_hour")
+    compared = forecast.join(hourly, ["hour", "province"], "left").selectExpr(
+        "hour", "province", "coalesce(orders, 0) AS actual_orders", "forecast_orders"
     )
-    provinces = history.groupBy("province").agg(F.expr("sum(recent_orders) AS in_province"))
+    table = write_table(compared, f"{output}/forecast")
+    report_errors(table, "actual_orders", "forecast_orders", output)
+    return table
+
 
-    forecast = (
-        provinces.withColumn("hour", F.explode(F.lit(_hour_labels(forecast_from, days))))
+def _forecast(history: DataFrame, hours: list[str]) -> DataFrame:
+    """``forecast_orders`` for each of the hours and each province that the history knows."""
+    last_day = history.agg(F.max(day_number("day"))).scalar()
+    aged = history.withColumn("is_recent", day_number("day") > last_day - HISTORY_DAYS)
+    recent = aged.where("is_recent")
+    scale = recent.agg(F.expr("sum(orders) * count(DISTINCT day)")).scalar()
+    rhythm = recent.groupBy(F.expr("right(hour, 2) AS hour_of_day")).agg(
+        F.expr("sum(orders) AS at_hour")
+    )
+    return (
+        aged.groupBy("province")
+        .agg(F.expr("sum(IF(is_recent, orders, 0)) AS in_province"))
+        .withColumn("hour", F.explode(F.lit(hours)))
         .join(rhythm, F.expr("right(hour, 2) = hour_of_day"), "left")
-        .join(hourly, ["hour", "province"], "left")
-        .select(
-            "hour",
-            "province",
-            F.expr("coalesce(orders, 0) AS actual_orders"),
-            (F.expr("coalesce(double(at_hour) * in_province, 0)") / scale).alias("forecast_orders"),
-        )
+        .withColumn("forecast_orders", F.expr("coalesce(at_hour, 0D) * in_province") / scale)
     )
-    table = write_table(forecast, f"{output}/forecast")
-    report_errors(table, "actual_orders", "forecast_orders", output)
-    return table
 
 
 def _hour_labels(first_day: str, days: int) -> list[str]:

@@ -8,21 +8,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import is_filled
 from airtally.models.training import (
     fit_and_reload,
+    outcome_cells,
     positive_probability,
     report_ranking,
-    with_prior,
 )
-from airtally.operators.facts import topups
 from airtally.sinks.tables import write_table
-from airtally.sources.archive import read_records
+from airtally.sources.archive import read_subscriber_topups
 from airtally.workspace import materialize, new_folder
 
 # The axes on which subscribers are compared, before scaling.
 SEGMENT_AXES = {
-    "frequency": "ln(topups)", "spend": "ln(mean_amount)", "idleness": "double(idle_days)"
+    "frequency": "ln(topups)",
+    "spend": "ln(mean_amount)",
+    "idleness": "double(idle_days)",
 }
 ROUNDING_NOISE = 1e-12
 
@@ -62,10 +62,8 @@ def subscriber_segments(
 
     members = write_table(members, f"{output}/members")
     centre = (F.avg(name).alias(name) for name in ("topups", "mean_amount", "idle_days", *axes))
-    write_table(
-        members.groupBy("segment").agg(F.count("*").alias("subscribers"), *centre),
-        f"{output}/centres",
-    )
+    centres = members.groupBy("segment").agg(F.expr("count(*) AS subscribers"), *centre)
+    write_table(centres, f"{output}/centres")
     return members.drop(*axes)
 
 
@@ -82,35 +80,25 @@ def subscriber_return_model(
     the history. Later records only fill ``came_back``, by which the prediction is judged.
     """
     output = output or new_folder(spark, "return-model")
-    activity = _dated_topups(spark, data_dir).groupBy("phoneno", "date").agg(
-        F.count("*").alias("topups")
-    )
-    activity = materialize(activity, "subscriber-days")
+    per_day = _dated_topups(spark, data_dir).groupBy("phoneno", "date")
+    activity = materialize(per_day.agg(F.expr("count(*) AS topups")), "subscriber-days")
     today = datetime.strptime(predict_from, "%Y%m%d").date()
 
-    rehearsal = _habits(activity, today - timedelta(days), days)
-    cells = rehearsal.groupBy(*HABITS, F.expr("double(came_back) AS label")).agg(
-        F.expr("count(*) AS weight")
-    )
+    cells = outcome_cells(_habits(activity, today - timedelta(days), days), HABITS, "came_back")
     assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
     estimator = LogisticRegression(weightCol="weight", regParam=0.05, tol=1e-4)
-    model = fit_and_reload(estimator, assembler.transform(with_prior(cells, 0.0, 1.0)), output)
+    model = fit_and_reload(estimator, assembler.transform(cells), output)
 
     scored = model.transform(assembler.transform(_habits(activity, today, days)))
-    chances = write_table(
-        scored.select(
-            "phoneno", "past_topups", "came_back", positive_probability().alias("return_chance")
-        ),
-        f"{output}/scores",
-    )
+    chance = positive_probability().alias("return_chance")
+    rows = scored.select("phoneno", "past_topups", "came_back", chance)
+    chances = write_table(rows, f"{output}/scores")
     report_ranking(chances, "came_back", "return_chance", output)
     return chances
 
 
 def _dated_topups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topups(read_records(spark, data_dir).where(is_filled("phoneno"))).withColumn(
-        "date", F.to_date("start_ts")
-    )
+    return read_subscriber_topups(spark, data_dir).withColumn("date", F.to_date("start_ts"))
 
 
 def _standardized_axes(profiles: DataFrame) -> dict[str, Column]:

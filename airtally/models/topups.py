@@ -12,6 +12,7 @@ from airtally.functions.fields import fee, in_stage, is_success
 from airtally.functions.times import bucket, is_valid_time
 from airtally.models.training import (
     fit_and_reload,
+    outcome_cells,
     positive_probability,
     report_errors,
     report_ranking,
@@ -25,6 +26,8 @@ from airtally.workspace import materialize, new_folder
 
 TRAITS = ("provincecode", "channelcode", "gateway_id", "part_of_day", "order_size")
 HASHED_FEATURES = 2**14
+TYPICAL_FEE = 3000
+SMALLEST_FEE = 100
 
 # The ridge penalty, counted in examples, so that it shrinks rare values and fades for common ones.
 SHRINKAGE = 2.0
@@ -38,23 +41,17 @@ def failure_risk_model(
 ) -> DataFrame:
     """Learn from the days before ``score_from`` which top-ups fail, and score the later ones."""
     output = output or new_folder(spark, "failure-risk")
-    notifications = read_records(spark, data_dir).where(
-        in_stage(Stage.NOTIFICATION) & is_valid_time("requestid")
-    )
-    past, future = _split(
-        notifications.withColumn("is_failure", ~is_success()), "is_failure", score_from
+    notifications = (
+        read_records(spark, data_dir)
+        .where(in_stage(Stage.NOTIFICATION) & is_valid_time("requestid"))
+        .withColumn("is_failure", ~is_success())
     )
+    past, future = _split(notifications, "is_failure", score_from)
 
-    cells = past.groupBy(*TRAITS, F.expr("double(is_failure) AS label")).agg(
-        F.expr("count(*) AS weight")
-    )
-    cells = materialize(with_prior(cells, 0.0, 1.0), "failure-cells")
+    cells = materialize(outcome_cells(past, TRAITS, "is_failure"), "failure-cells")
     scored = _fit_and_score(LogisticRegression(), cells, future, output)
-    scores = write_table(
-        scored.select(
-            "record_id", "is_failure", positive_probability().alias("failure_risk")
-        ), f"{output}/scores"
-    )
+    rows = scored.select("record_id", "is_failure", positive_probability().alias("failure_risk"))
+    scores = write_table(rows, f"{output}/scores")
     report_ranking(scores, "is_failure", "failure_risk", output)
     return scores
 
@@ -78,19 +75,17 @@ def latency_model(
     low, high = cells.approxQuantile("label", [0.03, 0.97], 0.001)
     clipped = cells.withColumn("label", F.greatest(F.least("label", F.lit(high)), F.lit(low)))
     scored = _fit_and_score(LinearRegression(), clipped, future, output)
-    predictions = write_table(
-        scored.selectExpr(
-            "record_id", "latency_ms", "exp(prediction) AS predicted_ms"
-        ), f"{output}/scores"
-    )
+    rows = scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms")
+    predictions = write_table(rows, f"{output}/scores")
     report_errors(predictions, "latency_ms", "predicted_ms", output)
     return predictions
 
 
 def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame, DataFrame]:
     """Each record once, with its traits and the target: those before the day, and the rest."""
-    # The order's size is its fee in half steps of doubling, counted from a typical 3,000.
-    size = F.round(2 * F.log2(F.greatest(fee("chargefee"), F.lit(100)) / 3000)) / 2
+    # An order's size is how often a typical fee must be doubled to reach it, to the half step.
+    positive_fee = F.greatest(F.coalesce(fee("chargefee"), F.lit(TYPICAL_FEE)), F.lit(SMALLEST_FEE))
+    size = F.rint(2 * F.log2(positive_fee.cast("double") / TYPICAL_FEE)) / 2
     examples = records.select(
         "record_id",
         target,
@@ -98,7 +93,7 @@ def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame,
         "channelcode",
         "gateway_id",
         F.expr("string(try_cast(substr(requestid, 9, 2) AS int) DIV 3) AS part_of_day"),
-        F.when(fee("chargefee").isNotNull(), size).otherwise(0).alias("order_size"),
+        size.alias("order_size"),
         (bucket("requestid", "day") < score_from).alias("is_past"),
     ).distinct()
     return examples.where("is_past"), examples.where("NOT is_past")
@@ -118,6 +113,5 @@ def _fit_and_score(
     estimator.setParams(
         weightCol="weight", regParam=SHRINKAGE / examples, standardization=False, tol=1e-4
     )
-    return fit_and_reload(
-        estimator, hasher.transform(cells), output
-    ).transform(hasher.transform(future))
+    model = fit_and_reload(estimator, hasher.transform(cells), output)
+    return model.transform(hasher.transform(future))

@@ -1,5 +1,7 @@
 """Fitting, storing and judging models."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,12 @@ def fit_and_reload(estimator: Estimator, examples: DataFrame, output: str) -> Mo
     return type(model).load(f"{output}/model")
 
 
+def outcome_cells(examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    """Condense yes-or-no examples into one row per combination, with ``label`` and ``weight``."""
+    cells = examples.groupBy(*features, F.expr(f"double({outcome}) AS label"))
+    return with_prior(cells.agg(F.expr("count(*) AS weight")), 0.0, 1.0)
+
+
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:
     """Add one blank example of weight 1 per label.
 

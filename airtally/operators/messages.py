@@ -10,9 +10,8 @@ from airtally.schema import Stage
 def notification_facts(messages: DataFrame, *more_columns: str) -> DataFrame:
     """The facts of the valid notifications, with the message's columns and any further fields."""
     columns = [*FACT_INPUTS, *more_columns]
-    return facts(
-        decode_stages(messages, "msg_value", [Stage.NOTIFICATION], columns), Stage.NOTIFICATION
-    )
+    records = decode_stages(messages, "msg_value", [Stage.NOTIFICATION], columns)
+    return facts(records, Stage.NOTIFICATION)
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:

@@ -102,9 +102,9 @@ def peak_orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     needed to carry the level forward.
     """
     notifications = read_records(spark, data_dir).where(
-        in_stage(Stage.NOTIFICATION) & is_valid_time("requestid") & is_valid_time(
-            "receivenotifytime"
-        )
+        in_stage(Stage.NOTIFICATION)
+        & is_valid_time("requestid")
+        & is_valid_time("receivenotifytime")
     )
     spans = notifications.select(
         checked_digits("requestid").alias("began"),

@@ -83,12 +83,8 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = orders.groupBy(_spell("pieces", "item.piece").alias("path")).agg(
         F.count("*").alias("order_count"), F.min("order_id").alias("example_order_id")
     )
-    all_orders = paths.agg(F.sum("order_count")).scalar()
-    return paths.select(
-        "path", "order_count", (
-            F.col("order_count") / all_orders
-        ).alias("order_share"), "example_order_id"
-    )
+    share = F.col("order_count") / paths.agg(F.sum("order_count")).scalar()
+    return paths.select("path", "order_count", share.alias("order_share"), "example_order_id")
 
 
 def _spell(items: str, word: str) -> Column:

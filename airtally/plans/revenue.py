@@ -10,7 +10,7 @@ from airtally.operators.orders import at_stage, first_success, order_records, su
 from airtally.operators.provinces import with_province
 from airtally.operators.totals import money_as_double, sums
 from airtally.schema import Stage
-from airtally.sinks.tables import write_table
+from airtally.sinks.tables import write_compact_table, write_table
 from airtally.sources.archive import read_provinces, read_records
 from airtally.workspace import materialize, new_folder
 
@@ -41,9 +41,8 @@ def paid_not_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_not_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were topped up although no payment succeeded."""
     steps = order_records(read_records(spark, data_dir), Stage.PAYMENT, Stage.NOTIFICATION)
-    reason = F.when(
-        F.bool_or(at_stage(Stage.PAYMENT)), "payment_failed"
-    ).otherwise("payment_missing")
+    tried_to_pay = F.bool_or(at_stage(Stage.PAYMENT))
+    reason = F.when(tried_to_pay, "payment_failed").otherwise("payment_missing")
     orders = steps.groupBy("order_id").agg(
         first_success(Stage.NOTIFICATION, "phoneno", "provincecode", "chargefee").alias("delivery"),
         F.bool_or(succeeded_at(Stage.PAYMENT)).alias("is_paid"),
@@ -78,10 +77,9 @@ def double_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose delivered amount is not the amount that was paid for."""
     successes = read_records(spark, data_dir).where(is_success())
-    steps = order_records(
-        successes, Stage.PAYMENT, Stage.NOTIFICATION
-    ).withColumn("fee", fee("chargefee"))
-    orders = steps.groupBy("order_id").agg(
+    steps = order_records(successes, Stage.PAYMENT, Stage.NOTIFICATION)
+    priced = steps.withColumn("fee", fee("chargefee"))
+    orders = priced.groupBy("order_id").agg(
         F.max(F.when(at_stage(Stage.PAYMENT), F.col("fee"))).alias("ordered_amount"),
         F.max(F.when(at_stage(Stage.NOTIFICATION), F.col("fee"))).alias("delivered_amount"),
     )
@@ -153,5 +151,5 @@ def order_audit_sample(
     )
     sample = write_table(weighted, f"{output}/sample")
     audited = records.join(sample, records["orderid"] == sample["order_id"], "left_semi")
-    write_table(audited.hint("rebalance"), f"{output}/audit")
+    write_compact_table(audited, f"{output}/audit")
     return sample

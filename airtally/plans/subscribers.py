@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import is_filled, ratio
+from airtally.functions.fields import ratio
 from airtally.functions.sketches import distinct_sketch
 from airtally.functions.times import day_number, digits_to_timestamp, millis_between, time_digits
-from airtally.operators.facts import topups
 from airtally.operators.orders import order_records, succeeded_at
 from airtally.operators.provinces import with_province
 from airtally.operators.running import distribution
@@ -14,7 +13,7 @@ from airtally.operators.timeseries import match_next
 from airtally.operators.totals import money_as_double
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
-from airtally.sources.archive import read_provinces, read_records
+from airtally.sources.archive import read_provinces, read_records, read_subscriber_topups
 from airtally.workspace import materialize, new_folder
 
 
@@ -24,7 +23,7 @@ def subscriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranks come from a running count over the distinct totals, not from one sorted list of everyone.
     """
     profiles = (
-        _subscriber_topups(spark, data_dir)
+        read_subscriber_topups(spark, data_dir)
         .groupBy("phoneno")
         .agg(
             F.expr("count(*) AS topups"),
@@ -47,11 +46,8 @@ def subscriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's new subscribers, how many are active again on each later day."""
     # A subscriber's set of days grows with the calendar, not with their number of top-ups.
-    members = (
-        _subscriber_topups(spark, data_dir).groupBy("phoneno").agg(
-            F.collect_set("day").alias("days")
-        )
-    )
+    per_subscriber = read_subscriber_topups(spark, data_dir).groupBy("phoneno")
+    members = per_subscriber.agg(F.collect_set("day").alias("days"))
     activity = (
         members.selectExpr("array_min(days) AS cohort_day", "days")
         .selectExpr("cohort_day", "explode(days) AS day")
@@ -95,7 +91,7 @@ def approx_rolling_subscribers(
 ) -> DataFrame:
     """Store a ``sketches`` row per day and province, and estimate active subscribers from them."""
     output = output or new_folder(spark, "subscriber-sketches")
-    named = with_province(_subscriber_topups(spark, data_dir), read_provinces(spark, data_dir))
+    named = with_province(read_subscriber_topups(spark, data_dir), read_provinces(spark, data_dir))
     sketches = named.groupBy("day", "province").agg(distinct_sketch("phoneno").alias("sketch"))
     return active_subscribers(write_table(sketches, f"{output}/sketches"))
 
@@ -109,7 +105,3 @@ def active_subscribers(sketches: DataFrame) -> DataFrame:
         "hll_sketch_estimate(sketch) AS daily_subscribers",
         f"hll_sketch_estimate(hll_union_agg(sketch) {week}) AS weekly_subscribers",
     )
-
-
-def _subscriber_topups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topups(read_records(spark, data_dir).where(is_filled("phoneno")))

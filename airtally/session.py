@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and its sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return use_utc(
-        builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return use_utc(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:

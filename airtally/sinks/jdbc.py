@@ -50,11 +50,10 @@ class Database:
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.options))
         quoted = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        statement = f"DELETE FROM {table} WHERE {quoted} = ?"
         with (
             closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection,
-            closing(
-                connection.prepareStatement(f"DELETE FROM {table} WHERE {quoted} = ?")
-            ) as clear,
+            closing(connection.prepareStatement(statement)) as clear,
         ):
             for value in values:
                 clear.setString(1, value)

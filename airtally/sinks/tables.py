@@ -15,6 +15,11 @@ def write_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     return _write(rows, path, folders_by, "static")
 
 
+def write_compact_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
+    """Like :func:`write_table`, after a shuffle that gives every folder few, evenly sized files."""
+    return write_table(rows.hint("rebalance", *folders_by), path, *folders_by)
+
+
 def write_days(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folders of the days that the rows cover, and return the whole table."""
     return _write(rows.hint("rebalance", "day"), path, ("day",), "dynamic")

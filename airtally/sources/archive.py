@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.facts import facts
+from airtally.functions.fields import is_filled
+from airtally.operators.facts import facts, topups
 from airtally.operators.provinces import province_lookup, with_province
 from airtally.operators.sizing import spread
 from airtally.schema import RECORD_SCHEMA, Stage
@@ -57,6 +58,10 @@ def read_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_province_facts(spark: SparkSession, data_dir: str, *stages: Stage) -> DataFrame:
     """The archive's facts of the stages, each with its province."""
-    return with_province(
-        facts(read_records(spark, data_dir), *stages), read_provinces(spark, data_dir)
-    )
+    unnamed = facts(read_records(spark, data_dir), *stages)
+    return with_province(unnamed, read_provinces(spark, data_dir))
+
+
+def read_subscriber_topups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's completed top-ups that say whose number was topped up."""
+    return topups(read_records(spark, data_dir).where(is_filled("phoneno")))

@@ -55,10 +55,9 @@ class KafkaBroker:
         positions: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Stream the topics from their earliest offsets, or only ``positions`` from theirs."""
-        options = self.source_options(batch_cap, positions)
-        return from_kafka_columns(
-            use_utc(spark).readStream.format("kafka").options(**options).load()
-        )
+        reader = use_utc(spark).readStream.format("kafka")
+        messages = reader.options(**self.source_options(batch_cap, positions)).load()
+        return from_kafka_columns(messages)
 
     def source_options(
         self, batch_cap: int | None, positions: Mapping[str, int] | None
@@ -95,24 +94,17 @@ class FolderBroker:
         """
         stored = self.read(lines.sparkSession).where(F.col("topic") == topic)
         first_offset = stored.agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
-        self.append(
-            lines.select(
-                F.lit(topic).alias("topic"),
-                F.spark_partition_id().alias("partition_no"),
-                (
-                    F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset
-                ).alias("msg_offset"),
-                F.current_timestamp().alias("sent_at"),
-                F.lit(None).cast("string").alias("msg_key"),
-                F.col("line_text").alias("msg_value"),
-            )
+        row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        messages = lines.select(
+            F.lit(topic).alias("topic"),
+            F.spark_partition_id().alias("partition_no"),
+            (first_offset + row_in_task).alias("msg_offset"),
+            F.current_timestamp().alias("sent_at"),
+            F.lit(None).cast("string").alias("msg_key"),
+            F.col("line_text").alias("msg_value"),
         )
-
-    def append(self, messages: DataFrame) -> None:
-        """Add messages that already have their place in a topic."""
-        messages.write.option(
-            "maxRecordsPerFile", self.file_messages
-        ).parquet(self.path, mode="append")
+        writer = messages.write.mode("append").option("maxRecordsPerFile", self.file_messages)
+        writer.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages held at this moment."""

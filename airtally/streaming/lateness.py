@@ -27,18 +27,17 @@ class LateArrivals(UpsertJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         hour_end = "date_trunc('HOUR', start_ts) + INTERVAL 1 HOUR"
+        long_after = f"{hour_end} + INTERVAL {VERY_LATE_HOURS} HOURS"
         return (
             notification_facts(rows)
-            .withColumn("overdue", F.expr(f"sent_at - ({hour_end})"))
             .groupBy("hour")
             .agg(
                 *measures(),
-                F.expr("count_if(overdue >= INTERVAL 0 HOURS) AS late_orders"),
-                F.expr(
-                    f"count_if(overdue >= INTERVAL {VERY_LATE_HOURS} HOURS) AS very_late_orders"
-                ),
+                F.expr(f"count_if(sent_at >= {hour_end}) AS late_orders"),
+                F.expr(f"count_if(sent_at >= {long_after}) AS very_late_orders"),
                 F.max(millis_between("start_ts", "sent_at")).alias("max_delay_ms"),
             )
+            .drop("total_latency_ms")
         )
 
 
@@ -53,17 +52,14 @@ class ClosingHourlyTotals(UpsertJob):
     keys = ("hour",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        hour = F.coalesce(bucket_of_timestamp("window.start", "hour"), F.lit(ALL_VALUES))
         return (
             notification_facts(rows)
             .withWatermark("start_ts", f"{VERY_LATE_HOURS} hours")
-            .select(F.window("start_ts", "1 hour"), "is_success")
+            .withColumn("window", F.window("start_ts", "1 hour"))
             .rollup("window")
-            .agg(
-                F.expr("count(*) AS total_orders"), F.expr("count_if(is_success) AS success_orders")
-            )
-            .withColumn(
-                "hour", F.coalesce(bucket_of_timestamp("window.start", "hour"), F.lit(ALL_VALUES))
-            )
+            .agg(*measures())
+            .select(hour.alias("hour"), "total_orders", "success_orders")
         )
 
     def result(self) -> DataFrame:

@@ -74,10 +74,9 @@ class ResumedTotals(PerBatchJob):
         self.totals = KeyedTable(
             spark, f"{self.folder}/totals", f"hour string, {MEASURES_SCHEMA}", ["hour"]
         )
+        entry = ["group_name", "topic_partition"]
         self.store = KeyedTable(
-            spark, f"{self.folder}/offsets", TABLE_SCHEMAS["stored_offsets"], [
-                "group_name", "topic_partition"
-            ]
+            spark, f"{self.folder}/offsets", TABLE_SCHEMAS["stored_offsets"], entry
         )
         if not self.store.changes.has(0):
             self.store.upsert(stored_offsets, 0)
@@ -95,10 +94,9 @@ class ResumedTotals(PerBatchJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(totals(notification_facts(batch), "hour"), batch_id, *sums(*MEASURES))
+        positions = next_offsets(batch).withColumn("group_name", F.lit(self.group))
         # The initial copy is the store's batch 0.
-        self.store.upsert(
-            next_offsets(batch).withColumn("group_name", F.lit(self.group)), batch_id + 1
-        )
+        self.store.upsert(positions, batch_id + 1)
 
     def result(self) -> DataFrame:
         return money_as_double(self.totals.read())

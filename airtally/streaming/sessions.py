@@ -33,9 +33,8 @@ class SubscriberSessions(PerBatchJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         pieces = session_pieces(batch, ["phoneno"], "start_ts", self.gap_ms, *measures())
-        with cached(
-            pieces.selectExpr("phoneno", "first_at", "last_at", *VOLUME, "true AS is_new")
-        ) as new:
+        new = pieces.selectExpr("phoneno", "first_at", "last_at", *VOLUME, "true AS is_new")
+        with cached(new):
             changes = self._changes(new.union(self._reachable_sessions(new, batch_id)))
             self.table.upsert(changes, batch_id, remove_if=F.col("is_absorbed"))
 

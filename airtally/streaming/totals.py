@@ -84,9 +84,8 @@ class BatchDeltas(PerBatchJob):
         """Add the new deltas to the last compaction, and file the sum under their last batch."""
         done, due = self.compacted.next_batch_id(), self.deltas.next_batch_id()
         if done < due:
-            fresh = self.deltas.read(range(done, due)).withColumn(
-                "delta_rows", F.lit(1)
-            ).drop("run")
+            new_deltas = self.deltas.read(range(done, due))
+            fresh = new_deltas.drop("run").withColumn("delta_rows", F.lit(1))
             rows = self.compacted.read([done - 1]).unionByName(fresh).groupBy("hour", "province")
             self.compacted.write(rows.agg(*sums(*VOLUME, "failed_orders", "delta_rows")), due - 1)
 

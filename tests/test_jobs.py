@@ -86,9 +86,8 @@ def test_accepted_and_rejected_lines_add_up_to_the_log(spark, awkward_data, outp
         log_quarantine(spark, awkward_data, str(output), strict=True)
     lines = read_log_lines(spark, awkward_data)
     assert folders(output / "lines", "verdict=*") == ["verdict=accepted", "verdict=rejected"]
-    assert rows_of(
-        spark.read.parquet(str(output / "lines")).select(lines.columns)
-    ) == rows_of(lines)
+    written = spark.read.parquet(str(output / "lines"))
+    assert rows_of(written.select(lines.columns)) == rows_of(lines)
 
 
 def test_strict_validation_passes_a_clean_log(spark, data_folder):
