@@ -13,7 +13,7 @@ from airtally.operators.totals import VOLUME, VOLUME_SCHEMA, measures, money_as_
 from airtally.schema import Stage
 from airtally.sinks.batch_tables import KeyedTable
 from airtally.sources.archive import read_provinces, read_records
-from airtally.sources.replay import WAVES, wave_by_time
+from airtally.sources.replay import periods
 from airtally.workspace import new_folder
 
 
@@ -101,7 +101,6 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_in_loads(target: LoadTarget, records: DataFrame) -> DataFrame:
-    load = wave_by_time(records, "loaded_at")
-    for load_no in range(WAVES):
-        target.apply(records.where(load == load_no), load_no)
+    for load_no, period in enumerate(periods(records, "loaded_at")):
+        target.apply(records.where(period), load_no)
     return target.read()

@@ -91,8 +91,10 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     )
     is_alone = f"broken IS NULL AND size(items) = 2 AND get(items, 1).{_END_KEY} IS NOT NULL"
     # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
-    return lines.select("*", F.inline(F.array(envelope)).alias("items", "broken")).selectExpr(
-        "* EXCEPT (items, broken)", f"IF({is_alone}, get(items, 0), NULL) AS object"
+    return (
+        lines.withColumn("envelope", envelope)
+        .selectExpr("* EXCEPT (envelope)", "inline(array(envelope)) AS (items, broken)")
+        .selectExpr("* EXCEPT (items, broken)", f"IF({is_alone}, get(items, 0), NULL) AS object")
     )
 
 

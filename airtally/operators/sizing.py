@@ -25,6 +25,6 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    if tasks <= 1 or size >= cores * ROW_GROUP_BYTES:
+    if tasks <= 1 or size >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= tasks:
         return rows
     return rows.repartition(tasks, *unique_key)

@@ -65,7 +65,7 @@ class KafkaBroker:
         """The connector options behind :meth:`subscribe`."""
         options = {**self._connection(), "startingOffsets": "earliest"}
         if positions:
-            offsets = _offsets_by_topic(positions)
+            offsets = self._offsets_by_topic(positions)
             options["assign"] = json.dumps({topic: sorted(at) for topic, at in offsets.items()})
             options["startingOffsets"] = json.dumps(offsets)
         elif self.topics:
@@ -76,6 +76,17 @@ class KafkaBroker:
             options["maxOffsetsPerTrigger"] = str(batch_cap)
         return options
 
+    def _offsets_by_topic(self, positions: Mapping[str, int]) -> dict[str, dict[int, int]]:
+        """Split names at their last hyphen, skipping malformed ones and other topics."""
+        offsets = {}
+        for name, offset in positions.items():
+            match = _TOPIC_PARTITION.fullmatch(name)
+            if match and (not self.topics or match[1] in self.topics):
+                offsets.setdefault(match[1], {})[int(match[2])] = offset
+        if not offsets:
+            raise ValueError("None of the stored offsets names a partition of the topics.")
+        return offsets
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -145,14 +156,3 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
         "string(key) AS msg_key",
         "string(value) AS msg_value",
     )
-
-
-def _offsets_by_topic(positions: Mapping[str, int]) -> dict[str, dict[int, int]]:
-    """Split stored names at their last hyphen, since topic names may hold hyphens too."""
-    offsets = {}
-    for name, offset in positions.items():
-        if match := _TOPIC_PARTITION.fullmatch(name):
-            offsets.setdefault(match[1], {})[int(match[2])] = offset
-    if not offsets:
-        raise ValueError("None of the stored offsets names a topic partition.")
-    return offsets

@@ -4,6 +4,7 @@ Nothing here changes, adds or drops a row; only the container and the time of ar
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,20 @@ def wave_by_file(waves: int = WAVES) -> Column:
     return F.expr(f"pmod(xxhash64(file_name), {waves})")
 
 
-def wave_by_time(rows: DataFrame, time: str = "sent_at") -> Column:
-    """A wave number that cuts the rows into consecutive periods with about equally many."""
+def periods(rows: DataFrame, time: str) -> list[Column]:
+    """Conditions that cut the rows into consecutive periods with about equally many."""
     fractions = [number / WAVES for number in range(1, WAVES)]
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0] or []
-    return F.expr(" + ".join(f"int(unix_micros({time}) > {cut})" for cut in cuts) or "0")
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(micros)) for micros in quantiles or [0]]
+    moment = F.col(time)
+    between = [(moment > start) & (moment <= end) for start, end in pairwise(cuts)]
+    return [moment <= cuts[0], *between, moment > cuts[-1]]
+
+
+def wave_by_time(messages: DataFrame) -> Column:
+    """A wave number that follows the order in which messages were sent."""
+    numbered = enumerate(periods(messages, "sent_at"))
+    return F.coalesce(*(F.when(period, number) for number, period in numbered))
 
 
 def wave_by_offset(messages: DataFrame) -> Column:

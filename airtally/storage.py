@@ -35,7 +35,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [child.getPath().getName() for child in file_system.listStatus(location)]
+    # One text for the whole listing, because every call into the JVM costs a moment.
+    jvm = spark._jvm
+    children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = jvm.org.apache.commons.lang3.StringUtils.join(children, "\n")
+    return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and the ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 
@@ -17,6 +18,8 @@ from airtally.storage import make_folder
 from airtally.streaming.settings import State, query_settings
 from airtally.workspace import new_folder, scratch_folder
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in ``folder``.
@@ -67,8 +70,9 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
+        settings = query_settings(self.spark, self.state, checkpoint)
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with session_settings(self.spark, query_settings(self.spark, self.state, checkpoint)):
+        with _ONE_START_AT_A_TIME, session_settings(self.spark, settings):
             return writer.start(checkpointLocation=checkpoint)
 
 

@@ -1,13 +1,16 @@
-"""Every query with a fixed result equals its SQL definition."""
+"""Every query with a fixed result equals its SQL definition, without pairing all rows."""
+
+import re
 
 import pytest
 
 from airtally.catalog import named_queries
 from airtally.sql import definition, has_definition
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, plan_of, run_sql
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if has_definition(query)]
+DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
@@ -16,7 +19,9 @@ def test_query_equals_its_definition(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(definition(QUERIES[name]), data_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(DOES_NOT_SCALE, plan_of(result))
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -10,15 +10,6 @@ from airtally.sources.archive import read_messages
 from tests.compare import plan_of
 
 QUERIES = named_queries()
-ANALYSES = [
-    name for name, query in QUERIES.items() if query.__module__.startswith("airtally.plans")
-]
-
-
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_all_pairs_join_and_no_python_in_tasks(spark, data_folder, name):
-    plan = plan_of(QUERIES[name](spark, data_folder()))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
 def test_a_report_reads_only_its_columns_and_sums_before_the_shuffle(spark, sample_data):

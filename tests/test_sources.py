@@ -52,14 +52,15 @@ def test_kafka_subscribes_from_the_earliest_offsets():
 
 
 def test_kafka_resumes_topics_whose_names_hold_hyphens():
-    positions = {"topup-log-2": 5, "topup-log-2-0": 9, "topup-log": 1, "topup-log-x": 1}
-    options = KafkaBroker("broker.invalid:9092").source_options(None, positions)
+    positions = {"topup-log-2": 5, "topup-log-2-0": 9, "topup-log-x": 1, "retired-0": 1}
+    broker = KafkaBroker("broker.invalid:9092", ["topup-log", "topup-log-2"])
+    options = broker.source_options(None, positions)
     assert json.loads(options["assign"]) == {"topup-log": [2], "topup-log-2": [0]}
     assert json.loads(options["startingOffsets"]) == {
         "topup-log": {"2": 5},
         "topup-log-2": {"0": 9},
     }
-    assert "subscribePattern" not in options
+    assert "subscribe" not in options
 
 
 def test_kafka_columns_become_message_columns(spark, sample_data):
