@@ -12,6 +12,7 @@ from airtally.sources.archive import read_messages
 from airtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka_columns
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import deliver_messages, wave_by_offset, wave_by_time
+from airtally.storage import child_names
 from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import NOON, frame, write_text
 from tests.compare import rows_of
@@ -91,6 +92,16 @@ def test_offset_waves_keep_each_partition_in_order(spark, awkward_data):
     assert rows_of(waves.selectExpr(step).distinct()) == [(0,), (1,)]
 
 
+def test_listing_a_folder(spark, tmp_path):
+    folder = tmp_path / "logs, 100% [old]"
+    assert child_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert child_names(spark, str(folder)) == []
+    for name in ("a, b", "c=1"):
+        write_text(folder / name)
+    assert sorted(child_names(spark, f"file://{folder}/")) == ["a, b", "c=1"]
+
+
 def test_working_tables_go_to_the_configured_folder(spark):
     (path,) = materialize(spark.range(0, 3, 1, 1), "example").inputFiles()
     assert path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
