@@ -1,35 +1,57 @@
-"""The named queries: every public function that takes a session and a data folder."""
+"""The library's queries and streaming jobs by name, found by looking at its packages."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import jobs, models, plans, streaming
+from airtally.streaming.job import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """All queries by their function's name."""
+    """Every public function that takes a session and a data folder."""
+
+    def is_query(member: object) -> bool:
+        return inspect.isfunction(member) and required_arguments(member) == ["spark", "data_dir"]
+
+    return _public_members(is_query, plans, jobs, streaming, models)
+
+
+def stream_jobs() -> dict[str, type[StreamJob]]:
+    """Every job that needs nothing but the topics and, at most, the province lookup."""
+
+    def is_job(member: object) -> bool:
+        return (
+            inspect.isclass(member)
+            and issubclass(member, StreamJob)
+            and not inspect.isabstract(member)
+            and set(required_arguments(member)) <= {"spark", "provinces"}
+        )
+
+    return _public_members(is_job, streaming)
+
+
+def required_arguments(function: Callable) -> list[str]:
+    """The names of the parameters that have no default."""
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def _public_members(is_wanted: Callable[[object], bool], *packages: ModuleType) -> dict:
     modules = (
         importlib.import_module(f"{package.__name__}.{module.name}")
-        for package in (plans, jobs, streaming, models)
+        for package in packages
         for module in pkgutil.iter_modules(package.__path__)
     )
     return {
-        name: function
+        name: member
         for module in modules
-        for name, function in inspect.getmembers(module, _is_query)
-        if function.__module__ == module.__name__
+        for name, member in inspect.getmembers(module, is_wanted)
+        if member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def _is_query(member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )

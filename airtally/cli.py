@@ -6,15 +6,17 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from airtally.catalog import named_queries
+from airtally.catalog import Query, named_queries, required_arguments, stream_jobs
 from airtally.jobs.batch_report import run_batch_report, send_to_database
 from airtally.jobs.file_load import FileLoad
 from airtally.jobs.ingest import split_by_stage
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
+from airtally.operators.provinces import province_lookup
 from airtally.session import build_session
 from airtally.sinks.counters import RedisCounters
 from airtally.sinks.jdbc import Database
 from airtally.sources.brokers import BATCH_SECONDS, FILE_MESSAGES, Broker, FolderBroker, KafkaBroker
+from airtally.sources.files import read_province_file
 from airtally.streaming.report import start_live_report
 
 _LOCATIONS = {
@@ -45,7 +47,7 @@ def _stream_report(args: argparse.Namespace) -> None:
         _broker(args, args.topics),
         args.provinces,
         args.output,
-        interval_seconds=None if args.drain else args.interval,
+        interval_seconds=args.interval,
         batch_cap=args.batch_cap,
         positions=args.start_offsets,
         redis=RedisCounters.from_url(args.redis_url) if args.redis_url else None,
@@ -53,6 +55,19 @@ def _stream_report(args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run any of the streaming jobs on the log topics."""
+    job_type = stream_jobs()[args.job]
+    needs_provinces = "provinces" in required_arguments(job_type)
+    if needs_provinces and not args.provinces:
+        raise SystemExit(f"{args.job} needs --provinces.")
+    spark = build_session(args.job)
+    inputs = [province_lookup(read_province_file(spark, args.provinces))] if needs_provinces else []
+    job = job_type(spark, *inputs, folder=args.output)
+    messages = job.subscribe(_broker(args, args.topics), args.batch_cap)
+    job.start(messages, args.interval).awaitTermination()
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Send every line of the log files to a topic."""
     publish_logs(build_session("publish"), args.logs, args.topic, _broker(args))
@@ -70,7 +85,9 @@ def _split(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on the archive."""
-    result = named_queries()[args.name](build_session(args.name), args.data)
+    query = named_queries()[args.name]
+    options = _query_options(query, args.set)
+    result = query(build_session(args.name), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -78,9 +95,24 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the named queries."""
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+    """List the named queries and the streaming jobs."""
+    for heading, entries in (("Queries", named_queries()), ("Streaming jobs", stream_jobs())):
+        print(heading)
+        for name, entry in sorted(entries.items()):
+            print(f"  {name:28} {inspect.getdoc(entry).splitlines()[0]}")
+
+
+def _query_options(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``NAME=VALUE`` pairs as the query's optional arguments."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    options = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no option {name!r}; it has {list(defaults)}.")
+        options[name] = json.loads(text) if isinstance(defaults[name], int | float) else text
+    return options
 
 
 def _broker(args: argparse.Namespace, topics: Sequence[str] = ()) -> Broker:
@@ -106,15 +138,16 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_database(command("batch-report", _batch_report, "--logs", "--provinces", "--output"))
 
-    stream = command("stream-report", _stream_report, "--provinces", "--output")
-    _add_broker(stream)
-    _add_database(stream)
-    stream.add_argument("--topics", nargs="+", default=(), help="Kafka topics (default: all)")
-    stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch")
-    stream.add_argument("--batch-cap", type=int, help="most messages in a batch, all told")
-    stream.add_argument("--start-offsets", **_options_file("next offsets by TOPIC-PARTITION"))
-    stream.add_argument("--drain", action="store_true", help="stop once the backlog is done")
-    stream.add_argument("--redis-url", help="also keep the counters in this Redis")
+    report = command("stream-report", _stream_report, "--provinces", "--output")
+    _add_subscription(report)
+    _add_database(report)
+    report.add_argument("--start-offsets", **_options_file("next offsets by TOPIC-PARTITION"))
+    report.add_argument("--redis-url", help="also keep the counters in this Redis")
+
+    stream = command("stream", _stream, "--output")
+    _add_subscription(stream)
+    stream.add_argument("job", choices=sorted(stream_jobs()), metavar="JOB", help="see 'list'")
+    stream.add_argument("--provinces", help=_LOCATIONS["--provinces"])
 
     publish = command("publish", _publish, "--logs")
     _add_broker(publish)
@@ -125,12 +158,23 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--data")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see 'list'")
+    query.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="its options")
     query.add_argument("--save", help="a new Parquet folder for the result (default: a preview)")
 
     command("list", _list)
     return parser
 
 
+def _add_subscription(options: argparse.ArgumentParser) -> None:
+    _add_broker(options)
+    options.add_argument("--topics", nargs="+", default=(), help="Kafka topics (default: all)")
+    options.add_argument("--batch-cap", type=int, help="most messages in a batch, all told")
+    options.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch")
+    options.add_argument(
+        "--drain", dest="interval", action="store_const", const=None, help="stop when caught up"
+    )
+
+
 def _add_broker(options: argparse.ArgumentParser) -> None:
     broker = options.add_mutually_exclusive_group(required=True)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")

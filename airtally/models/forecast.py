@@ -24,9 +24,9 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Forecast each province's hourly requests from ``forecast_from`` on, beside the actual ones.
 
-    The forecast is the network's mean volume at that hour of the day times the province's share,
-    both over the last four weeks of history. Pooling the daily rhythm keeps small provinces from
-    being forecast from noise.
+    The forecast is the network's median volume at that hour of the day times the province's mean
+    daily share, both over the last four weeks of history. Pooling the daily rhythm keeps small
+    provinces from being forecast from noise, and the median ignores a one-off surge.
     """
     output = output or new_folder(spark, "forecast")
     requests = read_province_facts(spark, data_dir, Stage.REQUEST)
@@ -49,16 +49,26 @@ def _forecast(history: DataFrame, hours: list[str]) -> DataFrame:
     last_day = history.agg(F.max(day_number("day"))).scalar()
     aged = history.withColumn("is_recent", day_number("day") > last_day - HISTORY_DAYS)
     recent = aged.where("is_recent")
-    scale = recent.agg(F.expr("sum(orders) * count(DISTINCT day)")).scalar()
-    rhythm = recent.groupBy(F.expr("right(hour, 2) AS hour_of_day")).agg(
-        F.expr("sum(orders) AS at_hour")
+    days = recent.agg(F.count_distinct("day")).scalar()
+
+    network = recent.groupBy("hour").agg(F.expr("sum(orders) AS orders"))
+    with_idle_days = F.expr("explode(concat(volumes, array_repeat(0L, int(days - size(volumes)))))")
+    rhythm = (
+        network.groupBy(F.expr("right(hour, 2) AS hour_of_day"))
+        .agg(F.collect_list("orders").alias("volumes"))
+        .withColumn("days", days)
+        .withColumn("orders", with_idle_days)
+        .groupBy("hour_of_day")
+        .agg(F.median("orders").alias("usual_orders"))
     )
+    daily_share = F.expr("IF(is_recent, orders / sum(orders) OVER (PARTITION BY day), 0)")
     return (
-        aged.groupBy("province")
-        .agg(F.expr("sum(IF(is_recent, orders, 0)) AS in_province"))
+        aged.withColumn("share", daily_share / days)
+        .groupBy("province")
+        .agg(F.expr("sum(share) AS share"))
         .withColumn("hour", F.explode(F.lit(hours)))
         .join(rhythm, F.expr("right(hour, 2) = hour_of_day"), "left")
-        .withColumn("forecast_orders", F.expr("coalesce(at_hour, 0D) * in_province") / scale)
+        .withColumn("forecast_orders", F.expr("coalesce(usual_orders, 0) * share"))
     )
 
 

@@ -51,15 +51,7 @@ def subscriber_segments(
     idle_days = F.datediff(totals.agg(F.max("last_date")).scalar(), "last_date")
     profiles = totals.withColumn("idle_days", idle_days).drop("last_date")
     axes = _standardized_axes(profiles)
-    if axes:
-        points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(
-            profiles.withColumns(axes)
-        )
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment")
-        members = k_means.fit(points).transform(points).drop("features")
-    else:
-        members = profiles.withColumn("segment", F.lit(0))
-
+    members = _with_segment(profiles.withColumns(axes), list(axes), segments, seed)
     members = write_table(members, f"{output}/members")
     centre = (F.avg(name).alias(name) for name in ("topups", "mean_amount", "idle_days", *axes))
     centres = members.groupBy("segment").agg(F.expr("count(*) AS subscribers"), *centre)
@@ -113,6 +105,17 @@ def _standardized_axes(profiles: DataFrame) -> dict[str, Column]:
     }
 
 
+def _with_segment(points: DataFrame, axes: list[str], segments: int, seed: int) -> DataFrame:
+    """Add each point's k-means ``segment``. Without an axis, all points are alike."""
+    if not axes:
+        return points.withColumn("segment", F.lit(0))
+    assembler = VectorAssembler(inputCols=axes, outputCol="features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, weightCol="count")
+    with cached(assembler.transform(points.groupBy(*axes).count())) as distinct_points:
+        model = k_means.fit(distinct_points).setPredictionCol("segment")
+    return model.transform(assembler.transform(points)).drop("features")
+
+
 def _habits(activity: DataFrame, today: date, days: int) -> DataFrame:
     """What was known of each subscriber on the morning of a day, and whether they then came back.
 

@@ -15,6 +15,7 @@ from airtally.functions.times import (
 from airtally.operators.orders import order_records, timelines
 from airtally.schema import Stage
 from airtally.sources.archive import read_records
+from airtally.workspace import materialize
 
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +77,13 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = steps.groupBy("order_id", F.expr(f"logged DIV {MINUTE_OF_DIGITS} AS minute")).agg(
         F.expr(f"collect_set(int(logged % {MINUTE_OF_DIGITS}) * 16 + outcome) AS steps")
     )
-    pieces = minutes.withColumn(
-        "piece", _spell("steps", "concat(item % 16 DIV 2, IF(item % 2 = 1, '+', '-'))")
-    )
+    words = tuple(f"{outcome // 2}{'-+'[outcome % 2]}" for outcome in range(16))
+    pieces = minutes.withColumn("piece", _spell("steps", f"array{words}[item % 16]"))
     orders = pieces.groupBy("order_id").agg(F.expr("collect_list((minute, piece)) AS pieces"))
     paths = orders.groupBy(_spell("pieces", "item.piece").alias("path")).agg(
         F.count("*").alias("order_count"), F.min("order_id").alias("example_order_id")
     )
+    paths = materialize(paths, "paths")
     share = F.col("order_count") / paths.agg(F.sum("order_count")).scalar()
     return paths.select("path", "order_count", share.alias("order_share"), "example_order_id")
 

@@ -19,6 +19,7 @@ from airtally.schema import Stage
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sources.archive import read_provinces
+from airtally.sources.replay import wave_by_offset
 from airtally.streaming.job import PerBatchJob, UpsertJob, replay
 from airtally.streaming.settings import State
 
@@ -125,9 +126,9 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through :class:`BatchDeltas` and compact them."""
+    """Replay the archive through :class:`BatchDeltas`, in offset order, and compact them."""
     job = BatchDeltas(spark, read_provinces(spark, data_dir), run="replay")
-    replay(job, data_dir)
+    replay(job, data_dir, wave_by_offset)
     job.compact()
     return job.result()
 

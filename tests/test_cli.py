@@ -42,10 +42,20 @@ def test_split(run, written):
     assert {row[-2] for row in written("records")} == {"sendRechargeReq", "reChargeNotifyReq"}
 
 
-def test_query(run, written, data_folder):
-    data_folder([record()])
-    run("query hourly_trend --data {}/data --save {}/out/trend")
-    assert written("trend") == [("2024030112", 1, 1, 1.0)]
+def test_another_streaming_job(run, written):
+    run("publish --logs {}/logs --folder {}/broker")
+    with pytest.raises(SystemExit, match="needs --provinces"):
+        run("stream FactStream --folder {}/broker --output {}/out --drain")
+    run("stream FactStream --folder {}/broker --output {}/out --drain --provinces {}/provinces.txt")
+    assert [row[3:5] for row in written("table")] == [("2024030112", "North")]
+
+
+def test_query_with_options(run, written, data_folder):
+    data_folder([record(), record(provincecode="020")])
+    with pytest.raises(SystemExit, match="no option 'size'"):
+        run("query top_provinces_by_orders --data {}/data --set size=1")
+    run("query top_provinces_by_orders --data {}/data --set count=1 --save {}/out/top")
+    assert written("top") == [("20240301", 1, "North", 1, 1.0)]
 
 
 def test_list(run, capsys):

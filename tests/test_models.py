@@ -109,16 +109,23 @@ def test_the_forecast_beats_the_best_constant(spark, sample_data, tmp_path):
     assert quality(spark, tmp_path).scored_rows == len(forecast)
 
 
-def test_the_forecast_repeats_a_steady_rhythm(spark, data_folder):
-    history = [record(Stage.REQUEST, after(days=day)) for day in (0, 0, 1, 1, -400)]
-    surge = 9 * [record(Stage.REQUEST, after(days=6))]
-    rows = rows_of(hourly_volume_forecast(spark, data_folder(history + surge)))
+def test_the_forecast_repeats_the_rhythm_but_not_a_surge(spark, data_folder):
+    history = [record(Stage.REQUEST, after(days=day)) for day in (0, 0, 1, 1, 2, 2, -400)]
+    surges = 9 * [record(Stage.REQUEST, after(days=day)) for day in (1, 1.25, 6)]
+    rows = rows_of(hourly_volume_forecast(spark, data_folder(history + surges)))
     assert [row for row in rows if row[-1]] == [
         ("2024030712", "North", 9, 2.0),
         ("2024030812", "North", 0, 2.0),
     ]
 
 
+def test_fewer_kinds_of_subscriber_than_segments(spark, data_folder):
+    fees = {"a": "10", "b": "10", "c": "500"}
+    data = data_folder([record(phoneno=phone, chargefee=fee) for phone, fee in fees.items()])
+    a, b, c = (row[-1] for row in rows_of(subscriber_segments(spark, data)))
+    assert a == b != c
+
+
 def test_segments_are_tight_and_settled(spark, sample_data, tmp_path):
     members = subscriber_segments(spark, sample_data, str(tmp_path)).toPandas()
     axes = [np.log(members.topups), np.log(members.mean_amount), members.idle_days]
