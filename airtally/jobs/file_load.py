@@ -18,7 +18,7 @@ class FileLoad(PerBatchJob):
     """Appends the lines of new files to the record table or the quarantine, and keeps a manifest.
 
     One write fills both, as two ``verdict`` folders. The stream's checkpoint remembers which files
-    have been taken. Call :meth:`load` on a schedule.
+    have been taken, so a file must be complete when it appears. Call :meth:`load` on a schedule.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

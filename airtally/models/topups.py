@@ -67,14 +67,13 @@ def latency_model(
     output = output or new_folder(spark, "latency-model")
     past, future = _split(topups(read_records(spark, data_dir)), "latency_ms", score_from)
 
-    cells = past.groupBy(*TRAITS).agg(
-        F.expr("ln(greatest(percentile_approx(latency_ms, 0.5, 100), 1)) AS label"),
-        F.expr("count(*) AS weight"),
+    # A top-up that ends before it starts tells of a wrong clock, not of a short wait.
+    alike = past.where("latency_ms > 0").groupBy(*TRAITS)
+    cells = alike.agg(
+        F.expr("ln(percentile_approx(latency_ms, 0.5, 100)) AS label"), F.expr("count(*) AS weight")
     )
     cells = materialize(with_prior(cells, *PRIOR_LOG_LATENCIES), "latency-cells")
-    low, high = cells.approxQuantile("label", [0.03, 0.97], 0.001)
-    clipped = cells.withColumn("label", F.greatest(F.least("label", F.lit(high)), F.lit(low)))
-    scored = _fit_and_score(LinearRegression(), clipped, future, output)
+    scored = _fit_and_score(LinearRegression(), _clip_outliers(cells), future, output)
     rows = scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms")
     predictions = write_table(rows, f"{output}/scores")
     report_errors(predictions, "latency_ms", "predicted_ms", output)
@@ -99,6 +98,14 @@ def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame,
     return examples.where("is_past"), examples.where("NOT is_past")
 
 
+def _clip_outliers(cells: DataFrame) -> DataFrame:
+    """Pull labels back to Tukey's fences, one and a half quartile ranges beyond the quartiles."""
+    lower, upper = cells.approxQuantile("label", [0.25, 0.75], 0.001)
+    reach = 1.5 * (upper - lower)
+    capped = F.least("label", F.lit(upper + reach))
+    return cells.withColumn("label", F.greatest(capped, F.lit(lower - reach)))
+
+
 def _fit_and_score(
     estimator: LogisticRegression | LinearRegression,
     cells: DataFrame,

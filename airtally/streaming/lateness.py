@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.times import bucket_of_timestamp, millis_between
+from airtally.functions.times import millis_between
 from airtally.operators.messages import notification_facts
-from airtally.operators.totals import VOLUME_SCHEMA, measures
-from airtally.schema import ALL_VALUES
+from airtally.operators.totals import VOLUME_SCHEMA, measures, sums
 from airtally.streaming.job import UpsertJob, replay
 
 logger = logging.getLogger(__name__)
@@ -44,31 +43,33 @@ class LateArrivals(UpsertJob):
 class ClosingHourlyTotals(UpsertJob):
     """Hourly totals in bounded memory: a watermark closes old hours and evicts their state.
 
-    The roll-up's grand total belongs to no hour, so it never closes and counts every record.
-    What it has over the hours is the exact number of records that were dropped.
+    A record that claims to start after it was sent only ages from its send time, so one wrong
+    clock cannot close every hour. The grand total belongs to no hour and therefore never closes;
+    what it has over the hours is the exact number of records that were dropped.
     """
 
-    schema = "hour string, total_orders bigint, success_orders bigint"
-    keys = ("hour",)
+    schema = "hour string, aged_from timestamp, total_orders bigint, success_orders bigint"
+    keys = ("hour", "aged_from")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        hour = F.coalesce(bucket_of_timestamp("window.start", "hour"), F.lit(ALL_VALUES))
         return (
             notification_facts(rows)
-            .withWatermark("start_ts", f"{VERY_LATE_HOURS} hours")
-            .withColumn("window", F.window("start_ts", "1 hour"))
-            .rollup("window")
+            .withColumn("event_time", F.least("start_ts", "sent_at"))
+            .withWatermark("event_time", f"{VERY_LATE_HOURS} hours")
+            .withColumn("window", F.window("event_time", "1 hour"))
+            .groupingSets([["window", "hour"], []], "window", "hour")
             .agg(*measures())
-            .select(hour.alias("hour"), "total_orders", "success_orders")
+            .selectExpr("hour", "window.end AS aged_from", "total_orders", "success_orders")
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("hour") != ALL_VALUES)
+        hours = self.table.read().where("hour IS NOT NULL").groupBy("hour")
+        return hours.agg(*sums("total_orders", "success_orders"))
 
     def dropped_records(self) -> int:
         """How many valid notifications came after their hour had closed."""
-        signed = F.expr(f"IF(hour = '{ALL_VALUES}', total_orders, -total_orders)")
-        return self.table.read().agg(F.sum(signed)).first()[0] or 0
+        surplus = F.expr("sum(IF(hour IS NULL, total_orders, -total_orders))")
+        return self.table.read().agg(surplus).first()[0] or 0
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from airtally.operators.totals import (
     totals,
 )
 from airtally.schema import Stage
-from airtally.sinks.batch_tables import BatchTable
+from airtally.sinks.batch_tables import SNAPSHOT_INTERVAL, BatchTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sources.archive import read_provinces
 from airtally.sources.replay import wave_by_offset
@@ -53,7 +53,7 @@ class BatchDeltas(PerBatchJob):
     """Appends each batch's own hour and province totals, which needs no streaming state.
 
     Deltas carry their ``batch_id`` and the name of the ``run``. :meth:`compact` folds the new
-    ones into a table with one row per key.
+    ones into a table with one row per key; a running job does so by itself at intervals.
     """
 
     def __init__(
@@ -77,9 +77,10 @@ class BatchDeltas(PerBatchJob):
         return named.select("hour", "province", "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.deltas.write(
-            totals(batch, "hour", "province").withColumn("run", F.lit(self.run)), batch_id
-        )
+        deltas = totals(batch, "hour", "province").withColumn("run", F.lit(self.run))
+        self.deltas.write(deltas, batch_id)
+        if (batch_id + 1) % SNAPSHOT_INTERVAL == 0:
+            self.compact()
 
     def compact(self) -> None:
         """Add the new deltas to the last compaction, and file the sum under their last batch."""

@@ -183,6 +183,16 @@ def test_closed_hours_drop_and_count_their_stragglers(spark, feed_for):
         ("2024030314", 2, 2),
     ]
     assert feed.job.dropped_records() == 2
+    state = spark.read.format("statestore").load(f"{feed.job.folder}/checkpoint")
+    assert rows_of(state.select("key.hour")) == [(None,), ("2024030114",), ("2024030314",)]
+
+
+def test_a_record_from_the_future_closes_no_hour(spark, feed_for):
+    feed = feed_for(ClosingHourlyTotals(spark))
+    feed.send(message(line(start=after(days=365))))
+    feed.send(notice(1))
+    feed.send(notice(2))
+    assert rows_of(feed.job.result()) == [("2024030112", 2, 2), ("2025030112", 1, 1)]
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
