@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.sizing import fits_broadcast
+from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable
 from airtally.workspace import materialize, new_folder
 
@@ -56,25 +58,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` reachable from the sources: its ``hops`` and the nearest ``source``.
 
-    ``links`` holds both directions and ties go to the smallest source. The search runs breadth
-    first until nothing new is found. A neighbour that was seen before must lie in one of the
-    last two levels, so older levels are never read again.
+    ``links`` holds both directions and no hubs; ties go to the smallest source. The search runs
+    breadth first until nothing new is found. A large link table is partitioned once and kept, so
+    that only the frontier is shuffled.
     """
     spark = links.sparkSession
     levels = BatchTable(spark, new_folder(spark, "levels"), "node string, hops int, source string")
     hops = 0
     levels.write(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), hops)
-    while not (frontier := levels.read([hops])).isEmpty():
-        offers = links.join(frontier, F.expr("src = node")).selectExpr("dst", "hops + 1", "source")
-        best = (
-            levels.read([hops - 1, hops])
-            .drop("batch_id")
-            .union(offers)
-            .groupBy("node")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
-        )
-        hops += 1
-        levels.write(best.where(f"hops = {hops}"), hops)
+    if not fits_broadcast(links):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        links = links.repartition(partitions, "src").sortWithinPartitions("src")
+    with cached(links, keep_partitioning=True):
+        while not levels.read([hops]).isEmpty():
+            hops += 1
+            levels.write(_next_level(links, levels.read([hops - 2, hops - 1]), hops), hops)
     return levels.read().drop("batch_id")
 
 
@@ -88,21 +86,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "edges")
     ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaves, enters)")
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.sum("leaves").alias("out_degree"), F.sum("enters").alias("in_degree")
-        ),
-        "nodes",
+    degrees = ends.groupBy("node").agg(
+        F.expr("sum(leaves) AS out_degree"), F.expr("sum(enters) AS in_degree")
     )
-    shares = nodes.select(
-        F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share")
+    nodes = materialize(degrees, "nodes")
+    shares = edges.join(nodes, F.expr("src = node")).selectExpr(
+        "src", "dst", f"{damping}D / out_degree AS share", "in_degree > 0 AS is_fed"
     )
-    edges = materialize(edges.join(shares, "src"), "shares")
+    edges = materialize(shares, "shares")
 
     flows = [nodes.selectExpr("node", "1D AS flow")]
+    carried = edges.withColumn("flow", F.lit(1.0))
     for _ in range(iterations):
-        moved = edges.join(flows[-1].toDF("src", "flow"), "src").groupBy(F.col("dst").alias("node"))
-        flows.append(materialize(moved.agg(F.expr("sum(flow * share) AS flow")), "flow"))
+        arrived = carried.groupBy(F.expr("dst AS node")).agg(F.expr("sum(flow * share) AS flow"))
+        flows.append(materialize(arrived, "flow"))
+        carried = edges.where("is_fed").join(flows[-1], F.expr("src = node"))
     all_flows = reduce(
         DataFrame.unionByName, (flow.withColumn("moves", F.lit(k)) for k, flow in enumerate(flows))
     )
@@ -115,6 +113,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.join(scores, "node").select("node", "in_degree", "score")
 
 
+def _next_level(links: DataFrame, last_two_levels: DataFrame, hops: int) -> DataFrame:
+    """The frontier's unseen neighbours; one that was seen can only be in the last two levels."""
+    frontier = last_two_levels.where(f"batch_id = {hops - 1}")
+    offers = links.join(frontier, F.expr("src = node")).selectExpr("dst", "hops + 1", "source")
+    return (
+        last_two_levels.drop("batch_id")
+        .union(offers)
+        .groupBy("node")
+        .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
+        .where(f"hops = {hops}")
+    )
+
+
 def _flow_weights(flow_totals: dict[int, float], iterations: int) -> list[float]:
     """The weight of each flow: the base of the iteration it set out from.
 

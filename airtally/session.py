@@ -35,11 +35,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions share, and release them when the block ends."""
-    # Without this, a small result would be kept, and later written, in all shuffle partitions.
-    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with session_settings(rows.sparkSession, may_coalesce):
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep rows that several actions share, and release them when the block ends.
+
+    Small partitions are merged, unless later joins are to rely on the rows' partitioning.
+    """
+    may_merge = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_settings(rows.sparkSession, {may_merge: str(not keep_partitioning).lower()}):
         rows.persist()
     try:
         yield rows

@@ -39,19 +39,17 @@ class RequestMatcher(AppendJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         # A slot of time in the join key spreads a much-used order id over many tasks.
         slot_ms = 4 * ANSWER_MINUTES * MINUTE_MS
-        reachable = F.sequence(
-            *(time_slot(f"sent_at {sign} {_PATIENCE}", slot_ms) for sign in "-+")
-        )
+        first_slot = time_slot(f"sent_at - {_PATIENCE}", slot_ms)
+        last_slot = time_slot(f"sent_at + {_PATIENCE}", slot_ms)
         requests = self._side(rows, Stage.REQUEST, "endreqtime").where("is_success")
-        notifications = self._side(rows, Stage.NOTIFICATION, "receivenotifytime")
-        pairs = requests.withColumn("slot", F.explode(reachable)).alias("request").join(
-            notifications.withColumn("slot", time_slot("sent_at", slot_ms)).alias("answer"),
-            F.expr(
-                f"""request.orderid = answer.orderid AND request.slot = answer.slot
-                    AND answer.sent_at >= request.sent_at - {_PATIENCE}
-                    AND answer.sent_at <= request.sent_at + {_PATIENCE}"""
-            ),
-        )
+        requests = requests.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+        answers = self._side(rows, Stage.NOTIFICATION, "receivenotifytime")
+        answers = answers.withColumn("slot", time_slot("sent_at", slot_ms))
+
+        belong_together = f"""request.orderid = answer.orderid AND request.slot = answer.slot
+            AND answer.sent_at >= request.sent_at - {_PATIENCE}
+            AND answer.sent_at <= request.sent_at + {_PATIENCE}"""
+        pairs = requests.alias("request").join(answers.alias("answer"), F.expr(belong_together))
         return pairs.select(
             F.expr("request.orderid AS order_id"),
             F.expr("request.sent_at AS request_sent_at"),

@@ -28,7 +28,9 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert rows_of(graph.connected_components(edge_frame(spark, edges))) == expected
 
 
-def test_the_nearest_source_wins_and_ties_go_to_the_smaller(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_the_nearest_source_wins_and_ties_go_to_the_smaller(spark, monkeypatch, is_small):
+    monkeypatch.setattr(graph, "fits_broadcast", lambda _: is_small)
     edges = [*pairwise(["z", "1", "2", "3", "a"]), ("2", "4"), ("4", "5"), ("2", "5"), ("x", "y")]
     sources = frame(spark, "node string", [("z",), ("a",), ("a",), ("alone",)])
     reached = graph.nearest_sources(graph.both_directions(edge_frame(spark, edges)), sources)

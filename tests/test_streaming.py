@@ -1,22 +1,31 @@
 """Streaming jobs across restarts, repeated batches and late or disordered messages."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.schema import Stage
 from airtally.sources.archive import TABLE_SCHEMAS, read_provinces
+from airtally.sql import definition
 from airtally.streaming.facts import DeadLetters, FactStream
+from airtally.streaming.job import replay
 from airtally.streaming.lateness import (
     ClosingHourlyTotals,
     LateArrivals,
     stream_bounded_state_totals,
 )
 from airtally.streaming.offsets import OffsetAudit, ResumedTotals
-from airtally.streaming.orders import RequestMatcher, StuckOrders
+from airtally.streaming.orders import (
+    RequestMatcher,
+    StuckOrders,
+    stream_request_matching,
+    stream_stuck_orders,
+)
 from airtally.streaming.provinces import FailureAlerts, Leaderboard, SubscriberEstimates
 from airtally.streaming.report import LiveReport
-from airtally.streaming.sessions import SubscriberSessions
+from airtally.streaming.sessions import SubscriberSessions, stream_subscriber_sessions
 from airtally.streaming.totals import (
     BatchDeltas,
     RunningCounters,
@@ -24,7 +33,7 @@ from airtally.streaming.totals import (
     stream_batch_deltas,
 )
 from tests.builders import NOON, Feed, after, frame, line, message
-from tests.compare import expected_rows, rows_of
+from tests.compare import assert_same, expected_rows, rows_of, run_sql
 
 PLAIN_JOBS = [
     ClosingHourlyTotals,
@@ -84,6 +93,21 @@ def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, job_type)
     assert rows_of(feed.job.result()) == rows_of(in_one_batch.job.result()) != []
 
 
+@pytest.mark.parametrize(
+    ("make_job", "query"),
+    [
+        (partial(RequestMatcher, max_disorder="100 days"), stream_request_matching),
+        (StuckOrders, stream_stuck_orders),
+        (SubscriberSessions, stream_subscriber_sessions),
+    ],
+    ids=["matching", "stuck orders", "sessions"],
+)
+def test_the_order_of_arrival_does_not_matter(spark, awkward_data, make_job, query):
+    shuffled = F.expr("pmod(xxhash64(msg_offset), 5)")
+    result = replay(make_job(spark), awkward_data, lambda _: shuffled)
+    assert_same(result, run_sql(definition(query), awkward_data))
+
+
 def test_the_live_report_quarantines_saves_positions_and_copies_to_a_database(
     spark, provinces, feed_for, database
 ):
@@ -261,6 +285,19 @@ def test_either_side_of_a_pair_may_wait(spark, feed_for):
     ]
 
 
+def test_messages_that_can_no_longer_be_matched_leave_the_state(spark, feed_for):
+    job = RequestMatcher(spark, max_disorder="1 hour")
+    feed = feed_for(job)
+    feed.send(
+        *(step(Stage.REQUEST, "a", minutes) for minutes in (60, 300)),
+        *(step(Stage.NOTIFICATION, "b", minutes) for minutes in (60, 300)),
+    )
+    feed.put(message(None))
+    query = job.start(job.subscribe(feed.broker), interval_seconds=None)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+
+
 def test_the_life_of_a_stuck_order_alert(spark, feed_for):
     feed = feed_for(StuckOrders(spark))
     payments = [step(Stage.PAYMENT, order, 0) for order in ("early", "late", "overtaken")]
