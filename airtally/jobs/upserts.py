@@ -25,7 +25,7 @@ class LoadTarget(ABC):
 
     def apply(self, records: DataFrame, load_no: int) -> None:
         """Merge a load in. One that is in already is ignored; skipping one is an error."""
-        expected = self.table.changes.next_batch_id()
+        expected = self.table.next_batch_id()
         if load_no > expected:
             raise ValueError(f"Load {load_no} cannot be applied before load {expected}.")
         if load_no == expected:

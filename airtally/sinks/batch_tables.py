@@ -6,11 +6,13 @@ is repeated therefore replaces its own rows, and one that stops midway is never
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import count, filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.operators.totals import sums
 from airtally.storage import child_names, exists
 
 SNAPSHOT_INTERVAL = 32
@@ -41,6 +43,10 @@ class BatchTable:
         """The number after the last finished batch."""
         return next(filter(self.has, reversed(self._started())), -1) + 1
 
+    def first_missing(self, start: int) -> int:
+        """The first unfinished batch from ``start`` on, found without listing the older ones."""
+        return next(filterfalse(self.has, count(start)))
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of all finished batches, or of those among ``batch_ids``."""
         wanted = self._started() if batch_ids is None else batch_ids
@@ -101,13 +107,17 @@ class KeyedTable:
         )
         self.upsert(combined.where("is_touched"), batch_id)
 
+    def next_batch_id(self) -> int:
+        """The number after the last finished batch."""
+        return self.changes.first_missing(self.snapshots.next_batch_id())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as a given batch finds them."""
         return self.newest(self.versions(before))
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The last snapshot and all changes since, for readers that narrow them down first."""
-        end = self.changes.next_batch_id() if before is None else before
+        end = self.next_batch_id() if before is None else before
         due = range(end - end % self.snapshot_interval - 1, -1, -self.snapshot_interval)
         snapshot_id = next(filter(self.snapshots.has, due), -1)
         changes = self.changes.read(range(snapshot_id + 1, end))
@@ -126,3 +136,48 @@ class KeyedTable:
             .where("NOT newest.is_removed")
             .selectExpr(*(name if name in self.keys else f"newest.{name}" for name in self.columns))
         )
+
+
+class TotalsTable:
+    """Totals to which batches 0, 1, 2 and so on each append their own share.
+
+    Every column that is no key adds up. Every ``compact_interval`` batches the shares are folded
+    into one row per key, after which older folders are not read again and may be expired.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_interval: int = SNAPSHOT_INTERVAL,
+    ):
+        self.keys = list(keys)
+        self.compact_interval = compact_interval
+        self.deltas = BatchTable(spark, f"{path}/deltas", schema)
+        self.compacted = BatchTable(spark, f"{path}/compacted", schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's share."""
+        self.deltas.write(rows, batch_id)
+        if (batch_id + 1) % self.compact_interval == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the totals so far, filed under the last batch that they include."""
+        if pending := self._pending():
+            self.compacted.write(self._totals(pending), pending[-1])
+
+    def read(self) -> DataFrame:
+        """The totals of all finished batches."""
+        return self._totals(self._pending())
+
+    def _pending(self) -> range:
+        start = self.compacted.next_batch_id()
+        return range(start, self.deltas.first_missing(start))
+
+    def _totals(self, pending: range) -> DataFrame:
+        rows = self.compacted.read([pending.start - 1]).unionByName(self.deltas.read(pending))
+        measures = [name for name in self.deltas.schema.names if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums(*measures))

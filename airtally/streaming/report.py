@@ -12,10 +12,10 @@ from airtally.functions.fields import in_stage
 from airtally.operators.facts import with_measures
 from airtally.operators.messages import screen_messages
 from airtally.operators.provinces import province_lookup, with_province
-from airtally.operators.totals import MEASURES, measures, money_as_double, sums
+from airtally.operators.totals import MEASURES, measures, money_as_double
 from airtally.schema import ALL_VALUES, Stage
 from airtally.session import cached
-from airtally.sinks.batch_tables import BatchTable, KeyedTable
+from airtally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, Layout
 from airtally.sinks.jdbc import Database
@@ -43,9 +43,9 @@ _RESULT_COLUMNS = (
 class LiveReport(PerBatchJob):
     """Parses each batch once and feeds all five outputs from its hour and province totals.
 
-    The counters hold running totals. The province tables get each batch's own totals appended,
-    so their readers add rows up. Rejected messages go to ``quarantine``, and ``positions`` says
-    how far all outputs have got. ``redis`` and ``database`` receive copies for the dashboards.
+    The counters hold running totals, and the province tables get each batch's own totals appended.
+    Rejected messages go to ``quarantine``, and ``positions`` says how far all outputs have got.
+    ``redis`` and ``database`` receive copies for the dashboards.
     """
 
     def __init__(
@@ -61,7 +61,7 @@ class LiveReport(PerBatchJob):
         self.database = database
         self.counters = CounterTable(spark, f"{self.folder}/counters", redis)
         self.tables = {
-            layout: BatchTable(spark, f"{self.folder}/{layout.name}", layout.schema)
+            layout: TotalsTable(spark, f"{self.folder}/{layout.name}", layout.schema, layout.keys)
             for layout in NOTIFICATION_LAYOUTS
         }
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", DeadLetters.schema)
@@ -105,10 +105,9 @@ class LiveReport(PerBatchJob):
             *MEASURES,
         )
         tables = (
-            table.read()
-            .selectExpr(f"'{layout.name}' AS report", f"{layout.buckets[-1]} AS bucket", "*")
-            .groupBy("report", "bucket", "province")
-            .agg(*sums(*layout.measures))
+            table.read().selectExpr(
+                f"'{layout.name}' AS report", f"{layout.buckets[-1]} AS bucket", "*"
+            )
             for layout, table in self.tables.items()
         )
         listing = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables, counters)
@@ -116,7 +115,7 @@ class LiveReport(PerBatchJob):
 
     def _append(self, layout: Layout, hourly: DataFrame, batch_id: int) -> None:
         rows = layout.report(hourly)
-        self.tables[layout].write(rows, batch_id)
+        self.tables[layout].append(rows, batch_id)
         if self.database:
             label = f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder)}/{batch_id}"
             labelled = layout.project(rows).withColumn("batch_label", F.lit(label))

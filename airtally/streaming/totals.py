@@ -9,14 +9,13 @@ from airtally.operators.provinces import with_province
 from airtally.operators.totals import (
     MEASURES,
     MEASURES_SCHEMA,
-    VOLUME,
     VOLUME_SCHEMA,
     money_as_double,
     sums,
     totals,
 )
 from airtally.schema import Stage
-from airtally.sinks.batch_tables import SNAPSHOT_INTERVAL, BatchTable
+from airtally.sinks.batch_tables import TotalsTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
 from airtally.sources.archive import read_provinces
 from airtally.sources.replay import wave_by_offset
@@ -52,8 +51,8 @@ class RunningCounters(PerBatchJob):
 class BatchDeltas(PerBatchJob):
     """Appends each batch's own hour and province totals, which needs no streaming state.
 
-    Deltas carry their ``batch_id`` and the name of the ``run``. :meth:`compact` folds the new
-    ones into a table with one row per key; a running job does so by itself at intervals.
+    Deltas carry their ``batch_id`` and the name of the ``run``; ``delta_rows`` counts how many of
+    them a compacted row stands for.
     """
 
     def __init__(
@@ -66,34 +65,22 @@ class BatchDeltas(PerBatchJob):
         super().__init__(spark, folder)
         self.provinces = provinces
         self.run = run
-        schema = f"hour string, province string, {VOLUME_SCHEMA}, failed_orders bigint"
-        self.deltas = BatchTable(spark, f"{self.folder}/deltas", f"run string, {schema}")
-        self.compacted = BatchTable(
-            spark, f"{self.folder}/compacted", f"{schema}, delta_rows bigint"
+        schema = (
+            f"run string, hour string, province string, {VOLUME_SCHEMA}, "
+            "failed_orders bigint, delta_rows bigint"
         )
+        self.table = TotalsTable(spark, f"{self.folder}/table", schema, ["run", "hour", "province"])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         named = with_province(notification_facts(rows), self.provinces)
         return named.select("hour", "province", "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = totals(batch, "hour", "province").withColumn("run", F.lit(self.run))
-        self.deltas.write(deltas, batch_id)
-        if (batch_id + 1) % SNAPSHOT_INTERVAL == 0:
-            self.compact()
-
-    def compact(self) -> None:
-        """Add the new deltas to the last compaction, and file the sum under their last batch."""
-        done, due = self.compacted.next_batch_id(), self.deltas.next_batch_id()
-        if done < due:
-            new_deltas = self.deltas.read(range(done, due))
-            fresh = new_deltas.drop("run").withColumn("delta_rows", F.lit(1))
-            rows = self.compacted.read([done - 1]).unionByName(fresh).groupBy("hour", "province")
-            self.compacted.write(rows.agg(*sums(*VOLUME, "failed_orders", "delta_rows")), due - 1)
+        labels = {"run": F.lit(self.run), "delta_rows": F.lit(1)}
+        self.table.append(totals(batch, "hour", "province").withColumns(labels), batch_id)
 
     def result(self) -> DataFrame:
-        """The table as of the last compaction."""
-        return money_as_double(self.compacted.read_last())
+        return money_as_double(self.table.read().drop("run"))
 
 
 class UniqueDailyTotals(UpsertJob):
@@ -130,7 +117,7 @@ def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`BatchDeltas`, in offset order, and compact them."""
     job = BatchDeltas(spark, read_provinces(spark, data_dir), run="replay")
     replay(job, data_dir, wave_by_offset)
-    job.compact()
+    job.table.compact()
     return job.result()
 
 

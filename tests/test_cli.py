@@ -29,7 +29,7 @@ def test_batch_report(run, written):
 def test_publish_then_stream_report(run, written):
     run("publish --logs {}/logs --folder {}/broker")
     run("stream-report --folder {}/broker --provinces {}/provinces.txt --output {}/out --drain")
-    assert written("orders") == [("20240301", "North", 1, 1, 0)]
+    assert written("orders/deltas") == [("20240301", "North", 1, 1, 0)]
 
 
 def test_load_files(run, written):

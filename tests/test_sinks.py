@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airtally.sinks.batch_tables import BatchTable, KeyedTable
+from airtally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
 from airtally.sinks.counters import CounterTable, RedisCounters
 from airtally.sinks.tables import side_by_side, write_days
 from tests.builders import frame
@@ -20,6 +20,10 @@ TOTALS = (
 )
 
 
+def folders_read(table):
+    return {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+
+
 def test_a_repeated_batch_replaces_its_own_rows(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch_id, rows in [(0, [("a", 1)]), (1, [("a", 2), ("b", 2)]), (1, [("a", 3)])]:
@@ -49,8 +53,7 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert rows_of(table.read()) == sorted(expected.items())
         assert rows_of(table.read(before=batch_id)) == before
-    folders = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {("snapshots", "batch_id=5"), ("changes", "batch_id=6")}
+    assert folders_read(table) == {"snapshots/batch_id=5", "changes/batch_id=6"}
 
 
 def test_merging_twice_adds_once_and_writes_only_touched_keys(spark, tmp_path):
@@ -61,6 +64,14 @@ def test_merging_twice_adds_once_and_writes_only_touched_keys(spark, tmp_path):
     assert rows_of(table.changes.read([1]).select("key")) == [("a",)]
 
 
+def test_appended_totals_are_compacted_as_they_go(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"], compact_interval=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        table.append(frame(spark, SCHEMA, [("a", 10**batch_id)]), batch_id)
+    assert rows_of(table.read()) == [("a", 11111)]
+    assert folders_read(table) == {"compacted/batch_id=3", "deltas/batch_id=4"}
+
+
 def test_writing_days_leaves_other_days_alone(spark, tmp_path):
     schema = "day string, value bigint"
     write_days(frame(spark, schema, [("20240301", 1), ("20240302", 2)]), str(tmp_path))

@@ -189,10 +189,10 @@ def test_compacting_in_between_changes_no_total(spark, provinces, feed_for):
     feed = feed_for(BatchDeltas(spark, provinces))
     feed.put(notice())
     crash_after_writing(feed)
-    feed.job.compact()
+    feed.job.table.compact()
     feed.send(notice())
-    feed.job.compact()
-    feed.job.compact()
+    feed.job.table.compact()
+    feed.job.table.compact()
     assert rows_of(feed.job.result()) == [("2024030112", "North", 2, 2, 2000.0, 0, 2)]
 
 
