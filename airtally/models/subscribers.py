@@ -80,9 +80,9 @@ def subscriber_return_model(
     cells = outcome_cells(_habits(activity, today - timedelta(days), days), HABITS, "came_back")
     assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
     estimator = LogisticRegression(weightCol="weight", regParam=0.05, tol=1e-4)
-    model = fit_and_reload(estimator, assembler.transform(cells), output)
+    model = fit_and_reload(assembler, estimator, cells, output)
 
-    scored = model.transform(assembler.transform(_habits(activity, today, days)))
+    scored = model.transform(_habits(activity, today, days))
     chance = positive_probability().alias("return_chance")
     rows = scored.select("phoneno", "past_topups", "came_back", chance)
     chances = write_table(rows, f"{output}/scores")

@@ -120,5 +120,4 @@ def _fit_and_score(
     estimator.setParams(
         weightCol="weight", regParam=SHRINKAGE / examples, standardization=False, tol=1e-4
     )
-    model = fit_and_reload(estimator, hasher.transform(cells), output)
-    return model.transform(hasher.transform(future))
+    return fit_and_reload(hasher, estimator, cells, output).transform(future)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from airtally.sinks.tables import write_table
 SCORE_DECIMALS = 4
 
 
-def fit_and_reload(estimator: Estimator, examples: DataFrame, output: str) -> Model:
-    """Fit a model, save it under ``model``, and return the copy that later runs would load."""
+def fit_and_reload(
+    encoder: Transformer, estimator: Estimator, examples: DataFrame, output: str
+) -> PipelineModel:
+    """Fit a model, save it with its encoder as ``model``, and return the copy loaded from there."""
     with cached(examples):
-        model = estimator.fit(examples)
+        model = Pipeline(stages=[encoder, estimator]).fit(examples)
     model.write().overwrite().save(f"{output}/model")
-    return type(model).load(f"{output}/model")
+    return PipelineModel.load(f"{output}/model")
 
 
 def outcome_cells(examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:

@@ -11,7 +11,7 @@ from airtally.sources.brokers import Broker, topic_partition
 from airtally.sources.replay import wave_by_offset
 from airtally.streaming.job import PerBatchJob, replay
 
-# A group stores one offset per partition; a broker cannot have more partitions than this.
+# A subscription carries one offset per partition, so its size is checked against this bound.
 MAX_PARTITIONS = 100_000
 
 
@@ -74,17 +74,17 @@ class ResumedTotals(PerBatchJob):
         self.totals = KeyedTable(
             spark, f"{self.folder}/totals", f"hour string, {MEASURES_SCHEMA}", ["hour"]
         )
-        entry = ["group_name", "topic_partition"]
-        self.store = KeyedTable(
-            spark, f"{self.folder}/offsets", TABLE_SCHEMAS["stored_offsets"], entry
-        )
-        if not self.store.changes.has(0):
+        schema, entry = TABLE_SCHEMAS["stored_offsets"], ["group_name", "topic_partition"]
+        self.store = KeyedTable(spark, f"{self.folder}/offsets", schema, entry)
+        self.start_offsets = BatchTable(spark, f"{self.folder}/start_offsets", schema)
+        if not self.start_offsets.has(0):
             self.store.upsert(stored_offsets, 0)
+            self.start_offsets.write(stored_offsets.where(F.col("group_name") == group), 0)
 
     def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
         """The messages from the group's stored offsets on."""
-        stored = self.store.changes.read([0]).where(F.col("group_name") == self.group)
-        positions = dict(stored.select("topic_partition", "next_offset").take(MAX_PARTITIONS + 1))
+        stored = self.start_offsets.read().select("topic_partition", "next_offset")
+        positions = dict(stored.take(MAX_PARTITIONS + 1))
         if len(positions) > MAX_PARTITIONS:
             raise ValueError(f"Group {self.group!r} has more than {MAX_PARTITIONS} stored offsets.")
         return broker.subscribe(self.spark, batch_cap, positions)
