@@ -1,8 +1,8 @@
-"""Iterative algorithms over an edge table with the text columns ``src`` and ``dst``.
+"""Iterative algorithms over an edge table with the columns ``src`` and ``dst``.
 
 Every intermediate result is a written table. That cuts the lineage, survives lost executors,
 and leaves each join with two plain inputs, so that Spark broadcasts a side whose files are small
-and otherwise splits a hub's partition with its adaptive skew join.
+and otherwise splits a hub's partition with its adaptive skew join. Only the result's table is kept.
 """
 
 from functools import reduce
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtally.operators.sizing import fits_broadcast
 from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable
-from airtally.workspace import materialize, new_folder
+from airtally.workspace import materialize, new_folder, scratch_folder
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -30,29 +30,32 @@ def without_hubs(links: DataFrame, max_degree: int) -> DataFrame:
     return links
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, result_folder: str | None = None) -> DataFrame:
     """Give every ``node`` its ``component`` (the smallest member) and the ``component_size``.
 
     Each pass merges the nodes that see the same best-ranked node within two links, under a fresh
     pseudo-random ranking (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via
     Local Contractions"). The graph shrinks geometrically, so a chain of n links needs about
-    log n passes.
+    log n passes. The result is written below ``result_folder``, by default the shared folder.
     """
-    merges = []
-    edges = _simplified(edges)
-    while not merges or not edges.isEmpty():
-        merge = _leaders_within_two_links(edges, seed=len(merges))
-        merges.append(merge)
-        renamed = edges.join(merge.toDF("src", "src_leader"), "src").join(
-            merge.toDF("dst", "dst_leader"), "dst"
+    with scratch_folder(edges.sparkSession) as scratch:
+        merges = []
+        edges = _simplified(edges, scratch)
+        while not merges or not edges.isEmpty():
+            merge = _leaders_within_two_links(edges, len(merges), scratch)
+            merges.append(merge)
+            renamed = edges.join(merge.toDF("src", "src_leader"), "src").join(
+                merge.toDF("dst", "dst_leader"), "dst"
+            )
+            contracted = renamed.selectExpr("src_leader AS src", "dst_leader AS dst")
+            edges = _simplified(contracted, scratch)
+
+        members = materialize(reduce(_follow_leaders, reversed(merges)), "members", scratch)
+        components = members.groupBy("leader").agg(
+            F.min("node").alias("component"), F.count("*").alias("component_size")
         )
-        edges = _simplified(renamed.selectExpr("src_leader AS src", "dst_leader AS dst"))
-
-    members = materialize(reduce(_follow_leaders, reversed(merges)), "members")
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return members.join(materialize(components, "components"), "leader").drop("leader")
+        named = members.join(materialize(components, "sizes", scratch), "leader").drop("leader")
+        return materialize(named, "components", result_folder)
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -84,22 +87,27 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     sum of flows, where flow k is what is left of one unit per node after k moves. A flow only
     covers the ends of k-link paths, so the joins shrink instead of touching every node each time.
     """
-    edges = materialize(edges.distinct(), "edges")
+    with scratch_folder(edges.sparkSession) as scratch:
+        return materialize(_ranked_nodes(edges, iterations, damping, scratch), "ranks")
+
+
+def _ranked_nodes(edges: DataFrame, iterations: int, damping: float, scratch: str) -> DataFrame:
+    edges = materialize(edges.distinct(), "edges", scratch)
     ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaves, enters)")
     degrees = ends.groupBy("node").agg(
         F.expr("sum(leaves) AS out_degree"), F.expr("sum(enters) AS in_degree")
     )
-    nodes = materialize(degrees, "nodes")
+    nodes = materialize(degrees, "nodes", scratch)
     shares = edges.join(nodes, F.expr("src = node")).selectExpr(
         "src", "dst", f"{damping}D / out_degree AS share", "in_degree > 0 AS is_fed"
     )
-    edges = materialize(shares, "shares")
+    edges = materialize(shares, "shares", scratch)
 
     flows = [nodes.selectExpr("node", "1D AS flow")]
     carried = edges.withColumn("flow", F.lit(1.0))
     for _ in range(iterations):
         arrived = carried.groupBy(F.expr("dst AS node")).agg(F.expr("sum(flow * share) AS flow"))
-        flows.append(materialize(arrived, "flow"))
+        flows.append(materialize(arrived, "flow", scratch))
         carried = edges.where("is_fed").join(flows[-1], F.expr("src = node"))
     all_flows = reduce(
         DataFrame.unionByName, (flow.withColumn("moves", F.lit(k)) for k, flow in enumerate(flows))
@@ -138,18 +146,18 @@ def _flow_weights(flow_totals: dict[int, float], iterations: int) -> list[float]
     return bases
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame, scratch: str) -> DataFrame:
     """Write the edges without loops, repeats and direction."""
     pairs = edges.where("src <> dst").selectExpr(
         "least(src, dst) AS src", "greatest(src, dst) AS dst"
     )
-    return materialize(pairs.distinct(), "edges")
+    return materialize(pairs.distinct(), "edges", scratch)
 
 
-def _leaders_within_two_links(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders_within_two_links(edges: DataFrame, seed: int, scratch: str) -> DataFrame:
     def elect(candidates: DataFrame) -> DataFrame:
         best = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
-        return materialize(candidates.groupBy("node").agg(best), "leaders")
+        return materialize(candidates.groupBy("node").agg(best), "leaders", scratch)
 
     links = both_directions(edges)
     near = elect(links.selectExpr("src AS node", "explode(array(src, dst)) AS leader"))

@@ -26,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that no other run uses, below ``parent`` or else below the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,13 +43,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     The result has no lineage, outlives any executor, and has a measured size from which Spark
-    decides whether a join may broadcast it.
+    decides whether a join may broadcast it. A table that no result will read belongs in a
+    :func:`scratch_folder`, and goes with it.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
+    path = new_folder(spark, label, scratch)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
