@@ -26,5 +26,5 @@ def with_vocabulary(statement: str) -> str:
 
 
 def _statement(query: Callable) -> Traversable:
-    package = query.__module__.rpartition(".")[0]
+    package = query.__module__.rpartition(".")[0] or __package__
     return files(package) / "sql" / f"{query.__name__}.sql"

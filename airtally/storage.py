@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small new file, and return its full address."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
     file_system, old = locate(spark, source)
