@@ -5,15 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.times import day_number
 from airtally.models.training import report_errors
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
 from airtally.sources.archive import read_province_facts
 from airtally.workspace import materialize, new_folder
 
-HISTORY_DAYS = 28
-
 
 def hourly_volume_forecast(
     spark: SparkSession,
@@ -25,7 +22,7 @@ def hourly_volume_forecast(
     """Forecast each province's hourly requests from ``forecast_from`` on, beside the actual ones.
 
     The forecast is the network's median volume at that hour of the day times the province's mean
-    daily share, both over the last four weeks of history. Pooling the daily rhythm keeps small
+    daily share, both over every day that has records. Pooling the daily rhythm keeps small
     provinces from being forecast from noise, and the median ignores a one-off surge.
     """
     output = output or new_folder(spark, "forecast")
@@ -46,12 +43,9 @@ def hourly_volume_forecast(
 
 def _forecast(history: DataFrame, hours: list[str]) -> DataFrame:
     """``forecast_orders`` for each of the hours and each province that the history knows."""
-    last_day = history.agg(F.max(day_number("day"))).scalar()
-    aged = history.withColumn("is_recent", day_number("day") > last_day - HISTORY_DAYS)
-    recent = aged.where("is_recent")
-    days = recent.agg(F.count_distinct("day")).scalar()
+    days = history.agg(F.count_distinct("day")).scalar()
 
-    network = recent.groupBy("hour").agg(F.expr("sum(orders) AS orders"))
+    network = history.groupBy("hour").agg(F.expr("sum(orders) AS orders"))
     with_idle_days = F.expr("explode(concat(volumes, array_repeat(0L, int(days - size(volumes)))))")
     rhythm = (
         network.groupBy(F.expr("right(hour, 2) AS hour_of_day"))
@@ -61,9 +55,9 @@ def _forecast(history: DataFrame, hours: list[str]) -> DataFrame:
         .groupBy("hour_of_day")
         .agg(F.median("orders").alias("usual_orders"))
     )
-    daily_share = F.expr("IF(is_recent, orders / sum(orders) OVER (PARTITION BY day), 0)")
+    daily_share = F.expr("orders / sum(orders) OVER (PARTITION BY day)")
     return (
-        aged.withColumn("share", daily_share / days)
+        history.withColumn("share", daily_share / days)
         .groupBy("province")
         .agg(F.expr("sum(share) AS share"))
         .withColumn("hour", F.explode(F.lit(hours)))

@@ -119,6 +119,12 @@ def test_the_forecast_repeats_the_rhythm_but_not_a_surge(spark, data_folder):
     ]
 
 
+def test_old_history_counts_in_the_forecast(spark, data_folder):
+    old = [record(Stage.REQUEST, after(days=-day), provincecode="020") for day in (40, 41, 42)]
+    rows = rows_of(hourly_volume_forecast(spark, data_folder([*old, record(Stage.REQUEST)])))
+    assert [row[1::2] for row in rows if row[0] == "2024030712"] == [("North", 0.25), ("南方", 0.75)]
+
+
 def test_fewer_kinds_of_subscriber_than_segments(spark, data_folder):
     fees = {"a": "10", "b": "10", "c": "500"}
     data = data_folder([record(phoneno=phone, chargefee=fee) for phone, fee in fees.items()])
