@@ -1,5 +1,6 @@
 """Strict decoding of JSON log lines into record columns."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,24 +16,41 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 _LIST_KEY = "airtally_line"
-_END_KEY = "airtally_end_of_line"
-_FEE_KEYS = ("chargefee", "shouldfee")
+# No line can imitate a marker that it cannot know.
+_END_KEY = f"end_{secrets.token_hex(8)}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _UNQUOTED_VALUE = r':[^"]'
+_INEXACT_NUMBER = r":\s*+(?:-|\d++[.eE])"
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 
 
 def decode(lines: DataFrame, text: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Add ``is_readable`` and the wanted record columns, parsing each line once.
 
     A line is readable if it is exactly one JSON object. The columns of other lines are null.
+
+    The parser passes fractional numbers through a double, which turns ``12345678.5`` into
+    ``1.23456785E7``. Only lines that may hold one are parsed again, with their numbers in quotes.
     """
     keys = [_JSON_KEYS[column] for column in columns]
     record_type = f"struct<{', '.join(f'{key}: string' for key in [*keys, _END_KEY])}>"
-    values = [_fee_as_written(text, key) if key in _FEE_KEYS else f"object.{key}" for key in keys]
-    return _with_object(lines, text, record_type).selectExpr(
-        "* EXCEPT (object)",
-        "object IS NOT NULL AS is_readable",
-        *(f"{value} AS {column}" for value, column in zip(values, columns)),
+    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    fields = ", ".join(
+        f"'{key}', IF(left(exact.{key}, 1) IN ('[', '{{'), object.{key}, exact.{key})"
+        for key in [*keys, _END_KEY]
+    )
+    as_written = f"""transform(
+        array(from_json({quoted}, '{record_type}')), exact -> named_struct({fields}))"""
+    is_inexact = f"object IS NOT NULL AND {text} RLIKE r'{_INEXACT_NUMBER}'"
+    record = f"explode_outer(IF({is_inexact}, {as_written}, array(object)))"
+    return (
+        _with_object(lines, text, record_type)
+        .withColumn("record", F.expr(record))
+        .selectExpr(
+            "* EXCEPT (object, record)",
+            "record IS NOT NULL AS is_readable",
+            *(f"record.{key} AS {column}" for key, column in zip(keys, columns)),
+        )
     )
 
 
@@ -96,14 +114,3 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
         .selectExpr("* EXCEPT (envelope)", "inline(array(envelope)) AS (items, broken)")
         .selectExpr("* EXCEPT (items, broken)", f"IF({is_alone}, get(items, 0), NULL) AS object")
     )
-
-
-def _fee_as_written(text: str, key: str) -> str:
-    """SQL for a fee that keeps the line's own digits when it is a fractional JSON number.
-
-    The parser passes those through a double, which turns ``12345678.5`` into ``1.23456785E7``.
-    """
-    parsed = f"object.{key}"
-    written = rf"""regexp_extract({text}, r'"{key}"\s*:\s*([-+.\deE]+)')"""
-    is_same_number = f"try_cast({written} AS double) = try_cast({parsed} AS double)"
-    return f"IF(contains(ifnull({parsed}, ''), '.') AND {is_same_number}, {written}, {parsed})"

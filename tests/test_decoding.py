@@ -3,7 +3,7 @@
 import json
 
 from airtally.operators.decoding import decode, decode_stages, with_json_shape
-from airtally.schema import Stage
+from airtally.schema import LOG_FIELDS, Stage
 from tests.builders import frame, line
 from tests.compare import rows_of
 
@@ -41,6 +41,14 @@ ODD_LINES = [
     '{"chargefee" : 1e3}',
     '{"chargefee":1234567890123456.78}',
     '{"chargefee":"10.5","x":{"chargefee":99.50}}',
+    '{"chargefee":"10.5","x":{"chargefee":10.500}}',
+    '{"x":{"chargefee":1},"chargefee":12345678.5}',
+    '{"chargefee":1,"chargefee":12345678.5}',
+    '{"orderId":12345678.5,"chargefee":-0}',
+    '{"orderId":true,"chargefee":1E+999}',
+    '{"orderId":"say \\"x\\":1.50 \\\\","x":[false,null,-1.0e-2],"chargefee":0.10}',
+    '{"orderId":"' + 50_000 * '\\"' + '","chargefee":1.50}',
+    '{"orderId":"a"},{"airtally_end_of_line":""}]} junk',
 ]
 
 
@@ -69,6 +77,15 @@ def test_lines_decode_like_python_decodes_them(spark):
     assert {row[0]: row[1:] for row in decoded} == {text: python_record(text) for text in lines}
 
 
+def test_every_field_keeps_a_number_as_it_was_written(spark):
+    numbers = [f"{place}2345678.50" for place in range(1, len(LOG_FIELDS) + 1)]
+    text = ",".join(f'"{key}": {number}' for key, number in zip(LOG_FIELDS, numbers))
+    nested = '{"orderId":{"a":[1,2.5]},"chargefee":2.50}'
+    assert rows_of(decode(texts(spark, [f"{{{text}}}"]), "text"))[0][2:] == tuple(numbers)
+    decoded = decode(texts(spark, [nested]), "text", ["orderid", "chargefee"])
+    assert rows_of(decoded) == [(nested, True, '{"a":[1,2.5]}', "2.50")]
+
+
 def test_skipping_other_stages_loses_no_record(spark):
     notifications = [
         line(),
