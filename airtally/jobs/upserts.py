@@ -14,7 +14,7 @@ from airtally.schema import Stage
 from airtally.sinks.batch_tables import KeyedTable
 from airtally.sources.archive import read_provinces, read_records
 from airtally.sources.replay import periods
-from airtally.workspace import new_folder
+from airtally.workspace import materialize, new_folder, scratch_folder
 
 
 class LoadTarget(ABC):
@@ -81,11 +81,12 @@ class OrderStatus(LoadTarget):
             .groupBy("order_id")
             .agg(F.expr("max(struct(stage_no, logged_at, record_id, is_success)) AS status"))
         )
-        current = self.table.read(before=load_no).withColumnRenamed("status", "current")
-        advanced = furthest.join(current, "order_id", "left").where(
-            "current IS NULL OR status > current"
-        )
-        self.table.upsert(advanced, load_no)
+        with scratch_folder(records.sparkSession) as scratch:
+            loaded = materialize(furthest, "load", scratch)
+            versions = self.table.versions(before=load_no).join(loaded, "order_id", "left_semi")
+            current = self.table.newest(versions).withColumnRenamed("status", "current")
+            compared = loaded.join(current, "order_id", "left")
+            self.table.upsert(compared.where("current IS NULL OR status > current"), load_no)
 
 
 def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,21 @@ is repeated therefore replaces its own rows, and one that stops midway is never
 """
 
 import re
-from collections.abc import Iterable, Sequence
-from itertools import count, filterfalse
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, count, filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.times import DAY_MS, time_slot
 from airtally.operators.totals import sums
-from airtally.storage import child_names, exists
+from airtally.storage import child_names, exists, make_folder, size_of
 
 SNAPSHOT_INTERVAL = 32
 _BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
+_FIRST_BATCH = "_first_batch_"
 
 
 class BatchTable:
@@ -33,11 +36,11 @@ class BatchTable:
         """Store the table's columns of the rows as the batch's content."""
         writer = rows.to(self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.folders_by).parquet(self._folder(batch_id))
+        writer.partitionBy(*self.folders_by).parquet(self.folder(batch_id))
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been written to its end."""
-        return exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
 
     def next_batch_id(self) -> int:
         """The number after the last finished batch."""
@@ -47,10 +50,18 @@ class BatchTable:
         """The first unfinished batch from ``start`` on, found without listing the older ones."""
         return next(filterfalse(self.has, count(start)))
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those among ``batch_ids``."""
+    def read(
+        self, batch_ids: Iterable[int] | None = None, only: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """The rows of all finished batches, or of those among ``batch_ids``.
+
+        ``only`` picks subfolders by their name; the files of the others are not even listed.
+        """
         wanted = self._started() if batch_ids is None else batch_ids
-        folders = [self._folder(batch_id) for batch_id in wanted if self.has(batch_id)]
+        folders = [self.folder(batch_id) for batch_id in wanted if self.has(batch_id)]
+        if only:
+            inside = ((at, name) for at in folders for name in child_names(self.spark, at))
+            folders = [f"{at}/{name}" for at, name in inside if "=" in name and only(name)]
         if not folders:
             no_row = F.lit(None).cast(self._labelled_schema).alias("row")
             return self.spark.range(0).select(no_row).select("row.*").limit(0)
@@ -61,20 +72,33 @@ class BatchTable:
         """The last finished batch alone, for tables whose batches supersede one another."""
         return self.read([self.next_batch_id() - 1]).drop("batch_id")
 
+    def folder(self, batch_id: int) -> str:
+        """Where a batch's files lie."""
+        return f"{self.path}/batch_id={batch_id}"
+
     def _started(self) -> list[int]:
         folders = map(_BATCH_FOLDER.fullmatch, child_names(self.spark, self.path))
         return sorted(int(folder[1]) for folder in folders if folder)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+
+class _Segment(NamedTuple):
+    """The folder of ``table`` that holds the changes of a range of batches."""
+
+    table: BatchTable
+    first: int
+    last: int
 
 
 class KeyedTable:
     """A table with one row per key, changed by batches numbered 0, 1, 2 and so on.
 
     A batch writes only the rows it changes, and readers keep each key's newest version. Every
-    ``snapshot_interval`` batches the current rows are written out together, after which older
-    folders are not read again and may be expired.
+    ``snapshot_interval`` batches the recent folders are merged into one, after which they are not
+    read again and may be expired. An older folder joins in only once as many bytes have been
+    written after it, so the rewrites of a row and the folders to read both grow as a logarithm.
+
+    With ``dated_by``, rows lie in a subfolder per day of that timestamp, which must never move
+    back for a key.
     """
 
     def __init__(
@@ -84,19 +108,24 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_interval: int = SNAPSHOT_INTERVAL,
+        dated_by: str | None = None,
     ):
+        self.spark = spark
         self.keys = list(keys)
         self.snapshot_interval = snapshot_interval
-        self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, is_removed boolean")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.columns = self.snapshots.schema.names
+        self.dated_by = dated_by
+        self.columns = StructType.fromDDL(schema).names
+        stored = f"{schema}, is_removed boolean" + (", day_no bigint" if dated_by else "")
+        folders_by = ["day_no"] if dated_by else []
+        self.changes = BatchTable(spark, f"{path}/changes", stored, folders_by)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", stored, folders_by)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
         """Insert or replace rows, at most one per key; those that meet ``remove_if`` delete it."""
         is_removed = F.lit(False) if remove_if is None else remove_if
-        self.changes.write(rows.withColumn("is_removed", is_removed), batch_id)
-        if (batch_id + 1) % self.snapshot_interval == 0 and not self.snapshots.has(batch_id):
-            self.snapshots.write(self.read(before=batch_id + 1), batch_id)
+        self.changes.write(self._dated(rows.withColumn("is_removed", is_removed)), batch_id)
+        if (batch_id + 1) % self.snapshot_interval == 0 and not self._snapshot_at(batch_id):
+            self._compact(batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, *aggregates: Column) -> None:
         """Upsert rows after combining them with what earlier batches left under their keys."""
@@ -115,27 +144,67 @@ class KeyedTable:
         """The current rows, or the rows as a given batch finds them."""
         return self.newest(self.versions(before))
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The last snapshot and all changes since, for readers that narrow them down first."""
-        end = self.next_batch_id() if before is None else before
-        due = range(end - end % self.snapshot_interval - 1, -1, -self.snapshot_interval)
-        snapshot_id = next(filter(self.snapshots.has, due), -1)
-        changes = self.changes.read(range(snapshot_id + 1, end))
-        if snapshot_id < 0:
-            return changes
-        snapshot = self.snapshots.read([snapshot_id]).withColumn("is_removed", F.lit(False))
-        return changes.unionByName(snapshot)
+    def versions(self, before: int | None = None, since_ms: int | None = None) -> DataFrame:
+        """All stored versions of the rows, for readers that narrow them down first.
+
+        A dated table can leave out the rows before an instant, without opening their days.
+        """
+        segments = self._segments(self.next_batch_id() if before is None else before)
+        if since_ms is None:
+            return self._read(segments)
+        first_day = since_ms // DAY_MS
+        recent = self._read(segments, lambda name: int(name.removeprefix("day_no=")) >= first_day)
+        return recent.where(F.col(self.dated_by) >= F.timestamp_millis(F.lit(since_ms)))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """Reduce :meth:`versions` to one row per key that still exists."""
+        return self._last_changes(versions).where("NOT is_removed").selectExpr(*self.columns)
+
+    def _last_changes(self, versions: DataFrame) -> DataFrame:
         values = [column for column in self.columns if column not in self.keys]
         newest = F.expr(f"max_by(struct({', '.join([*values, 'is_removed'])}), batch_id) AS newest")
-        return (
-            versions.groupBy(*self.keys)
-            .agg(newest)
-            .where("NOT newest.is_removed")
-            .selectExpr(*(name if name in self.keys else f"newest.{name}" for name in self.columns))
-        )
+        return versions.groupBy(*self.keys).agg(newest).selectExpr(*self.keys, "newest.*")
+
+    def _compact(self, batch_id: int) -> None:
+        segments = self._segments(batch_id + 1)
+        sizes = [size_of(self.spark, part.table.folder(part.last)) for part in segments]
+        newer = accumulate(sizes, initial=0)
+        outweighed = [n for n, (size, total) in enumerate(zip(sizes, newer)) if size <= total]
+        if not outweighed:
+            return
+        merged = segments[: outweighed[-1] + 1]
+        rows, first = self._last_changes(self._read(merged)), merged[-1].first
+        # A removal must go on hiding its key for as long as an older folder may hold it.
+        rows = rows if first else rows.where("NOT is_removed")
+        self.snapshots.write(self._dated(rows), batch_id)
+        make_folder(self.spark, f"{self.snapshots.folder(batch_id)}/{_FIRST_BATCH}{first}")
+
+    def _snapshot_at(self, batch_id: int) -> _Segment | None:
+        """The snapshot that ends with a batch. It counts once it says where it begins."""
+        if (batch_id + 1) % self.snapshot_interval == 0:
+            for name in child_names(self.spark, self.snapshots.folder(batch_id)):
+                if name.startswith(_FIRST_BATCH):
+                    return _Segment(self.snapshots, int(name.removeprefix(_FIRST_BATCH)), batch_id)
+        return None
+
+    def _segments(self, end: int) -> list[_Segment]:
+        """The folders that together cover all batches before ``end``, newest first."""
+        segments = []
+        while end > 0:
+            segments.append(self._snapshot_at(end - 1) or _Segment(self.changes, end - 1, end - 1))
+            end = segments[-1].first
+        return segments
+
+    def _read(self, parts: list[_Segment], only: Callable[[str], bool] | None = None) -> DataFrame:
+        rows = self.changes.read([part.last for part in parts if part.table is self.changes], only)
+        merged = [part.last for part in parts if part.table is self.snapshots]
+        return rows.unionByName(self.snapshots.read(merged, only)) if merged else rows
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        if not self.dated_by:
+            return rows
+        days = rows.withColumn("day_no", time_slot(self.dated_by, DAY_MS))
+        return days.hint("rebalance", "day_no").sortWithinPartitions("day_no", self.dated_by)
 
 
 class TotalsTable:
@@ -169,9 +238,9 @@ class TotalsTable:
         if pending := self._pending():
             self.compacted.write(self._totals(pending), pending[-1])
 
-    def read(self) -> DataFrame:
-        """The totals of all finished batches."""
-        return self._totals(self._pending())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals of all finished batches, or of the first few."""
+        return self._totals(self._pending() if before is None else range(before))
 
     def _pending(self) -> range:
         start = self.compacted.next_batch_id()

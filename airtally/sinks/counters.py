@@ -98,15 +98,16 @@ class CounterTable:
         self.table.merge(_stamped(counter_fields(deltas)), batch_id, *sums("field_value"), *renewed)
         self._copy_to_redis(batch_id)
 
-    def read(self, now: Column | None = None) -> DataFrame:
+    def read(self, now: Column | None = None, before: int | None = None) -> DataFrame:
         """The fields that have not expired by ``now``, which defaults to the present."""
         expires_at = F.expr("timestampadd(SECOND, ttl_seconds, written_at)")
         is_live = expires_at >= (F.current_timestamp() if now is None else now)
-        return self.table.read().where(is_live).drop("written_at")
+        return self.table.read(before).where(is_live).drop("written_at")
 
-    def read_totals(self) -> DataFrame:
+    def read_totals(self, before: int | None = None) -> DataFrame:
         """The live counters with one row per ``counter_key`` and one column per measure."""
-        return self.read().groupBy("counter_key").agg(*map(_field_as_measure, COUNTER_FIELDS))
+        fields = self.read(before=before)
+        return fields.groupBy("counter_key").agg(*map(_field_as_measure, COUNTER_FIELDS))
 
     def _copy_to_redis(self, batch_id: int) -> None:
         if self.redis:

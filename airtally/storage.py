@@ -26,6 +26,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path in its absolute form, with its file system's scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
     file_system, old = locate(spark, source)
@@ -48,6 +54,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses of the files and folders that a pattern matches."""
+    file_system, location = locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a pattern matches anything, without fetching what."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def set_modified(spark: SparkSession, folder: str, epoch_ms: int) -> None:
+    """Set the time of last change of the files in a folder."""
+    file_system, location = locate(spark, folder)
+    for child in file_system.listStatus(location):
+        file_system.setTimes(child.getPath(), epoch_ms, -1)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

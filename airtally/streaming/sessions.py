@@ -25,7 +25,8 @@ class SubscriberSessions(PerBatchJob):
         super().__init__(spark, folder)
         self.gap_ms = gap_minutes * MINUTE_MS
         schema = f"phoneno string, session_start timestamp, session_end timestamp, {VOLUME_SCHEMA}"
-        self.table = KeyedTable(spark, f"{self.folder}/table", schema, ["phoneno", "session_start"])
+        keys = ["phoneno", "session_start"]
+        self.table = KeyedTable(spark, f"{self.folder}/table", schema, keys, dated_by="session_end")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         facts = notification_facts(rows, "phoneno").where(is_filled("phoneno"))
@@ -45,11 +46,12 @@ class SubscriberSessions(PerBatchJob):
         """The stored sessions of the batch's subscribers that end late enough to be continued.
 
         A session's end never moves back, so the filter is safe before old versions are resolved,
-        where it lets the scan skip old files.
+        and the days that the batch cannot reach are not opened.
         """
-        earliest_ms = new.agg(F.unix_millis(F.min("first_at"))).first()[0] or 0
-        horizon = F.timestamp_millis(F.lit(earliest_ms - self.gap_ms))
-        versions = self.table.versions(before=batch_id).where(F.col("session_end") >= horizon)
+        earliest_ms = new.agg(F.unix_millis(F.min("first_at"))).first()[0]
+        if earliest_ms is None:
+            return new
+        versions = self.table.versions(batch_id, since_ms=earliest_ms - self.gap_ms)
         stored = self.table.newest(versions.join(new, "phoneno", "left_semi"))
         return stored.withColumn("is_new", F.lit(False))
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import UTC
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
 from airtally.sinks.counters import CounterTable, RedisCounters
 from airtally.sinks.tables import side_by_side, write_days
-from tests.builders import frame
+from tests.builders import NOON, after, frame
 from tests.compare import rows_of
 
 SCHEMA = "key string, value bigint"
@@ -56,6 +57,30 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     assert folders_read(table) == {"snapshots/batch_id=5", "changes/batch_id=6"}
 
 
+def test_small_batches_never_rewrite_a_large_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_interval=16)
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    for batch_id in range(1, 34):
+        change = spark.range(0, 1, 1, 1).selectExpr(f"'{batch_id}' AS key", "-1L AS value")
+        table.upsert(change, batch_id, remove_if=F.lit(batch_id % 2 == 0))
+    assert folders_read(table) >= {"changes/batch_id=0", "snapshots/batch_id=31"}
+    assert len(folders_read(table)) == 4 and table.snapshots.read().count() == 15 + 31
+    totals = table.read().selectExpr("count(*)", "count_if(value < 0)")
+    assert rows_of(totals) == [(100_000 - 16, 17)]
+
+
+def test_a_dated_table_opens_only_the_days_that_are_asked_for(spark, tmp_path):
+    schema = "key string, at timestamp"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_interval=2, dated_by="at")
+    old, new = after(days=-30), after(days=1)
+    batches = [[("moved", old)], [("old", old), ("moved", new), ("new", new)], [("noon", NOON)]]
+    for batch_id, rows in enumerate(batches):
+        table.upsert(frame(spark, schema, rows), batch_id)
+    recent = table.versions(since_ms=int(NOON.replace(tzinfo=UTC).timestamp()) * 1000 + 1)
+    assert rows_of(table.newest(recent)) == [("moved", new), ("new", new)]
+    assert len(recent.inputFiles()) == 2 and table.read().count() == 4
+
+
 def test_merging_twice_adds_once_and_writes_only_touched_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 5)]), (1, [("a", 5)])]:
