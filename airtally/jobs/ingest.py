@@ -16,7 +16,7 @@ from airtally.sinks.tables import side_by_side, write_compact_table, write_table
 from airtally.sources.archive import lines_to_parse, read_province_facts, read_records
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
-from airtally.workspace import new_folder, scratch_folder
+from airtally.workspace import materialize, new_folder, scratch_folder
 
 FACT_COLUMNS = (
     "record_id",
@@ -45,7 +45,8 @@ def scan_logs(spark: SparkSession, logs: str) -> DataFrame:
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived log as the text files it came from, giving one row per record."""
-    return scan_logs(spark, restore_logs(spark, data_dir, new_folder(spark, "log-scan")))
+    with scratch_folder(spark) as scratch:
+        return materialize(scan_logs(spark, restore_logs(spark, data_dir, scratch)), "log-scan")
 
 
 def province_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,19 +125,31 @@ def repeated_record_removal(
 ) -> DataFrame:
     """Keep one row of each record, and list how often each was loaded and logged.
 
-    The kept rows become ``recharge_records.parquet``, so ``output`` is itself a data folder.
+    The kept rows become ``recharge_records.parquet``, so ``output`` is itself a data folder. The
+    wide rows are shuffled once. Ids are counted apart, under a digest of the record, and only where
+    the smallest and greatest id leave their number open.
     """
     output = output or new_folder(spark, "unique-records")
-    kept = (
-        read_records(spark, data_dir)
-        .groupBy(*RECORD_COLUMNS)
-        .agg(
-            F.expr("min(record_id) AS record_id"),
-            F.expr("min(loaded_at) AS loaded_at"),
-            F.expr("count(*) AS copies"),
-            F.expr("count(DISTINCT record_id) AS times_logged"),
-        )
+    records = read_records(spark, data_dir)
+    unique = records.groupBy(*RECORD_COLUMNS).agg(
+        F.expr("min(record_id) AS record_id"),
+        F.expr("min(loaded_at) AS loaded_at"),
+        F.expr("count(*) AS copies"),
+        F.expr("min(record_id) < max(record_id) AS has_other_ids"),
+    )
+    kept = write_table(unique, f"{output}/recharge_records.parquet")
+
+    digest = F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256)).alias("digest")
+    open_cases = kept.where("has_other_ids AND copies > 2").select(digest, "record_id")
+    counted = (
+        records.select(digest, F.col("record_id").alias("logged_as"))
+        .join(materialize(open_cases, "repeated-records"), "digest")
+        .groupBy("record_id")
+        .agg(F.expr("count(DISTINCT logged_as) AS ids"))
     )
-    return write_table(kept, f"{output}/recharge_records.parquet").selectExpr(
-        "record_id", "loaded_at AS first_loaded_at", "copies", "times_logged"
+    return kept.join(counted, "record_id", "left").selectExpr(
+        "record_id",
+        "loaded_at AS first_loaded_at",
+        "copies",
+        "coalesce(ids, IF(has_other_ids, 2, 1)) AS times_logged",
     )

@@ -6,14 +6,17 @@ and otherwise splits a hub's partition with its adaptive skew join. Only the res
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.sizing import fits_broadcast
-from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable
-from airtally.workspace import materialize, new_folder, scratch_folder
+from airtally.workspace import materialize, scratch_folder
+
+HOPS_PER_STEP = 6
+STEPS_BEFORE_NARROWING = 2
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -21,10 +24,10 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def without_hubs(links: DataFrame, max_degree: int) -> DataFrame:
+def without_hubs(links: DataFrame, max_degree: int, scratch: str | None = None) -> DataFrame:
     """Remove the nodes with more neighbours than allowed from distinct links in both directions."""
     degrees = links.groupBy(F.col("src").alias("hub")).count()
-    hubs = materialize(degrees.where(F.col("count") > max_degree).select("hub"), "hubs")
+    hubs = materialize(degrees.where(F.col("count") > max_degree).select("hub"), "hubs", scratch)
     for end in ("src", "dst"):
         links = links.join(hubs.toDF(end), end, "left_anti")
     return links
@@ -62,21 +65,26 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` reachable from the sources: its ``hops`` and the nearest ``source``.
 
     ``links`` holds both directions and no hubs; ties go to the smallest source. The search runs
-    breadth first until nothing new is found. A large link table is partitioned once and kept, so
-    that only the frontier is shuffled.
+    breadth first until nothing new is found. Several hops share one shuffle of the links and one
+    written table, and a search that turns out long goes on in its own components alone.
     """
     spark = links.sparkSession
-    levels = BatchTable(spark, new_folder(spark, "levels"), "node string, hops int, source string")
-    hops = 0
-    levels.write(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), hops)
-    if not fits_broadcast(links):
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        links = links.repartition(partitions, "src").sortWithinPartitions("src")
-    with cached(links, keep_partitioning=True):
-        while not levels.read([hops]).isEmpty():
-            hops += 1
-            levels.write(_next_level(links, levels.read([hops - 2, hops - 1]), hops), hops)
-    return levels.read().drop("batch_id")
+    with scratch_folder(spark) as scratch:
+        steps = BatchTable(spark, f"{scratch}/steps", "node string, hops int, source string")
+        steps.write(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), 0)
+        for step in count():
+            hops = step * HOPS_PER_STEP
+            # A neighbour of the frontier that was seen before is in one of the last two levels.
+            reached = steps.read([step]).where(f"hops >= {hops - 1}")
+            frontier = reached.where(f"hops = {hops}")
+            if frontier.isEmpty():
+                return materialize(steps.read().drop("batch_id"), "nearest-sources")
+            if step == STEPS_BEFORE_NARROWING and not fits_broadcast(links):
+                links = _components_around(frontier, links, scratch)
+            neighbours = F.broadcast(links) if fits_broadcast(links) else links
+            for level in range(hops, hops + HOPS_PER_STEP):
+                reached = _with_next_level(reached, neighbours, level)
+            steps.write(reached.where(f"hops > {hops}"), step + 1)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -121,17 +129,20 @@ def _ranked_nodes(edges: DataFrame, iterations: int, damping: float, scratch: st
     return nodes.join(scores, "node").select("node", "in_degree", "score")
 
 
-def _next_level(links: DataFrame, last_two_levels: DataFrame, hops: int) -> DataFrame:
-    """The frontier's unseen neighbours; one that was seen can only be in the last two levels."""
-    frontier = last_two_levels.where(f"batch_id = {hops - 1}")
-    offers = links.join(frontier, F.expr("src = node")).selectExpr("dst", "hops + 1", "source")
-    return (
-        last_two_levels.drop("batch_id")
-        .union(offers)
-        .groupBy("node")
-        .agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
-        .where(f"hops = {hops}")
+def _with_next_level(reached: DataFrame, links: DataFrame, level: int) -> DataFrame:
+    """Add the unseen neighbours of a level. The input is used once, so plans grow linearly."""
+    offers = reached.join(links, F.expr(f"src = node AND hops = {level}"), "left").selectExpr(
+        "source", "stack(2, node, hops, dst, hops + 1) AS (node, hops)"
     )
+    best = offers.dropna().groupBy("node").agg(F.expr("min(struct(hops, source)) AS best"))
+    return best.select("node", "best.*")
+
+
+def _components_around(nodes: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
+    members = connected_components(links, scratch)
+    touched = members.join(nodes, "node", "left_semi").select("component").distinct()
+    inside = members.join(materialize(touched, "touched", scratch), "component", "left_semi")
+    return materialize(links.join(inside, F.expr("src = node"), "left_semi"), "links", scratch)
 
 
 def _flow_weights(flow_totals: dict[int, float], iterations: int) -> list[float]:

@@ -1,14 +1,13 @@
 """The network of phone numbers that pay for one another."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.functions.fields import in_stage, is_filled, is_success
 from airtally.operators import graph
 from airtally.operators.orders import order_records
 from airtally.schema import Stage
 from airtally.sources.archive import read_records
-from airtally.workspace import materialize
+from airtally.workspace import materialize, scratch_folder
 
 
 def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +27,16 @@ def unpaid_delivery_reach(
     is no connection, so the trail does not pass through it.
     """
     records = read_records(spark, data_dir)
-    links = materialize(graph.both_directions(payment_edges(records)).distinct(), "links")
-    private_links = materialize(graph.without_hubs(links, reseller_links), "private-links")
-
     successes = records.where(is_success())
-    paid = order_records(successes, Stage.PAYMENT).select("order_id")
+    paid = order_records(successes, Stage.PAYMENT).select("order_id").distinct()
     delivered = order_records(successes, Stage.NOTIFICATION).where(is_filled("phoneno"))
-    unpaid = delivered.join(materialize(paid.distinct(), "paid-orders"), "order_id", "left_anti")
-
-    reached = graph.nearest_sources(private_links, unpaid.select(F.col("phoneno").alias("node")))
+    links = graph.both_directions(payment_edges(records)).distinct()
+    with scratch_folder(spark) as scratch:
+        private = graph.without_hubs(materialize(links, "links", scratch), reseller_links, scratch)
+        unpaid = delivered.join(materialize(paid, "paid-orders", scratch), "order_id", "left_anti")
+        reached = graph.nearest_sources(
+            materialize(private, "private-links", scratch), unpaid.selectExpr("phoneno AS node")
+        )
     return reached.selectExpr("node AS phoneno", "hops", "source AS nearest_suspect")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import blank_to_null, null_to_empty, ratio, stage_name
+from airtally.functions.fields import blank_to_null, null_to_empty, ratio, stage_name, stage_number
 from airtally.functions.times import bucket, is_valid_time, keep_valid_times, millis_between
 from airtally.operators.decoding import decode, with_json_shape
 from airtally.operators.sizing import spread
@@ -39,20 +39,35 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stage and field: how often it is missing or empty, its distinct values, its longest."""
-    values = (
-        spread(read_records(spark, data_dir))
-        .withColumn("stage", stage_name())
-        .unpivot("stage", list(RECORD_COLUMNS), "field_name", "value")
-        .groupBy("stage", "field_name", "value")
-        .agg(F.count("*").alias("occurrences"))
+    """Per stage and field: how often it is missing or empty, its distinct values, its longest.
+
+    Counts and lengths come from one wide aggregate. Only the values that are there are spread out
+    into rows, under one small number for stage and field, to be counted exactly.
+    """
+    records = spread(read_records(spark, data_dir)).select(
+        *RECORD_COLUMNS,
+        stage_name().alias("stage"),
+        (F.coalesce(stage_number(), F.lit(0)) * len(RECORD_COLUMNS)).alias("first_cell"),
+    )
+    profiles = ", ".join(
+        f"""struct(first_cell + {place} AS cell, '{name}' AS field_name, count(*) AS records,
+            count(*) - count({name}) AS null_values, count_if({name} = '') AS empty_values,
+            max(length({name})) AS max_length)"""
+        for place, name in enumerate(RECORD_COLUMNS)
+    )
+    fields = (
+        records.groupBy("stage", "first_cell")
+        .agg(F.expr(f"array({profiles}) AS profiles"))
+        .selectExpr("stage", "inline(profiles)")
+    )
+    variety = (
+        records.select("first_cell", F.posexplode(F.array(*RECORD_COLUMNS)))
+        .where("col IS NOT NULL")
+        .groupBy(F.expr("first_cell + pos AS cell"))
+        .agg(F.expr("count(DISTINCT col) AS found"))
     )
-    return values.groupBy("stage", "field_name").agg(
-        F.expr("sum(occurrences) AS records"),
-        F.expr("sum(IF(value IS NULL, occurrences, 0)) AS null_values"),
-        F.expr("sum(IF(value = '', occurrences, 0)) AS empty_values"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
+    return fields.join(variety, "cell", "left").selectExpr(
+        "* EXCEPT (cell, found, max_length)", "coalesce(found, 0) AS distinct_values", "max_length"
     )
 
 

@@ -8,6 +8,8 @@ import pytest
 from airtally.operators import graph
 from airtally.plans.payers import unpaid_delivery_reach
 from airtally.schema import Stage
+from airtally.storage import child_names
+from airtally.workspace import shared_folder
 from tests.builders import frame, record
 from tests.compare import rows_of
 
@@ -46,6 +48,16 @@ def test_the_nearest_source_wins_and_ties_go_to_the_smaller(spark, monkeypatch,
     ]
 
 
+def test_a_long_trail_has_no_limit_and_leaves_one_table(spark, monkeypatch):
+    monkeypatch.setattr(graph, "fits_broadcast", lambda _: False)
+    chain = [f"{number:02}" for number in range(25)]
+    links = graph.both_directions(edge_frame(spark, [*pairwise(chain), ("x", "y")]))
+    folders_before = len(child_names(spark, shared_folder(spark)))
+    reached = graph.nearest_sources(links, frame(spark, "node string", [("00",)]))
+    assert rows_of(reached) == [(node, int(node), "00") for node in chain]
+    assert len(child_names(spark, shared_folder(spark))) == folders_before + 1
+
+
 def test_the_trail_stops_at_more_than_a_hundred_partners(spark, data_folder):
     def customers(payer, count):
         numbers = ["suspect", *(f"{payer}-{number}" for number in range(count - 1))]

@@ -28,8 +28,16 @@ def test_a_report_reads_only_its_columns_and_sums_before_the_shuffle(spark, samp
 
 def test_filters_do_not_repeat_the_json_parse(spark, sample_data):
     messages = read_messages(spark, sample_data)
-    assert plan_of(notification_facts(messages)).count("from_json(") == 1
-    assert plan_of(screen_messages(messages).where("reason IS NOT NULL")).count("from_json(") == 1
+    for rows in notification_facts(messages), screen_messages(messages).where("reason IS NOT NULL"):
+        every_line, with_fractions = re.findall(r".*from_json\(.*", plan_of(rows))
+        assert every_line.count("from_json(") == with_fractions.count("from_json(") == 1
+        assert "RLIKE" in with_fractions.partition("from_json(")[0]
+
+
+def test_removing_repeats_shuffles_no_wide_row_after_the_table_is_written(spark, sample_data):
+    plan = plan_of(QUERIES["repeated_record_removal"](spark, sample_data))
+    shuffled = re.findall(r"Exchange\nInput \[(\d+)\]", plan)
+    assert shuffled and max(map(int, shuffled)) <= 4
 
 
 def test_a_daily_top_list_is_cut_before_the_shuffle(spark, sample_data):
