@@ -33,7 +33,7 @@ REPORTED_STAGES = (Stage.REQUEST, Stage.NOTIFICATION)
 def facts(records: DataFrame, *stages: Stage) -> DataFrame:
     """The valid records of the stages, with the columns of :func:`with_measures` added."""
     is_fact = reduce(and_, _checks().values(), in_stage(*stages))
-    return with_measures(_with_end_time(records, stages).where(is_fact))
+    return with_measures(with_end_time(records, *stages).where(is_fact))
 
 
 def topups(records: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def screen(records: DataFrame, *stages: Stage) -> DataFrame:
     reason = F.when(in_stage(*stages), failed)
     if "is_readable" in records.columns:
         reason = F.when(F.col("is_readable"), reason).otherwise("unreadable")
-    return _with_end_time(records, stages).withColumn("reason", reason)
+    return with_end_time(records, *stages).withColumn("reason", reason)
 
 
 def with_measures(screened: DataFrame) -> DataFrame:
@@ -71,16 +71,7 @@ def with_measures(screened: DataFrame) -> DataFrame:
     )
 
 
-def _checks() -> dict[str, Column]:
-    """What a record must satisfy, by reject reason, in the order that reasons take precedence."""
-    return {
-        "bad_start": is_valid_time("requestid"),
-        "bad_end": is_valid_time("end_time"),
-        "bad_fee": ~is_success() | is_valid_fee("chargefee"),
-    }
-
-
-def _with_end_time(records: DataFrame, stages: tuple[Stage, ...]) -> DataFrame:
+def with_end_time(records: DataFrame, *stages: Stage) -> DataFrame:
     """Add ``end_time``: a request ends with its call, any other stage when its result arrives."""
     if Stage.REQUEST not in stages:
         end_time = F.col("receivenotifytime")
@@ -90,3 +81,12 @@ def _with_end_time(records: DataFrame, stages: tuple[Stage, ...]) -> DataFrame:
         is_request = in_stage(Stage.REQUEST)
         end_time = F.when(is_request, F.col("endreqtime")).otherwise(F.col("receivenotifytime"))
     return records.withColumn("end_time", end_time)
+
+
+def _checks() -> dict[str, Column]:
+    """What a record must satisfy, by reject reason, in the order that reasons take precedence."""
+    return {
+        "bad_start": is_valid_time("requestid"),
+        "bad_end": is_valid_time("end_time"),
+        "bad_fee": ~is_success() | is_valid_fee("chargefee"),
+    }

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import in_stage, is_filled, is_success
+from airtally.functions.fields import in_stage, is_success
 from airtally.functions.times import MINUTE_MS, millis_between, time_slot, with_timestamps
 from airtally.operators.decoding import decode, decode_stages, may_hold_stage
+from airtally.operators.facts import REPORTED_STAGES, with_end_time
+from airtally.operators.orders import at_stage, order_records
+from airtally.operators.pairing import pair_up
 from airtally.schema import Stage
-from airtally.sinks.batch_tables import BatchTable
-from airtally.streaming.job import AppendJob, UpsertJob, replay
+from airtally.session import cached
+from airtally.sinks.batch_tables import BatchTable, KeyedTable
+from airtally.streaming.job import PerBatchJob, UpsertJob, replay
 from airtally.streaming.settings import State
 
 ANSWER_MINUTES = 30
@@ -17,55 +21,66 @@ _ORDER_COLUMNS = ("servicename", "orderid", "bussinessrst")
 _PATIENCE = f"INTERVAL {ANSWER_MINUTES} MINUTES"
 
 
-class RequestMatcher(AppendJob):
+class RequestMatcher(PerBatchJob):
     """Pairs accepted requests with the notifications sent within half an hour of them.
 
-    Either side may come first and waits in the state. ``max_disorder`` is how far the slowest
-    partition may trail the fastest in send time; only then is a waiting message forgotten.
+    Either side may come first, and however late. Messages wait in a table with a folder per day,
+    not behind a watermark, so none is ever dropped and a batch opens only the days it can reach.
     """
 
-    state = State.WITH_TRAFFIC
-    schema = (
-        "order_id string, request_sent_at timestamp, notification_sent_at timestamp, "
-        "is_success boolean, response_ms bigint"
-    )
-
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, max_disorder: str = "14 days"
-    ):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.max_disorder = max_disorder
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        # A slot of time in the join key spreads a much-used order id over many tasks.
-        slot_ms = 4 * ANSWER_MINUTES * MINUTE_MS
-        first_slot = time_slot(f"sent_at - {_PATIENCE}", slot_ms)
-        last_slot = time_slot(f"sent_at + {_PATIENCE}", slot_ms)
-        requests = self._side(rows, Stage.REQUEST, "endreqtime").where("is_success")
-        requests = requests.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        answers = self._side(rows, Stage.NOTIFICATION, "receivenotifytime")
-        answers = answers.withColumn("slot", time_slot("sent_at", slot_ms))
-
-        belong_together = f"""request.orderid = answer.orderid AND request.slot = answer.slot
-            AND answer.sent_at >= request.sent_at - {_PATIENCE}
-            AND answer.sent_at <= request.sent_at + {_PATIENCE}"""
-        pairs = requests.alias("request").join(answers.alias("answer"), F.expr(belong_together))
-        return pairs.select(
-            F.expr("request.orderid AS order_id"),
-            F.expr("request.sent_at AS request_sent_at"),
-            F.expr("answer.sent_at AS notification_sent_at"),
-            "answer.is_success",
-            millis_between("request.end_ts", "answer.end_ts").alias("response_ms"),
+        self.waiting = KeyedTable(
+            spark,
+            f"{self.folder}/waiting",
+            "topic string, partition_no int, msg_offset bigint, order_id string, "
+            "is_request boolean, sent_at timestamp, end_ts timestamp, is_success boolean",
+            ["topic", "partition_no", "msg_offset"],
+            dated_by="sent_at",
+        )
+        self.pairs = BatchTable(
+            spark,
+            f"{self.folder}/pairs",
+            "order_id string, request_sent_at timestamp, notification_sent_at timestamp, "
+            "is_success boolean, response_ms bigint",
         )
 
-    def _side(self, messages: DataFrame, stage: Stage, end_field: str) -> DataFrame:
-        records = decode_stages(messages, "msg_value", [stage], [*_ORDER_COLUMNS, end_field])
+    def transform(self, rows: DataFrame) -> DataFrame:
+        fields = [*_ORDER_COLUMNS, "endreqtime", "receivenotifytime"]
+        records = decode_stages(rows, "msg_value", REPORTED_STAGES, fields)
+        steps = with_end_time(order_records(records), *REPORTED_STAGES)
         return (
-            with_timestamps(records.where(is_filled("orderid")), end_ts=end_field)
-            .select("orderid", "sent_at", "end_ts", is_success().alias("is_success"))
-            .withWatermark("sent_at", self.max_disorder)
+            with_timestamps(steps, end_ts="end_time")
+            .withColumn("is_request", at_stage(Stage.REQUEST))
+            .where("is_success OR NOT is_request")
+            .select(*self.waiting.columns)
         )
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.waiting.upsert(batch, batch_id)
+        new = self.waiting.changes.read([batch_id])
+        earliest_ms = new.agg(F.unix_millis(F.min("sent_at"))).first()[0]
+        if earliest_ms is None:
+            return
+        earlier = self.waiting.versions(batch_id, earliest_ms - ANSWER_MINUTES * MINUTE_MS)
+        messages = new.unionByName(earlier.join(new, "order_id", "left_semi"))
+        with cached(_in_slots(messages)) as slotted:
+            pairs = pair_up(slotted, ["order_id", "slot"]).toDF("order_id", "slot", "ask", "answer")
+            found = pairs.where(
+                f"""{batch_id} IN (ask.batch_id, answer.batch_id) AND answer.sent_at
+                BETWEEN ask.sent_at - {_PATIENCE} AND ask.sent_at + {_PATIENCE}"""
+            ).select(
+                "order_id",
+                F.expr("ask.sent_at AS request_sent_at"),
+                F.expr("answer.sent_at AS notification_sent_at"),
+                "answer.is_success",
+                millis_between("ask.end_ts", "answer.end_ts").alias("response_ms"),
+            )
+            self.pairs.write(found, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.pairs.read().drop("batch_id")
+
 
 class StuckOrders(UpsertJob):
     """Alerts on paid orders that get no notification within half an hour.
@@ -130,3 +145,16 @@ def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through :class:`StuckOrders`."""
     return replay(StuckOrders(spark), data_dir)
+
+
+def _in_slots(messages: DataFrame) -> DataFrame:
+    """Put a notification in its slot of time, and a request in those it can be answered in."""
+    slot_ms = 4 * ANSWER_MINUTES * MINUTE_MS
+    reach = f"int(is_request) * {_PATIENCE}"
+    slots = F.sequence(*(time_slot(f"sent_at {sign} {reach}", slot_ms) for sign in "-+"))
+    return messages.select(
+        "order_id",
+        F.explode(slots).alias("slot"),
+        F.expr("is_request AS is_left"),
+        F.expr("struct(partition_no, msg_offset, batch_id, sent_at, end_ts, is_success) AS item"),
+    )
