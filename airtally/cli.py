@@ -11,12 +11,14 @@ from airtally.jobs.batch_report import run_batch_report, send_to_database
 from airtally.jobs.file_load import FileLoad
 from airtally.jobs.ingest import split_by_stage
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
+from airtally.jobs.retention import apply_retention
 from airtally.operators.provinces import province_lookup
 from airtally.session import build_session
 from airtally.sinks.counters import RedisCounters
 from airtally.sinks.jdbc import Database
-from airtally.sources.brokers import BATCH_SECONDS, FILE_MESSAGES, Broker, FolderBroker, KafkaBroker
+from airtally.sources.brokers import BATCH_CAP, BATCH_SECONDS, Broker, FolderBroker, KafkaBroker
 from airtally.sources.files import read_province_file
+from airtally.streaming.dashboards import DashboardFeed
 from airtally.streaming.report import start_live_report
 
 _LOCATIONS = {
@@ -42,13 +44,16 @@ def _batch_report(args: argparse.Namespace) -> None:
 
 def _stream_report(args: argparse.Namespace) -> None:
     """Keep the live counters and province tables from the log topics."""
+    spark = build_session("stream-report")
     start_live_report(
-        build_session("stream-report"),
+        spark,
         _broker(args, args.topics),
         args.provinces,
         args.output,
         interval_seconds=args.interval,
         batch_cap=args.batch_cap,
+        group=args.group,
+        stored_offsets=spark.read.parquet(args.offset_store) if args.offset_store else None,
         positions=args.start_offsets,
         redis=RedisCounters.from_url(args.redis_url) if args.redis_url else None,
         database=_database(args),
@@ -65,9 +70,23 @@ def _stream(args: argparse.Namespace) -> None:
     inputs = [province_lookup(read_province_file(spark, args.provinces))] if needs_provinces else []
     job = job_type(spark, *inputs, folder=args.output)
     messages = job.subscribe(_broker(args, args.topics), args.batch_cap)
+    job.start(messages, args.interval, args.state_partitions).awaitTermination()
+
+
+def _stream_dashboards(args: argparse.Namespace) -> None:
+    """Append the live totals to the dashboards' three tables, and keep nothing else."""
+    spark = build_session("stream-dashboards")
+    provinces = province_lookup(read_province_file(spark, args.provinces))
+    job = DashboardFeed(spark, provinces, args.output, _database(args))
+    messages = job.subscribe(_broker(args, args.topics), args.batch_cap)
     job.start(messages, args.interval).awaitTermination()
 
 
+def _retain(args: argparse.Namespace) -> None:
+    """Write the archive anew, with totals in place of the records loaded before a cutoff."""
+    apply_retention(build_session("retain"), args.data, args.cutoff, args.output)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Send every line of the log files to a topic."""
     publish_logs(build_session("publish"), args.logs, args.topic, _broker(args))
@@ -142,12 +161,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_subscription(report)
     _add_database(report)
     report.add_argument("--start-offsets", **_options_file("next offsets by TOPIC-PARTITION"))
+    report.add_argument("--group", help="take over from this consumer group, history included")
+    report.add_argument("--offset-store", help="the Parquet table that holds the group's offsets")
     report.add_argument("--redis-url", help="also keep the counters in this Redis")
 
     stream = command("stream", _stream, "--output")
     _add_subscription(stream)
     stream.add_argument("job", choices=sorted(stream_jobs()), metavar="JOB", help="see 'list'")
     stream.add_argument("--provinces", help=_LOCATIONS["--provinces"])
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
+
+    dashboards = command("stream-dashboards", _stream_dashboards, "--provinces", "--output")
+    _add_subscription(dashboards)
+    _add_database(dashboards)
 
     publish = command("publish", _publish, "--logs")
     _add_broker(publish)
@@ -156,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load-files", _load_files, "--logs", "--output")
     command("split", _split, "--logs", "--output")
 
+    retain = command("retain", _retain, "--data", "--output")
+    retain.add_argument("--cutoff", required=True, help="a time such as '2024-03-02 00:00'")
+
     query = command("query", _query, "--data")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see 'list'")
     query.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="its options")
@@ -168,7 +197,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_subscription(options: argparse.ArgumentParser) -> None:
     _add_broker(options)
     options.add_argument("--topics", nargs="+", default=(), help="Kafka topics (default: all)")
-    options.add_argument("--batch-cap", type=int, help="most messages in a batch, all told")
+    options.add_argument(
+        "--batch-cap", type=int, default=BATCH_CAP, help="per partition and batch; 0 for no cap"
+    )
     options.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch")
     options.add_argument(
         "--drain", dest="interval", action="store_const", const=None, help="stop when caught up"
@@ -181,7 +212,7 @@ def _add_broker(options: argparse.ArgumentParser) -> None:
     broker.add_argument("--folder", help="a folder of message files, in place of Kafka")
     options.add_argument("--kafka-options", **_options_file("Kafka connector options"))
     options.add_argument(
-        "--file-messages", type=int, default=FILE_MESSAGES, help="most messages in a folder's file"
+        "--file-messages", type=int, default=BATCH_CAP, help="most messages in a folder's file"
     )
 
 

@@ -12,6 +12,7 @@ from airtally.operators.totals import VOLUME, failed_orders, money_as_double, to
 from airtally.schema import Stage
 from airtally.session import cached
 from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, REQUEST_LAYOUTS, Layout
+from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side, write_days, write_table
 from airtally.sources.archive import read_province_facts
 from airtally.workspace import new_folder
@@ -75,9 +76,12 @@ def late_day_restatement(
 
 
 def dashboard_table_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
-    """Write the five dashboard tables from one pass over the archive, and list their rows."""
+    """Write the five dashboard tables from one pass over the archive, and list their rows.
+
+    With a ``database``, they also become the whole content of its tables of the same names.
+    """
     output = output or new_folder(spark, "dashboard")
     both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn("stage", stage_name())
     keys = ["stage", "day", "hour", "minute", "province"]
@@ -86,6 +90,8 @@ def dashboard_table_export(
     def export(layout: Layout, stage: Stage) -> DataFrame:
         report = layout.report(minutes.where(F.col("stage") == stage.service))
         table = write_table(layout.project(report), f"{output}/{layout.table}")
+        if database:
+            database.overwrite(layout.table, table)
         return table.withColumn("table_name", F.lit(layout.table))
 
     writes = [partial(export, layout, Stage.NOTIFICATION) for layout in NOTIFICATION_LAYOUTS]

@@ -9,7 +9,7 @@ from airtally.schema import RECORD_SCHEMA
 from airtally.sinks.batch_tables import BatchTable
 from airtally.sources.archive import read_log_lines
 from airtally.sources.files import stream_log_files
-from airtally.sources.replay import deliver_log_files, wave_by_file
+from airtally.sources.replay import deliver_log_files, number_logs
 from airtally.streaming.job import PerBatchJob
 from airtally.workspace import scratch_folder
 
@@ -19,10 +19,14 @@ class FileLoad(PerBatchJob):
 
     One write fills both, as two ``verdict`` folders. The stream's checkpoint remembers which files
     have been taken, so a file must be complete when it appears. Call :meth:`load` on a schedule.
+    ``names`` gives the ``file_name`` of logs that land as a folder of parts under a ``log_no``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, names: DataFrame | None = None
+    ):
         super().__init__(spark, folder)
+        self.names = names
         self.lines = BatchTable(
             spark,
             f"{self.folder}/lines",
@@ -41,6 +45,10 @@ class FileLoad(PerBatchJob):
         self.drain(stream_log_files(self.spark, landing))
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        if self.names is not None:
+            names = self.names.selectExpr("string(log_no) AS file_name", "file_name AS own_name")
+            named = rows.join(names, "file_name", "left")
+            rows = named.selectExpr("coalesce(own_name, file_name) AS file_name", "line_text")
         unreadable_text = F.expr("IF(is_readable, NULL, line_text)")
         verdict = F.expr("IF(is_readable, 'loaded', 'quarantined')")
         decoded = decode(rows, "line_text")
@@ -80,9 +88,9 @@ class FileLoad(PerBatchJob):
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived files land in waves, load after each wave, and return the manifest."""
-    job = FileLoad(spark)
     lines = read_log_lines(spark, data_dir)
     with scratch_folder(spark) as scratch:
-        for _ in deliver_log_files(lines, wave_by_file(), f"{scratch}/landing"):
+        job = FileLoad(spark, names=number_logs(lines, scratch))
+        for _ in deliver_log_files(lines, job.names, f"{scratch}/landing"):
             job.load(f"{scratch}/landing")
     return job.result()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.publishing import LOG_TOPIC, publish_logs
 from airtally.sources.archive import read_log_lines, read_provinces
-from airtally.sources.brokers import FolderBroker
-from airtally.sources.replay import deliver_log_files, wave_by_file
+from airtally.sources.brokers import BULK_FILE_MESSAGES, FolderBroker
+from airtally.sources.replay import deliver_log_files, number_logs
 from airtally.streaming.provinces import ProvinceDailyTotals
 from airtally.workspace import scratch_folder
 
@@ -15,8 +15,9 @@ def publish_then_stream_job(spark: SparkSession, data_dir: str, waves: int = 2)
     job = ProvinceDailyTotals(spark, read_provinces(spark, data_dir))
     lines = read_log_lines(spark, data_dir)
     with scratch_folder(spark) as scratch:
-        broker = FolderBroker(f"{scratch}/messages")
-        for new_files in deliver_log_files(lines, wave_by_file(waves), f"{scratch}/landing"):
+        broker = FolderBroker(f"{scratch}/messages", BULK_FILE_MESSAGES)
+        names = number_logs(lines, scratch)
+        for new_files in deliver_log_files(lines, names, f"{scratch}/landing", waves):
             publish_logs(spark, new_files, LOG_TOPIC, broker)
             job.drain(job.subscribe(broker))
     return job.result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.operators.totals import sums
 from airtally.sinks.tables import write_table
 from airtally.sources.archive import read_log_lines, read_messages
-from airtally.sources.brokers import Broker, FolderBroker
+from airtally.sources.brokers import BULK_FILE_MESSAGES, Broker, FolderBroker
 from airtally.sources.files import read_log_files
 from airtally.sources.replay import restore_logs
 from airtally.workspace import new_folder, scratch_folder
@@ -22,7 +22,7 @@ def publish_logs(spark: SparkSession, logs: str, topic: str, broker: Broker) ->
 
 def log_publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archived files to a folder broker and list the messages that it then holds."""
-    broker = FolderBroker(f"{output or new_folder(spark, 'publish')}/messages")
+    broker = FolderBroker(f"{output or new_folder(spark, 'publish')}/messages", BULK_FILE_MESSAGES)
     with scratch_folder(spark) as scratch:
         publish_logs(spark, restore_logs(spark, data_dir, scratch), LOG_TOPIC, broker)
     return broker.read(spark).select("topic", "msg_key", "msg_value")

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 
 from airtally.operators.decoding import decode, decode_stages
 from airtally.operators.facts import FACT_INPUTS, facts, screen
+from airtally.operators.running import with_running_total
 from airtally.schema import Stage
 
+OFFSET_BLOCK = 65_536
+
 
 def notification_facts(messages: DataFrame, *more_columns: str) -> DataFrame:
     """The facts of the valid notifications, with the message's columns and any further fields."""
@@ -17,3 +20,11 @@ def notification_facts(messages: DataFrame, *more_columns: str) -> DataFrame:
 def screen_messages(messages: DataFrame) -> DataFrame:
     """All messages, decoded, with the ``reason`` for which the live reports reject them, if any."""
     return screen(decode(messages, "msg_value", FACT_INPUTS), Stage.NOTIFICATION)
+
+
+def with_batch_no(messages: DataFrame, size: int) -> DataFrame:
+    """Add ``batch_no``, which cuts each partition by offset into runs of ``size`` messages."""
+    counted = messages.selectExpr("*", "1 AS one")
+    partition = ["topic", "partition_no"]
+    numbered = with_running_total(counted, partition, "msg_offset", "one", OFFSET_BLOCK)
+    return numbered.selectExpr(*messages.columns, f"(running_total - 1) DIV {size} AS batch_no")

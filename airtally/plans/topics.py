@@ -3,27 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.messages import notification_facts
-from airtally.operators.running import with_running_total
+from airtally.operators.messages import notification_facts, with_batch_no
 from airtally.operators.sizing import fits_broadcast
 from airtally.operators.timeseries import merge_sessions, session_pieces
 from airtally.operators.totals import MEASURES, measures, money_as_double, sums
 from airtally.sinks.counters import TTL_SECONDS, with_counter_key
 from airtally.sources.archive import messages_to_parse, read_messages, read_table
-from airtally.sources.brokers import BATCH_SECONDS, MESSAGES_PER_SECOND, topic_partition
-
-OFFSET_BLOCK = 65_536
+from airtally.sources.brokers import BATCH_CAP, topic_partition
 
 
 def stream_rate_limit(
-    spark: SparkSession, data_dir: str, partition_cap: int = MESSAGES_PER_SECOND * BATCH_SECONDS
+    spark: SparkSession, data_dir: str, partition_cap: int = BATCH_CAP
 ) -> DataFrame:
     """The offsets that each batch takes when a backlog is worked off under the intake cap."""
-    partition = ["topic", "partition_no"]
-    offsets = read_messages(spark, data_dir).selectExpr(*partition, "msg_offset", "1 AS messages")
-    numbered = with_running_total(offsets, partition, "msg_offset", "messages", OFFSET_BLOCK)
-    batch_no = F.expr(f"(running_total - 1) DIV {partition_cap} AS batch_no")
-    return numbered.groupBy(batch_no, *partition).agg(
+    offsets = read_messages(spark, data_dir).select("topic", "partition_no", "msg_offset")
+    return with_batch_no(offsets, partition_cap).groupBy("batch_no", "topic", "partition_no").agg(
         F.expr("min(msg_offset) AS from_offset"),
         F.expr("max(msg_offset) + 1 AS until_offset"),
         F.expr("count(*) AS message_count"),

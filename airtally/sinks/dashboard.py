@@ -41,10 +41,13 @@ class Layout:
     @property
     def schema(self) -> str:
         """The columns of :meth:`report`, with their types."""
-        types = {**dict.fromkeys(self.keys, "string"), "total_amount": MONEY_TOTAL}
-        return ", ".join(
-            f"{name} {types.get(name, 'bigint')}" for name in self.keys + self.measures
-        )
+        return ", ".join(f"{name} {self._type(name)}" for name in self.keys + self.measures)
+
+    @property
+    def shown_schema(self) -> str:
+        """The columns of :meth:`project`, with their types."""
+        columns = (f"{DASHBOARD_NAMES.get(name, name)} {self._type(name)}" for name in self.shown)
+        return ", ".join(columns)
 
     def report(self, totals: DataFrame) -> DataFrame:
         """Add totals of this or a finer grain up to the report's rows."""
@@ -57,6 +60,10 @@ class Layout:
             *(f"{name} AS {DASHBOARD_NAMES.get(name, name)}" for name in self.shown)
         )
 
+    def _type(self, name: str) -> str:
+        types = {**dict.fromkeys(self.keys, "string"), "total_amount": MONEY_TOTAL}
+        return types.get(name, "bigint")
+
 
 # The dashboards' table names and column orders.
 FAILURES = Layout("failures", ("day", "hour"), "table12", ("province", "hour", "failed_orders"))
@@ -71,3 +78,8 @@ MINUTE_REQUESTS = Layout(
 
 NOTIFICATION_LAYOUTS = (FAILURES, ORDERS, AMOUNTS)
 REQUEST_LAYOUTS = (DAILY_REQUESTS, MINUTE_REQUESTS)
+
+
+def dashboard_rows(hourly: DataFrame) -> dict[str, DataFrame]:
+    """What notification totals per day, hour and province add to each of their three tables."""
+    return {layout.table: layout.project(layout.report(hourly)) for layout in NOTIFICATION_LAYOUTS}

@@ -1,11 +1,14 @@
 """Repeatable writes to a SQL database."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Holds the last batch that each stream has appended.
+LEDGER = "airtally_ledger"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -28,9 +31,46 @@ class Database:
             return
         # Appending nothing creates the table if it is missing.
         self._append(table, rows.limit(0))
-        self._clear(rows.sparkSession, table, column, values)
+        with self._transaction(rows.sparkSession) as run:
+            quoted = self._quoted(rows.sparkSession, table, [column])[0]
+            for value in values:
+                run(f"DELETE FROM {table} WHERE {quoted} = ?", value)
         self._append(table, rows)
 
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for the whole table, whose definition and indexes stay."""
+        self._append(table, rows.limit(0))
+        with self._transaction(rows.sparkSession) as run:
+            run(f"DELETE FROM {table}")
+        self._append(table, rows)
+
+    def append_once(self, tables: Mapping[str, DataFrame], stream: str, batch_id: int) -> None:
+        """Append a stream's batch to tables as they are, however often the batch is repeated.
+
+        Tasks fill a staging table beside each. One transaction then copies them all and moves the
+        stream's row in the ledger on, unless that row shows the batch to be in already.
+        """
+        spark = next(iter(tables.values())).sparkSession
+        copies = []
+        for table, rows in tables.items():
+            staging = f"{table}_{stream}"
+            self._append(table, rows.limit(0))
+            self.overwrite(staging, rows)
+            into = ", ".join(self._quoted(spark, table, rows.columns))
+            out_of = ", ".join(self._quoted(spark, staging, rows.columns))
+            copies.append(f"INSERT INTO {table} ({into}) SELECT {out_of} FROM {staging}")
+
+        entry = spark.sql("SELECT :stream AS stream, -1L AS batch_id", {"stream": stream})
+        self._append(LEDGER, entry.limit(0))
+        name, last = self._quoted(spark, LEDGER, entry.columns)
+        with self._transaction(spark) as run:
+            if not run(f"UPDATE {LEDGER} SET {last} = {last} WHERE {name} = ?", stream):
+                run(f"INSERT INTO {LEDGER} ({name}, {last}) VALUES (?, -1)", stream)
+            advance = f"UPDATE {LEDGER} SET {last} = ? WHERE {name} = ? AND {last} < ?"
+            if run(advance, batch_id, stream, batch_id):
+                for copy in copies:
+                    run(copy)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table's rows."""
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
@@ -45,17 +85,30 @@ class Database:
         }
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
-    def _clear(self, spark: SparkSession, table: str, column: str, values: Sequence[str]) -> None:
+    def _quoted(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[str]:
+        """Columns as SQL, in the case in which the table spells them."""
+        spelled = {name.lower(): name for name in self.read(spark, table).columns}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return [dialect.quoteIdentifier(spelled[name.lower()]) for name in columns]
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[..., int]]:
+        """Yields a function that runs a statement and says how many rows it met."""
         jvm = spark._jvm
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.options))
-        quoted = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-        statement = f"DELETE FROM {table} WHERE {quoted} = ?"
-        with (
-            closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection,
-            closing(connection.prepareStatement(statement)) as clear,
-        ):
-            for value in values:
-                clear.setString(1, value)
-                clear.addBatch()
-            clear.executeBatch()
+
+        def run(statement: str, *values: str | int) -> int:
+            with closing(connection.prepareStatement(statement)) as prepared:
+                for place, value in enumerate(values, start=1):
+                    prepared.setObject(place, value)
+                return prepared.executeUpdate()
+
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield run
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise

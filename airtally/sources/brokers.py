@@ -6,6 +6,7 @@ Both deliver the columns of the archive's ``topic_messages`` table.
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,12 @@ from airtally.sources.files import EVERY_FILE
 from airtally.storage import make_folder
 
 MESSAGE_SCHEMA = TABLE_SCHEMAS["topic_messages"]
-FILE_MESSAGES = 500_000
+BULK_FILE_MESSAGES = 500_000
 
 # The live stream's pace: a batch every 5 seconds, of at most 100 messages per second and partition.
 BATCH_SECONDS = 5
 MESSAGES_PER_SECOND = 100
+BATCH_CAP = BATCH_SECONDS * MESSAGES_PER_SECOND
 
 _TOPIC_PARTITION = re.compile(r"(.+)-(0|[1-9][0-9]*)")
 _ROWS_PER_TASK = 2**33
@@ -48,13 +50,23 @@ class KafkaBroker:
         options = {**self._connection(), "kafka.acks": "all", "topic": topic}
         lines.selectExpr("line_text AS value").write.format("kafka").options(**options).save()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages held at this moment."""
+        reader = use_utc(spark).read.format("kafka").options(**self.source_options(None, None))
+        return from_kafka_columns(reader.load())
+
     def subscribe(
         self,
         spark: SparkSession,
         batch_cap: int | None = None,
         positions: Mapping[str, int] | None = None,
     ) -> DataFrame:
-        """Stream the topics from their earliest offsets, or only ``positions`` from theirs."""
+        """Stream the topics from their earliest offsets, or only ``positions`` from theirs.
+
+        The connector can only cap a batch as a whole, so all partitions together keep the cap.
+        """
+        if positions:
+            positions = positions_within(positions, self._held_offsets(spark))
         reader = use_utc(spark).readStream.format("kafka")
         messages = reader.options(**self.source_options(batch_cap, positions)).load()
         return from_kafka_columns(messages)
@@ -87,16 +99,38 @@ class KafkaBroker:
             raise ValueError("None of the stored offsets names a partition of the topics.")
         return offsets
 
+    def _held_offsets(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
+        """The oldest and the next offset of every partition, from the cluster's metadata."""
+        kafka = spark._jvm.org.apache.kafka
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self._connection().items()
+            if key.startswith("kafka.")
+        }
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            partitions = [
+                kafka.common.TopicPartition(info.topic(), info.partition())
+                for infos in client.listTopics().values()
+                for info in infos
+            ]
+            oldest, after = client.beginningOffsets(partitions), client.endOffsets(partitions)
+            return {place.toString(): (oldest[place], after[place]) for place in partitions}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A folder of Parquet files with at most ``file_messages`` messages each, for one publisher."""
+    """A folder of Parquet files, for one publisher.
+
+    A file holds at most ``file_messages`` messages of any partition. Streams take whole files, so
+    that is also the smallest intake cap that the folder can keep.
+    """
 
     path: str
-    file_messages: int = FILE_MESSAGES
+    file_messages: int = BATCH_CAP
 
     def publish(self, lines: DataFrame, topic: str) -> None:
         """Append each ``line_text`` without a key.
@@ -130,22 +164,43 @@ class FolderBroker:
     ) -> DataFrame:
         """Stream every topic from its earliest offsets, or only ``positions`` from theirs.
 
-        The cap is met in whole files, and a batch takes at least one.
+        The cap is met in whole files. One that the files are too large for is refused.
         """
         make_folder(spark, self.path)
         reader = use_utc(spark).readStream.schema(MESSAGE_SCHEMA).options(**EVERY_FILE)
         if batch_cap:
-            reader = reader.option("maxFilesPerTrigger", max(1, batch_cap // self.file_messages))
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch(spark, batch_cap))
         messages = reader.parquet(self.path)
         if not positions:
             return messages
         starts = F.create_map(*(F.lit(item) for entry in positions.items() for item in entry))
         return messages.where(F.col("msg_offset") >= starts[topic_partition()])
 
+    def _files_per_batch(self, spark: SparkSession, batch_cap: int) -> int:
+        shares = self.read(spark).groupBy("_metadata.file_path", "topic", "partition_no").count()
+        largest = max(self.file_messages, shares.agg(F.max("count")).first()[0] or 0)
+        if largest > batch_cap:
+            raise ValueError(f"Files of {largest} messages cannot keep a cap of {batch_cap}.")
+        return batch_cap // largest
+
 
 Broker = KafkaBroker | FolderBroker
 
 
+def positions_within(
+    positions: Mapping[str, int], held: Mapping[str, tuple[int, int]]
+) -> dict[str, int]:
+    """Drop entries that name no partition, and move the others into the range that it holds."""
+    usable = {
+        name: min(max(offset, held[name][0]), held[name][1])
+        for name, offset in positions.items()
+        if name in held
+    }
+    if not usable:
+        raise ValueError("None of the stored offsets names a partition of the cluster.")
+    return usable
+
+
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
     """Rename the Kafka connector's columns to ours and read keys and values as UTF-8."""
     return messages.selectExpr(

@@ -1,26 +1,48 @@
 """UTF-8 log files and the province file."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.session import use_utc
+from airtally.storage import full_address, matches_any, matching_paths
+
+logger = logging.getLogger(__name__)
 
 # A log too large for one writer may arrive as a folder of parts, named with this prefix and the
-# log's name in hexadecimal. Any other file is a log of its own.
-PARTS_FOLDER = "log_name"
+# log's number. Any other file is a log of its own.
+PARTS_FOLDER = "log_no"
+
+# What Spark's writers leave beside their files.
+_WRITER_FILES = re.compile(r"/_(?:SUCCESS|temporary|spark_metadata)(?:/|$)")
+_FROM_FIRST_WILDCARD = re.compile(r"/[^/]*[*?\[{].*")
 
 # Readers skip subfolders, and streams also files a week older than the newest, unless told not to.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_text`` for every line of a file, a pattern or a folder tree."""
-    return _named_lines(use_utc(spark).read.options(**EVERY_FILE).text(path))
+    """``file_name, line_text`` for every line of a file, a pattern or a folder tree.
+
+    A file is named by its path below the folder. Any :func:`skipped_files` are logged as a warning.
+    """
+    return _named_lines(use_utc(spark).read.options(**EVERY_FILE).text(path), path)
 
 
 def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_log_files`, as a stream that picks up each new file once."""
-    return _named_lines(use_utc(spark).readStream.options(**EVERY_FILE).text(path))
+    return _named_lines(use_utc(spark).readStream.options(**EVERY_FILE).text(path), path)
+
+
+def skipped_files(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders below a path that Spark will not read: their names begin with ``_``."""
+    found, level = [], path.rstrip("/")
+    while matches_any(spark, f"{level}/*"):
+        found += matching_paths(spark, f"{level}/_*")
+        level += "/*"
+    return [address for address in found if not _WRITER_FILES.search(address)]
 
 
 def read_province_file(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +52,13 @@ def read_province_file(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.posexplode(lines)).selectExpr("pos + 1L AS line_no", "col AS line_text")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    folder = f"regexp_extract(_metadata.file_path, '/{PARTS_FOLDER}=x([0-9A-F]*)/')"
-    in_folder = f"contains(_metadata.file_path, '/{PARTS_FOLDER}=x')"
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return text.selectExpr(
-        f"IF({in_folder}, string(unhex({folder})), {own_name}) AS file_name", "value AS line_text"
-    )
+def _named_lines(text: DataFrame, path: str) -> DataFrame:
+    spark = text.sparkSession
+    if skipped := skipped_files(spark, path):
+        logger.warning("%d logs are not read until renamed: %s", len(skipped), skipped[:20])
+    root = _FROM_FIRST_WILDCARD.sub("", full_address(spark, path)) + "/"
+    address = F.expr("url_decode(replace(replace(_metadata.file_path, '+', '%2B'), ':///', ':/'))")
+    log_no = F.expr(f"nullif(regexp_extract(_metadata.file_path, '/{PARTS_FOLDER}=([0-9]+)/'), '')")
+    below_root = F.when(address.startswith(root), F.substr(address, F.lit(len(root) + 1)))
+    name = F.coalesce(log_no, below_root, F.substring_index(address, "/", -1))
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))

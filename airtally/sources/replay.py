@@ -3,37 +3,70 @@
 Nothing here changes, adds or drops a row; only the container and the time of arrival differ.
 """
 
+import math
+import time
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.messages import with_batch_no
 from airtally.session import session_settings
-from airtally.sources.archive import read_log_lines, read_table
+from airtally.sources.archive import read_log_lines, read_messages, read_table
 from airtally.sources.brokers import FolderBroker, topic_partition
 from airtally.sources.files import PARTS_FOLDER
-from airtally.storage import child_names, make_folder, move
+from airtally.storage import child_names, make_folder, move, set_modified
+from airtally.workspace import materialize
 
 WAVES = 3
+PART_LINES = 200_000
+BACKLOG_FILE_MESSAGES = 50_000
+
+_OPENS_TASK = f"monotonically_increasing_id() % {2**33} = 0"
 
 
 def restore_logs(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Write all archived lines out as text files inside a folder, and return where they lie."""
-    read_log_lines(spark, data_dir).select("line_text").write.text(f"{folder}/logs")
-    return f"{folder}/logs"
+    return _write_lines(read_log_lines(spark, data_dir), f"{folder}/logs")
 
 
 def restore_province_file(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Write the province lines, in order, as the one small file they came from."""
     lines = read_table(spark, data_dir, "province_lines").coalesce(1)
-    lines.sortWithinPartitions("line_no").select("line_text").write.text(f"{folder}/provinces")
-    return f"{folder}/provinces"
+    return _write_lines(lines.sortWithinPartitions("line_no"), f"{folder}/provinces")
+
+
+def restore_backlog(
+    spark: SparkSession, data_dir: str, folder: str, batch_cap: int
+) -> FolderBroker:
+    """A broker in which all archived messages wait, to be read in offset order under a cap.
+
+    Each file holds the next messages of every partition. Streams take the oldest files first, so
+    the files are dated in their order.
+    """
+    files_per_batch = math.ceil(batch_cap / BACKLOG_FILE_MESSAGES)
+    broker = FolderBroker(f"{folder}/messages", batch_cap // files_per_batch)
+    numbered = with_batch_no(read_messages(spark, data_dir), broker.file_messages)
+    numbered.repartition("batch_no").write.partitionBy("batch_no").parquet(broker.path)
+    files = sum(name.startswith("batch_no=") for name in child_names(spark, broker.path))
+    first_second = int(time.time()) - files
+    for number in range(files):
+        set_modified(spark, f"{broker.path}/batch_no={number}", 1000 * (first_second + number))
+    return broker
+
+
+def largest_partition(spark: SparkSession, data_dir: str) -> int:
+    """The most messages that the archive holds of one partition."""
+    sizes = read_messages(spark, data_dir).groupBy("topic", "partition_no").count()
+    return sizes.agg(F.max("count")).first()[0] or 0
 
 
-def wave_by_file(waves: int = WAVES) -> Column:
-    """A wave number for log lines that deals out whole files."""
-    return F.expr(f"pmod(xxhash64(file_name), {waves})")
+def number_logs(lines: DataFrame, folder: str) -> DataFrame:
+    """A written table with each ``file_name`` and its ``log_no``; not every name fits a path."""
+    names = lines.select("file_name").distinct()
+    log_no = F.expr("row_number() OVER (ORDER BY file_name) - 1")
+    return materialize(names.withColumn(PARTS_FOLDER, log_no), "names", folder)
 
 
 def periods(rows: DataFrame, time: str) -> list[Column]:
@@ -69,11 +102,31 @@ def deliver_messages(messages: DataFrame, wave: Column, broker: FolderBroker) ->
     return _deliver(messages.sparkSession, writer, broker.path)
 
 
-def deliver_log_files(lines: DataFrame, wave: Column, landing: str) -> Iterator[str]:
-    """Let lines land under their ``file_name`` one wave at a time; yields each wave's folder."""
-    name = F.expr(f"concat('x', hex(file_name)) AS {PARTS_FOLDER}")
-    writer = lines.select("line_text", wave.alias("wave"), name).write.format("text")
-    return _deliver(lines.sparkSession, writer.partitionBy("wave", PARTS_FOLDER), landing)
+def deliver_log_files(
+    lines: DataFrame, names: DataFrame, landing: str, waves: int = WAVES
+) -> Iterator[str]:
+    """Let the :func:`number_logs` land in waves, dealt out in turn; yields each wave's folder."""
+    folders = ["wave", PARTS_FOLDER, "part"]
+    placed = (
+        lines.join(names, "file_name")
+        .selectExpr("*", f"{PARTS_FOLDER} % {waves} AS wave", f"line_no DIV {PART_LINES} AS part")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")))
+        .sortWithinPartitions(*folders, "line_no")
+    )
+    writer = placed.select(_as_written("place = 1"), *folders).write.format("text")
+    return _deliver(lines.sparkSession, writer.partitionBy(*folders), landing)
+
+
+def _write_lines(lines: DataFrame, path: str) -> str:
+    lines.select(_as_written(_OPENS_TASK)).write.option("maxRecordsPerFile", 0).text(path)
+    return path
+
+
+def _as_written(opens_file: str) -> Column:
+    """Readers drop a byte order mark that opens a file, so a first line's own needs another."""
+    mark, line = "\N{ZERO WIDTH NO-BREAK SPACE}", F.col("line_text")
+    is_at_risk = F.expr(opens_file) & line.startswith(mark)
+    return F.when(is_at_risk, F.concat(F.lit(mark), line)).otherwise(line).alias("line_text")
 
 
 def _deliver(spark: SparkSession, writer: DataFrameWriter, destination: str) -> Iterator[str]:

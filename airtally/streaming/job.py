@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and the ways to run."""
 
 import threading
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 
@@ -12,7 +13,7 @@ from airtally.operators.totals import money_as_double
 from airtally.session import session_settings, use_utc
 from airtally.sinks.batch_tables import KeyedTable
 from airtally.sources.archive import messages_to_parse, read_messages
-from airtally.sources.brokers import BATCH_SECONDS, Broker, FolderBroker
+from airtally.sources.brokers import BATCH_SECONDS, BULK_FILE_MESSAGES, Broker, FolderBroker
 from airtally.sources.replay import deliver_messages, wave_by_time
 from airtally.storage import make_folder
 from airtally.streaming.settings import State, query_settings
@@ -35,8 +36,13 @@ class StreamJob(ABC):
         self.spark = use_utc(spark)
         self.folder = folder or new_folder(spark, type(self).__name__)
 
+    @property
+    def stream_name(self) -> str:
+        """A short name, the same after every restart, by which shared destinations know the job."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex[:12]
+
     def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
-        """The job's input: all of the broker's messages, at most ``batch_cap`` in a batch."""
+        """The job's input: all messages, at most ``batch_cap`` of a partition in a batch."""
         return broker.subscribe(self.spark, batch_cap)
 
     @abstractmethod
@@ -52,25 +58,30 @@ class StreamJob(ABC):
         """What the job has written so far, read from its tables."""
 
     def start(
-        self, rows: DataFrame, interval_seconds: int | None = BATCH_SECONDS
+        self,
+        rows: DataFrame,
+        interval_seconds: int | None = BATCH_SECONDS,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Run a batch at every interval until stopped; with None, until the backlog is done."""
-        return self._start(self.transform(rows), interval_seconds)
+        return self._start(self.transform(rows), interval_seconds, state_partitions)
 
     def drain(self, rows: DataFrame, deliveries: Iterable[object] = (None,)) -> None:
         """Work off all input that is waiting and return; with ``deliveries``, once after each."""
         output = self.transform(rows)
         for _ in deliveries:
-            self._start(output, None).awaitTermination()
+            self._start(output, None, None).awaitTermination()
 
-    def _start(self, output: DataFrame, interval_seconds: int | None) -> StreamingQuery:
+    def _start(
+        self, output: DataFrame, interval_seconds: int | None, state_partitions: int | None
+    ) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoint"
         writer = self.sink(output.writeStream.outputMode(self.output_mode))
         if interval_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-        settings = query_settings(self.spark, self.state, checkpoint)
+        settings = query_settings(self.spark, self.state, checkpoint, state_partitions)
         # A query copies the session's settings when it starts, so they need not stay changed.
         with _ONE_START_AT_A_TIME, session_settings(self.spark, settings):
             return writer.start(checkpointLocation=checkpoint)
@@ -132,7 +143,7 @@ def replay(
     spark = job.spark
     wave = order(read_messages(spark, data_dir))
     with scratch_folder(spark) as scratch:
-        broker = FolderBroker(f"{scratch}/messages")
+        broker = FolderBroker(f"{scratch}/messages", BULK_FILE_MESSAGES)
         deliveries = deliver_messages(messages_to_parse(spark, data_dir), wave, broker)
         job.drain(job.subscribe(broker), deliveries)
     return job.result()

@@ -58,45 +58,63 @@ class OffsetAudit(PerBatchJob):
         )
 
 
+class GroupOffsets:
+    """A job's working copy of the offset store, made in its folder the first time.
+
+    That first copy fixes where the job starts and which partitions it reads; a group without
+    entries reads everything. :attr:`store` then follows the job.
+    """
+
+    def __init__(self, stored_offsets: DataFrame, group: str, folder: str):
+        spark = stored_offsets.sparkSession
+        self.group = group
+        schema, entry = TABLE_SCHEMAS["stored_offsets"], ["group_name", "topic_partition"]
+        self.store = KeyedTable(spark, f"{folder}/offsets", schema, entry)
+        self.first_copy = BatchTable(spark, f"{folder}/start_offsets", schema)
+        if not self.first_copy.has(0):
+            self.store.upsert(stored_offsets, 0)
+            self.first_copy.write(stored_offsets.where(F.col("group_name") == group), 0)
+
+    def starts(self) -> dict[str, int]:
+        """The offset at which the job first took up each ``topic_partition``."""
+        stored = self.first_copy.read().select("topic_partition", "next_offset")
+        entries = stored.take(MAX_PARTITIONS + 1)
+        if len(entries) > MAX_PARTITIONS:
+            raise ValueError(f"Group {self.group!r} has more than {MAX_PARTITIONS} stored offsets.")
+        return dict(entries)
+
+    def save(self, positions: DataFrame, batch_id: int) -> None:
+        """Store the group's :func:`next_offsets` after a batch of the stream."""
+        # The initial copy is the store's batch 0.
+        self.store.upsert(positions.withColumn("group_name", F.lit(self.group)), batch_id + 1)
+
+
 class ResumedTotals(PerBatchJob):
     """Hourly totals of what a consumer group has not read yet.
 
-    ``stored_offsets`` is copied into the job's folder the first time. That copy fixes where the
-    job starts and which partitions it reads; a group without entries reads everything. Each batch
-    then saves its totals first and the group's new offsets second, in :attr:`store`.
+    Each batch saves its totals first and the group's new offsets second, in :attr:`store`.
     """
 
     def __init__(
         self, spark: SparkSession, stored_offsets: DataFrame, group: str, folder: str | None = None
     ):
         super().__init__(spark, folder)
-        self.group = group
+        self.offsets = GroupOffsets(stored_offsets, group, self.folder)
+        self.store = self.offsets.store
         self.totals = KeyedTable(
             spark, f"{self.folder}/totals", f"hour string, {MEASURES_SCHEMA}", ["hour"]
         )
-        schema, entry = TABLE_SCHEMAS["stored_offsets"], ["group_name", "topic_partition"]
-        self.store = KeyedTable(spark, f"{self.folder}/offsets", schema, entry)
-        self.start_offsets = BatchTable(spark, f"{self.folder}/start_offsets", schema)
-        if not self.start_offsets.has(0):
-            self.store.upsert(stored_offsets, 0)
-            self.start_offsets.write(stored_offsets.where(F.col("group_name") == group), 0)
 
     def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
         """The messages from the group's stored offsets on."""
-        stored = self.start_offsets.read().select("topic_partition", "next_offset")
-        positions = dict(stored.take(MAX_PARTITIONS + 1))
-        if len(positions) > MAX_PARTITIONS:
-            raise ValueError(f"Group {self.group!r} has more than {MAX_PARTITIONS} stored offsets.")
-        return broker.subscribe(self.spark, batch_cap, positions)
+        return broker.subscribe(self.spark, batch_cap, self.offsets.starts())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select("topic", "partition_no", "msg_offset", "msg_value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(totals(notification_facts(batch), "hour"), batch_id, *sums(*MEASURES))
-        positions = next_offsets(batch).withColumn("group_name", F.lit(self.group))
-        # The initial copy is the store's batch 0.
-        self.store.upsert(positions, batch_id + 1)
+        self.offsets.save(next_offsets(batch), batch_id)
 
     def result(self) -> DataFrame:
         return money_as_double(self.totals.read())

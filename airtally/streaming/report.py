@@ -1,6 +1,6 @@
 """The live report: day and hour counters and three province tables, from top-up notifications."""
 
-import uuid
+import math
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -12,21 +12,32 @@ from airtally.functions.fields import in_stage
 from airtally.operators.facts import with_measures
 from airtally.operators.messages import screen_messages
 from airtally.operators.provinces import province_lookup, with_province
-from airtally.operators.totals import MEASURES, measures, money_as_double
+from airtally.operators.totals import (
+    MEASURES,
+    VOLUME,
+    VOLUME_SCHEMA,
+    measures,
+    money_as_double,
+    sums,
+)
 from airtally.schema import ALL_VALUES, Stage
 from airtally.session import cached
 from airtally.sinks.batch_tables import BatchTable, KeyedTable, TotalsTable
 from airtally.sinks.counters import CounterTable, RedisCounters, with_counter_key
-from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, Layout
+from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, dashboard_rows
 from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side
-from airtally.sources.archive import read_provinces
-from airtally.sources.brokers import BATCH_SECONDS, Broker
+from airtally.sources.archive import read_provinces, read_table
+from airtally.sources.brokers import BATCH_CAP, BATCH_SECONDS, Broker, topic_partition
 from airtally.sources.files import read_province_file
-from airtally.sources.replay import wave_by_offset
+from airtally.sources.replay import WAVES, largest_partition, restore_backlog, restore_province_file
 from airtally.streaming.facts import DeadLetters
-from airtally.streaming.job import PerBatchJob, replay
-from airtally.streaming.offsets import next_offsets
+from airtally.streaming.job import PerBatchJob
+from airtally.streaming.offsets import GroupOffsets, next_offsets
+from airtally.workspace import new_folder, scratch_folder
+
+# A replay keeps the live cap up to this many messages in a partition, and beyond takes ten batches.
+LONGEST_PACED_BACKLOG = 20_000
 
 _RESULT_COLUMNS = (
     "report",
@@ -44,8 +55,9 @@ class LiveReport(PerBatchJob):
     """Parses each batch once and feeds all five outputs from its hour and province totals.
 
     The counters hold running totals, and the province tables get each batch's own totals appended.
-    Rejected messages go to ``quarantine``, and ``positions`` says how far all outputs have got.
-    ``redis`` and ``database`` receive copies for the dashboards.
+    Rejected messages go to ``quarantine``, ``intake`` records what each batch took of a partition,
+    and ``positions`` says how far all outputs have got. ``redis`` and ``database`` receive copies
+    for the dashboards.
     """
 
     def __init__(
@@ -65,6 +77,8 @@ class LiveReport(PerBatchJob):
             for layout in NOTIFICATION_LAYOUTS
         }
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", DeadLetters.schema)
+        schema = f"topic string, partition_no int, message_count bigint, {VOLUME_SCHEMA}"
+        self.intake = BatchTable(spark, f"{self.folder}/intake", schema)
         schema = "topic_partition string, next_offset bigint"
         self.positions = KeyedTable(spark, f"{self.folder}/positions", schema, ["topic_partition"])
 
@@ -82,30 +96,18 @@ class LiveReport(PerBatchJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        digest = batch.groupBy("topic", "partition_no", "cell", "reject").agg(
-            *measures(), F.expr("max(msg_offset) AS msg_offset")
-        )
-        hourly = digest.where("cell IS NOT NULL").selectExpr("cell.*", *MEASURES)
-        rejects = digest.where("reject IS NOT NULL").selectExpr("topic", "partition_no", "reject.*")
-        writes = [
-            partial(self.quarantine.write, rejects, batch_id),
-            partial(self.counters.add, with_counter_key(hourly), batch_id),
-            *(partial(self._append, layout, hourly, batch_id) for layout in self.tables),
-        ]
-        with cached(digest):
-            side_by_side(self.spark, writes)
-            self.positions.upsert(next_offsets(digest), batch_id)
+        self._write_outputs(batch, batch_id, self.database)
 
-    def result(self) -> DataFrame:
+    def result(self, before: int | None = None) -> DataFrame:
         """The totals of all five outputs in one list; measures that an output lacks are null."""
-        counters = self.counters.read_totals().selectExpr(
+        counters = self.counters.read_totals(before).selectExpr(
             "IF(length(counter_key) = 8, 'daily', 'hourly') AS report",
             "counter_key AS bucket",
             f"'{ALL_VALUES}' AS province",
             *MEASURES,
         )
         tables = (
-            table.read().selectExpr(
+            table.read(before).selectExpr(
                 f"'{layout.name}' AS report", f"{layout.buckets[-1]} AS bucket", "*"
             )
             for layout, table in self.tables.items()
@@ -113,13 +115,65 @@ class LiveReport(PerBatchJob):
         listing = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables, counters)
         return money_as_double(listing.selectExpr(*_RESULT_COLUMNS))
 
-    def _append(self, layout: Layout, hourly: DataFrame, batch_id: int) -> None:
-        rows = layout.report(hourly)
-        self.tables[layout].append(rows, batch_id)
-        if self.database:
-            label = f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder)}/{batch_id}"
-            labelled = layout.project(rows).withColumn("batch_label", F.lit(label))
-            self.database.replace(layout.table, labelled, "batch_label", [label])
+    def _write_outputs(self, batch: DataFrame, batch_id: int, database: Database | None) -> None:
+        digest = batch.groupBy("topic", "partition_no", "cell", "reject").agg(
+            *measures(), F.expr("max(msg_offset) AS msg_offset")
+        )
+        hourly = digest.where("cell IS NOT NULL").selectExpr("cell.*", *MEASURES)
+        rejects = digest.where("reject IS NOT NULL").selectExpr("topic", "partition_no", "reject.*")
+        taken = digest.groupBy("topic", "partition_no").agg(
+            F.expr("sum(total_orders) AS message_count"),
+            *(F.expr(f"sum(IF(cell IS NULL, 0, {name})) AS {name}") for name in VOLUME),
+        )
+        writes = [
+            partial(self.quarantine.write, rejects, batch_id),
+            partial(self.intake.write, taken, batch_id),
+            partial(self.counters.add, with_counter_key(hourly), batch_id),
+        ]
+        for layout, table in self.tables.items():
+            writes.append(partial(table.append, layout.report(hourly), batch_id))
+        if database:
+            rows = dashboard_rows(hourly)
+            writes.append(partial(database.append_once, rows, self.stream_name, batch_id))
+        with cached(digest):
+            side_by_side(self.spark, writes)
+            self.positions.upsert(next_offsets(digest), batch_id)
+
+
+class TakenOverReport(LiveReport):
+    """A :class:`LiveReport` that continues the work of a consumer group.
+
+    What the group had read is counted once, as the outputs' batch 0. A database is spared that
+    batch, because the group has appended it there already.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        provinces: DataFrame,
+        stored_offsets: DataFrame,
+        group: str,
+        folder: str | None = None,
+        redis: RedisCounters | None = None,
+        database: Database | None = None,
+    ):
+        super().__init__(spark, provinces, folder, redis, database)
+        self.offsets = GroupOffsets(stored_offsets, group, self.folder)
+
+    def subscribe(self, broker: Broker, batch_cap: int | None = None) -> DataFrame:
+        """Count the group's history unless that is done, and return the messages that follow it."""
+        starts = self.offsets.starts()
+        if self.positions.next_batch_id() == 0:
+            entries = self.offsets.first_copy.read().select("topic_partition", "next_offset")
+            named = broker.read(self.spark).select("*", topic_partition())
+            # Reading the starts has checked that the entries are few.
+            history = named.join(F.broadcast(entries), "topic_partition")
+            self._write_outputs(self.transform(history.where("msg_offset < next_offset")), 0, None)
+        return broker.subscribe(self.spark, batch_cap, starts)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(batch, batch_id + 1)
+        self.offsets.save(self.positions.changes.read([batch_id + 1]), batch_id)
 
 
 def start_live_report(
@@ -129,22 +183,69 @@ def start_live_report(
     output: str,
     *,
     interval_seconds: int | None = BATCH_SECONDS,
-    batch_cap: int | None = None,
+    batch_cap: int | None = BATCH_CAP,
+    group: str | None = None,
+    stored_offsets: DataFrame | None = None,
     positions: Mapping[str, int] | None = None,
     redis: RedisCounters | None = None,
     database: Database | None = None,
 ) -> StreamingQuery:
     """Start or continue the :class:`LiveReport` in ``output``.
 
-    A batch takes at most ``batch_cap`` messages. To take over from another consumer, pass its
-    next offsets as ``positions``, by ``<topic>-<partition>``; only those partitions are read.
+    A batch takes at most ``batch_cap`` messages of a partition; None lifts the cap. With a
+    ``group`` of the ``stored_offsets``, it is that group's :class:`TakenOverReport`. To skip
+    history instead, pass next offsets as ``positions``, by ``<topic>-<partition>``.
     """
+    if (group is None) != (stored_offsets is None) or (group and positions):
+        raise ValueError("Give a group together with its offset store, or positions, or neither.")
     provinces = province_lookup(read_province_file(spark, province_file))
-    job = LiveReport(spark, provinces, output, redis, database)
-    return job.start(broker.subscribe(spark, batch_cap, positions), interval_seconds)
-
-
-def stream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through the :class:`LiveReport`, in offset order."""
-    job = LiveReport(spark, read_provinces(spark, data_dir))
-    return replay(job, data_dir, wave_by_offset)
+    if group is None:
+        job = LiveReport(spark, provinces, output, redis, database)
+        return job.start(broker.subscribe(spark, batch_cap, positions), interval_seconds)
+    job = TakenOverReport(spark, provinces, stored_offsets, group, output, redis, database)
+    return job.start(job.subscribe(broker, batch_cap), interval_seconds)
+
+
+def stream_report_job(spark: SparkSession, data_dir: str, batches: int = WAVES) -> DataFrame:
+    """Run the live report on the archived messages, under the cap that takes so many batches."""
+    batch_cap = math.ceil(largest_partition(spark, data_dir) / batches) or 1
+    return _work_off_backlog(spark, data_dir, batch_cap).result()
+
+
+def stream_catchup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the live report catch up under its intake cap, and list what each partition gave."""
+    largest = largest_partition(spark, data_dir)
+    batch_cap = BATCH_CAP if largest <= LONGEST_PACED_BACKLOG else largest // 10
+    batches = _work_off_backlog(spark, data_dir, batch_cap).intake.read()
+    partitions = batches.groupBy("topic", "partition_no").agg(
+        *sums("message_count", *VOLUME),
+        F.expr(f"{batch_cap}L AS intake_cap"),
+        F.expr("count(*) AS batch_count"),
+        F.expr("max(message_count) AS largest_batch"),
+    )
+    return money_as_double(partitions)
+
+
+def stream_takeover_job(
+    spark: SparkSession, data_dir: str, group: str = "reports", batches: int = WAVES
+) -> DataFrame:
+    """Take the live report over from a group, and list each measure at the takeover and after."""
+    batch_cap = math.ceil(largest_partition(spark, data_dir) / batches) or 1
+    stored = read_table(spark, data_dir, "stored_offsets")
+    report = _work_off_backlog(spark, data_dir, batch_cap, group=group, stored_offsets=stored)
+    keys = ["report", "bucket", "province"]
+    history = report.result(before=1).unpivot(keys, None, "measure", "history_value")
+    final = report.result().unpivot(keys, None, "measure", "final_value").dropna()
+    return history.join(final, [*keys, "measure"], "right").fillna(0)
+
+
+def _work_off_backlog(spark: SparkSession, data_dir: str, batch_cap: int, **takeover) -> LiveReport:
+    """Run :func:`start_live_report` until no archived message is left, and open its outputs."""
+    output = new_folder(spark, "live-report")
+    with scratch_folder(spark) as scratch:
+        broker = restore_backlog(spark, data_dir, scratch, batch_cap)
+        provinces = restore_province_file(spark, data_dir, scratch)
+        start_live_report(
+            spark, broker, provinces, output, interval_seconds=None, batch_cap=batch_cap, **takeover
+        ).awaitTermination()
+    return LiveReport(spark, read_provinces(spark, data_dir), output)

@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 from airtally.storage import is_on_disk
 
 CORES_PER_CALENDAR_PARTITION = 4
+FEWEST_CLUSTER_PARTITIONS = 200
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
@@ -17,24 +19,24 @@ class State(Enum):
     NONE = auto()
     # Keyed by time and province. It reaches the store already summed per task and stays small.
     WITH_CALENDAR = auto()
-    # Keyed by order. It gets a partition per core and is kept on disk.
+    # Keyed by order. It gets at least a partition per core and is kept on disk.
     WITH_TRAFFIC = auto()
 
 
-def query_settings(spark: SparkSession, state: State, checkpoint: str) -> dict[str, str]:
+def query_settings(
+    spark: SparkSession, state: State, checkpoint: str, state_partitions: int | None = None
+) -> dict[str, str]:
     """The settings that suit a query's state and the storage of its checkpoint.
 
-    The number of state partitions is fixed at the first start. Where the cluster may grow later,
-    set ``spark.default.parallelism`` to the cores that it will have.
+    The first start fixes the number of state partitions for good. It is ``state_partitions``, or
+    else the session's ``spark.sql.shuffle.partitions`` if that has been set.
     """
-    cores = spark.sparkContext.defaultParallelism
     # No job here emits anything when only the watermark moves.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if state is State.WITH_CALENDAR:
-        partitions = max(2, cores // CORES_PER_CALENDAR_PARTITION)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    if state is not State.NONE:
+        chosen = state_partitions or spark.conf.get(_PARTITIONS, None)
+        settings[_PARTITIONS] = str(chosen or _default_partitions(spark, state))
     if state is State.WITH_TRAFFIC:
-        settings["spark.sql.shuffle.partitions"] = str(cores)
         store = "spark.sql.streaming.stateStore"
         settings[f"{store}.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
         settings[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
@@ -44,3 +46,12 @@ def query_settings(spark: SparkSession, state: State, checkpoint: str) -> dict[s
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
     return settings
+
+
+def _default_partitions(spark: SparkSession, state: State) -> int:
+    context = spark.sparkContext
+    if state is State.WITH_CALENDAR:
+        return max(2, context.defaultParallelism // CORES_PER_CALENDAR_PARTITION)
+    # A cluster may have few of its executors when the query first starts.
+    fewest = 1 if context.master.startswith("local") else FEWEST_CLUSTER_PARTITIONS
+    return max(fewest, context.defaultParallelism)

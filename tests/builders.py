@@ -136,6 +136,14 @@ class Feed:
         """Start the job and let it work off what is waiting."""
         self.job.drain(self.job.subscribe(self.broker))
 
+    def crash_after_writing(self) -> None:
+        """Run a batch, then take back Spark's note that it finished, as a crash would."""
+        self.run()
+        commits = Path(self.job.folder, "checkpoint", "commits")
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
     def send(self, *messages: dict) -> None:
         """:meth:`put`, then :meth:`run`."""
         self.put(*messages)

@@ -32,6 +32,28 @@ def test_publish_then_stream_report(run, written):
     assert written("orders/deltas") == [("20240301", "North", 1, 1, 0)]
 
 
+def test_takeover_from_a_named_group(run, written, data_folder):
+    data_folder(offsets=[("reports", "topup-log-0", 2)])
+    run("publish --logs {}/logs --folder {}/broker")
+    run(
+        "stream-report --folder {}/broker --provinces {}/provinces.txt --output {}/out --drain "
+        "--group reports --offset-store {}/data/stored_offsets.parquet"
+    )
+    assert [(row[2], row[-1]) for row in written("intake")] == [(1, 1), (2, 0)]
+
+
+def test_stream_dashboards(run, written):
+    run("publish --logs {}/logs --folder {}/broker")
+    run("stream-dashboards --folder {}/broker --provinces {}/provinces.txt --output {}/out --drain")
+    assert written("tables/table13") == [("North", 1, 1)]
+
+
+def test_retain(run, written, data_folder):
+    data_folder([record()])
+    run("retain --data {}/data --output {}/out --cutoff 2024-03-02")
+    assert written("recharge_records.parquet") == []
+
+
 def test_load_files(run, written):
     run("load-files --logs {}/logs --output {}/out")
     assert [row[:3] for row in written("manifest")] == [("a.log", 3, 2)]

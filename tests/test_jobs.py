@@ -11,8 +11,10 @@ from airtally.jobs.backfill import (
     late_day_restatement,
     province_hourly_backfill,
 )
+from airtally.jobs.balances import UnbalancedBooksError, check_balances, undelivered_balance_job
 from airtally.jobs.batch_report import run_batch_report, send_to_database
-from airtally.jobs.file_load import FileLoad
+from airtally.jobs.correction import CorrectedReport, live_report_correction_job
+from airtally.jobs.file_load import FileLoad, incremental_file_load
 from airtally.jobs.ingest import (
     RejectedLinesError,
     log_quarantine,
@@ -22,6 +24,8 @@ from airtally.jobs.ingest import (
     stage_split,
 )
 from airtally.jobs.publishing import COPIES_PER_ROW, publish_logs, publish_reconciliation
+from airtally.jobs.recovery import quarantine_recovery_job
+from airtally.jobs.retention import EXPIRED_TOTALS, apply_retention, archive_retention_job
 from airtally.jobs.upserts import DailyReport, OrderStatus
 from airtally.schema import Stage
 from airtally.sources.archive import read_log_lines, read_provinces, read_records
@@ -148,6 +152,19 @@ def test_files_load_once_even_after_a_crash(spark, tmp_path, output, monkeypatch
     assert rows_of(job.quarantine()) == [("new.log", "cut off", 0)]
 
 
+def test_equal_file_names_in_two_folders_stay_apart(spark, tmp_path, output):
+    for site in ("site-a", "site-b"):
+        write_text(tmp_path / "new logs" / site / "app.log", "{}")
+    job = FileLoad(spark, str(output))
+    job.load(str(tmp_path / "new logs"))
+    assert [row[0] for row in rows_of(job.result())] == ["site-a/app.log", "site-b/app.log"]
+
+
+def test_a_file_name_may_be_longer_than_a_folder_name(spark, data_folder):
+    manifest = incremental_file_load(spark, data_folder(lines=[(300 * "志", "{}"), ("1", "x")]))
+    assert [row[:4] for row in rows_of(manifest)] == [("1", 1, 0, 1), (300 * "志", 1, 1, 0)]
+
+
 def test_loads_apply_once_and_in_order(spark, data_folder, output):
     data = data_folder([record(Stage.REQUEST)])
     report = DailyReport(spark, str(output), read_provinces(spark, data))
@@ -220,3 +237,55 @@ def test_dashboard_tables_hold_only_their_own_columns(spark, data_folder, output
         "table21": "day provience totalorder totalsuccessorder",
         "table22": "day hour minute provience totalorder totalsuccessorder money",
     }
+
+
+def test_the_export_fills_a_database_with_the_exact_layouts(spark, data_folder, output, database):
+    data = data_folder([record(), record(Stage.REQUEST)])
+    for _ in range(2):
+        dashboard_table_export(spark, data, str(output), database)
+    for path in output.iterdir():
+        assert rows_of(database.read(spark, path.name)) == rows_of(spark.read.parquet(str(path)))
+
+
+def test_open_orders_must_add_up_to_the_closing_balance(spark, awkward_data, output):
+    first = rows_of(undelivered_balance_job(spark, awkward_data, str(output)))
+    assert rows_of(undelivered_balance_job(spark, awkward_data, str(output))) == first
+    balances, orders = (spark.read.parquet(f"{output}/{t}") for t in ("balances", "open_orders"))
+    with pytest.raises(UnbalancedBooksError):
+        check_balances(balances, orders.where("province <> 'Ab'"))
+
+
+def test_retention_in_two_steps_equals_one_and_keeps_nothing_personal(spark, awkward_data, output):
+    apply_retention(spark, awkward_data, "2024-01-02", f"{output}/1")
+    at_once = rows_of(archive_retention_job(spark, awkward_data))
+    for _ in range(2):
+        assert rows_of(archive_retention_job(spark, f"{output}/1", f"{output}/2")) == at_once
+    recent = read_records(spark, awkward_data).where("loaded_at >= '2024-03-02'")
+    assert rows_of(read_records(spark, f"{output}/2")) == rows_of(recent)
+    columns = spark.read.parquet(f"{output}/2/{EXPIRED_TOTALS}").columns
+    assert columns == ["stage", "day", "province", "records", "successes", "success_amount"]
+    with pytest.raises(ValueError, match="folder of its own"):
+        apply_retention(spark, f"{output}/2", "2024-04-01", f"file://{output}/2/")
+
+
+def test_a_correction_is_appended_once_and_reaches_the_counters(spark, data_folder, output):
+    messages = [message(line()), message(line()), message(line(), topic="other")]
+    data = data_folder(lines=[("a.log", line())], messages=messages)
+    for _ in range(2):
+        changes = live_report_correction_job(spark, data, str(output))
+    assert rows_of(changes) == [("2024030112", "North", -1, -1, -1000, -2000, 2, 2, 2000, 4000)]
+    report = CorrectedReport(spark, str(output))
+    stored = report.rows.read().select("is_adjustment", "total_orders")
+    assert rows_of(stored) == [(False, 3), (True, -1)]
+    assert rows_of(report.counters.read_totals().select("total_orders")) == [(2,), (2,)]
+
+
+def test_every_record_ends_in_the_facts_or_in_quarantine(spark, data_folder, output):
+    lost = line(orderid="", requestid="x")
+    texts = [line(), line(Stage.REQUEST, chargefee="x"), lost, line(Stage.PAYMENT), "{"]
+    data = data_folder(lines=[("a.log", text) for text in texts])
+    for _ in range(2):
+        quarantine_recovery_job(spark, data, str(output))
+    facts, quarantine = (spark.read.parquet(f"{output}/{t}") for t in ("facts", "quarantine"))
+    assert rows_of(facts.select("line_no", "is_repaired")) == [(0, False), (1, True)]
+    assert rows_of(quarantine.select("line_no", "line_text")) == [(2, lost)]

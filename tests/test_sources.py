@@ -8,10 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.operators.provinces import province_lookup
-from airtally.sources.archive import read_messages
-from airtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka_columns
-from airtally.sources.files import read_log_files, read_province_file
-from airtally.sources.replay import deliver_messages, wave_by_offset, wave_by_time
+from airtally.sources.archive import read_log_lines, read_messages
+from airtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka_columns, positions_within
+from airtally.sources.files import read_log_files, read_province_file, skipped_files
+from airtally.sources.replay import (
+    deliver_log_files,
+    deliver_messages,
+    number_logs,
+    restore_logs,
+    wave_by_offset,
+    wave_by_time,
+)
 from airtally.storage import child_names
 from airtally.workspace import materialize, scratch_folder, shared_folder
 from tests.builders import NOON, frame, write_text
@@ -24,8 +31,28 @@ def test_log_files_are_read_from_a_tree_under_their_own_names(spark, tmp_path):
     assert rows_of(read_log_files(spark, str(tmp_path))) == [
         ("a 1+1%.log", ""),
         ("a 1+1%.log", " 话费 "),
-        ("b.log", "x"),
+        ("site/b.log", "x"),
     ]
+    assert rows_of(read_log_files(spark, f"{tmp_path}/s*/*.log")) == [("site/b.log", "x")]
+
+
+def test_logs_that_spark_would_skip_are_reported(spark, tmp_path, caplog):
+    for name in ("a.log", "_SUCCESS", "deep/down/_site.log"):
+        write_text(tmp_path / name, "x")
+    assert skipped_files(spark, str(tmp_path)) == [f"file:{tmp_path}/deep/down/_site.log"]
+    read_log_files(spark, str(tmp_path))
+    assert "_site.log" in caplog.text
+
+
+def test_three_logs_land_in_three_waves_with_their_lines_unchanged(spark, data_folder, tmp_path):
+    texts = 2 * ["\N{ZERO WIDTH NO-BREAK SPACE}{}"]
+    data = data_folder(lines=[(name, text) for name in ("a", "b", 300 * "c") for text in texts])
+    lines = read_log_lines(spark, data)
+    waves = deliver_log_files(lines, number_logs(lines, str(tmp_path)), f"{tmp_path}/landing")
+    landed = [[text for _, text in rows_of(read_log_files(spark, wave))] for wave in waves]
+    assert landed == 3 * [texts]
+    restored = read_log_files(spark, restore_logs(spark, data, str(tmp_path)))
+    assert [text for _, text in rows_of(restored)] == 3 * texts
 
 
 def test_a_province_file_from_another_platform(spark, tmp_path):
@@ -64,6 +91,12 @@ def test_kafka_resumes_topics_whose_names_hold_hyphens():
     assert "subscribe" not in options
 
 
+def test_stored_offsets_are_held_to_what_the_cluster_has():
+    held = dict.fromkeys(["log-0", "log-1", "log-2", "untracked-0"], (10, 20))
+    positions = {"log-0": -2, "log-1": 15, "log-2": 99, "retired-0": 1}
+    assert positions_within(positions, held) == {"log-0": 10, "log-1": 15, "log-2": 20}
+
+
 def test_kafka_columns_become_message_columns(spark, sample_data):
     place = "topic string, partition int, offset bigint"
     schema = f"key string, value string, {place}, timestamp timestamp"

@@ -1,12 +1,13 @@
 """Streaming jobs across restarts, repeated batches and late or disordered messages."""
 
-from functools import partial
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally.schema import Stage
+from airtally.session import session_settings
 from airtally.sources.archive import TABLE_SCHEMAS, read_provinces
 from airtally.sql import definition
 from airtally.streaming.facts import DeadLetters, FactStream
@@ -68,15 +69,6 @@ def step(stage, order, minutes):
     return message(line(stage, orderid=order), after(minutes=minutes))
 
 
-def crash_after_writing(feed):
-    """Run a batch, then take back Spark's note that it finished, as a crash just before would."""
-    feed.run()
-    commits = Path(feed.job.folder, "checkpoint", "commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job_type", PLAIN_JOBS + PROVINCE_JOBS, ids=lambda job: job.__name__)
 def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, job_type):
     arguments = (spark, provinces) if job_type in PROVINCE_JOBS else (spark,)
@@ -84,7 +76,7 @@ def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, job_type)
     feed.send(notice(), step(Stage.REQUEST, "b", 0), step(Stage.PAYMENT, "c", 0), message("{"))
     failures = 2 * [notice(20, orderid="b", bussinessrst="E1")]
     feed.put(notice(), *failures, notice(45, phoneno="phone-2"), message(None))
-    crash_after_writing(feed)
+    feed.crash_after_writing()
     feed.job = job_type(*arguments, feed.job.folder)
     feed.run()
 
@@ -96,7 +88,7 @@ def test_a_crash_loses_and_doubles_nothing(spark, provinces, feed_for, job_type)
 @pytest.mark.parametrize(
     ("make_job", "query"),
     [
-        (partial(RequestMatcher, max_disorder="100 days"), stream_request_matching),
+        (RequestMatcher, stream_request_matching),
         (StuckOrders, stream_stuck_orders),
         (SubscriberSessions, stream_subscriber_sessions),
     ],
@@ -115,7 +107,7 @@ def test_the_live_report_quarantines_saves_positions_and_copies_to_a_database(
     feed = feed_for(job)
     feed.send(notice(), message("{", partition_no=1))
     feed.put(notice(bussinessrst="E1"), notice(chargefee="free"))
-    crash_after_writing(feed)
+    feed.crash_after_writing()
     feed.run()
     rejects = job.quarantine.read().select("msg_offset", "reason")
     assert rows_of(rejects) == [(1, "unreadable"), (3, "bad_fee")]
@@ -153,7 +145,7 @@ def test_saved_offsets_leave_nothing_for_a_second_start(spark, feed_for):
     job = ResumedTotals(spark, frame(spark, TABLE_SCHEMAS["stored_offsets"], entries), "reports")
     feed = feed_for(job)
     feed.put(notice(), notice(), message(None), {**notice(), "partition_no": 1})
-    crash_after_writing(feed)
+    feed.crash_after_writing()
     feed.run()
     feed.run()
     assert rows_of(job.result()) == [("2024030112", 1, 1, 1000.0, 2000)]
@@ -188,7 +180,7 @@ def test_compacted_deltas_equal_one_pass(spark, awkward_data):
 def test_compacting_in_between_changes_no_total(spark, provinces, feed_for):
     feed = feed_for(BatchDeltas(spark, provinces))
     feed.put(notice())
-    crash_after_writing(feed)
+    feed.crash_after_writing()
     feed.job.table.compact()
     feed.send(notice())
     feed.job.table.compact()
@@ -285,17 +277,33 @@ def test_either_side_of_a_pair_may_wait(spark, feed_for):
     ]
 
 
-def test_messages_that_can_no_longer_be_matched_leave_the_state(spark, feed_for):
-    job = RequestMatcher(spark, max_disorder="1 hour")
-    feed = feed_for(job)
-    feed.send(
-        *(step(Stage.REQUEST, "a", minutes) for minutes in (60, 300)),
-        *(step(Stage.NOTIFICATION, "b", minutes) for minutes in (60, 300)),
-    )
-    feed.put(message(None))
-    query = job.start(job.subscribe(feed.broker), interval_seconds=None)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+def test_no_send_time_costs_a_pair_and_old_days_stay_closed(spark, feed_for):
+    feed = feed_for(RequestMatcher(spark))
+    moments = [datetime(2999, 1, 1), NOON, datetime(1969, 6, 1)]
+    for moment in moments:
+        feed.send(message(line(Stage.REQUEST), moment))
+    feed.send(*(message(line(), moment) for moment in moments))
+    assert [row[1] for row in rows_of(feed.job.result())] == sorted(moments)
+    opened = feed.job.waiting.versions(since_ms=10**13).inputFiles()
+    assert len({Path(path).parent.name for path in opened}) == 1
+
+
+def test_the_pairs_of_one_order_are_written_by_several_tasks(spark, feed_for):
+    feed = feed_for(RequestMatcher(spark))
+    feed.send(*400 * [step(Stage.REQUEST, "hot", 0), step(Stage.NOTIFICATION, "hot", 1)])
+    per_file = feed.job.result().groupBy(F.input_file_name()).count()
+    sizes = [count for _, count in per_file.collect()]
+    assert sum(sizes) == 400 * 400 and max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.parametrize(("asked", "partitions"), [(None, 3), (5, 5)])
+def test_the_configured_state_partitions_reach_the_checkpoint(spark, feed_for, asked, partitions):
+    feed = feed_for(UniqueDailyTotals(spark))
+    feed.put(notice())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        feed.job.start(feed.job.subscribe(feed.broker), None, asked).awaitTermination()
+    state = spark.read.format("state-metadata").load(f"{feed.job.folder}/checkpoint")
+    assert state.first().numPartitions == partitions
 
 
 def test_the_life_of_a_stuck_order_alert(spark, feed_for):
