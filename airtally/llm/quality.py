@@ -12,14 +12,17 @@ from airtally.workspace import materialize
 
 # Too short to judge, or mostly a repetition of itself.
 BASE_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+# By Heaps' law, the vocabulary of real prose grows as a power of its length.
+VARIED = "n_distinct_words > pow(n_words, 0.8)"
 
 PROSE_RULES = (
     Rule("symbols", bad_if="n_symbols > 0.25 * n_words"),
     Rule(
         "letters",
         bad_if="n_non_letters > 0.3 * word_chars",
-        good_if="n_non_letters < 0.1 * word_chars AND n_distinct_words > 0.4 * n_words",
+        good_if=f"n_non_letters < 0.1 * word_chars AND {VARIED}",
     ),
+    Rule("letterless_words", bad_if="n_letterless_words > 0.25 * n_words"),
     Rule("shouting", bad_if="n_capitals > 0.5 * (word_chars - n_non_letters)"),
     Rule("word_length", bad_if="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("variety", bad_if="n_distinct_words < pow(n_words, 0.75)"),
@@ -28,8 +31,8 @@ PROSE_RULES = (
     Rule("repeated_phrases", bad_if="n_repeat_words > 0.2 * n_words"),
     Rule(
         "function_words",
-        bad_if="n_function_words < least(0.02 * n_words, 4)",
-        good_if="n_function_words >= least(4 + 0.03 * n_words, 12)",
+        bad_if="n_function_words + 1 < 0.04 * n_words",
+        good_if=f"n_function_words > 0.15 * n_words AND {VARIED}",
     ),
     Rule(
         "sentences",

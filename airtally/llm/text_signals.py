@@ -9,6 +9,7 @@ REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 NON_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
+LETTERLESS_WORD = rf"{NON_LETTER}(?<!\S.){NON_LETTER}*+(?!\S)"
 # A closing mark right after a word, followed by a new sentence or the end of the line.
 SENTENCE_END = r"[.!?。](?<=[\p{L}\p{N}\"')].)(?= \p{L}|\s*$|\r?\n)"
 
@@ -29,7 +30,7 @@ def text_signals(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     - ``n_lines`` that hold a word, and ``n_dup_lines`` of them that equal an earlier one;
     - ``n_repeat_words`` inside eight-word windows that the text holds more than once;
     - ``n_echo_words`` that equal the word before them;
-    - ``n_function_words``, each counted once, and ``n_sentences``.
+    - ``n_function_words``, ``n_letterless_words`` and ``n_sentences``.
     """
     texts = docs.select(key.alias("key"), text.alias("text"))
     words, lines, hashes = F.col("words"), F.col("lines"), F.col("hashes")
@@ -40,7 +41,6 @@ def text_signals(docs: DataFrame, key: Column, text: Column) -> DataFrame:
         }
     ).withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
 
-    function_words = F.array(*(F.xxhash64(F.lit(word)) for word in FUNCTION_WORDS))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -50,7 +50,8 @@ def text_signals(docs: DataFrame, key: Column, text: Column) -> DataFrame:
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(hashes)),
         "n_echo_words": F.size(F.filter(hashes, lambda word, n: word == F.get(hashes, n - 1))),
-        "n_function_words": F.size(F.array_intersect(hashes, function_words)),
+        "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
+        "n_letterless_words": F.regexp_count("text", F.lit(LETTERLESS_WORD)),
         "n_capitals": F.regexp_count("text", F.lit(CAPITAL)),
         "n_non_letters": F.regexp_count("text", F.lit(NON_LETTER)),
         "n_sentences": F.regexp_count("text", F.lit(SENTENCE_END)),

@@ -68,7 +68,7 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_data)
     judged = document_quality(spark, sample_data).join(labels, "doc_id").where("n_words >= 20")
     outcomes = Counter((row.good, row.kept) for row in judged.collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
-    assert outcomes[0, True] <= 0.05 * outcomes[0, False]
+    assert outcomes[0, True] <= 0.02 * outcomes[0, False]
 
 
 def test_one_failed_rule_does_not_cost_a_good_document(spark):
