@@ -12,25 +12,29 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
+from airtally.llm.page_parts import (
+    ARTICLE,
+    ASIDE_HEADING,
+    DIGITS,
+    FURNITURE,
+    HEADER,
+    HEADING_TAGS,
+    PLAIN,
+    UNMARKED,
+    describe,
+)
+
 TAG = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
          |(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
          |[!?/][^>]*+>?)""",
     re.DOTALL | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes that describe a state or a subject, not the part of the page.
-PASSING_CLASS = re.compile(r"(?:has|with|no|is|js|tag|category|author|lang)[-_]|active$|odd$|even$")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-DIGITS = re.compile(r"\d+")
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 CONTAINER_TAGS = frozenset(
     "article aside center div footer form header main nav section td".split()
 )
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = CONTAINER_TAGS.union(
     HEADING_TAGS,
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr
@@ -53,45 +57,32 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# What an element is, by rising certainty that it is no part of the article.
-PLAIN, HEADER, FURNITURE, COMMENTS = range(4)
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg video".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adv advert adverts advertisement advertising alert aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notices
-    overlay pager pagination popup promo promoted rail recommended related search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget widgets
-    """.split()
-)
-COMMENT_WORDS = frozenset(
-    "comment commentlist comments discussion disqus replies reply respond responses".split()
-)
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
 
 @dataclass(eq=False)
 class Element:
-    """A block or a marked inline element. The counts cover its visible descendants."""
+    """A block or a marked inline element.
+
+    ``all_chars`` counts all text below it. The other counts leave out what is not plain, and
+    ``loose_chars`` also headings and the text of other containers.
+    """
 
     parent: "Element | None"
     tag: str
-    step: str = ""
+    step: str
     kind: int = PLAIN
-    says_content: bool = False
+    claim: int = UNMARKED
     general_path: int = 0
     exact_path: int = 0
+    all_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     loose_chars: int = 0
     score: float = 0.0
-    has_blocks: bool = False
+    blocks: int = 0
+    has_headline: bool = False
     holds_content: bool = False
-    in_headline: bool = False
-    in_heading: bool = False
+    heading: str | None = None
 
 
 class Container(NamedTuple):
@@ -120,15 +111,10 @@ class Page:
         for element in self.elements:
             if element.kind != PLAIN or element.parent not in wholes:
                 continue
-            # An article, or a marked container with paragraphs of its own, is taken whole.
-            is_whole = element.tag == "article" or element.says_content and element.loose_chars
-            whole = wholes[element.parent]
-            if is_whole and element.tag in CONTAINER_TAGS:
-                whole = element if not whole or whole.tag != element.tag == "article" else whole
-            wholes[element] = whole
+            whole = wholes[element] = _whole_article(element, wholes[element.parent])
             if element.tag in CONTAINER_TAGS or not element.parent:
                 chosen = whole or element
-                score = element.score * (2 if chosen.says_content else 1)
+                score = element.score * (1 + bool(chosen.claim) + chosen.has_headline)
                 group = groups[chosen.general_path, chosen.exact_path]
                 group[chosen] = max(score, group.get(chosen, 0))
         found = (Container(*paths, max(g.values()), list(g)) for paths, g in groups.items())
@@ -136,28 +122,23 @@ class Page:
 
     def text(self, container: Container) -> str:
         """The container's blocks, one per line, after the headline that stands right before it."""
+        first = container.elements[0]
         veils = dict.fromkeys(container.elements, PLAIN)
         for element in self.elements:
             if element.parent in veils:
                 veils[element] = max(veils[element.parent], element.kind)
-        owns_header = container.elements[0].says_content
         kept, headline = [], []
         for block, element, text in self.runs:
             veil = veils.get(element)
-            if veil == PLAIN or veil == HEADER and owns_header and element.in_headline:
-                if kept or not text.isspace():
-                    kept.append((block, text))
-                    headline = [] if element.in_headline else headline
-            elif not kept and element.in_headline and self._is_sibling(element, container):
-                headline.append((block, text))
+            if veil == PLAIN or (veil == HEADER and first.claim and element.heading):
+                kept.append((block, text))
+            elif element.tag == "h1" and element.parent is first.parent and element.kind == PLAIN:
+                if not kept and not first.has_headline:
+                    headline.append((block, text))
         blocks = groupby(headline + kept, key=lambda run: run[0])
         lines = (" ".join("".join(text for _, text in runs).split()) for _, runs in blocks)
         return "\n".join(filter(None, lines))
 
-    @staticmethod
-    def _is_sibling(headline: Element, container: Container) -> bool:
-        return headline.kind == PLAIN and headline.parent is container.elements[0].parent
-
     def _read(self, html: str) -> None:
         at = 0
         while match := TAG.search(html, at):
@@ -184,12 +165,16 @@ class Page:
             text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", text))
         element, chars = self._stack[-1][1], len(text.strip())
         self.runs.append((self._block, element, text))
+        element.all_chars += chars
         if self._open["a"]:
             element.link_chars += chars
         else:
             element.chars += chars
             element.score += chars
-            element.loose_chars += 0 if element.in_heading else chars
+            element.loose_chars += 0 if element.heading else chars
+        if element.heading and element.heading != "h1" and ASIDE_HEADING.fullmatch(text):
+            if element.parent.blocks == 1 and element.parent.parent:
+                element.parent.kind = max(element.parent.kind, FURNITURE)
 
     def _close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -198,77 +183,72 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
+            if "href" not in attributes.lower():
+                return
             self._stack[-1][1].links += 1
         elif tag in BLOCK_TAGS:
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._stack[-1][1].tag == ended and tag != "br":
                     self._close(ended)
-            self._stack[-1][1].has_blocks = True
+            self._stack[-1][1].blocks += 1
         if tag in VOID_TAGS:
             return
-        element = parent = self._stack[-1][1]
-        step, kind, says_content = _describe(tag, "" if self._open["pre"] else attributes)
-        if tag in BLOCK_TAGS or kind != PLAIN:
-            element = Element(parent, tag, step, kind, says_content)
-            element.in_headline = parent.in_headline or tag == "h1"
-            element.in_heading = parent.in_heading or tag in HEADING_TAGS
-            # Siblings without a name differ only by their position.
-            self._siblings[parent, step] += step == tag != "article"
-            exact = f"{step}:{self._siblings[parent, step]}"
-            element.exact_path = xxh64_intdigest(exact.encode(), parent.exact_path) >> 1
-            general = DIGITS.sub("", step)
-            element.general_path = xxh64_intdigest(general.encode(), parent.general_path) >> 1
-            self.elements.append(element)
+        element = self._stack[-1][1]
+        description = describe(tag, "" if self._open["pre"] else attributes)
+        if tag in BLOCK_TAGS or description.kind != PLAIN:
+            element = self._placed(Element(element, tag, *description))
         self._stack.append((tag, element))
         self._open[tag] += 1
 
+    def _placed(self, element: Element) -> Element:
+        parent, step = element.parent, element.step
+        element.heading = element.tag if element.tag in HEADING_TAGS else parent.heading
+        # Siblings without a name differ only by their position.
+        self._siblings[parent, step] += step == element.tag
+        exact, general = f"{step}:{self._siblings[parent, step]}", DIGITS.sub("", step)
+        element.exact_path = xxh64_intdigest(exact.encode(), parent.exact_path) >> 1
+        element.general_path = xxh64_intdigest(general.encode(), parent.general_path) >> 1
+        self.elements.append(element)
+        return element
+
     def _score(self) -> None:
         """Text counts in full for the container around it, and half as much for each one above."""
-        total = sum(element.chars for element in self.elements if element.kind != COMMENTS)
+        page_chars = sum(element.all_chars for element in self.elements)
         for element in reversed(self.elements[1:]):
             parent = element.parent
-            element.holds_content |= element.says_content or element.tag == "h1"
-            if element.kind in (HEADER, FURNITURE):
-                wraps_page = element.holds_content and not element.says_content
-                if (wraps_page or element.tag == "form") and element.chars > 0.6 * total:
-                    element.kind = PLAIN
-            elif element.kind == PLAIN and element.tag != "p" and not element.holds_content:
-                if element.links >= 3 and element.link_chars > 2 * element.chars:
-                    element.kind = FURNITURE
+            parent.all_chars += element.all_chars
+            element.kind = _kind_by_content(element, page_chars)
             if element.kind != PLAIN:
                 continue
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
-            parent.holds_content |= element.holds_content
+            is_content = element.tag in ("h1", "main") or element.claim == ARTICLE
+            parent.holds_content |= element.holds_content or is_content
             is_bare = element.step == element.tag
-            is_part = is_bare and (element.tag == "section" or not element.has_blocks)
-            if element.tag not in CONTAINER_TAGS or is_part and parent.parent:
+            is_part = is_bare and (element.tag == "section" or not element.blocks)
+            if element.tag not in CONTAINER_TAGS or (is_part and parent.parent):
                 parent.score += element.score
                 parent.loose_chars += element.loose_chars
-            else:
-                parent.score += element.score / 2 if parent.parent else 0
-
-
-def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
-    """An element's step in a path, its kind, and whether it calls itself content."""
-    step, words = tag, set()
-    if attribute_text and TELLING_ATTRIBUTE.search(attribute_text):
-        pairs = reversed(ATTRIBUTE.findall(attribute_text))
-        values = defaultdict(str, ((name.lower(), value.strip("\"'")) for name, value in pairs))
-        is_hidden = "hidden" in values or values["aria-hidden"] == "true"
-        if is_hidden or HIDING_STYLE.search(values["style"]):
-            return step, COMMENTS, False
-        classes = sorted(name for name in values["class"].split() if not PASSING_CLASS.match(name))
-        step = ".".join([tag, *classes])
-        if values["id"] and not classes:
-            step += "#" + DIGITS.sub("", values["id"])
-        if tag not in HEADING_TAGS:
-            names = " ".join([*classes, values["id"], values["role"], values["itemprop"]])
-            words = {word.lower() for word in NAME_PART.findall(names)}
-    says_content = tag in ("article", "main") or not words.isdisjoint(CONTENT_WORDS)
-    if not words.isdisjoint(COMMENT_WORDS):
-        return step, COMMENTS, False
-    if tag in FURNITURE_TAGS or tag != "main" and not words.isdisjoint(FURNITURE_WORDS):
-        return step, FURNITURE, says_content
-    return step, HEADER if tag == "header" or "header" in words else PLAIN, says_content
+                parent.has_headline |= element.has_headline or element.tag == "h1"
+            elif parent.parent:
+                parent.score += element.score / 2
+
+
+def _kind_by_content(element: Element, page_chars: int) -> int:
+    """A list of links is a menu whatever it is called, and a wrapper of the whole page is not."""
+    if element.kind in (HEADER, FURNITURE):
+        needed = 0.6 if element.holds_content else 0.9 if element.tag == "form" else 1
+        return PLAIN if element.all_chars > needed * page_chars else element.kind
+    is_menu = element.links >= 3 and element.link_chars > 3 * element.chars
+    if is_menu and not (element.holds_content or element.claim == ARTICLE):
+        return max(element.kind, FURNITURE)
+    return element.kind
+
+
+def _whole_article(element: Element, around: Element | None) -> Element | None:
+    """The container that stands for an element: an article, or content with its own paragraphs."""
+    if element.tag == "article":
+        return around if around and around.tag == "article" else element
+    is_whole = element.claim == ARTICLE or (element.claim and element.loose_chars)
+    return around or (element if is_whole and element.tag in CONTAINER_TAGS else None)

@@ -27,6 +27,10 @@ LAYOUTS = [
     "<div><p>{other}</p></div><div><h1>{title}</h1>{body}<ul>{menu}</ul></div><div>{other}</div>",
     "<div class=c1><h1>{title}</h1>{body}<p hidden class=x>{other}</p></div><div class=c2>{other}",
     "<main><h1>{title}</h1><section>{body}</section></main><div role=contentinfo>{long}</div>",
+    "<div class=content-sidebar-wrap><div class='story comments-open'><div class=a>{title}</div>"
+    "<div class=b><a name=top>{body}</div><div class=c><h3>2 Comments</h3><p>{long}</div></div>"
+    "<div class=sidebar-content>{long}{long}</div></div>",
+    "<div class=a><h1>{title}</h1>{body}</div><div class=b><ul><li>{long}<li>{other}</ul></div>",
 ]
 
 
