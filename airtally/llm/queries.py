@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import bpe
+from airtally.llm.chat import format_chats
 from airtally.llm.columns import text_of
 from airtally.llm.html_extraction import extract_main_text
 from airtally.llm.language_id import declared_language, identify_languages
@@ -121,6 +122,11 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text, with its loss-flagged segments and its validity."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
