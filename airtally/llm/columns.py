@@ -71,11 +71,20 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, ahead of its join with the texts.
+
+    It is never broadcast, so a trial run has the plan of the full one. Each of its partitions is
+    hashed and the far larger texts stream past, so that they need not be sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def filter_by_key(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
     """The rows whose key is (``left_semi``) or is not (``left_anti``) a ``key`` of the table."""
     name = unused_name(rows, "key")
     keys = table.select(F.col("key").alias(name))
-    return rows.withColumn(name, key).join(keys, name, how).drop(name)
+    return rows.withColumn(name, key).join(per_document(keys), name, how).drop(name)
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:

@@ -18,6 +18,7 @@ from airtally.llm.columns import (
     document_key,
     let,
     look_up,
+    per_document,
     positions,
     text_of,
 )
@@ -40,7 +41,7 @@ def remove_repeated_lines(
     in ``spans_column`` if one is named.
     """
     table = repeated_spans(docs, window, id_column, text_column)
-    marked, found = look_up(docs, document_key(id_column, text_column), table)
+    marked, found = look_up(docs, document_key(id_column, text_column), per_document(table))
     spans, is_whole, text = F.col(found)["spans"], F.col(found)["is_whole"], column(text_column)
     if drop_emptied:
         marked = marked.where(~is_whole.eqNullSafe(True))
