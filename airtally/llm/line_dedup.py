@@ -66,8 +66,9 @@ def repeated_spans(
     """
     if window < 1:
         raise ValueError("A window holds at least one line.")
-    key = document_key(id_column, text_column).alias("key")
-    hashed = docs.select(key, F.inline(_windows(text_of(text_column), window)))
+    # The key is made first; beside the windows, it would hash the whole text again for each one.
+    keyed = docs.select(document_key(id_column, text_column), text_of(text_column))
+    hashed = keyed.toDF("key", "text").select("key", F.inline(_windows(F.col("text"), window)))
     place = F.struct("key", "first")
     with scratch_folder(docs.sparkSession) as scratch:
         windows = materialize(hashed, "windows", scratch)
