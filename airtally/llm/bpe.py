@@ -39,6 +39,14 @@ class Lists:
         ids = self.ids[ranges(offsets_of(self.sizes)[picks], sizes)]
         return Lists(ids, np.diff(offsets_of(sizes)[offsets_of(counts)]))
 
+    def to_arrow(self, packed: bool) -> pa.Array:
+        """One array of integers per list, or the bytes of its little-endian 32-bit integers."""
+        offsets = offsets_of(self.sizes).astype(np.int32)
+        if not packed:
+            return pa.ListArray.from_arrays(offsets, self.ids)
+        buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(self.ids.astype("<u4"))]
+        return pa.Array.from_buffers(pa.binary(), len(self.sizes), buffers)
+
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file on the machine that submits the job."""
@@ -52,6 +60,7 @@ def encode(
     lexicon: Transducer | None = None,
     *,
     packed: bool = False,
+    round_trip: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """The documents with ``ids`` and ``n_tokens`` in place of their text.
@@ -59,6 +68,7 @@ def encode(
     The ids are those of the ``tokenizers`` library, with no special token added and nothing cut.
     They are an array, or with ``packed`` the little-endian 32-bit integers of a training shard.
     Null and empty texts have none. Without a ``lexicon``, one is built from the documents.
+    ``round_trip`` adds what :func:`decode` would, without a second Python process per task.
     """
     spark = docs.sparkSession
     if lexicon is None:
@@ -68,13 +78,12 @@ def encode(
     def compute(texts: pa.Array) -> list:
         mapped = Transducer.mapped(SparkFiles.get(file_name))
         encoded = _encode_texts(texts, Vocabulary(**tables.value), mapped)
-        offsets = offsets_of(encoded.sizes).astype(np.int32)
-        if not packed:
-            return [pa.ListArray.from_arrays(offsets, encoded.ids), encoded.sizes]
-        buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(encoded.ids.astype("<u4"))]
-        return [pa.Array.from_buffers(pa.binary(), len(texts), buffers), encoded.sizes]
+        ids = encoded.to_arrow(packed)
+        decoded = [_decode_lists(ids, tables.value["tokens"])] if round_trip else []
+        return [ids, encoded.sizes, *decoded]
 
     outputs = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    outputs += ", decoded string" if round_trip else ""
     text = F.make_valid_utf8(text_of(text_column))
     return with_batch_columns(docs, [text], outputs, compute, drop=[text_column])
 
@@ -85,23 +94,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "ids")
     That is what the ``tokenizers`` library returns for a vocabulary that has no decoder. Ids that
     are null or outside the vocabulary are skipped, and no ids give an empty text.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.tokens, pa.string()))
+    tokens = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     packed = rows.select(column(ids_column)).dtypes[0][1] == "binary"
-
-    def compute(lists: pa.Array) -> list:
-        if packed:
-            data, bounds = flat_bytes(lists)
-            ids, offsets = data.view("<i4"), bounds // 4
-        else:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(lists.value_lengths().to_numpy())
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        if tokens.null_count:
-            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return [pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.drop_null()), " ")]
-
     ids = F.coalesce(column(ids_column), F.lit(b"") if packed else F.array())
-    return with_batch_columns(rows, [ids], "decoded string", compute)
+    return with_batch_columns(
+        rows, [ids], "decoded string", lambda lists: [_decode_lists(lists, tokens.value)]
+    )
 
 
 def build_lexicon(
@@ -142,11 +140,13 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer)
     """No word spans white space, so each distinct chunk and each distinct word is handled once."""
     split = pc.ascii_split_whitespace(texts)
     chunks = split.flatten().dictionary_encode()
-    cut = pa.array(vocabulary.words(chunks.dictionary.to_pylist()), pa.list_(pa.string()))
-    words = cut.flatten().dictionary_encode()
+    lines = "\n".join([*chunks.dictionary.to_pylist(), ""])
+    cut = pa.array(vocabulary.words(lines), pa.string())
+    is_word = pc.not_equal(cut, "\n").to_numpy(zero_copy_only=False)
+    words = cut.filter(is_word).dictionary_encode()
     return (
         _encode_words(words.dictionary, vocabulary, lexicon)
-        .joined(words.indices.to_numpy(), cut.value_lengths().to_numpy())
+        .joined(words.indices.to_numpy(), np.diff(np.flatnonzero(~is_word), prepend=-1) - 1)
         .joined(chunks.indices.to_numpy(), split.value_lengths().to_numpy())
     )
 
@@ -163,3 +163,16 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary, lexicon: Transducer)
     sizes[unseen] = list(map(len, merged))
     tokens = [token for word in merged for token in word]
     return Lists(np.insert(ids, np.repeat(places, sizes[unseen]), tokens), sizes)
+
+
+def _decode_lists(lists: pa.Array, names: pa.Array) -> pa.Array:
+    if pa.types.is_list(lists.type):
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(lists.value_lengths().to_numpy())
+    else:
+        data, bounds = flat_bytes(lists)
+        ids, offsets = data.view("<i4"), bounds // 4
+    tokens = names.take(pa.array(ids, mask=(ids < 0) | (ids >= len(names))))
+    if tokens.null_count:
+        offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.drop_null()), " ")

@@ -141,8 +141,8 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.load_vocabulary(os.path.join(folder, VOCABULARY_FILE))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -1,10 +1,12 @@
 """A byte-level BPE vocabulary with word ends: how it cuts text into words, and words into ids."""
 
 import json
+import re
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 
+import pyarrow as pa
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
@@ -28,7 +30,7 @@ PRINTABLE_BYTES = frozenset([*range(33, 127), *range(161, 173), *range(174, 256)
 class Vocabulary:
     """What a ``tokenizers`` JSON file says, in the form that encoding and decoding need."""
 
-    tokens: list[str | None]
+    tokens: pa.StringArray
     specials: dict[str, int]
     pattern: str
     byte_ids: list[int]
@@ -48,7 +50,7 @@ class Vocabulary:
         letters = [chr(byte if byte in PRINTABLE_BYTES else next(spare)) for byte in range(256)]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(
-            tokens=[names.get(number) for number in range(max(names) + 1)],
+            tokens=pa.array([names.get(number) for number in range(max(names) + 1)]),
             specials=specials,
             pattern=pattern,
             byte_ids=[ids[letter] for letter in letters],
@@ -57,26 +59,27 @@ class Vocabulary:
             merged_ids=[ids[left + right] for left, right in merges],
         )
 
-    def words(self, chunks: list[str]) -> list[list[str]]:
-        """The normalised words and special tokens of each stretch of text."""
-        find = regex.compile(self.pattern).findall
+    def words(self, lines: str) -> list[str]:
+        """The normalised words and special tokens of whole lines, and the line feed after each."""
+        find = regex.compile(f"{self.pattern}|\n").findall
         longest_first = sorted(self.specials, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        is_unusual = regex.compile(f"{UNSETTLED}|{special.pattern}").search
+        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        unusual = re.compile(f"{UNSETTLED}|{special.pattern}")
         normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         splitter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
 
-        def carefully(chunk: str) -> list[str]:
-            words = []
-            for part in special.split(chunk):
+        words, done = [], 0
+        while found := unusual.search(lines, done):
+            start = lines.rfind("\n", 0, found.start()) + 1
+            words += find(lines[done:start].lower())
+            done = lines.index("\n", start)
+            for part in special.split(lines[start:done]):
                 if part in self.specials:
                     words.append(part)
                 else:
-                    found = splitter.pre_tokenize_str(normalizer.normalize_str(part))
-                    words.extend(word for word, _ in found)
-            return words
-
-        return [carefully(chunk) if is_unusual(chunk) else find(chunk.lower()) for chunk in chunks]
+                    cut = splitter.pre_tokenize_str(normalizer.normalize_str(part))
+                    words.extend(word for word, _ in cut)
+        return words + find(lines[done:].lower())
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Merge a word's bytes, the best-ranked and then leftmost pair first, in n log n steps."""
