@@ -32,6 +32,9 @@ TAG = re.compile(
 )
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
+# Loose text shorter than this is more likely a byline or a date than a paragraph.
+PARAGRAPH_CHARS = 80
+
 CONTAINER_TAGS = frozenset(
     "article aside center div footer form header main nav section td".split()
 )
@@ -114,7 +117,7 @@ class Page:
             whole = wholes[element] = _whole_article(element, wholes[element.parent])
             if element.tag in CONTAINER_TAGS or not element.parent:
                 chosen = whole or element
-                score = element.score * (1 + bool(chosen.claim) + chosen.has_headline)
+                score = element.score * (1 + whole.claim + whole.has_headline if whole else 1)
                 group = groups[chosen.general_path, chosen.exact_path]
                 group[chosen] = max(score, group.get(chosen, 0))
         found = (Container(*paths, max(g.values()), list(g)) for paths, g in groups.items())
@@ -229,7 +232,7 @@ class Page:
             is_part = is_bare and (element.tag == "section" or not element.blocks)
             if element.tag not in CONTAINER_TAGS or (is_part and parent.parent):
                 parent.score += element.score
-                parent.loose_chars += element.loose_chars
+                parent.loose_chars += 0 if element.tag == "div" else element.loose_chars
                 parent.has_headline |= element.has_headline or element.tag == "h1"
             elif parent.parent:
                 parent.score += element.score / 2
@@ -250,5 +253,7 @@ def _whole_article(element: Element, around: Element | None) -> Element | None:
     """The container that stands for an element: an article, or content with its own paragraphs."""
     if element.tag == "article":
         return around if around and around.tag == "article" else element
-    is_whole = element.claim == ARTICLE or (element.claim and element.loose_chars)
+    has_paragraphs = element.loose_chars >= min(PARAGRAPH_CHARS, element.chars / 2) > 0
+    is_marked = element.claim or element.has_headline
+    is_whole = element.claim == ARTICLE or (is_marked and has_paragraphs)
     return around or (element if is_whole and element.tag in CONTAINER_TAGS else None)
