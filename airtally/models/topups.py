@@ -22,7 +22,7 @@ from airtally.operators.facts import topups
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
 from airtally.sources.archive import read_records
-from airtally.workspace import materialize, new_folder
+from airtally.workspace import materialize, new_folder, scratch_folder
 
 TRAITS = ("provincecode", "channelcode", "gateway_id", "part_of_day", "order_size")
 HASHED_FEATURES = 2**14
@@ -46,12 +46,12 @@ def failure_risk_model(
         .where(in_stage(Stage.NOTIFICATION) & is_valid_time("requestid"))
         .withColumn("is_failure", ~is_success())
     )
-    past, future = _split(notifications, "is_failure", score_from)
-
-    cells = materialize(outcome_cells(past, TRAITS, "is_failure"), "failure-cells")
-    scored = _fit_and_score(LogisticRegression(), cells, future, output)
-    rows = scored.select("record_id", "is_failure", positive_probability().alias("failure_risk"))
-    scores = write_table(rows, f"{output}/scores")
+    with scratch_folder(spark) as scratch:
+        past, future = _split(notifications, "is_failure", score_from, scratch)
+        cells = materialize(outcome_cells(past, TRAITS, "is_failure"), "cells", scratch)
+        scored = _fit_and_score(LogisticRegression(), cells, future, output)
+        risk = positive_probability().alias("failure_risk")
+        scores = write_table(scored.select("record_id", "is_failure", risk), f"{output}/scores")
     report_ranking(scores, "is_failure", "failure_risk", output)
     return scores
 
@@ -65,22 +65,25 @@ def latency_model(
     orders, with the extremes clipped, so the few that hang for days do not raise all estimates.
     """
     output = output or new_folder(spark, "latency-model")
-    past, future = _split(topups(read_records(spark, data_dir)), "latency_ms", score_from)
-
-    # A top-up that ends before it starts tells of a wrong clock, not of a short wait.
-    alike = past.where("latency_ms > 0").groupBy(*TRAITS)
-    cells = alike.agg(
-        F.expr("ln(percentile_approx(latency_ms, 0.5, 100)) AS label"), F.expr("count(*) AS weight")
-    )
-    cells = materialize(with_prior(cells, *PRIOR_LOG_LATENCIES), "latency-cells")
-    scored = _fit_and_score(LinearRegression(), _clip_outliers(cells), future, output)
-    rows = scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms")
-    predictions = write_table(rows, f"{output}/scores")
+    with scratch_folder(spark) as scratch:
+        completed = topups(read_records(spark, data_dir))
+        past, future = _split(completed, "latency_ms", score_from, scratch)
+        # A top-up that ends before it starts tells of a wrong clock, not of a short wait.
+        cells = past.where("latency_ms > 0").groupBy(*TRAITS).agg(
+            F.expr("ln(percentile_approx(latency_ms, 0.5, 100)) AS label"),
+            F.expr("count(*) AS weight"),
+        )
+        cells = materialize(with_prior(cells, *PRIOR_LOG_LATENCIES), "cells", scratch)
+        scored = _fit_and_score(LinearRegression(), _clip_outliers(cells), future, output)
+        rows = scored.selectExpr("record_id", "latency_ms", "exp(prediction) AS predicted_ms")
+        predictions = write_table(rows, f"{output}/scores")
     report_errors(predictions, "latency_ms", "predicted_ms", output)
     return predictions
 
 
-def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame, DataFrame]:
+def _split(
+    records: DataFrame, target: str, score_from: str, scratch: str
+) -> tuple[DataFrame, DataFrame]:
     """Each record once, with its traits and the target: those before the day, and the rest."""
     # An order's size is how often a typical fee must be doubled to reach it, to the half step.
     positive_fee = F.greatest(F.coalesce(fee("chargefee"), F.lit(TYPICAL_FEE)), F.lit(SMALLEST_FEE))
@@ -94,7 +97,8 @@ def _split(records: DataFrame, target: str, score_from: str) -> tuple[DataFrame,
         F.expr("string(try_cast(substr(requestid, 9, 2) AS int) DIV 3) AS part_of_day"),
         size.alias("order_size"),
         (bucket("requestid", "day") < score_from).alias("is_past"),
-    ).distinct()
+    )
+    examples = materialize(examples.distinct(), "examples", scratch)
     return examples.where("is_past"), examples.where("NOT is_past")
 
 
