@@ -9,7 +9,7 @@ from airtally.sources.archive import read_log_lines, read_messages
 from airtally.sources.brokers import BULK_FILE_MESSAGES, Broker, FolderBroker
 from airtally.sources.files import read_log_files
 from airtally.sources.replay import restore_logs
-from airtally.workspace import new_folder, scratch_folder
+from airtally.workspace import materialize, new_folder, scratch_folder
 
 LOG_TOPIC = "topup-log"
 COPIES_PER_ROW = 10_000
@@ -34,6 +34,7 @@ def publish_reconciliation(
     """The texts that the files and the topic hold different numbers of.
 
     The copies that the topic lacks are written to ``resend`` as log files for the publisher.
+    Texts are counted by their SHA-256, and only those that differ are fetched.
     """
     output = output or new_folder(spark, "reconciliation")
     in_files = read_log_lines(spark, data_dir).selectExpr(
@@ -44,13 +45,16 @@ def publish_reconciliation(
         .where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
         .selectExpr("msg_value AS line_text", "0 AS file_count", "1 AS topic_count")
     )
-    counts = in_files.union(in_topic).groupBy("line_text").agg(*sums("file_count", "topic_count"))
+    texts = in_files.union(in_topic).withColumn("digest", F.expr("unhex(sha2(line_text, 256))"))
+    counts = texts.groupBy("digest").agg(*sums("file_count", "topic_count"))
     status = """CASE WHEN topic_count < file_count THEN 'lost'
                      WHEN file_count = 0 THEN 'foreign'
                      ELSE 'repeated' END AS status"""
-    differences = write_table(
-        counts.where("file_count <> topic_count").selectExpr("*", status), f"{output}/differences"
-    )
+    with scratch_folder(spark) as scratch:
+        uneven = materialize(counts.where("file_count <> topic_count"), "uneven", scratch)
+        found = texts.select("digest", "line_text").join(uneven, "digest").distinct()
+        listed = found.selectExpr("* EXCEPT (digest)", status)
+        differences = write_table(listed, f"{output}/differences")
     _missing_copies(differences).write.mode("overwrite").text(f"{output}/resend")
     return differences
 
