@@ -5,11 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Streams and loops plan many small queries. They run faster if their generated classes stay
+    # cached, and if PySpark does not record the call site of every column expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and its sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return use_utc(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
+    return use_utc(builder.getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
