@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each result is written to the shared folder and read back, so a lost executor costs one task of
-    one stage. Only the last table is kept.
+    one stage. The intermediate copies of the corpus are removed at the end.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (last_name, last_stage) = STAGES
