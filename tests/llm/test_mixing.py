@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.llm import mixing
 from airtally.llm.mixing import Marginal, balanced_marginals, mix_documents, sampling_rates
 from tests.compare import plan_of
 from tests.llm.corpus import (
@@ -68,6 +69,17 @@ def test_small_sources_repeat_up_to_the_limit_and_unlisted_ones_go(spark, skewed
     assert Counter(row.doc_id for row in again) == Counter(row.doc_id for row in drawn)
 
 
+def test_many_cells_are_raked_in_many_tasks_to_the_same_rates(skewed, monkeypatch):
+    def rates():
+        marginals = [Marginal(F.col(name), exponent=0.5) for name in ("source", "lang")]
+        cells = sampling_rates(skewed, marginals, F.length("text"), token_share=0.3)
+        return dict(cells.select("key", "rate").collect())
+
+    in_one_task = rates()
+    monkeypatch.setattr(mixing, "fits_broadcast", lambda _: False)
+    assert rates() == pytest.approx(in_one_task)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [(1, prose(1)), (1, prose(1)), (None, prose(2, lines=2000)), (2, None), (3, " ")]
     docs = table(spark, "documents", [(n, text, None, None, None) for n, text in texts])
