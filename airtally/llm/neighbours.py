@@ -34,7 +34,7 @@ class PrefixForest:
         self.ids, self.trees = ids, trees
         self.vectors, self.norms = _rescaled(vectors)
         shape = (vectors.shape[1], trees * HASH_BITS)
-        self.planes = np.random.default_rng(seed).standard_normal(shape)
+        self.planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         hashes = self.hashes(self.vectors).ravel()
         order = np.argsort(hashes)
         self.sorted_hashes, self.rows = hashes[order], (order // trees).astype(np.int32)
@@ -44,7 +44,7 @@ class PrefixForest:
         packed = np.zeros((len(vectors), self.trees, 8), np.uint8)
         for start in range(0, len(vectors), ROWS_PER_HASH_STEP):
             step = slice(start, start + ROWS_PER_HASH_STEP)
-            bits = np.packbits(vectors[step] @ self.planes > 0, axis=1)
+            bits = np.packbits(vectors[step].astype(np.float32) @ self.planes > 0, axis=1)
             packed[step, :, -HASH_BITS // 8 :] = bits.reshape(-1, self.trees, HASH_BITS // 8)
         return packed.view(">i8")[:, :, 0] | np.arange(self.trees) << HASH_BITS
 
@@ -62,36 +62,36 @@ class PrefixForest:
         low = high = np.searchsorted(self.sorted_hashes, hashes)
         seen = np.zeros(len(self.ids), bool)
         ids, scores = self.ids[:0], self.norms[:0]
-        depth = self._next_depth(hashes, low, high)
-        while depth >= 0:
+        for depth in range(self._longest_prefix(hashes, low), -1, -1):
             loose = HASH_BITS - depth
             prefixes = hashes >> loose
             start = np.searchsorted(self.sorted_hashes, prefixes << loose)
             stop = np.searchsorted(self.sorted_hashes, (prefixes + 1) << loose)
+            gained = np.concatenate([low - start, stop - high])
+            if depth and gained.sum() < self.trees:
+                continue
             met = np.zeros_like(seen)
-            met[self.rows[ranges(np.r_[start, high], np.r_[low - start, stop - high])]] = True
+            met[self.rows[ranges(np.concatenate([start, high]), gained)]] = True
             rows = np.flatnonzero(met & ~seen & (self.ids != query_id))
             seen[rows], low, high = True, start, stop
 
-            cosines = np.einsum("ij,j->i", self.vectors[rows], query) / (self.norms[rows] * norm)
+            products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+            cosines = products / (self.norms[rows] * norm)
             contends = cosines >= (scores[-1] if len(scores) == count else -np.inf)
-            ids, scores = np.r_[ids, self.ids[rows[contends]]], np.r_[scores, cosines[contends]]
-            ids, scores = _best(ids, scores, count)
-            depth = self._next_depth(hashes, low, high)
-            if len(ids) == count and self._chance_met(scores[-1], depth + 1) >= recall:
+            ids = np.concatenate([ids, self.ids[rows[contends]]])
+            ids, scores = _best(ids, np.concatenate([scores, cosines[contends]]), count)
+            if len(ids) == count and self._chance_met(scores[-1], depth) >= recall:
                 break
         return ids, scores, int(seen.sum())
 
-    def _next_depth(self, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
-        """The longest prefix shared with a string outside the ranges; negative if none is left."""
-        beside = np.r_[low - 1, high]
-        exists = (beside >= 0) & (beside < len(self.sorted_hashes))
-        differences = self.sorted_hashes[beside[exists]] ^ np.r_[hashes, hashes][exists]
-        return HASH_BITS - int(differences.min(initial=1 << HASH_BITS)).bit_length()
+    def _longest_prefix(self, hashes: np.ndarray, places: np.ndarray) -> int:
+        """In sorted order, the string most like a query's stands right before or after it."""
+        beside = self.sorted_hashes.take([places - 1, places], mode="clip")
+        return HASH_BITS - int((beside ^ hashes).min()).bit_length()
 
     def _chance_met(self, cosine: float, depth: int) -> float:
         same_bit = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
-        return 1 - (1 - same_bit ** max(depth, 0)) ** self.trees
+        return 1 - (1 - same_bit**depth) ** self.trees
 
 
 def nearest_neighbours(
@@ -118,8 +118,8 @@ def nearest_neighbours(
     rows, asked = (_usable(table, id_column, vector_column) for table in (vectors, queries))
     shards = max(MIN_SHARDS, _parts(rows, 12 * trees, task_bytes))
     blocks = _parts(asked, 24 * count, task_bytes)
-    rows = rows.withColumns({"shard": _dealt(shards)}).withColumn("block", _each(blocks))
-    asked = asked.withColumns({"block": _dealt(blocks)}).withColumn("shard", _each(shards))
+    rows = rows.distinct().withColumn("shard", _dealt(shards)).withColumn("block", _each(blocks))
+    asked = asked.distinct().withColumn("block", _dealt(blocks)).withColumn("shard", _each(shards))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -151,7 +151,7 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("vector", lambda value: value != 0)
     usable = rows.where(F.col("id").isNotNull() & is_finite & has_direction)
-    return usable.distinct().withColumn("length", F.size("vector"))
+    return usable.withColumn("length", F.size("vector"))
 
 
 def _parts(rows: DataFrame, extra_bytes_per_row: int, task_bytes: int) -> int:
