@@ -139,7 +139,9 @@ def repeated_record_removal(
     )
     kept = write_table(unique, f"{output}/recharge_records.parquet")
 
-    digest = F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256)).alias("digest")
+    # The hash skips nulls, so it is also told which fields are null. Two seeds give 128 bits.
+    content = [*RECORD_COLUMNS, *map(F.isnull, RECORD_COLUMNS)]
+    digest = F.array(*(F.xxhash64(F.lit(seed), *content) for seed in (1, 2))).alias("digest")
     open_cases = kept.where("has_other_ids AND copies > 2").select(digest, "record_id")
     counted = (
         records.select(digest, F.col("record_id").alias("logged_as"))
