@@ -46,6 +46,60 @@ class Marginal:
         return F.coalesce(*listed, F.lit(0.0))
 
 
+@dataclass(frozen=True)
+class _Raking:
+    """The steps of raking a table of cells, with working tables below ``scratch``.
+
+    A table that ``is_small`` is raked in one task, without shuffles. Of a larger one, a single
+    language may hold most cells, so its totals are summed in each task and joined back.
+    """
+
+    scratch: str
+    is_small: bool
+
+    def written(self, cells: DataFrame) -> DataFrame:
+        """The cells without their lineage."""
+        table = materialize(cells, "cells", self.scratch)
+        return table.coalesce(1) if self.is_small else table
+
+    def with_total(self, cells: DataFrame, name: str, amount: Column, axis: int) -> DataFrame:
+        """Add the sum of an amount over all cells that have the same value on the axis."""
+        value = f"value_{axis}"
+        if self.is_small:
+            return cells.withColumn(name, F.sum(amount).over(Window.partitionBy(value)))
+        cells, key = self.written(cells), F.struct(value)
+        totals = cells.groupBy(key.alias("key")).agg(F.sum(amount).alias(name))
+        joined, found = look_up(cells, key, materialize(totals, "totals", self.scratch))
+        return joined.withColumn(name, F.col(found)[name]).drop(found)
+
+    def with_goals(
+        self, cells: DataFrame, marginals: Sequence[Marginal], token_share: float
+    ) -> DataFrame:
+        """Give each cell, for every axis, the tokens that its value is to have in the mixture."""
+        tokens = F.col("tokens")
+        cells = (cells.coalesce(1) if self.is_small else cells).select("*", "key.*")
+        claims, sums = [], []
+        for axis, marginal in enumerate(marginals):
+            cells = self.with_total(cells, f"held_{axis}", tokens, axis)
+            claims.append(marginal.claim(F.col(f"value_{axis}"), F.col(f"held_{axis}")))
+            sums.append(F.sum(claims[-1] * tokens / F.col(f"held_{axis}")))
+        budget, *claimed = cells.agg(F.sum(tokens) * float(token_share), *sums).first()
+        return cells.withColumns(
+            {
+                f"goal_{axis}": claim * (budget / total if total else 0.0)
+                for axis, (claim, total) in enumerate(zip(claims, claimed))
+            }
+        )
+
+    def sweep(self, cells: DataFrame, axes: int, rate: Column) -> DataFrame:
+        """Scale the weights to the goals of every axis once, the first axis last."""
+        for axis in reversed(range(axes)):
+            cells = self.with_total(cells, "drawn", F.col("tokens") * rate, axis)
+            weight = F.coalesce(F.col("weight") * F.try_divide(f"goal_{axis}", "drawn"), F.lit(0.0))
+            cells = cells.withColumn("weight", F.least(weight, F.lit(MAX_WEIGHT))).drop("drawn")
+        return cells
+
+
 def word_count(text: Column) -> Column:
     """The default measure of a document's tokens."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")
@@ -122,18 +176,14 @@ def sampling_rates(
     rate = F.least("weight", F.lit(float(max_epochs)))
     moved = F.sum(F.col("tokens") * F.abs(rate - F.col("earlier_rate"))) / F.sum("tokens")
     with scratch_folder(docs.sparkSession) as scratch:
-
-        def written(cells: DataFrame) -> DataFrame:
-            table = materialize(cells, "cells", scratch)
-            # A table known to be small is raked in one task, which needs no shuffles.
-            return table.coalesce(1) if fits_broadcast(table) else table
-
-        cells = _with_goals(written(totals.where("tokens > 0")), marginals, token_share)
+        cells = materialize(totals.where("tokens > 0"), "cells", scratch)
+        raking = _Raking(scratch, fits_broadcast(cells))
+        cells = raking.with_goals(cells, marginals, token_share)
         cells = cells.withColumn("weight", F.lit(float(token_share)))
         for _ in range(0, max_sweeps, SWEEPS_PER_TABLE):
             for _ in range(SWEEPS_PER_TABLE):
-                cells = _sweep(cells.withColumn("earlier_rate", rate), len(marginals), rate)
-            cells = written(cells)
+                cells = raking.sweep(cells.withColumn("earlier_rate", rate), len(marginals), rate)
+            cells = raking.written(cells)
             if (cells.agg(moved).first()[0] or 0.0) < tolerance:
                 break
         return materialize(cells.select("key", "tokens", rate.alias("rate")), "mixing-rates")
@@ -142,34 +192,3 @@ def sampling_rates(
 def _cell_key(marginals: Sequence[Marginal]) -> Column:
     values = (marginal.attribute.cast("string") for marginal in marginals)
     return F.struct(*(value.alias(f"value_{axis}") for axis, value in enumerate(values)))
-
-
-def _total(amount: Column, axis: int) -> Column:
-    return F.sum(amount).over(Window.partitionBy(f"value_{axis}"))
-
-
-def _with_goals(cells: DataFrame, marginals: Sequence[Marginal], token_share: float) -> DataFrame:
-    """Give each cell, for every axis, the tokens that its value is to have in the mixture."""
-    tokens = F.col("tokens")
-    cells = cells.select("*", "key.*")
-    claims, sums = [], []
-    for axis, marginal in enumerate(marginals):
-        cells = cells.withColumn(f"held_{axis}", _total(tokens, axis))
-        claims.append(marginal.claim(F.col(f"value_{axis}"), F.col(f"held_{axis}")))
-        sums.append(F.sum(claims[-1] * tokens / F.col(f"held_{axis}")))
-    budget, *claimed = cells.agg(F.sum(tokens) * float(token_share), *sums).first()
-    return cells.withColumns(
-        {
-            f"goal_{axis}": claim * (budget / total if total else 0.0)
-            for axis, (claim, total) in enumerate(zip(claims, claimed))
-        }
-    )
-
-
-def _sweep(cells: DataFrame, axes: int, rate: Column) -> DataFrame:
-    """Scale the weights to the goals of every axis once, the first axis last."""
-    for axis in reversed(range(axes)):
-        scale = F.try_divide(F.col(f"goal_{axis}"), _total(F.col("tokens") * rate, axis))
-        weight = F.coalesce(F.col("weight") * scale, F.lit(0.0))
-        cells = cells.withColumn("weight", F.least(weight, F.lit(MAX_WEIGHT)))
-    return cells

@@ -77,6 +77,8 @@ def test_many_cells_are_raked_in_many_tasks_to_the_same_rates(skewed, monkeypatc
 
     in_one_task = rates()
     monkeypatch.setattr(mixing, "fits_broadcast", lambda _: False)
+    # A window would gather all cells of a value in one task.
+    monkeypatch.delattr(mixing, "Window")
     assert rates() == pytest.approx(in_one_task)
 
 
