@@ -4,9 +4,14 @@ The forest is that of Bawa, Condie and Ganesan (2005), and its ascent stops by t
 Christiani, Pagh and Vesterli (2019), which bounds the chance of a miss whatever the data. Rows are
 dealt into shards and queries into blocks, both of bounded size and by hash, so neither copies nor
 dense regions make a hot task. Each block searches each shard's forest, and the best are merged.
+
+Of many shards, most hold none of a query's neighbours, and alone they would ascend nearly to the
+root for matches that lose in the merge. So all shards first give their longest-prefix matches. The
+best of those settle a query, or set the floor that ends its ascent in every shard.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +20,22 @@ from pyspark.sql import functions as F
 
 from airtally.llm.batches import ranges
 from airtally.llm.columns import column
+from airtally.workspace import materialize, scratch_folder
 
 HASH_BITS = 48
 MAX_TREES = 1 << 15
 ROWS_PER_HASH_STEP = 512
 MIN_SHARDS = 4
-MATCHES = "query_id bigint, vec_id bigint, score double"
+MATCHES = "query_id bigint, vec_id bigint, score double, depth bigint"
+
+
+class Matches(NamedTuple):
+    """The best ids and their cosines, how many vectors were compared, and the depth reached."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    compared: int
+    depth: int
 
 
 class PrefixForest:
@@ -33,6 +48,7 @@ class PrefixForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
         self.ids, self.trees = ids, trees
         self.vectors, self.norms = _rescaled(vectors)
+        self.units = (self.vectors / self.norms[:, None]).astype(np.float32)
         shape = (vectors.shape[1], trees * HASH_BITS)
         self.planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         hashes = self.hashes(self.vectors).ravel()
@@ -49,20 +65,22 @@ class PrefixForest:
         return packed.view(">i8")[:, :, 0] | np.arange(self.trees) << HASH_BITS
 
     def search(
-        self, query_id: int, query: np.ndarray, count: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and cosines of the best matches, and how many vectors had to be compared.
-
-        The search descends to the longest prefix that any tree shares with the query. All trees
-        then ascend together, a bit at a time, until a vector as near as the last of the best would
-        have been met with probability ``recall``.
+        self, query_id: int, query: np.ndarray, count: int, recall: float, floor: float = -math.inf
+    ) -> Matches:
+        """The best matches whose cosine is ``floor`` or more.
+
+        Each tree descends to the longest prefix that it shares with the query. All trees then
+        ascend together, a bit at a time, until a vector as near as the last of the best, or as the
+        floor, would have been met with probability ``recall``. With a recall of 0 the search ends
+        at the first ``count`` matches.
         """
         (query,), (norm,) = _rescaled(query[None])
         (hashes,) = self.hashes(query[None])
+        unit = (query / norm).astype(np.float32)
         low = high = np.searchsorted(self.sorted_hashes, hashes)
-        seen = np.zeros(len(self.ids), bool)
-        ids, scores = self.ids[:0], self.norms[:0]
-        for depth in range(self._longest_prefix(hashes, low), -1, -1):
+        unseen = self.ids != query_id
+        ids, scores, compared = self.ids[:0], self.norms[:0], 0
+        for depth in range(self._starting_depth(hashes, low), -1, -1):
             loose = HASH_BITS - depth
             prefixes = hashes >> loose
             start = np.searchsorted(self.sorted_hashes, prefixes << loose)
@@ -70,28 +88,67 @@ class PrefixForest:
             gained = np.concatenate([low - start, stop - high])
             if depth and gained.sum() < self.trees:
                 continue
-            met = np.zeros_like(seen)
+            met = np.zeros_like(unseen)
             met[self.rows[ranges(np.concatenate([start, high]), gained)]] = True
-            rows = np.flatnonzero(met & ~seen & (self.ids != query_id))
-            seen[rows], low, high = True, start, stop
-
-            products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-            cosines = products / (self.norms[rows] * norm)
-            contends = cosines >= (scores[-1] if len(scores) == count else -np.inf)
-            ids = np.concatenate([ids, self.ids[rows[contends]]])
-            ids, scores = _best(ids, np.concatenate([scores, cosines[contends]]), count)
-            if len(ids) == count and self._chance_met(scores[-1], depth) >= recall:
+            rows = np.flatnonzero(met & unseen)
+            unseen[rows], low, high, compared = False, start, stop, compared + len(rows)
+
+            rows = self._contenders(rows, unit, floor)
+            if len(rows):
+                products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+                cosines = products / (self.norms[rows] * norm)
+                contends = cosines >= floor
+                ids = np.concatenate([ids, self.ids[rows[contends]]])
+                ids, scores = _best(ids, np.concatenate([scores, cosines[contends]]), count)
+                floor = scores[-1] if len(ids) == count else floor
+            if floor >= _assured_cosine(depth, self.trees, recall):
                 break
-        return ids, scores, int(seen.sum())
+        return Matches(ids, scores, compared, depth)
+
+    def _contenders(self, rows: np.ndarray, unit: np.ndarray, floor: float) -> np.ndarray:
+        """The rows that may reach the floor, judged in single precision with room for rounding."""
+        rounding = (len(unit) + 4) * np.finfo(np.float32).eps
+        return rows[self.units.take(rows, axis=0) @ unit >= floor - rounding]
 
-    def _longest_prefix(self, hashes: np.ndarray, places: np.ndarray) -> int:
-        """In sorted order, the string most like a query's stands right before or after it."""
+    def _starting_depth(self, hashes: np.ndarray, places: np.ndarray) -> int:
+        """The median of the trees' longest prefixes; a range at it holds all longer matches too.
+
+        In sorted order, the string most like a query's stands right before or after it.
+        """
         beside = self.sorted_hashes.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((beside ^ hashes).min()).bit_length()
+        differences = np.sort((beside ^ hashes).min(axis=0))
+        return HASH_BITS - int(differences[self.trees // 2]).bit_length()
 
-    def _chance_met(self, cosine: float, depth: int) -> float:
-        same_bit = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self.trees
+
+class ShardedForests:
+    """A written table of vectors, searched as one forest per shard of about ``task_bytes``."""
+
+    def __init__(self, rows: DataFrame, trees: int, seed: int, task_bytes: int) -> None:
+        self.trees, self.seed, self.task_bytes = trees, seed, task_bytes
+        self.shards = max(MIN_SHARDS, _parts(rows, 12 * trees, task_bytes))
+        self.rows = rows.withColumn("shard", _dealt(self.shards))
+
+    def search(self, asked: DataFrame, count: int, recall: float) -> DataFrame:
+        """The ranked matches of queries that each bring their ``floor``."""
+        trees, seed = self.trees, self.seed
+
+        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            no_ids = np.empty(0, np.int64)
+            found = [(no_ids, no_ids, np.empty(0), no_ids)]
+            if shard.num_rows and block.num_rows:
+                forest = PrefixForest(*_as_arrays(shard), trees, seed)
+                for query_id, query, floor in zip(*_as_arrays(block), block["floor"].to_pylist()):
+                    ids, scores, _, depth = forest.search(query_id, query, count, recall, floor)
+                    found.append(np.broadcast_arrays(query_id, ids, scores, depth))
+            columns = [np.concatenate(parts) for parts in zip(*found)]
+            return pa.table(columns, names=["query_id", "vec_id", "score", "depth"])
+
+        blocks = _parts(asked, 32 * count, self.task_bytes)
+        task = ("length", "shard", "block")
+        rows = self.rows.withColumn("block", _each(blocks))
+        asked = asked.withColumn("block", _dealt(blocks)).withColumn("shard", _each(self.shards))
+        tasks = rows.groupBy(*task).cogroup(asked.groupBy(*task))
+        return _ranked(tasks.applyInArrow(search_shard, MATCHES), count)
 
 
 def nearest_neighbours(
@@ -115,30 +172,44 @@ def nearest_neighbours(
     """
     if count < 1 or not 0 < recall <= 1 or not 0 < trees < MAX_TREES:
         raise ValueError("Count, recall or the number of trees is out of range.")
-    rows, asked = (_usable(table, id_column, vector_column) for table in (vectors, queries))
-    shards = max(MIN_SHARDS, _parts(rows, 12 * trees, task_bytes))
-    blocks = _parts(asked, 24 * count, task_bytes)
-    rows = rows.distinct().withColumn("shard", _dealt(shards)).withColumn("block", _each(blocks))
-    asked = asked.distinct().withColumn("block", _dealt(blocks)).withColumn("shard", _each(shards))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if shard.num_rows and block.num_rows:
-            forest = PrefixForest(*_as_arrays(shard), trees, seed)
-            for query_id, query in zip(*_as_arrays(block)):
-                ids, scores, _ = forest.search(query_id, query, count, recall)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(parts) for parts in zip(*found)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
-
-    task = ("length", "shard", "block")
-    matches = rows.groupBy(*task).cogroup(asked.groupBy(*task)).applyInArrow(search, MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    with scratch_folder(vectors.sparkSession) as scratch:
+        rows, asked = (
+            materialize(_usable(table, id_column, vector_column).distinct(), "vectors", scratch)
+            for table in (vectors, queries)
+        )
+        forests = ShardedForests(rows, trees, seed, task_bytes)
+        unbounded = asked.withColumn("floor", F.lit(-math.inf))
+        first = materialize(forests.search(unbounded, count, 0.0), "first-matches", scratch)
+        assured = F.lit([_assured_cosine(depth, trees, recall) for depth in range(HASH_BITS + 1)])
+        floors = first.where((F.col("rank") == count) & (F.col("score") < assured[F.col("depth")]))
+        unsettled = asked.join(floors.selectExpr("query_id AS id", "score AS floor"), "id")
+        unsettled, best = materialize(unsettled, "unsettled", scratch), first
+        if not unsettled.isEmpty():
+            best = _ranked(first.union(forests.search(unsettled, count, recall)), count)
+        return materialize(best.drop("depth"), "neighbours")
+
+
+def _assured_cosine(depth: int, trees: int, recall: float) -> float:
+    """The least cosine that an ascent to this depth meets with probability ``recall``.
+
+    Two vectors share a bit unless its plane falls into the angle between them.
+    """
+    if depth == 0:
+        return -math.inf
+    same_bit = (1 - (1 - recall) ** (1 / trees)) ** (1 / depth)
+    return math.cos(math.pi * (1 - same_bit))
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    """Each query's best ids, with the ``depth`` that even its shortest ascent has reached."""
+    of_query = Window.partitionBy("query_id")
+    rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id"))
+    depth = F.max("depth").over(of_query)
     return (
         matches.repartition("query_id")
         .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .agg(F.max("score").alias("score"), F.max("depth").alias("depth"))
+        .select("query_id", rank.alias("rank"), "vec_id", "score", depth.alias("depth"))
         .where(F.col("rank") <= count)
     )
 

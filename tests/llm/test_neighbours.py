@@ -40,15 +40,46 @@ def test_recall_over_many_shards_and_blocks(spark):
     assert recall_of(found.collect(), vectors, range(200)) >= 0.95
 
 
-def test_clustered_vectors_need_few_comparisons():
+@pytest.fixture(scope="module")
+def clustered():
+    """200 clusters of 20 consecutive rows."""
     rng = np.random.default_rng(1)
-    vectors = np.repeat(rng.standard_normal((200, 64)), 20, axis=0)
-    vectors += 0.3 * rng.standard_normal(vectors.shape)
-    forest = PrefixForest(np.arange(4000), vectors, trees=32, seed=0)
+    centres = np.repeat(rng.standard_normal((200, 64)), 20, axis=0)
+    return centres + 0.3 * rng.standard_normal(centres.shape)
+
+
+def test_clustered_vectors_need_few_comparisons(clustered):
+    forest = PrefixForest(np.arange(4000), clustered, trees=32, seed=0)
     for query in range(0, 4000, 200):
-        ids, _, compared = forest.search(query, vectors[query], count=5, recall=0.95)
-        assert set(ids // 20) == {query // 20}
-        assert compared < 80
+        found = forest.search(query, clustered[query], count=5, recall=0.95)
+        assert set(found.ids // 20) == {query // 20}
+        assert found.compared < 80
+
+
+def test_a_floor_ends_the_ascent_in_a_shard_without_neighbours(clustered):
+    forest = PrefixForest(np.arange(20, 4000), clustered[20:], trees=32, seed=0)
+    assert forest.search(0, clustered[0], count=5, recall=0.95).compared > 1000
+    bounded = forest.search(0, clustered[0], count=5, recall=0.95, floor=0.9)
+    assert len(bounded.ids) == 0 and bounded.compared < 80
+
+
+def test_settled_and_unsettled_queries_both_reach_the_recall(spark, clustered):
+    loners = np.random.default_rng(2).standard_normal((400, 64))
+    vectors = dict(enumerate(np.concatenate([clustered, loners]).tolist()))
+    rows = table(spark, "embeddings", list(vectors.items()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), task_bytes=500_000).collect()
+    assert recall_of(found, vectors, range(0, 4000, 20)) >= 0.95
+    assert recall_of(found, vectors, range(4000, 4400, 20)) >= 0.95
+
+
+def test_cosines_too_close_for_single_precision_are_ranked_exactly():
+    vectors = 1 + 1e-5 * np.random.default_rng(3).standard_normal((300, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units[0]
+    nearest = np.argsort(-cosines)[1:7]
+    forest = PrefixForest(np.arange(300), vectors, trees=8, seed=0)
+    found = forest.search(0, vectors[0], count=5, recall=0.95, floor=cosines[nearest[-1]])
+    assert list(found.ids) == list(nearest[:5])
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
