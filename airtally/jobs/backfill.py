@@ -5,7 +5,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import stage_name
 from airtally.functions.times import bucket_of_timestamp
 from airtally.operators.facts import REPORTED_STAGES
 from airtally.operators.totals import VOLUME, failed_orders, money_as_double, totals
@@ -14,7 +13,7 @@ from airtally.session import cached
 from airtally.sinks.dashboard import NOTIFICATION_LAYOUTS, REQUEST_LAYOUTS, Layout
 from airtally.sinks.jdbc import Database
 from airtally.sinks.tables import side_by_side, write_days, write_table
-from airtally.sources.archive import read_province_facts
+from airtally.sources.archive import read_province_facts, read_report_facts
 from airtally.workspace import new_folder
 
 _EXPORT_COLUMNS = (
@@ -39,7 +38,7 @@ def province_hourly_backfill(
     Returns this run's hourly totals.
     """
     output = output or new_folder(spark, "backfill")
-    notifications = read_province_facts(spark, data_dir, Stage.NOTIFICATION)
+    notifications = read_report_facts(spark, data_dir, Stage.NOTIFICATION)
     keys = ["day", "hour", "province"]
     hourly = write_table(totals(notifications, *keys).select(*keys, *VOLUME), f"{output}/last_run")
     writes = [
@@ -83,7 +82,7 @@ def dashboard_table_export(
     With a ``database``, they also become the whole content of its tables of the same names.
     """
     output = output or new_folder(spark, "dashboard")
-    both = read_province_facts(spark, data_dir, *REPORTED_STAGES).withColumn("stage", stage_name())
+    both = read_report_facts(spark, data_dir, *REPORTED_STAGES)
     keys = ["stage", "day", "hour", "minute", "province"]
     minutes = totals(both, *keys).select(*keys, *VOLUME)
 

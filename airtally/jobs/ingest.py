@@ -13,25 +13,11 @@ from airtally.operators.provinces import conflicting_names, province_lookup
 from airtally.operators.totals import money_as_double
 from airtally.schema import RECORD_COLUMNS
 from airtally.sinks.tables import side_by_side, write_compact_table, write_table
-from airtally.sources.archive import lines_to_parse, read_province_facts, read_records
+from airtally.sources.archive import lines_to_parse, read_records, read_report_facts
 from airtally.sources.files import read_log_files, read_province_file
 from airtally.sources.replay import restore_logs, restore_province_file
 from airtally.workspace import materialize, new_folder, scratch_folder
 
-FACT_COLUMNS = (
-    "record_id",
-    "stage",
-    "day",
-    "hour",
-    "minute",
-    "start_ts",
-    "end_ts",
-    "province",
-    "is_success",
-    "amount",
-    "latency_ms",
-)
-
 
 class RejectedLinesError(ValueError):
     """Strict validation found lines that the reports cannot use."""
@@ -105,11 +91,11 @@ def stage_split(spark: SparkSession, data_dir: str, output: str | None = None) -
 def recharge_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the typed ``facts`` of requests and notifications, with a folder per stage and day.
 
-    Invalid ones go to ``quarantine`` with their reason and the fields that were checked.
+    Invalid ones go to ``quarantine`` with their reason and the fields that were checked. The
+    volume and failure reports take ``output`` as their data folder.
     """
     output = output or new_folder(spark, "facts")
-    named = read_province_facts(spark, data_dir, *REPORTED_STAGES)
-    rows = named.withColumn("stage", stage_name()).selectExpr(*FACT_COLUMNS)
+    rows = read_report_facts(spark, data_dir, *REPORTED_STAGES)
     screened = screen(read_records(spark, data_dir), *REPORTED_STAGES)
     rejects = screened.where("reason IS NOT NULL").selectExpr("record_id", "reason", *FACT_INPUTS)
     writes = [

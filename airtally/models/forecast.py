@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.models.training import report_errors
 from airtally.schema import Stage
 from airtally.sinks.tables import write_table
-from airtally.sources.archive import read_province_facts
+from airtally.sources.archive import read_report_facts
 from airtally.workspace import materialize, new_folder
 
 
@@ -26,7 +26,7 @@ def hourly_volume_forecast(
     provinces from being forecast from noise, and the median ignores a one-off surge.
     """
     output = output or new_folder(spark, "forecast")
-    requests = read_province_facts(spark, data_dir, Stage.REQUEST)
+    requests = read_report_facts(spark, data_dir, Stage.REQUEST)
     counts = requests.groupBy("day", "hour", "province").agg(F.expr("count(*) AS orders"))
     hourly = materialize(counts, "hourly-requests")
 

@@ -14,7 +14,7 @@ from airtally.functions.fields import (
 from airtally.functions.times import bucket, hour_number, keep_valid_times, millis_between
 from airtally.operators.totals import mostly_fails, sums, top_per_day, totals
 from airtally.schema import Stage
-from airtally.sources.archive import read_province_facts, read_records
+from airtally.sources.archive import read_records, read_report_facts
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -29,7 +29,7 @@ PATTERN_FIELDS = {
 
 def top_provinces_by_failures(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each day's provinces with the most failed requests; ties go to the smaller name."""
-    daily = totals(read_province_facts(spark, data_dir, Stage.REQUEST), "day", "province")
+    daily = totals(read_report_facts(spark, data_dir, Stage.REQUEST), "day", "province")
     worst = top_per_day(
         daily.where("failed_orders > 0"), count, F.desc("failed_orders"), "province"
     )
@@ -173,5 +173,5 @@ def server_interface_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _province_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notification totals per hour and province. Windows over them grow with the calendar only."""
-    hourly = totals(read_province_facts(spark, data_dir, Stage.NOTIFICATION), "hour", "province")
+    hourly = totals(read_report_facts(spark, data_dir, Stage.NOTIFICATION), "hour", "province")
     return hourly.withColumn("hour_number", hour_number("hour"))

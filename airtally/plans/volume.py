@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.fields import blank_to_null, in_stage, null_to_empty, ratio
+from airtally.functions.fields import blank_to_null, null_to_empty, ratio
 from airtally.functions.times import bucket, day_number
 from airtally.operators.facts import REPORTED_STAGES, facts, topups
 from airtally.operators.provinces import with_province
@@ -17,19 +17,24 @@ from airtally.operators.totals import (
     totals,
 )
 from airtally.schema import ALL_VALUES, Stage
-from airtally.sources.archive import read_province_facts, read_provinces, read_records
+from airtally.sources.archive import (
+    read_network_facts,
+    read_provinces,
+    read_records,
+    read_report_facts,
+)
 
 MINUTES_PER_DAY = 24 * 60
 
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notified orders, money, success rate and mean top-up time per day, over all provinces."""
-    return _overview(read_records(spark, data_dir), "day")
+    return _overview(read_network_facts(spark, data_dir, Stage.NOTIFICATION), "day")
 
 
 def hourly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of :func:`daily_overview` per hour, to check or refill the hour counters."""
-    return _overview(read_records(spark, data_dir), "hour")
+    return _overview(read_network_facts(spark, data_dir, Stage.NOTIFICATION), "hour")
 
 
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,36 +45,36 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_provinces_by_orders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each day's provinces with the most notifications; ties go to the smaller name."""
-    notifications = read_province_facts(spark, data_dir, Stage.NOTIFICATION)
+    notifications = read_report_facts(spark, data_dir, Stage.NOTIFICATION)
     return busiest_provinces(totals(notifications, "day", "province"), count)
 
 
 def province_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notified orders and successes per day and province."""
-    notifications = read_province_facts(spark, data_dir, Stage.NOTIFICATION)
+    notifications = read_report_facts(spark, data_dir, Stage.NOTIFICATION)
     return _province_report(notifications, ["day"], "total_orders", "success_orders")
 
 
 def province_hourly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered top-ups and their money per hour and province."""
-    notifications = read_province_facts(spark, data_dir, Stage.NOTIFICATION)
+    notifications = read_report_facts(spark, data_dir, Stage.NOTIFICATION)
     return _province_report(notifications, ["hour"], "success_orders", "total_amount")
 
 
 def province_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests sent and accepted per day and province."""
-    requests = read_province_facts(spark, data_dir, Stage.REQUEST)
+    requests = read_report_facts(spark, data_dir, Stage.REQUEST)
     return _province_report(requests, ["day"], "total_orders", "success_orders")
 
 
 def province_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests sent and accepted, and the accepted money, per hour and province."""
-    return _province_report(read_province_facts(spark, data_dir, Stage.REQUEST), ["hour"], *VOLUME)
+    return _province_report(read_report_facts(spark, data_dir, Stage.REQUEST), ["hour"], *VOLUME)
 
 
 def province_minute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests sent and accepted, and the accepted money, per minute and province."""
-    requests = read_province_facts(spark, data_dir, Stage.REQUEST)
+    requests = read_report_facts(spark, data_dir, Stage.REQUEST)
     return _province_report(requests, ["day", "hour", "minute"], *VOLUME)
 
 
@@ -78,7 +83,7 @@ def request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The eight groupings are made from the minute totals, so no record is expanded eight times.
     """
-    minutes = totals(read_province_facts(spark, data_dir, Stage.REQUEST), "minute", "province")
+    minutes = totals(read_report_facts(spark, data_dir, Stage.REQUEST), "minute", "province")
     by_grain = minutes.withColumns({grain: bucket("minute", grain) for grain in ("day", "hour")})
     by_grain = by_grain.selectExpr(
         "province",
@@ -96,7 +101,7 @@ def request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and money for every minute of each active day, with the day's totals so far."""
-    busy = totals(facts(read_records(spark, data_dir), Stage.NOTIFICATION), "day", "minute")
+    busy = totals(read_network_facts(spark, data_dir, Stage.NOTIFICATION), "day", "minute")
     # A day's minutes fit one row, where each of the 1,440 is given a zero to start from.
     days = busy.groupBy("day").agg(
         F.expr("collect_list(struct(minute, total_orders, total_amount)) AS busy")
@@ -122,7 +127,7 @@ def minute_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's daily money against the day before, the week before and the network."""
-    daily = totals(read_province_facts(spark, data_dir, Stage.NOTIFICATION), "day", "province")
+    daily = totals(read_report_facts(spark, data_dir, Stage.NOTIFICATION), "day", "province")
     calendar = Window.partitionBy("province").orderBy("day_number")
     amount = F.sum("total_amount")
     compared = daily.withColumn("day_number", day_number("day")).select(
@@ -142,9 +147,9 @@ def province_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_notification_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests against the notifications that answer them, per day and province."""
-    both = read_province_facts(spark, data_dir, *REPORTED_STAGES)
+    both = read_report_facts(spark, data_dir, *REPORTED_STAGES)
     sides = (
-        both.withColumn("is_request", in_stage(Stage.REQUEST))
+        both.withColumn("is_request", F.col("stage") == Stage.REQUEST.service)
         .groupBy("day", "province")
         .agg(
             F.expr("count_if(is_request AND is_success) AS accepted_requests"),
@@ -192,8 +197,8 @@ def denomination_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _overview(records: DataFrame, grain: str) -> DataFrame:
-    overview = totals(facts(records, Stage.NOTIFICATION), grain).select(
+def _overview(notifications: DataFrame, grain: str) -> DataFrame:
+    overview = totals(notifications, grain).select(
         grain,
         *MEASURES,
         ratio("success_orders", "total_orders").alias("success_rate"),

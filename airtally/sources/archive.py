@@ -1,13 +1,15 @@
-"""The five Parquet tables of a data folder. Their schemas are declared, never inferred."""
+"""The Parquet tables of a data folder. Their schemas are declared, never inferred."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtally.functions.fields import is_filled
+from airtally.functions.fields import MONEY, is_filled, stage_name
 from airtally.operators.facts import facts, topups
 from airtally.operators.provinces import province_lookup, with_province
 from airtally.operators.sizing import spread
 from airtally.schema import RECORD_SCHEMA, Stage
 from airtally.session import use_utc
+from airtally.storage import exists
 
 TABLE_SCHEMAS = {
     "recharge_records": f"record_id bigint, loaded_at timestamp, {RECORD_SCHEMA}",
@@ -19,6 +21,19 @@ TABLE_SCHEMAS = {
     "stored_offsets": "group_name string, topic_partition string, next_offset bigint",
     "province_lines": "line_no bigint, line_text string",
 }
+FACT_TYPES = {
+    "record_id": "bigint",
+    "stage": "string",
+    "day": "string",
+    "hour": "string",
+    "minute": "string",
+    "start_ts": "timestamp",
+    "end_ts": "timestamp",
+    "province": "string",
+    "is_success": "boolean",
+    "amount": MONEY,
+    "latency_ms": "bigint",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,6 +77,35 @@ def read_province_facts(spark: SparkSession, data_dir: str, *stages: Stage) -> D
     return with_province(unnamed, read_provinces(spark, data_dir))
 
 
+def read_report_facts(spark: SparkSession, data_dir: str, *stages: Stage) -> DataFrame:
+    """The facts of the stages, with the columns of :data:`FACT_TYPES`.
+
+    A folder may hold stored ``facts`` in place of the archive. Nothing is validated or joined then,
+    and only the folders of the wanted stages and days are opened. Where there are both, the archive
+    is read, since the facts may be older.
+    """
+    if not _holds_only_facts(spark, data_dir):
+        named = read_province_facts(spark, data_dir, *stages)
+        return named.withColumn("stage", stage_name()).selectExpr(*FACT_TYPES)
+    schema = ", ".join(map(" ".join, FACT_TYPES.items()))
+    rows = use_utc(spark).read.schema(schema).parquet(f"{data_dir}/facts").selectExpr(*FACT_TYPES)
+    return rows.where(F.col("stage").isin([stage.service for stage in stages]))
+
+
+def read_network_facts(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:
+    """:func:`read_report_facts` of one stage, without provinces and the need for their lookup."""
+    if _holds_only_facts(spark, data_dir):
+        rows = read_report_facts(spark, data_dir, stage)
+    else:
+        rows = facts(read_records(spark, data_dir), stage)
+    return rows.selectExpr(*(name for name in FACT_TYPES if name not in ("stage", "province")))
+
+
 def read_subscriber_topups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's completed top-ups that say whose number was topped up."""
     return topups(read_records(spark, data_dir).where(is_filled("phoneno")))
+
+
+def _holds_only_facts(spark: SparkSession, data_dir: str) -> bool:
+    has_facts = exists(spark, f"{data_dir}/facts")
+    return has_facts and not exists(spark, f"{data_dir}/recharge_records.parquet")
