@@ -17,8 +17,10 @@ from airtally.llm.page_parts import (
     ASIDE_HEADING,
     DIGITS,
     FURNITURE,
+    FURNITURE_TAGS,
     HEADER,
     HEADING_TAGS,
+    HIDDEN,
     PLAIN,
     UNMARKED,
     describe,
@@ -66,7 +68,8 @@ class Element:
     """A block or a marked inline element.
 
     ``all_chars`` counts all text below it. The other counts leave out what is not plain, and
-    ``loose_chars`` also headings and the text of other containers.
+    ``loose_chars`` also headings and the text of other containers. It ``is_veiled`` if it or
+    anything around it is not plain, and ``article`` is the outermost such tag that holds it.
     """
 
     parent: "Element | None"
@@ -86,6 +89,8 @@ class Element:
     has_headline: bool = False
     holds_content: bool = False
     heading: str | None = None
+    is_veiled: bool = False
+    article: "Element | None" = None
 
 
 class Container(NamedTuple):
@@ -106,6 +111,7 @@ class Page:
         self._stack = [("body", self.elements[0])]
         self._open, self._siblings, self._block = Counter(), Counter(), 0
         self._read(html.removeprefix("\ufeff"))
+        self._unveil_content()
         self._score()
 
     def containers(self) -> list[Container]:
@@ -206,6 +212,8 @@ class Page:
     def _placed(self, element: Element) -> Element:
         parent, step = element.parent, element.step
         element.heading = element.tag if element.tag in HEADING_TAGS else parent.heading
+        element.is_veiled = parent.is_veiled or element.kind != PLAIN
+        element.article = parent.article or (element if element.tag == "article" else None)
         # Siblings without a name differ only by their position.
         self._siblings[parent, step] += step == element.tag
         exact, general = f"{step}:{self._siblings[parent, step]}", DIGITS.sub("", step)
@@ -214,13 +222,34 @@ class Page:
         self.elements.append(element)
         return element
 
+    def _unveil_content(self) -> None:
+        """Names such as ``content-sidebar-wrap`` must not cost a page its only article.
+
+        A single ``main`` is content whatever it is called. So is a single ``article`` with a
+        headline, unless the page shows another article or headline.
+        """
+        marks = [element for element in self.elements if element.tag in ("main", "article", "h1")]
+        mains = {mark for mark in marks if mark.tag == "main"}
+        headed = {mark.article for mark in marks if mark.tag == "h1" and mark.article}
+        if len(mains) == 1 and all(main.is_veiled for main in mains):
+            _unveil(*mains)
+        elif len(headed) == 1 and all(mark.is_veiled for mark in marks if mark not in mains):
+            _unveil(*headed)
+
+    def _shows_article(self) -> bool:
+        """Whether a plain paragraph stands in an ``article``, or in a block with a headline."""
+        headed = {h1.parent for h1 in self.elements if h1.tag == "h1" and h1.parent.parent}
+        paragraphs = (block for block in self.elements if block.chars >= PARAGRAPH_CHARS)
+        return any(p.article or p.parent in headed for p in paragraphs if not p.is_veiled)
+
     def _score(self) -> None:
         """Text counts in full for the container around it, and half as much for each one above."""
         page_chars = sum(element.all_chars for element in self.elements)
+        shows_article = self._shows_article()
         for element in reversed(self.elements[1:]):
             parent = element.parent
             parent.all_chars += element.all_chars
-            element.kind = _kind_by_content(element, page_chars)
+            element.kind = _kind_by_content(element, page_chars, shows_article)
             if element.kind != PLAIN:
                 continue
             parent.chars += element.chars
@@ -238,9 +267,25 @@ class Page:
                 parent.score += element.score / 2
 
 
-def _kind_by_content(element: Element, page_chars: int) -> int:
-    """A list of links is a menu whatever it is called, and a wrapper of the whole page is not."""
+def _unveil(element: Element) -> None:
+    """Make an element and its wrappers plain, unless more than a name or a form rules them out."""
+    chain = [element]
+    while chain[-1].parent:
+        chain.append(chain[-1].parent)
+    tags = {link.tag for link in chain} - {"form"}
+    if tags.isdisjoint(FURNITURE_TAGS) and all(link.kind != HIDDEN for link in chain):
+        for link in chain:
+            link.kind = PLAIN
+
+
+def _kind_by_content(element: Element, page_chars: int, shows_article: bool) -> int:
+    """A list of links is a menu whatever it is called, and a wrapper of the whole page is not.
+
+    Teasers in an ``aside``, or beside the article, are no such wrapper however long they are.
+    """
     if element.kind in (HEADER, FURNITURE):
+        if shows_article or element.tag == "aside":
+            return element.kind
         needed = 0.6 if element.holds_content else 0.9 if element.tag == "form" else 1
         return PLAIN if element.all_chars > needed * page_chars else element.kind
     is_menu = element.links >= 3 and element.link_chars > 3 * element.chars

@@ -17,7 +17,7 @@ DIGITS = re.compile(r"\d+")
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # What an element is, by rising certainty that it is no part of the article.
-PLAIN, HEADER, FURNITURE, COMMENTS = range(4)
+PLAIN, HEADER, FURNITURE, COMMENTS, HIDDEN = range(5)
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg video".split()
 )
@@ -54,14 +54,14 @@ class Description(NamedTuple):
 
 
 def describe(tag: str, attribute_text: str) -> Description:
-    """Judge a start tag. Hidden elements are ruled out as firmly as comments."""
+    """Judge a start tag by its name and its attributes."""
     step, words = tag, set()
     if attribute_text and TELLING_ATTRIBUTE.search(attribute_text):
         pairs = reversed(ATTRIBUTE.findall(attribute_text))
         values = defaultdict(str, ((name.lower(), value.strip("\"'")) for name, value in pairs))
         is_hidden = "hidden" in values or values["aria-hidden"] == "true"
         if is_hidden or HIDING_STYLE.search(values["style"]):
-            return Description(step, COMMENTS, UNMARKED)
+            return Description(step, HIDDEN, UNMARKED)
         classes = sorted(name for name in values["class"].split() if not PASSING_CLASS.match(name))
         step = ".".join([tag, *classes])
         if values["id"] and not classes:

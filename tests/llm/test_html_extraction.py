@@ -31,6 +31,13 @@ LAYOUTS = [
     "<div class=b><a name=top>{body}</div><div class=c><h3>2 Comments</h3><p>{long}</div></div>"
     "<div class=sidebar-content>{long}{long}</div></div>",
     "<div class=a><h1>{title}</h1>{body}</div><div class=b><ul><li>{long}<li>{other}</ul></div>",
+    "<div class=content-sidebar-wrap><main><h1>{title}</h1>{body}</main><div class=sidebar>{other}"
+    "</div></div><section class=comments><p>{long}<p>{long}</section>",
+    "<main class=story-and-comments><h1>{title}</h1>{body}<div class=comments>{long}</div></main>",
+    "<main><article class='post social-media'><h1>{title}</h1>{body}</article></main><aside>{long}",
+    "<article class='post comments-enabled'><h1>{title}</h1>{body}</article>",
+    "<form><article><h1>{title}</h1>{body}</article></form><footer>{long}{long}</footer>",
+    "<div><h1>{title}</h1>{body}</div><div class=related><article><h1>{other}</h1><p>{long}{long}",
 ]
 
 
@@ -60,10 +67,13 @@ def test_a_page_alone_gives_its_article(layout):
         ("<script>var t='</p>';</script><style>p{}</style><p>1 < 2<!-- <p>no --></P>", "1 < 2"),
         ("<div><p>a<span class=ad>x</span>b<p><a href=x>all link</a></div>", "ab\nall link"),
         ("<nav>menu</nav><div class=ad>buy</div><footer>legal</footer>", ""),
+        ("<aside><article><h1>Teaser</h1><p>more</article></aside>", ""),
+        ("<main hidden><article><h1>Draft</h1><p>more</article></main>", ""),
+        ("<div class=comments><article><p>First!</article></div>", ""),
         ("plain text", "plain text"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_markup_details(html, text):
     assert own_text(html) == text
