@@ -2,20 +2,19 @@
 
 A single page can mislead: a short article loses to a long comment. The pages of a host share
 their templates, though, so each page votes for its best containers, Spark adds up the votes per
-host and path, and every page is then read again with its host's winning paths.
+host and path, and every page is then read again with those of its own paths that won.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airtally.llm.batches import row_by_row, with_batch_columns
-from airtally.llm.columns import column, host_of, look_up, text_of
+from airtally.llm.columns import column, host_of, look_up, per_document, text_of
 from airtally.llm.markup import Container, Page
-from airtally.workspace import materialize
+from airtally.workspace import materialize, scratch_folder
 
 VOTES_PER_PAGE = 3
-PATHS_PER_HOST = 16
 # Text that is the same on this many pages is likely part of the template, and its votes count less.
 TEMPLATE_PAGES = 3
 TEMPLATE_WEIGHT = 0.2
@@ -31,57 +30,84 @@ def extract_main_text(
     It is empty for null HTML and for a page without an article. A page that has no host, or none
     of its host's winning paths, uses its own best container. Repeated rows each vote and get a row.
     """
-    winners = materialize(winning_paths(pages, url_column, html_column), "host-paths")
-    joined, found = look_up(pages, host_of(text_of(url_column)), winners)
-    inputs = [F.make_valid_utf8(text_of(html_column)), column(found)["paths"]]
+    url, html = text_of(url_column), text_of(html_column)
+    winners = _winners_per_page(pages, url, html)
+    joined, found = look_up(pages, _page_key(url, html), per_document(winners))
+    inputs = [F.make_valid_utf8(html), column(found)["paths"]]
     outputs = "text string, by_consensus boolean"
     return with_batch_columns(joined, inputs, outputs, row_by_row(_extract), [html_column, found])
 
 
-def winning_paths(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html"
-) -> DataFrame:
-    """Each host (``key``) with the hashes of its winning ``paths``, most votes first.
+def _page_key(url: Column, html: Column) -> Column:
+    """What identifies a page even where an address was fetched more than once."""
+    return F.struct(F.xxhash64(url).alias("address"), F.xxhash64(html).alias("digest"))
 
-    Beside the first, a path wins if it usually leads on the pages that name it, as the article of
-    a second template does. Votes are summed in each task, so a large host is no hot key.
+
+def _winners_per_page(pages: DataFrame, url: Column, html: Column) -> DataFrame:
+    """Each page (``key``) with the hashes of its ``paths`` that won on its host, most votes first.
+
+    A page meets only its own paths, so no row grows with the number of its host's templates.
     """
-    host, html = host_of(text_of(url_column)), text_of(html_column)
-    ballots = with_batch_columns(
-        pages.select(host.alias("key"), html.alias("html")).where("key IS NOT NULL"),
+    keyed = pages.select(_page_key(url, html), host_of(url), html).toDF("key", "host", "html")
+    parsed = with_batch_columns(
+        keyed.where("host IS NOT NULL"),
         [F.make_valid_utf8("html")],
-        "ballot array<struct<path: bigint, vote: bigint, text_hash: bigint>>",
-        row_by_row(_ballot),
+        "ballot array<struct<path: bigint, vote: bigint, text_hash: bigint>>, paths array<bigint>",
+        row_by_row(_ballot_and_paths),
         drop=["html"],
     )
+    with scratch_folder(pages.sparkSession) as scratch:
+        ballots = materialize(parsed, "ballots", scratch)
+        winners = materialize(_winning_paths(ballots), "host-paths", scratch)
+        # Both sides are written tables, so Spark can split the partition of a very common path.
+        won = (
+            ballots.select("key", "host", F.explode("paths").alias("path"))
+            .join(winners, ["host", "path"])
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_set(_most_votes_first()))["path"].alias("paths"))
+        )
+        return materialize(won, "page-paths")
+
+
+def _winning_paths(ballots: DataFrame) -> DataFrame:
+    """Every winning ``path`` of every ``host``, with its ``votes``.
+
+    Beside the first, a path wins if it usually leads on the pages that name it, as the article of
+    a second template does. Votes are summed in each task, so a large host is no hot key.
+    """
     is_template = (F.count("*") >= TEMPLATE_PAGES) & (F.min("text_hash") == F.max("text_hash"))
     votes = F.sum("vote") * F.when(is_template, TEMPLATE_WEIGHT).otherwise(1.0)
     tally = (
-        ballots.select("key", F.inline("ballot"))
-        .groupBy("key", "path")
+        ballots.select("host", F.inline("ballot"))
+        .groupBy("host", "path")
         .agg(votes.alias("votes"), F.count("*").alias("pages"))
     )
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("votes"), "path"))
-    return (
-        tally.withColumn("place", place)
-        .where(F.col("place") <= PATHS_PER_HOST)
-        .where("place = 1 OR votes >= 500 * pages")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
-    )
+    first = F.min_by(F.struct("path", "votes", "pages"), _most_votes_first())
+    firsts = tally.groupBy("host").agg(first.alias("first")).select("host", "first.*")
+    usually_leads = F.expr("votes >= 500 * pages")
+    return tally.where(usually_leads).unionByName(firsts.where(~usually_leads)).drop("pages")
+
 
+def _most_votes_first() -> Column:
+    return F.struct((-F.col("votes")).alias("rank"), "path")
 
-def _ballot(html: str) -> tuple[list[tuple[int, int, int]]]:
-    """A page gives 1000 points to the paths of its best container, and others their share."""
+
+def _ballot_and_paths(html: str) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """A page gives 1000 points to the paths of its best container, and others their share.
+
+    It also lists the paths of all its containers, since the host may choose one without its vote.
+    """
     page = Page(html)
-    best = [container for container in page.containers()[:VOTES_PER_PAGE] if container.score]
+    containers = page.containers()
+    paths = {path for each in containers for path in (each.general_path, each.exact_path)}
+    best = [container for container in containers[:VOTES_PER_PAGE] if container.score]
     ballot = {}
     for container in best:
         vote = round(1000 * container.score / best[0].score)
         text_hash = xxh64_intdigest(page.text(container).encode()) >> 1
         for path in (container.general_path, container.exact_path):
             ballot.setdefault(path, (path, vote, text_hash))
-    return (list(ballot.values()),)
+    return list(ballot.values()), sorted(paths)
 
 
 def _extract(html: str, winners: list[int] | None) -> tuple[str, bool]:

@@ -112,6 +112,31 @@ def test_the_hosts_vote_overrules_misleading_pages(spark):
     assert all(row.by_consensus for row in extracted)
 
 
+def test_every_template_of_a_large_host_keeps_its_vote(spark):
+    rows, wanted = [], {}
+    for size, name in enumerate("abcdefghijklmnopqrst", start=5):
+        for nth in range(size):
+            n = len(rows)
+            wanted[n] = prose(n) if nth else "Short."
+            html = f"<div class=k{name}>{paragraphs(wanted[n])}</div>"
+            for side in "xyz":
+                html += f"<div class={side}{name}>{paragraphs(prose(f'{side}{n}', lines=1))}</div>"
+            assert (own_text(html) == wanted[n]) == (nth > 0)
+            rows.append((n, f"https://large.example/{n}", html))
+    extracted = extract_main_text(table(spark, "pages", rows)).collect()
+    assert {row.page_id: row.text for row in extracted} == wanted
+    assert all(row.by_consensus for row in extracted)
+
+
+def test_a_hosts_first_path_wins_and_versions_of_a_page_stay_apart(spark):
+    rows = [(n, "http://one.example/", "<div class=k><p>same</div>") for n in range(3)]
+    rows += [(3, "http://two.example/", "<div class=k><p>old</div>")]
+    rows += [(4, "http://two.example/", "<div class=q><p>new</div>")] * 2
+    extracted = extract_main_text(table(spark, "pages", rows)).orderBy("page_id").collect()
+    assert [row.text for row in extracted] == ["same"] * 3 + ["old", "new", "new"]
+    assert all(row.by_consensus for row in extracted)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, lines=20_000, sentences=1)
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "http://h/", None), (2, "::", "")]
