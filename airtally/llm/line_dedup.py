@@ -1,8 +1,8 @@
 """Removing passages that the corpus has already shown, found as overlapping windows of lines.
 
 A window is three consecutive lines, so that a heading or a closing brace may repeat on its own
-while copied passages go. Only hashes and line numbers are grouped; the texts move once, to meet
-the spans that are cut from them.
+while copied passages go. A shorter text is one window as a whole. Only hashes and line numbers are
+grouped; the texts move once, to meet the spans that are cut from them.
 """
 
 from functools import reduce
@@ -59,7 +59,8 @@ def repeated_spans(
 
     A span gives its ``first`` and ``last`` line, counted from 0; ``is_whole`` says that no line
     with a word is left. Lines end at line feeds and are compared without the white space around
-    them. Windows skip blank lines, and a text with fewer than ``window`` other lines has none.
+    them. Windows skip blank lines. A text with fewer than ``window`` other lines is one shorter
+    window, which only a text of the same lines repeats; a blank text has none.
 
     The occurrence in the smallest id, and there on the earliest line, is the original. Null ids
     come last. Rows with the same id and text are one document, not repeats of each other.
@@ -87,7 +88,7 @@ def repeated_spans(
         spans = covered.select(
             "key",
             _merged(F.col("windows"), window).alias("spans"),
-            (covered_count(F.col("windows.number"), window) == F.col("n_lines")).alias("is_whole"),
+            (covered_count(F.col("windows.number"), window) >= F.col("n_lines")).alias("is_whole"),
         )
         return materialize(spans, "repeated-spans")
 
@@ -100,20 +101,22 @@ def _windows(text: Column, size: int) -> Column:
     )
 
     def window(lines: Column, number: Column) -> Column:
-        texts = [lines[number + step]["text"] for step in range(size)]
+        # Lines past the end of a short text are null, and the hashes skip them.
+        texts = [F.get(lines, number + step)["text"] for step in range(size)]
         return F.struct(
             F.xxhash64(*texts).alias("high"),
             F.xxhash64(F.lit(1), *texts).alias("low"),
             number.alias("number"),
             lines[number]["at"].alias("first"),
-            lines[number + size - 1]["at"].alias("last"),
+            lines[F.least(number + size, F.size(lines)) - 1]["at"].alias("last"),
             F.size(lines).alias("n_lines"),
         )
 
-    return let(
-        F.filter(numbered, lambda line: line["text"] != ""),
-        lambda lines: F.transform(positions(F.size(lines) - size + 1), lambda n: window(lines, n)),
-    )
+    def windows(lines: Column) -> Column:
+        count = F.greatest(F.size(lines) - size + 1, F.least(F.size(lines), F.lit(1)))
+        return F.transform(positions(count), lambda n: window(lines, n))
+
+    return let(F.filter(numbered, lambda line: line["text"] != ""), windows)
 
 
 def _trimmed(line: Column) -> Column:

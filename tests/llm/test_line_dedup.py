@@ -15,10 +15,11 @@ def brute_force(texts, window):
         lines = text.split("\n")
         filled = [at for at, line in enumerate(lines) if line.strip()]
         covered = set()
-        for start in range(len(filled) - window + 1):
-            content = tuple(lines[at].strip() for at in filled[start : start + window])
+        size = min(window, len(filled))
+        for start in range(len(filled) - size + 1):
+            content = tuple(lines[at].strip() for at in filled[start : start + size])
             if content in seen:
-                covered.update(range(start, start + window))
+                covered.update(range(start, start + size))
             seen.add(content)
         removed = {filled[n] for n in covered}
         for n in covered:
@@ -48,6 +49,19 @@ def test_overlapping_windows_merge_into_spans(spark):
     ]
 
 
+def test_a_short_text_is_one_window(spark):
+    kept = [(1, "a"), (2, "a\nb"), (3, "b\na"), (4, "ab"), (5, "a\nb\nc"), (6, " \n"), (7, " \n")]
+    docs = documents(spark, [*kept, (8, "a"), (9, "\n a\n\nb\r\n")])
+    cleaned = remove_repeated_lines(docs, spans_column="cut").orderBy("doc_id")
+    assert [(row.text, row.cut) for row in cleaned.collect()] == [
+        *((text, []) for _, text in kept),
+        ("", [(0, 0)]),
+        ("", [(1, 3)]),
+    ]
+    remaining = remove_repeated_lines(docs, drop_emptied=True).select("doc_id", "text")
+    assert sorted(remaining.collect()) == kept
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "\n".join(["p", "q", "r"] * 30_000)
     texts = [(None, "a\nb\nc\nown"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "a\nb\nc\n")]
