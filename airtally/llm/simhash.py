@@ -138,7 +138,9 @@ def near_links(
     ones = sparse.where(hidden == F.col("wildcard")).selectExpr(
         "rest", "variant", "fingerprint AS dst"
     )
-    verified = zeros.join(ones, ["rest", "variant"]).where(
+    # Spark's size estimate ignores the dozens of signatures that each fingerprint becomes, so it
+    # would broadcast a side of many million rows. A merge join shuffles both, and can spill.
+    verified = zeros.join(ones.hint("merge"), ["rest", "variant"]).where(
         F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))).between(1, max_distance)
     )
     dense = signatures.join(crowded, ["rest", "variant"], "left_semi").select("fingerprint")

@@ -27,6 +27,11 @@ def prose(seed, lines=4, sentences=3):
     return "\n".join(" ".join(sentence() for _ in range(sentences)) for _ in range(lines))
 
 
+def near_copies(seed, count):
+    """One invented text with different last words, which move its fingerprint by a few bits."""
+    return [f"{prose(seed, lines=12)} {n}" for n in range(count)]
+
+
 def table(spark, name, rows):
     """A corpus table with these rows, in a few partitions."""
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), CORPUS_SCHEMAS[name])

@@ -2,7 +2,15 @@
 
 import corpus_pipeline
 from airtally.workspace import materialize
-from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
+from tests.broadcasts import record_broadcasts
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    near_copies,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -33,6 +41,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == encoded
 
 
+def test_removing_near_copies_does_not_broadcast_the_signatures(spark, monkeypatch):
+    texts = [*map(prose, range(50)), *near_copies("near", 10)]
+    broadcasts = record_broadcasts(monkeypatch)
+    kept = corpus_pipeline.deduplicate_documents(spark, documents(spark, enumerate(texts)), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(51))
+    assert max(broadcasts, default=0) <= len(texts)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     table(spark, "documents", []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
