@@ -76,7 +76,9 @@ def near_duplicate_groups(
         originals = nodes.join(merged, "fingerprint", "left").select(
             "fingerprint", F.coalesce("earliest", "first").alias("original")
         )
-        groups = members.join(materialize(originals, "originals", scratch), "fingerprint")
+        originals = materialize(originals, "originals", scratch)
+        # Both sides grow with the corpus, so neither is broadcast.
+        groups = members.join(originals.hint("merge"), "fingerprint")
         return materialize(groups.select("key", "fingerprint", "original"), "near-duplicates")
 
 

@@ -10,7 +10,14 @@ from xxhash import xxh64_intdigest
 
 from airtally.llm.queries import near_duplicate_documents
 from airtally.llm.simhash import drop_near_duplicates, near_links
-from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.broadcasts import record_broadcasts
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    near_copies,
+    prose,
+    with_clashing_columns,
+)
 
 
 def plain_fingerprint(text):
@@ -82,5 +89,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert keeps_clashing_columns(rows)
 
 
+def test_unlinked_documents_are_not_broadcast(spark, tmp_path, monkeypatch):
+    linked = near_copies("near", 10)
+    texts = [*map(prose, range(50)), *linked]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    broadcasts = record_broadcasts(monkeypatch)
+    assert sorted(near_duplicate_documents(spark, str(tmp_path)).collect()) == [
+        (n, f"{plain_fingerprint(text):016x}", min(n, 50)) for n, text in enumerate(texts)
+    ]
+    assert max(broadcasts, default=0) <= len(linked)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
